@@ -1,4 +1,4 @@
-"""Submit independent Spark actions side by side, so that the gaps between one's stages serve the others."""
+"""Keep all cores busy: submit independent actions side by side, and spread inputs that have too few partitions."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -18,3 +18,9 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]
     with ThreadPoolExecutor(max_workers=at_once) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def on_all_cores(scan: DataFrame, row_id: str) -> DataFrame:
+    """Spread a scan of a few small files before costly work per row. A large scan is returned as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, row_id) if 2 * scan.rdd.getNumPartitions() <= cores else scan

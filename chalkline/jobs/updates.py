@@ -14,6 +14,7 @@ from chalkline.operators.sessions import action_order, replay_attempts
 from chalkline.scratch import materialize
 from chalkline.sources import schemas
 from chalkline.sources.csv_files import BANK_COLUMNS
+from chalkline.sources.results import ResultFolder
 from chalkline.sources.tables import Tables
 from chalkline.sources.uploads import loaded_records, parse_uploads
 from chalkline.stores.attempts import AttemptLog
@@ -57,11 +58,11 @@ def merge_train_stats(spark: SparkSession, input_dir: str, store_dir: str, batch
     return totals.read()
 
 
-def practice_loop(spark: SparkSession, input_dir: str, store_dir: str, batch_id: str) -> DataFrame:
+def practice_loop(spark: SparkSession, input_dir: str, store_dir: str, batch_id: str, output_dir: str) -> DataFrame:
     """Replay the practice sessions, log their graded attempts, and choose what each student does next.
 
-    Returns one row per student who pressed any button: their new and total attempts, their weakest skill,
-    and their next question, which is null if only a random one is left.
+    Writes and returns ``next_questions``, one row per student who pressed any button: their new and total
+    attempts, their weakest skill, and their next question, which is null if only a random one is left.
     """
     tables, log = Tables(spark, input_dir), AttemptLog(spark, store_dir)
     actions = tables["practice_actions"]
@@ -70,7 +71,8 @@ def practice_loop(spark: SparkSession, input_dir: str, store_dir: str, batch_id:
     def refresh_mastery() -> DataFrame:
         log.create_from(tables.checked("interactions", schemas.INTERACTIONS.names))
         if not log.has(batch_id):
-            log.append_in_order(batch_id, replay_attempts(actions, bank).dropna(subset="correct"), action_order())
+            graded = replay_attempts(actions, bank).dropna(subset="correct")
+            log.append_in_order(batch_id, graded.withColumn("attempted_at", F.col("acted_at")), action_order())
         return materialize(skill_mastery(log.read()).select("student_id", "skill_id", "attempts", "mastery"))
 
     mastery, ranked_bank = run_concurrently(spark, [refresh_mastery, lambda: RankedBank.of(bank)])
@@ -79,7 +81,7 @@ def practice_loop(spark: SparkSession, input_dir: str, store_dir: str, batch_id:
     standing = mastery.groupBy("student_id").agg(
         F.sum("attempts").alias("total_attempts"), F.min(F.struct("mastery", "skill_id")).alias("weakest")
     )
-    return (
+    outcome = (
         roster.join(recommend_next(mastery, log.read(), ranked_bank, roster), "student_id")
         .join(new_attempts, "student_id", "left")
         .join(standing, "student_id", "left")
@@ -93,3 +95,4 @@ def practice_loop(spark: SparkSession, input_dir: str, store_dir: str, batch_id:
             F.col("question_id").alias("next_question_id"),
         )
     )
+    return ResultFolder(output_dir).parquet("next_questions", outcome)

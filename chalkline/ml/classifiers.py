@@ -9,7 +9,10 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
+import numpy as np
 from pyspark.ml import Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -20,14 +23,18 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.ml.preprocessing import Layout
+from chalkline.concurrency import run_concurrently
+from chalkline.ml.preprocessing import FEATURES, Layout
+from chalkline.scratch import checkpointed
 
 LABEL = "label"
 SCORE = "score"
 
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 25_000, 1_000_000
+_GROVES = 4
 _VARIANCE_SMOOTHING = 1e-9
 
 
@@ -40,57 +47,108 @@ class Examples:
     n_rows: int
     seed: int
 
+    def vectors(self, similar_together: bool = False) -> DataFrame:
+        """The labels and vectors, checkpointed, so that no iteration ships or repeats the plan behind them.
+
+        Trees grow much faster when neighbouring rows take the same branches, which sorting brings about.
+        """
+        rows = self.rows.sortWithinPartitions(*self.inputs, LABEL) if similar_together else self.rows
+        return checkpointed(rows.select(LABEL, FEATURES))
+
 
 @dataclass(frozen=True)
 class Classifier:
-    """A way to learn. Its score is the probability of a correct answer or, failing that, a margin."""
+    """A way to learn one model, or several whose scores are averaged.
+
+    The score is the probability of a correct answer or, failing that, a margin.
+    """
 
     name: str
     layout: Layout
-    learn: Callable[[Examples], Transformer]
+    learn: Callable[[Examples], list[Transformer]]
     gives_probability: bool = True
 
 
+def training_tasks(spark: SparkSession, n_rows: int, concurrent_fits: int = 1) -> int:
+    """How many tasks share the rows of a fit: each should be worth its overhead, yet fit in memory."""
+    cores = math.ceil(spark.sparkContext.defaultParallelism / concurrent_fits)
+    return max(min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+
+
 def majority_label(rows: DataFrame, label: str) -> int:
     """The 0/1 label that most rows have; 0 on a tie."""
     return int(rows.agg(2 * F.count_if(F.col(label) == 1) > F.count("*")).first()[0])
 
 
-def _majority(examples: Examples) -> Transformer:
+def _majority(examples: Examples) -> list[Transformer]:
     return _scoring_by_sql(f"{majority_label(examples.rows, LABEL)}D")
 
 
-def _logistic(examples: Examples) -> Transformer:
+def _logistic(examples: Examples) -> list[Transformer]:
     """Minimises the summed log loss plus half the squared weights; MLlib averages the loss, hence 1/n."""
-    return LogisticRegression(maxIter=500, regParam=1.0 / examples.n_rows, standardization=False).fit(examples.rows)
+    regression = LogisticRegression(maxIter=500, regParam=1.0 / examples.n_rows, standardization=False)
+    return [regression.fit(examples.vectors())]
 
 
-def _linear_svm(examples: Examples) -> Transformer:
-    return LinearSVC(maxIter=1000, regParam=1e-4, tol=1e-3, standardization=False).fit(examples.rows)
+def _linear_svm(examples: Examples) -> list[Transformer]:
+    return [LinearSVC(maxIter=1000, regParam=1e-4, tol=1e-3, standardization=False).fit(examples.vectors())]
 
 
-def _decision_tree(examples: Examples) -> Transformer:
-    return DecisionTreeClassifier(maxDepth=8, minInstancesPerNode=200, seed=examples.seed).fit(examples.rows)
+def _decision_tree(examples: Examples) -> list[Transformer]:
+    return [DecisionTreeClassifier(maxDepth=8, minInstancesPerNode=200, seed=examples.seed).fit(examples.vectors())]
 
 
-def _random_forest(examples: Examples) -> Transformer:
-    forest = RandomForestClassifier(
-        numTrees=80, maxDepth=14, minInstancesPerNode=50, featureSubsetStrategy="sqrt", seed=examples.seed
-    )
-    return forest.fit(examples.rows)
+def _random_forest(examples: Examples) -> list[Transformer]:
+    """Eighty independent trees, grown as four equal groves side by side.
 
+    Every task sends statistics for every open node, and a deep forest has very many. Giving each grove a
+    quarter of the cores cuts that traffic, and one grove works while another chooses its splits.
+    """
+    spark = examples.rows.sparkSession
+    rows = examples.vectors(similar_together=True).coalesce(training_tasks(spark, examples.n_rows, _GROVES))
 
-def _gradient_boosting(examples: Examples) -> Transformer:
+    def grow(grove: int) -> Transformer:
+        forest = RandomForestClassifier(
+            numTrees=80 // _GROVES,
+            maxDepth=14,
+            minInstancesPerNode=50,
+            featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
+            seed=int(np.random.default_rng([examples.seed, grove]).integers(2**31)),
+            rawPredictionCol=f"votes_{grove}",
+            probabilityCol=f"probability_{grove}",
+            predictionCol=f"prediction_{grove}",
+        )
+        return forest.fit(rows)
+
+    return run_concurrently(spark, [partial(grow, grove) for grove in range(_GROVES)])
+
+
+def _gradient_boosting(examples: Examples) -> list[Transformer]:
     boosting = GBTClassifier(maxIter=120, stepSize=0.05, maxDepth=3, subsamplingRate=0.8, seed=examples.seed)
-    return boosting.fit(examples.rows)
+    return [boosting.fit(examples.vectors(similar_together=True))]
 
 
-def _neural_network(examples: Examples) -> Transformer:
+def _neural_network(examples: Examples) -> list[Transformer]:
     layers = [len(examples.inputs), 32, 16, 2]
-    return MultilayerPerceptronClassifier(layers=layers, maxIter=50, tol=1e-4, seed=examples.seed).fit(examples.rows)
+    weights = _initial_weights(layers, examples.seed)
+    network = MultilayerPerceptronClassifier(layers=layers, maxIter=30, initialWeights=weights, seed=examples.seed)
+    return [network.fit(examples.vectors())]
+
+
+def _initial_weights(layers: list[int], seed: int) -> np.ndarray:
+    """Weights under which every sigmoid starts centred and responsive, which halves the iterations needed."""
+    random = np.random.default_rng(seed)
+    parts = []
+    for depth, (n_in, n_out) in enumerate(pairwise(layers)):
+        # A sigmoid shrinks its input fourfold and shifts it by a half; the next hidden layer undoes both.
+        gain = 4.0 if 0 < depth < len(layers) - 2 else 1.0
+        weights = random.normal(0.0, gain / math.sqrt(n_in), (n_in, n_out))
+        parts += [(weights - weights.mean(axis=0) if depth else weights).ravel(), np.zeros(n_out)]
+    return np.concatenate(parts)
 
 
-def _naive_bayes(examples: Examples) -> Transformer:
+def _naive_bayes(examples: Examples) -> list[Transformer]:
     """MLlib's version takes variances from raw squares, which loses digits on a feature such as a year."""
     moments = examples.rows.groupBy(LABEL).agg(
         (F.count("*") / examples.n_rows).alias("share"),
@@ -117,18 +175,19 @@ def _naive_bayes(examples: Examples) -> Transformer:
     return _scoring_by_sql(f"1 / (1 + exp(({log_joint(wrong)}) - ({log_joint(right)})))")
 
 
-def _scoring_by_sql(expression: str) -> Transformer:
-    return SQLTransformer(statement=f"SELECT *, {expression} AS {SCORE} FROM __THIS__")
+def _scoring_by_sql(expression: str) -> list[Transformer]:
+    return [SQLTransformer(statement=f"SELECT *, {expression} AS {SCORE} FROM __THIS__")]
 
 
-MAJORITY = Classifier("baseline_most_frequent", Layout.NUMERIC, _majority)
-LOGISTIC = Classifier("logistic_regression", Layout.ONE_HOT, _logistic)
-LINEAR_SVM = Classifier("linear_svm", Layout.ONE_HOT, _linear_svm, gives_probability=False)
-DECISION_TREE = Classifier("decision_tree", Layout.ORDINAL, _decision_tree)
-RANDOM_FOREST = Classifier("random_forest", Layout.ORDINAL, _random_forest)
-GRADIENT_BOOSTING = Classifier("gradient_boosting", Layout.NUMERIC, _gradient_boosting)
-NEURAL_NETWORK = Classifier("neural_network_mlp", Layout.SCALED, _neural_network)
-NAIVE_BAYES = Classifier("gaussian_naive_bayes", Layout.ORDINAL, _naive_bayes)
+MAJORITY = Classifier("baseline_most_frequent", Layout("filled"), _majority)
+LOGISTIC = Classifier("logistic_regression", Layout("standardized", "indicators"), _logistic)
+LINEAR_SVM = Classifier("linear_svm", Layout("standardized", "indicators"), _linear_svm, gives_probability=False)
+DECISION_TREE = Classifier("decision_tree", Layout("binned", "code"), _decision_tree)
+RANDOM_FOREST = Classifier("random_forest", Layout("binned", "code"), _random_forest)
+GRADIENT_BOOSTING = Classifier("gradient_boosting", Layout("binned"), _gradient_boosting)
+NEURAL_NETWORK = Classifier("neural_network_mlp", Layout("standardized"), _neural_network)
+NAIVE_BAYES = Classifier("gaussian_naive_bayes", Layout("filled", "code"), _naive_bayes)
 
 TREE_CLASSIFIERS = (DECISION_TREE, RANDOM_FOREST, GRADIENT_BOOSTING)
 ALL_CLASSIFIERS = (MAJORITY, LOGISTIC, LINEAR_SVM, *TREE_CLASSIFIERS, NEURAL_NETWORK, NAIVE_BAYES)
+CLASSIFIERS_BY_NAME = {classifier.name: classifier for classifier in ALL_CLASSIFIERS}

@@ -10,7 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.concurrency import run_concurrently
+from chalkline.concurrency import on_all_cores, run_concurrently
 from chalkline.ml.classifiers import LOGISTIC, TREE_CLASSIFIERS, Classifier
 from chalkline.ml.metrics import all_metrics
 from chalkline.ml.model import IMPORTANCE_SCHEMA, Model, Trainer, training_on
@@ -18,6 +18,7 @@ from chalkline.ml.preprocessing import FeatureSet
 from chalkline.operators.priors import (
     CATEGORICAL_FEATURES,
     DEMOGRAPHIC_FEATURES,
+    ENTITIES,
     NUMERIC_FEATURES,
     FeatureTables,
     TrainTotals,
@@ -33,6 +34,7 @@ ANSWER_FEATURES = FeatureSet(
     numeric=NUMERIC_FEATURES,
     categorical=CATEGORICAL_FEATURES,
     nullable=("birth_year",),
+    rates=tuple(f"{entity}_accuracy_prior" for entity in ENTITIES),
     min_frequency=20,
 )
 
@@ -53,11 +55,12 @@ class TrainLog:
 
     def train_features(self, answers: DataFrame | None = None) -> DataFrame:
         """The features of some or, by default, all of the log's own answers, each leaving out its own result."""
-        return self.tables.features(tagged(self.answers if answers is None else answers, "train"))
+        own_answers = on_all_cores(self.answers if answers is None else answers, "answer_id")
+        return self.tables.features(tagged(own_answers, "train"))
 
     def test_features(self, test_answers: DataFrame) -> DataFrame:
         """The features of answers that are not in the log."""
-        return self.tables.features(tagged(test_answers, "test"))
+        return self.tables.features(tagged(on_all_cores(test_answers, "answer_id"), "test"))
 
     def training(self, features: FeatureSet = ANSWER_FEATURES) -> AbstractContextManager[Trainer]:
         """A block in which classifiers can be fitted on all of the log."""
@@ -65,7 +68,7 @@ class TrainLog:
 
     def fit(self, classifier: Classifier, seed: int = DEFAULT_SEED) -> Model:
         """Fit one classifier on all of the log, preparing only the features that it reads."""
-        unused = () if classifier.layout.encoding else CATEGORICAL_FEATURES
+        unused = () if classifier.layout.categories else CATEGORICAL_FEATURES
         with self.training(ANSWER_FEATURES.without(unused)) as trainer:
             return trainer.fit(classifier, seed)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,17 +11,22 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.ml.classifiers import ALL_CLASSIFIERS, LABEL, SCORE, TREE_CLASSIFIERS, Classifier, Examples
+from chalkline.ml.classifiers import (
+    CLASSIFIERS_BY_NAME,
+    LABEL,
+    SCORE,
+    TREE_CLASSIFIERS,
+    Classifier,
+    Examples,
+    training_tasks,
+)
 from chalkline.ml.preprocessing import FEATURES, FeatureSet, Preprocessor, nominal
 from chalkline.operators.sampling import DEFAULT_SEED
-from chalkline.scratch import cached, checkpoint_root
+from chalkline.scratch import cached
 from chalkline.sources.results import ResultFolder
 
 IMPORTANCE_SCHEMA = "model string, feature string, importance double, place int"
 
-# Training repeats a short job many times, so a task should be worth its overhead yet fit in memory.
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 25_000, 1_000_000
-
 
 @dataclass(frozen=True)
 class Model:
@@ -40,8 +44,9 @@ class Model:
         scored = self.fitted.transform(self.preprocessor.transform(rows, self.classifier.layout))
         gives_probability = self.classifier.gives_probability
         if SCORE not in scored.columns:
-            per_class = F.col("probability" if gives_probability else "rawPrediction")
-            scored = scored.withColumn(SCORE, vector_to_array(per_class)[1])
+            stages = self.fitted.stages
+            outputs = [s.getProbabilityCol() if gives_probability else s.getRawPredictionCol() for s in stages]
+            scored = scored.withColumn(SCORE, sum(vector_to_array(F.col(name))[1] for name in outputs) / len(stages))
         return scored.select(
             *keep,
             SCORE,
@@ -53,7 +58,8 @@ class Model:
         """Each feature's share of the impurity reduction, largest first; empty unless the model is made of trees."""
         if self.classifier not in TREE_CLASSIFIERS:
             return []
-        shares = self.fitted.stages[-1].featureImportances.toArray().tolist()
+        reduction = sum(stage.featureImportances.toArray() for stage in self.fitted.stages)
+        shares = (reduction / (reduction.sum() or 1.0)).tolist()
         ranked = sorted(zip(self.preprocessor.inputs(self.classifier.layout), shares), key=lambda f: (-f[1], f[0]))
         return [
             {"model": self.classifier.name, "feature": name, "importance": share, "place": place}
@@ -69,8 +75,7 @@ class Model:
     @classmethod
     def load(cls, spark: SparkSession, folder: ResultFolder) -> Model:
         """Read what :meth:`save` wrote."""
-        by_name = {classifier.name: classifier for classifier in ALL_CLASSIFIERS}
-        classifier = by_name[folder.read_document(spark, "description")["classifier"]]
+        classifier = CLASSIFIERS_BY_NAME[folder.read_document(spark, "description")["classifier"]]
         return cls(classifier, Preprocessor.load(spark, folder), PipelineModel.load(folder.path("classifier")))
 
 
@@ -87,8 +92,8 @@ class Trainer:
         label = F.col(self.preprocessor.features.label).cast("double").alias(LABEL, metadata=nominal(2))
         inputs = list(self.preprocessor.inputs(classifier.layout).values())
         rows = self.preprocessor.transform(self.rows, classifier.layout).select(label, FEATURES, *inputs)
-        stage = classifier.learn(Examples(rows, inputs, self.n_rows, seed))
-        return Model(classifier, self.preprocessor, PipelineModel([stage]))
+        stages = classifier.learn(Examples(rows, inputs, self.n_rows, seed))
+        return Model(classifier, self.preprocessor, PipelineModel(stages))
 
     def using(self, features: FeatureSet) -> Trainer:
         """A trainer on the same rows that reads other features."""
@@ -104,11 +109,7 @@ def training_on(train: DataFrame, n_rows: int, features: FeatureSet) -> Iterator
     """
     if not n_rows:
         raise ValueError("There are no train rows to learn from.")
-    spark = train.sparkSession
-    # MLlib cuts the lineage of its own iterations only once the context knows the checkpoint folder.
-    checkpoint_root(spark)
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-    n_tasks = max(worthwhile, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    n_tasks = training_tasks(train.sparkSession, n_rows)
     columns = train.select(features.row_id, features.label, *features.numeric, *features.categorical)
     with cached(columns.repartition(n_tasks, features.row_id).sortWithinPartitions(features.row_id)) as rows:
         yield Trainer(rows, n_rows, Preprocessor.fit(rows, features))

@@ -9,8 +9,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from enum import Enum
 from itertools import accumulate
+from typing import Literal
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -26,14 +26,17 @@ from chalkline.sources.results import ResultFolder
 FEATURES = "features"
 UNSEEN_CODE = -1
 
+# With 31 steps a rate takes 32 values, which is as many as an MLlib tree tells apart.
+_RATE_STEPS = 31
+
 
 @dataclass(frozen=True)
 class FeatureSet:
     """The columns that a model reads.
 
     ``nullable`` names the numeric features that may be missing. Their exact median is kept, so each
-    must have a small range of values, as a year has. Categories with fewer than ``min_frequency`` train
-    rows share one indicator.
+    must have a small range of values, as a year has. ``rates`` names those that are leave-one-out shares.
+    Categories with fewer than ``min_frequency`` train rows share one indicator.
     """
 
     row_id: str
@@ -41,26 +44,22 @@ class FeatureSet:
     numeric: Sequence[str]
     categorical: Sequence[str]
     nullable: Sequence[str] = ()
+    rates: Sequence[str] = ()
     min_frequency: int = 1
 
     def without(self, dropped: Sequence[str]) -> FeatureSet:
         """The same set less the named features."""
-        groups = (self.numeric, self.categorical, self.nullable)
+        groups = (self.numeric, self.categorical, self.nullable, self.rates)
         kept = [tuple(name for name in group if name not in dropped) for group in groups]
         return FeatureSet(self.row_id, self.label, *kept, self.min_frequency)
 
 
-class Layout(Enum):
-    """What a model wants as input: whether numbers are standardised, and how categories are encoded."""
-
-    ONE_HOT = (True, "slots")
-    ORDINAL = (False, "codes")
-    SCALED = (True, None)
-    NUMERIC = (False, None)
+@dataclass(frozen=True)
+class Layout:
+    """How a model wants its numeric features, and how its categorical ones, if at all."""
 
-    def __init__(self, standardized: bool, encoding: str | None):
-        self.standardized = standardized
-        self.encoding = encoding
+    numbers: Literal["filled", "standardized", "binned"]
+    categories: Literal["indicators", "code"] | None = None
 
 
 @dataclass(frozen=True)
@@ -73,25 +72,23 @@ class Scaler:
 
     @classmethod
     def fit(cls, train: DataFrame, features: FeatureSet) -> Scaler:
-        """Learn all statistics in one pass; the moments of the filled values follow from those of the given ones."""
+        """Take the medians and the given values' moments side by side; the filled values' moments follow from both."""
 
         def statistics(name: str) -> Column:
-            median = F.median(name) if name in features.nullable else F.lit(None)
             return F.struct(
                 F.try_divide(F.count(name), F.count("*")).alias("given_share"),
                 F.avg(name).alias("mean"),
                 F.var_pop(name).alias("variance"),
                 (F.min(name) < F.max(name)).alias("varies"),
-                F.coalesce(median, F.lit(0.0)).alias("median"),
-            )
+            ).alias(name)
 
-        found = dict(zip(features.numeric, train.agg(*map(statistics, features.numeric)).first()))
-        moments = {name: _filled_moments(given) for name, given in found.items()}
-        return cls(
-            {name: found[name].median for name in features.nullable},
-            {name: mean for name, (mean, _) in moments.items()},
-            {name: deviation for name, (_, deviation) in moments.items()},
-        )
+        moments = train.agg(*map(statistics, features.numeric))
+        middles = [train.agg(F.median(name)) for name in features.nullable]
+        given, *found = run_concurrently(train.sparkSession, [table.first for table in (moments, *middles)])
+        medians = {name: middle[0] or 0.0 for name, middle in zip(features.nullable, found)}
+        filled = {name: _filled_moments(given[name], medians.get(name, 0.0)) for name in features.numeric}
+        means, deviations = ({name: pair[index] for name, pair in filled.items()} for index in (0, 1))
+        return cls(medians, means, deviations)
 
     def filled(self, name: str) -> Column:
         """The feature as a double, with nulls replaced by the train median."""
@@ -103,10 +100,10 @@ class Scaler:
         return (self.filled(name) - self.means[name]) / self.deviations[name]
 
 
-def _filled_moments(given: Row) -> tuple[float, float]:
+def _filled_moments(given: Row, median: float) -> tuple[float, float]:
     if not given.varies:
         return given.mean or 0.0, 1.0
-    share, gap = given.given_share, given.median - given.mean
+    share, gap = given.given_share, median - given.mean
     return given.mean + (1 - share) * gap, math.sqrt(share * given.variance + share * (1 - share) * gap**2)
 
 
@@ -204,20 +201,33 @@ class Preprocessor:
 
     def inputs(self, layout: Layout) -> dict[str, str]:
         """For each feature that the layout uses, in vector order, the column that :meth:`transform` adds for it."""
-        suffix = {"slots": "indicators", "codes": "code"}.get(layout.encoding)
-        categorical = {name: f"{name}_{suffix}" for name in self.features.categorical} if suffix else {}
-        return {name: f"{name}_input" for name in self.features.numeric} | categorical
+        categorical = self.features.categorical if layout.categories else ()
+        return {name: f"{name}_input" for name in self.features.numeric} | {
+            name: f"{name}_{layout.categories}" for name in categorical
+        }
 
     def transform(self, rows: DataFrame, layout: Layout) -> DataFrame:
         """Add the layout's input columns, and all of them together as the vector ``features``."""
-        if layout.encoding and self.features.categorical:
-            encode = self.vocabulary.with_indicators if layout.encoding == "slots" else self.vocabulary.with_codes
+        if layout.categories and self.features.categorical:
+            encode = self.vocabulary.with_codes if layout.categories == "code" else self.vocabulary.with_indicators
             rows = encode(rows, self.features.row_id)
         inputs = self.inputs(layout)
-        prepare = self.scaler.standardized if layout.standardized else self.scaler.filled
-        rows = rows.withColumns({inputs[name]: prepare(name) for name in self.features.numeric})
+        rows = rows.withColumns({inputs[name]: self._number(name, layout) for name in self.features.numeric})
         return VectorAssembler(inputCols=list(inputs.values()), outputCol=FEATURES).transform(rows)
 
+    def _number(self, name: str, layout: Layout) -> Column:
+        """One numeric input.
+
+        A busy student's leave-one-out rate has just two values, a hair apart, and the lower one marks
+        their correct answers. A tree that may split between the two reads the label off and learns
+        nothing, so trees get the rates in even bins, whose edges are then their only candidate thresholds.
+        """
+        if layout.numbers == "standardized":
+            return self.scaler.standardized(name)
+        value = self.scaler.filled(name)
+        is_binned = layout.numbers == "binned" and name in self.features.rates
+        return F.floor(value * _RATE_STEPS) / _RATE_STEPS if is_binned else value
+
     def save(self, folder: ResultFolder) -> None:
         """Write the vocabulary as Parquet and everything else as one JSON document."""
         spark = self.vocabulary.table.sparkSession

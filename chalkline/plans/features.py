@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalkline.concurrency import on_all_cores
 from chalkline.ml.correctness import ANSWER_FEATURES, TrainLog
 from chalkline.ml.preprocessing import Scaler, Vocabulary
 from chalkline.operators import history, metadata, priors, sampling, subjects
@@ -104,7 +105,8 @@ def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     log = TrainLog.of(tables["answers"], tables["question_meta"], tables["student_meta"])
-    return log.tables.features(priors.both_splits(tables["answers"], tables["test_answers"]))
+    both_logs = priors.both_splits(tables["answers"], tables["test_answers"])
+    return log.tables.features(on_all_cores(both_logs, "answer_id"))
 
 
 def _train_rows(rows: DataFrame) -> DataFrame:

@@ -42,4 +42,5 @@ def merge_train_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def practice_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each practising student's standing and next question after their sessions were logged."""
-    return updates.practice_loop(spark, data_dir, scratch_folder(spark, "attempts"), batch_id="practice")
+    store_dir, output_dir = scratch_folder(spark, "attempts"), scratch_folder(spark, "practice")
+    return updates.practice_loop(spark, data_dir, store_dir, "practice", output_dir)

@@ -76,6 +76,12 @@ def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[Data
     return table, table.agg(*(value.alias(name) for name, value in aggregates.items())).collect()[0].asDict()
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Cut the lineage with a reliable checkpoint, which, unlike a table, keeps the partitions and their row order."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors inside the block; lost partitions are recomputed from their lineage."""

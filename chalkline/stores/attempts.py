@@ -22,7 +22,6 @@ class AttemptLog(BatchLog):
 
     def create_from(self, interactions: DataFrame) -> None:
         """Start the log with these attempts, under their own ``seq``, unless it exists."""
-        schemas.require_columns(interactions.columns, self.schema.names, "The attempt log")
         if not self.batches():
             self.append("initial", interactions)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from chalkline.sources.filesystem import create_marker, folders_with_marker
+from chalkline.sources.schemas import require_columns
 
 VERSION = "version"
 
@@ -47,9 +48,14 @@ class BatchLog:
         if self.has(batch_id):
             return
         path = f"{self.folder}/{len(self.batches()):010d}.{batch_id}.{uuid.uuid4().hex}"
-        rows.to(self.schema).write.parquet(path)
+        self.conformed(rows).write.parquet(path)
         create_marker(self.spark, f"{path}/{_MARKER}")
 
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of the rows, in its order and types. A missing one is an error and never a null."""
+        require_columns(rows.columns, self.schema.names, f"A batch for {self.folder}")
+        return rows.to(self.schema)
+
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
         paths = [f"{self.folder}/{name}" for name in (self.batches() if batches is None else batches)]
@@ -88,7 +94,7 @@ class KeyedTable:
     def upsert(self, batch_id: str | int, rows: DataFrame) -> None:
         """Insert or replace the rows, one per key, unless the batch has been applied."""
         version = self.version() + 1
-        rows = rows.withColumn(VERSION, F.lit(version)).to(self._log.schema)
+        rows = self._log.conformed(rows.withColumn(VERSION, F.lit(version)))
         if version > 0 and version % _SNAPSHOT_INTERVAL == 0:
             rows = self._latest(self.read().unionByName(rows))
         self._log.append(batch_id, rows)
