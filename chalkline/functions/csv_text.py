@@ -26,6 +26,11 @@ def csv_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
 
 
+def has_open_quote(text: Column) -> Column:
+    """Whether the text ends inside quotes."""
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
+
+
 def unquote(field: Column) -> Column:
     """A field's value: outer quotes removed and doubled quotes made single."""
     inner = field.substr(F.lit(2), F.length(field) - 2)

@@ -65,7 +65,10 @@ class Lookup:
             return marked.withColumn("_salt", salt).drop("_salts")
 
         salts = F.coalesce("_salts", F.lit(1))
-        one_salt = F.pmod(F.xxhash64(*self._spread_by), salts)
+        draw = F.xxhash64(*self._spread_by)
+        # A row with a null key matches nothing, so it may go to any task.
+        has_null_key = F.array_contains(F.array(*map(F.isnull, self._keys)), True)
+        one_salt = F.when(has_null_key, draw).otherwise(F.pmod(draw, salts))
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
         return salted(facts, one_salt).join(salted(table, every_salt), [*self._keys, "_salt"], how).drop("_salt")
 

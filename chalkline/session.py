@@ -20,6 +20,15 @@ _RECOMMENDED_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# With small inputs the time goes into compiling code and into stages that use too few cores.
+_LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.files.openCostInBytes": "1m",
+}
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
@@ -29,6 +38,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def local_session(cores: int, memory: str = "4g", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine, with one shuffle partition per core."""
+    sizes = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
+    return build_session(f"local[{cores}]", {**_LOCAL_SETTINGS, **sizes, **(settings or {})})
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that share the work after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

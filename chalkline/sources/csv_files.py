@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType, TimestampType
 
+from chalkline.functions.csv_text import has_open_quote
 from chalkline.functions.dates import iso_instant
 from chalkline.operators.ordered import in_order
 from chalkline.operators.subjects import typed_subjects
@@ -148,8 +149,7 @@ def _read_texts(
 
 def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
     """Whether a line ends inside quotes. Only then must each file be read whole, by a single task."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    return not spark.read.text(path).where(has_open_quote(F.col("value"))).isEmpty()
 
 
 def _converted(field: StructField, path: str) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.functions.csv_text import csv_fields, csv_records, unquote
+from chalkline.functions.csv_text import csv_fields, csv_records, has_open_quote, unquote
 from chalkline.functions.dates import iso_instant
 from chalkline.functions.numeric import or_zero
 from chalkline.functions.text import matches_whole
@@ -31,6 +31,7 @@ def parse_uploads(files: DataFrame) -> DataFrame:
     places = F.struct(*(or_zero(F.array_position("header", name)).cast("int").alias(name) for name in UPLOAD_COLUMNS))
     missing = F.concat_ws(",", *(F.when(F.col("places")[name] == 0, name) for name in UPLOAD_COLUMNS))
     data_lines = F.when(F.col("missing_columns") == "", F.slice("lines", 2, F.size("lines")))
+    is_complete = (F.size("line.fields") == F.col("n_columns")) & ~has_open_quote(F.col("line.text"))
     return (
         files.withColumn("lines", lines)
         .withColumn("header", header)
@@ -43,7 +44,7 @@ def parse_uploads(files: DataFrame) -> DataFrame:
             F.nullif("missing_columns", F.lit("")).alias("missing_columns"),
             (F.col("index") + 1).cast("bigint").alias("record_no"),
             F.col("line.text").alias("record_text"),
-            (F.size("line.fields") == F.col("n_columns")).alias("is_complete"),
+            is_complete.alias("is_complete"),
             *(unquote(F.get("line.fields", F.col("places")[name] - 1)).alias(name) for name in UPLOAD_COLUMNS),
         )
         .withColumn("problem", F.when(F.isnotnull("record_no"), _first_problem()))

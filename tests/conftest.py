@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from chalkline.session import BROADCAST_BYTES, SLICE_ROWS, build_session
+from chalkline.session import BROADCAST_BYTES, SLICE_ROWS, local_session
 from chalkline.sources.tables import Tables
 from tests.awkward_tables import write_awkward_tables
 from tests.helpers import settings
@@ -12,11 +12,9 @@ from tests.helpers import settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[4]",
-        {
-            "spark.sql.shuffle.partitions": "4",
-            "spark.driver.memory": "4g",
+    session = local_session(
+        cores=4,
+        settings={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone far from UTC exposes any expression that depends on it.
