@@ -12,17 +12,18 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from chalkline.functions.numeric import or_zero
 from chalkline.session import shuffle_partitions, slice_rows
 
+# Bounds the sample that is collected and the slice summaries that are broadcast, whatever the input's size.
 MAX_SLICES = 16_384
 
 _SLICE = "_slice"
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 8
 
 
@@ -34,18 +35,18 @@ class OrderedGroups:
     """
 
     _rows: DataFrame
-    _source: DataFrame | None
     _keys: list[str]
-    _order: list[Column]
-    _cuts: Column | None
+    _order: list[str]
+    _is_cut: Column | None = None
+    _source: DataFrame | None = None
 
     def rows(self) -> DataFrame:
         """The rows with the added columns."""
-        return self._rows.drop(_SLICE)
+        return self._rows.drop(_SLICE, *self._order)
 
     def totals_before(self, **amounts: Column) -> OrderedGroups:
         """Add, under each name, the sum of the amount over the group's earlier rows; 0 if there are none."""
-        return self._accumulate(amounts, F.sum, lambda inside, carried: or_zero(inside) + or_zero(carried))
+        return self._accumulate(amounts, F.sum, _add)
 
     def maxima_before(self, **values: Column) -> OrderedGroups:
         """Add, under each name, the greatest value in the group's earlier rows; null if there is none."""
@@ -53,13 +54,13 @@ class OrderedGroups:
 
     def numbered(self, name: str) -> OrderedGroups:
         """Add each row's place in its group, from 1, as a bigint."""
-        return self._accumulate({name: F.lit(1)}, F.sum, lambda inside, carried: or_zero(inside) + or_zero(carried) + 1)
+        return self._accumulate({name: F.lit(1)}, F.sum, lambda inside, carried: _add(inside, carried) + 1)
 
     def previous(self, value: Column, names: Sequence[str]) -> OrderedGroups:
         """Add the value one row back under the first name, two rows back under the second, and so on."""
         window = self._window()
         lags = {name: F.lag(value, back).over(window) for back, name in enumerate(names, 1)}
-        if self._cuts is None:
+        if self._is_cut is None:
             return replace(self, _rows=self._rows.withColumns(lags))
         place = F.row_number().over(window)
         columns = {
@@ -76,44 +77,47 @@ class OrderedGroups:
     ) -> OrderedGroups:
         earlier_rows = self._window().rowsBetween(Window.unboundedPreceding, -1)
         inside = {name: aggregate(value).over(earlier_rows) for name, value in values.items()}
-        if self._cuts is None:
+        if self._is_cut is None:
             return replace(self, _rows=self._rows.withColumns({n: combine(inside[n], F.lit(None)) for n in values}))
         carried = {name: f"_carried_{name}" for name in values}
         slices_so_far = self._slices().rowsBetween(Window.unboundedPreceding, 0)
         summaries = (
-            self._continued_rows()
-            .groupBy("_group", _SLICE)
+            self._rows_of_cut_groups()
+            .groupBy(*self._keys, _SLICE)
             .agg(*(aggregate(value).alias(carried[name]) for name, value in values.items()))
+            .withColumn("_group", self._group())
             .withColumns({name: aggregate(name).over(slices_so_far) for name in carried.values()})
         )
         columns = {name: combine(inside[name], F.col(carried[name])) for name in values}
         return replace(self, _rows=self._hand_on(summaries).withColumns(columns).drop(*carried.values()))
 
     def _tails(self, value: Column, length: int) -> DataFrame:
-        """The last ``length`` values up to the end of each continued slice, latest first."""
-        latest_first = Window.partitionBy(_SLICE).orderBy(*(column.desc() for column in self._order))
+        """The last ``length`` values up to the end of each slice, latest first."""
+        latest_first = Window.partitionBy(*self._keys, _SLICE).orderBy(*map(F.desc, self._order))
         recent_tails = F.collect_list("_tail").over(self._slices().rowsBetween(1 - length, 0))
         return (
-            self._continued_rows()
+            self._rows_of_cut_groups()
             .withColumn("_age", F.row_number().over(latest_first))
             .where(F.col("_age") <= length)
-            .groupBy("_group", _SLICE)
+            .groupBy(*self._keys, _SLICE)
             .agg(F.sort_array(F.collect_list(F.struct("_age", value.alias("value")))).alias("_tail"))
+            .withColumn("_group", self._group())
             .withColumn("_tail", F.slice(F.flatten(F.reverse(recent_tails)), 1, length))
         )
 
-    def _continued_rows(self) -> DataFrame:
-        """The rows whose group goes on in the next slice; each slice has at most one such group."""
-        rows = self._rows if self._source is None else self._source
-        group = _group(self._keys)
-        return rows.where(F.get(self._cuts, F.col(_SLICE))["group"] == group).withColumn("_group", group)
+    def _rows_of_cut_groups(self) -> DataFrame:
+        return (self._rows if self._source is None else self._source).where(self._is_cut)
 
     def _hand_on(self, summaries: DataFrame) -> DataFrame:
-        """Give each summary to its group's rows in the next slice. There is one summary per cut."""
-        incoming = summaries.withColumn("_next_slice", F.col(_SLICE) + 1).drop(_SLICE)
-        follows = (F.col(_SLICE) == F.col("_next_slice")) & (_group(self._keys) == F.col("_group"))
+        """Give each slice's summary to its group's rows in the next slice."""
+        incoming = summaries.withColumn("_next_slice", F.lead(_SLICE).over(self._slices())).drop(*self._keys, _SLICE)
+        follows = (F.col(_SLICE) == F.col("_next_slice")) & (self._group() == F.col("_group"))
         return self._rows.join(F.broadcast(incoming), follows, "left").drop("_next_slice", "_group")
 
+    def _group(self) -> Column:
+        """The keys as one value, in which nulls compare as equal. Without keys, every sliced row is in one group."""
+        return F.struct(*self._keys) if self._keys else F.col(_SLICE) >= 0
+
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order)
 
@@ -127,29 +131,36 @@ def in_order(
 ) -> OrderedGroups:
     """Group ``rows`` by ``keys``, which may be empty, and sort each group by ``order``, ascending.
 
-    The order columns hold numbers or text and must tell any two rows of a group apart. The input is
-    counted, sampled and summarised, so it should be cheap to scan. If it is not, pass as ``source`` a
-    cheaper frame with the same rows and all the columns that the added ones are computed from.
+    The order must tell any two rows of a group apart. The input is counted, sampled and summarised, so it
+    should be cheap to scan. If it is not, pass as ``source`` a cheaper frame with the same rows and all
+    the columns that the added ones are computed from.
     """
     keys = list(keys)
-    order = [F.col(column) if isinstance(column, str) else column for column in order]
-    position = F.struct(_group(keys).alias("group"), *(column.alias(f"by_{i}") for i, column in enumerate(order)))
-    positions = (rows if source is None else source).select(position.alias("position"))
-    cut_texts = _choose_cuts(positions)
-    if keys and not cut_texts:
-        return OrderedGroups(rows.withColumn(_SLICE, F.lit(0)), None, keys, order, None)
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cut_texts)}]"), ArrayType(positions.schema[0].dataType)))
-    slice_no = _cuts_passed(cuts, len(cut_texts), position)
-    sliced_source = None if source is None else source.withColumn(_SLICE, slice_no)
-    return OrderedGroups(rows.withColumn(_SLICE, slice_no), sliced_source, keys, order, cuts if cut_texts else None)
+    sort_keys = {f"_by_{index}": F.col(by) if isinstance(by, str) else by for index, by in enumerate(order)}
+    position = F.struct(*keys, *sort_keys)
+    group_hash = f"xxhash64(0{''.join(f', `{key}`' for key in keys)})"
+    scanned = (rows if source is None else source).withColumns(sort_keys)
+    positions = scanned.select(position.alias("position"), F.expr(group_hash).alias("hash"))
+    cuts = _choose_cuts(positions)
+
+    is_cut, slice_no = None, F.lit(0)
+    if cuts or not keys:
+        slice_no = _cuts_passed(cuts, position, ArrayType(positions.schema["position"].dataType))
+    if cuts:
+        is_cut = F.expr(f"{group_hash} IN ({', '.join(sorted({f'{cut.hash}L' for cut in cuts}))})")
+        slice_no = F.when(is_cut, slice_no).otherwise(0)
+
+    def sliced(table: DataFrame) -> DataFrame:
+        return table.withColumns(sort_keys).withColumn(_SLICE, slice_no)
 
+    return OrderedGroups(sliced(rows), keys, list(sort_keys), is_cut, None if source is None else sliced(source))
 
-def _group(keys: Sequence[str]) -> Column:
-    """The keys as one struct, in which nulls compare as equal."""
-    return F.struct(*keys) if keys else F.struct(F.lit(0).alias("everything"))
 
+def _add(inside: Column, carried: Column) -> Column:
+    return or_zero(inside) + or_zero(carried)
 
-def _choose_cuts(positions: DataFrame) -> list[str]:
+
+def _choose_cuts(positions: DataFrame) -> list[Row]:
     """The positions, as JSON, at which a new slice starts. Groups smaller than a slice are not cut."""
     spark = positions.sparkSession
     n_rows = positions.count()
@@ -161,18 +172,23 @@ def _choose_cuts(positions: DataFrame) -> list[str]:
         positions.where(F.pmod(F.xxhash64("position"), F.lit(n_rows)) < sample_size)
         .orderBy("position")
         .limit(2 * sample_size)
-        .select(F.to_json("position.group").alias("group"), F.to_json("position").alias("position"))
+        .select("hash", F.to_json("position").alias("position"))
         .collect()
     )
     step = sample_size // n_slices
-    return [row.position for _, group in groupby(sample, lambda row: row.group) for row in list(group)[step::step]]
+    return [cut for _, group in groupby(sample, lambda row: row.hash) for cut in list(group)[step::step]]
+
 
+def _cuts_passed(cuts: list[Row], position: Column, cuts_type: ArrayType) -> Column:
+    """How many of the cuts lie at or before the position, by binary search in a constant array."""
+    sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cut.position for cut in cuts)}]"), cuts_type))
+    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(len(cuts).bit_length(), 1)))))
 
-def _cuts_passed(cuts: Column, n_cuts: int, position: Column) -> Column:
-    """How many of the sorted cuts lie at or before the position, by binary search."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(n_cuts.bit_length(), 1)))))
+    def search(target: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(sorted_cuts, passed + step - 1) <= target, passed + step).otherwise(passed)
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
+        return F.aggregate(steps, F.lit(0), advance)
 
-    return F.aggregate(steps, F.lit(0), advance)
+    # Passing the position through a lambda builds it once per row and not once per step.
+    return F.transform(F.array(position), search)[0]
