@@ -30,18 +30,18 @@ def profile_answer_log(spark: SparkSession, input_dir: str, output_dir: str) ->
     )
     subject_stats = subjects.subject_stats(questions, question_meta, tables["subject_meta"])
     csv_tables = {
-        "student_stats": students,
-        "question_stats": questions,
+        "student_stats": students.orderBy(F.desc("attempts"), F.desc("accuracy"), "user_id"),
+        "question_stats": questions.orderBy(F.desc("difficulty"), F.desc("attempts"), "question_id"),
         "answer_summary": log.answer_summary(answers),
-        "option_confusion": log.option_confusion(answers),
-        "top_distractor": distractors,
+        "option_confusion": log.option_confusion(answers).orderBy("correct_answer", "answer_value"),
+        "top_distractor": distractors.orderBy(F.desc("wrong_count"), F.desc("top_wrong_share_of_wrong"), "question_id"),
         "student_attempt_bins": log.student_attempt_bins(students),
         "question_accuracy_bins": log.question_accuracy_bins(questions),
-        "subject_stats": subject_stats,
+        "subject_stats": subject_stats.orderBy(F.desc("difficulty"), F.desc("attempts"), "subject_id"),
         "question_subject_counts": subjects.question_subject_counts(questions, question_meta),
         "metadata_missingness": metadata.missingness({"student_meta": student_meta, "answer_meta": answer_meta}),
-        "cohort_accuracy": metadata.cohort_accuracy(students, student_meta),
-        "answer_time_profile": metadata.answer_time_profile(answer_meta),
+        "cohort_accuracy": metadata.cohort_accuracy(students, student_meta).orderBy("dimension", "cohort"),
+        "answer_time_profile": metadata.answer_time_profile(answer_meta).orderBy("grain", "bucket"),
         "hardest_questions": log.hardest_questions(questions),
         "subject_rankings": subjects.subject_rankings(subject_stats),
         "top_wrong_patterns": log.top_wrong_patterns(distractors),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chalkline.concurrency import run_concurrently
 from chalkline.functions.numeric import or_zero
-from chalkline.operators.grading import answered, as_attempts, grade
+from chalkline.operators.grading import as_attempts, with_grades
 from chalkline.operators.mastery import skill_mastery
 from chalkline.operators.recommend import RankedBank, recommend_next
 from chalkline.operators.sessions import action_order, replay_attempts
@@ -40,7 +40,7 @@ def upsert_mastery(spark: SparkSession, input_dir: str, store_dir: str, batch_id
     """
     tables, mastery = Tables(spark, input_dir), MasteryTable(spark, store_dir)
     mastery.add_attempts("initial", tables["interactions"])
-    graded = as_attempts(grade(answered(tables["submissions"]), tables["question_bank"], "submission_id"))
+    graded = as_attempts(with_grades(tables["submissions"], tables["question_bank"]))
     attempts = materialize(graded.drop("student_answer").withColumnRenamed("submission_id", "seq"))
     mastery.add_attempts(batch_id, attempts, shared_seq=False)
     return mastery.read()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.numeric import sigmoid
 from chalkline.functions.rows import emit_rows
 from chalkline.operators.answers import accuracy, answer_totals, summed_totals
-from chalkline.operators.lookup import Lookup
+from chalkline.operators.lookup import lookup
 from chalkline.scratch import materialize_and_measure
 
 _ENTITY = ["entity", "entity_id"]
@@ -133,10 +133,6 @@ class _Objective:
             log_odds=_smoothed_log_odds(F.sum("attempts"), F.sum("correct")),
         )
         self._overall_log_odds = overall["log_odds"] or 0.0
-        self._lookups = {
-            "student": Lookup(self._pairs, "user_id", spread_by="question_id"),
-            "question": Lookup(self._pairs, "question_id", spread_by="user_id"),
-        }
 
     def start(self) -> DataFrame:
         """First estimates from each student's and question's own accuracy, with an empty memory."""
@@ -150,11 +146,11 @@ class _Objective:
         return estimates.drop("sign").withColumns({"estimate": centred, "last_gradient": F.lit(0.0), **memory})
 
     def at(self, parameters: DataFrame) -> _Point:
-        pairs = self._pairs
+        pairs = self._pairs.withColumn("pair_id", F.xxhash64("user_id", "question_id"))
         for entity, (key, _) in _SIDES.items():
             side = parameters.where(F.col("entity") == entity)
             estimates = side.select(F.col("entity_id").alias(key), F.col("estimate").alias(entity))
-            pairs = self._lookups[entity].join(estimates, onto=pairs)
+            pairs = lookup(pairs, estimates, key, spread_by="pair_id", source=self._pairs)
         log_odds, attempts, correct = F.col("student") - F.col("question"), F.col("attempts"), F.col("correct")
         chance = F.col("chance")
         softplus = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))

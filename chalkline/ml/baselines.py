@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.functions.numeric import ratio
 from chalkline.functions.rows import emit_rows
 from chalkline.functions.text import category
 from chalkline.ml.metrics import brier_score, roc_auc
 from chalkline.operators.answers import answer_totals
-from chalkline.operators.lookup import Lookup, lookup
+from chalkline.operators.lookup import lookup
 from chalkline.operators.metadata import answer_months
 from chalkline.operators.ordered import in_order
-from chalkline.scratch import materialize
+from chalkline.scratch import materialize, materialize_and_measure
 
 
 def baseline_predictions(answers: DataFrame, test_answers: DataFrame) -> DataFrame:
@@ -26,7 +25,8 @@ def baseline_predictions(answers: DataFrame, test_answers: DataFrame) -> DataFra
 def cohort_prediction_quality(answers: DataFrame, test_answers: DataFrame, student_meta: DataFrame) -> DataFrame:
     """The calibration and ranking quality of the blend by gender, by funding status, and for known and new students."""
     demographics = student_meta.select("user_id", "gender", "premium_pupil")
-    rated = Lookup(test_answers, "user_id", "answer_id").join(demographics, onto=_with_rates(answers, test_answers))
+    rated = _with_rates(answers, test_answers)
+    rated = lookup(rated, demographics, "user_id", spread_by="answer_id", source=test_answers)
     cohorts = {
         "gender": category(F.col("gender")),
         "premium_pupil": category(F.col("premium_pupil")),
@@ -47,25 +47,24 @@ def cohort_prediction_quality(answers: DataFrame, test_answers: DataFrame, stude
 
 def monthly_backtest(answers: DataFrame, answer_meta: DataFrame) -> DataFrame:
     """Evaluate the blend on each month but the first, with rates from strictly earlier months only."""
-    dated = materialize(
-        answers.join(answer_months(answer_meta), "answer_id").drop("correct_answer", "answer_value")
-    )
-    months = (
-        in_order(answer_totals(dated, "answer_month"), [], ["answer_month"])
-        .totals_before(earlier=F.col("attempts"), earlier_correct=F.col("correct"))
-        .rows()
-        .where(F.col("earlier") > 0)
-        .select("answer_month", ratio(F.col("earlier_correct"), F.col("earlier")).alias("overall_rate"))
-    )
-    rows = lookup(dated, months, "answer_month", "inner", spread_by="answer_id")
+    dated = materialize(answers.join(answer_months(answer_meta), "answer_id").drop("correct_answer", "answer_value"))
+    months, figures = materialize_and_measure(answer_totals(dated, "answer_month"), n_months=F.count("*"))
+
+    def earlier_rates(totals: DataFrame, *keys: str) -> DataFrame:
+        return (
+            in_order(totals, keys, ["answer_month"], largest_group=figures["n_months"])
+            .totals_before(earlier=F.col("attempts"), earlier_correct=F.col("correct"))
+            .rows()
+            .where(F.col("earlier") > 0)
+            .select(*keys, "answer_month", F.try_divide("earlier_correct", "earlier").alias("rate"))
+        )
+
+    overall = earlier_rates(months).withColumnRenamed("rate", "overall_rate")
+    rows = lookup(dated, overall, "answer_month", "inner", spread_by="answer_id")
     for entity, key in (("student", "user_id"), ("question", "question_id")):
-        # The window sees one row per month, however many answers the student or question has.
-        earlier_months = Window.partitionBy(key).orderBy("answer_month").rowsBetween(Window.unboundedPreceding, -1)
-        rate = F.try_divide(F.sum("correct").over(earlier_months), F.sum("attempts").over(earlier_months))
-        rates = answer_totals(dated, key, "answer_month").select(key, "answer_month", rate.alias("rate"))
+        rates = earlier_rates(answer_totals(dated, key, "answer_month"), key)
         rows = (
-            Lookup(dated, [key, "answer_month"], "answer_id")
-            .join(rates, onto=rows)
+            lookup(rows, rates, [key, "answer_month"], spread_by="answer_id", source=dated)
             .withColumns({f"{entity}_rate": F.coalesce("rate", "overall_rate"), f"knows_{entity}": F.isnotnull("rate")})
             .drop("rate")
         )
@@ -88,7 +87,7 @@ def _with_rates(answers: DataFrame, test_answers: DataFrame) -> DataFrame:
     rows = test_answers
     for rate, key in (("student_rate", "user_id"), ("question_rate", "question_id")):
         rates = answers.groupBy(key).agg(F.avg("is_correct").alias(rate))
-        rows = Lookup(test_answers, key, "answer_id").join(rates, onto=rows)
+        rows = lookup(rows, rates, key, spread_by="answer_id", source=test_answers)
     return rows.withColumns(
         {
             "is_known_student": F.isnotnull("student_rate"),

@@ -73,21 +73,21 @@ class _Outlook:
         def rate(entity: str) -> Column:
             return F.avg("correct").alias(f"{entity}_prior_accuracy")
 
+        n_attempts = F.count("*").alias("prior_attempts")
         last_hints = F.max_by("hint_used", F.struct(*time_order())).alias("hint_used_prev")
-        students = interactions.groupBy("student_id").agg(F.count("*").alias("prior_attempts"), rate("student"), last_hints)
         self.model = model
-        self.students = materialize(students)
+        self.students = materialize(interactions.groupBy("student_id").agg(n_attempts, rate("student"), last_hints))
         self.skills = interactions.groupBy("skill_id").agg(rate("skill"))
         self.questions = interactions.groupBy("question_id").agg(rate("question"))
 
     def predict(self, attempts: DataFrame) -> DataFrame:
-        """Add ``probability`` per student and skill, for the row's ``question_id`` or, without one, a typical question."""
-        rows = lookup(attempts, self.students, "student_id", spread_by="skill_id")
-        rows = lookup(rows, self.skills, "skill_id", spread_by="student_id")
-        if "question_id" in attempts.columns:
-            rows = lookup(rows, self.questions, "question_id", spread_by="student_id")
-        else:
+        """Add ``probability`` per student and skill: on the row's ``question_id``, or else on a typical question."""
+        row_id = ATTEMPT_FEATURES.row_id
+        rows = planned = materialize(attempts.withColumn(row_id, F.xxhash64(*PAIR)))
+        for key, table in (("student_id", self.students), ("skill_id", self.skills), ("question_id", self.questions)):
+            if key in planned.columns:
+                rows = lookup(rows, table, key, spread_by=row_id, source=planned)
+        if "question_id" not in planned.columns:
             rows = rows.withColumn("question_prior_accuracy", F.col("skill_prior_accuracy"))
         rows = rows.fillna(UNKNOWN_ACCURACY, ["skill_prior_accuracy", "question_prior_accuracy"])
-        scored = self.model.predict(rows.withColumn(ATTEMPT_FEATURES.row_id, F.xxhash64(*PAIR)), attempts.columns)
-        return scored.drop("score", "prediction")
+        return self.model.predict(rows, attempts.columns).drop("score", "prediction")

@@ -69,7 +69,7 @@ class Model:
     def save(self, spark: SparkSession, folder: ResultFolder) -> None:
         """Write the model into the folder, replacing one that was saved there before."""
         self.preprocessor.save(folder)
-        self.fitted.write().overwrite().save(folder.path("classifier"))
+        self.fitted.write().overwrite().save(folder.claim(spark, "classifier"))
         folder.document(spark, "description", {"classifier": self.classifier.name})
 
     @classmethod

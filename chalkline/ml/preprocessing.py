@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from chalkline.concurrency import run_concurrently
 from chalkline.functions.rows import emit_rows
-from chalkline.operators.lookup import Lookup
+from chalkline.operators.lookup import lookup
 from chalkline.operators.ordered import in_order
 from chalkline.scratch import materialize, materialize_and_measure
 from chalkline.sources.results import ResultFolder
@@ -109,7 +109,7 @@ def _filled_moments(given: Row, median: float) -> tuple[float, float]:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The train values of each categorical feature, numbered in code point order. It stays a table, so it may be large.
+    """The train values of each categorical feature, numbered in code point order, in a table of any size.
 
     ``code`` numbers all of a feature's values. ``slot`` numbers its frequent values and gives the rare
     ones one more number to share; ``n_slots`` counts those numbers per feature.
@@ -130,6 +130,7 @@ class Vocabulary:
         kinds = {"frequent": is_frequent, "rare": ~is_frequent}
         counts, n_values = materialize_and_measure(
             values.groupBy("feature", "value").count(),
+            total=F.count("*"),
             **{
                 f"{kind}_{name}": F.count(F.when((F.col("feature") == name) & is_of_kind, 1))
                 for name in features.categorical
@@ -139,7 +140,7 @@ class Vocabulary:
         n_frequent = {name: n_values[f"frequent_{name}"] for name in features.categorical}
         shared_slot = F.coalesce(*(F.when(F.col("feature") == name, n) for name, n in n_frequent.items()))
         table = (
-            in_order(counts, ["feature"], ["value"])
+            in_order(counts, ["feature"], ["value"], largest_group=n_values["total"])
             .totals_before(code=F.lit(1), own_slot=is_frequent.cast("int"))
             .rows()
             .withColumn("slot", F.when(is_frequent, F.col("own_slot")).otherwise(shared_slot))
@@ -171,13 +172,12 @@ class Vocabulary:
         return encoder.fit(indexed).transform(indexed)
 
     def _looked_up(self, rows: DataFrame, row_id: str, number: str) -> DataFrame:
-        encoded = rows
         for name in self.n_slots:
             numbers = self.table.where(F.col("feature") == name).select(
                 F.col("value").alias(name), F.col(number).alias(f"{name}_{number}")
             )
-            encoded = Lookup(rows, name, spread_by=row_id).join(numbers, onto=encoded)
-        return encoded
+            rows = lookup(rows, numbers, name, spread_by=row_id, store_facts=True)
+        return rows
 
 
 def nominal(n_values: int) -> dict:
@@ -240,4 +240,5 @@ class Preprocessor:
         """Read what :meth:`save` wrote."""
         learned = folder.read_document(spark, "preprocessing")
         table = spark.read.schema(Vocabulary.SCHEMA).parquet(folder.path("vocabulary"))
-        return cls(FeatureSet(**learned["features"]), Scaler(**learned["scaler"]), Vocabulary(table, learned["n_slots"]))
+        vocabulary = Vocabulary(table, learned["n_slots"])
+        return cls(FeatureSet(**learned["features"]), Scaler(**learned["scaler"]), vocabulary)

@@ -77,7 +77,7 @@ def answer_summary(answers: DataFrame) -> DataFrame:
     )
     # A question has four options, so the gathered list has at most four entries.
     with_totals = options.agg(
-        F.collect_list(F.struct("*")).alias("options"),
+        F.sort_array(F.collect_list(F.struct("*"))).alias("options"),
         F.sum("selected_count").alias("n_rows"),
         F.sum("wrong_selected_count").alias("n_wrong"),
     ).select(F.inline("options"), "n_rows", "n_wrong")

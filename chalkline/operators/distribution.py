@@ -50,7 +50,8 @@ def exact_quantiles(values: DataFrame, measures: Sequence[str], levels: Mapping[
         values.groupBy("measure", "value").count(),
         **{measure: F.sum(F.when(F.col("measure") == measure, F.col("count"))) for measure in measures},
     )
-    ranked = in_order(frequencies, ["measure"], ["value"]).totals_before(smaller=F.col("count")).rows()
+    by_value = in_order(frequencies, ["measure"], ["value"], largest_group=max(size or 0 for size in sizes.values()))
+    ranked = by_value.totals_before(smaller=F.col("count")).rows()
 
     def value_at(measure: str, index: int) -> Column:
         return F.max(F.when((F.col("measure") == measure) & (F.col("smaller") <= index), F.col("value")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.text import NUMBER_PATTERN, or_empty
 from chalkline.generators import TextGenerator
-from chalkline.operators.grading import ABSOLUTE_TOLERANCE, MULTIPLE_CHOICE, NUMERIC, answered, grade
+from chalkline.operators.grading import ABSOLUTE_TOLERANCE, MULTIPLE_CHOICE, NUMERIC, with_grades
 from chalkline.operators.lookup import lookup
 from chalkline.operators.misconceptions import DIAGNOSIS_COLUMNS, with_misconceptions
 from chalkline.scratch import materialize
@@ -93,7 +93,7 @@ def generate_feedback(
                 replies = pd.DataFrame(list(pool.map(reply, batch["prompt"])), columns=_REPLY_COLUMNS)
                 yield replies.assign(_digest=batch["_digest"].to_numpy())
 
-    keyed = prompts.withColumn("_digest", F.sha2("prompt", 256))
+    keyed = materialize(prompts.withColumn("_digest", F.sha2("prompt", 256)))
     distinct_prompts = keyed.select("_digest", "prompt").distinct().dropna()
     replies = materialize(
         distinct_prompts.repartition(shuffle_partitions(prompts.sparkSession), "_digest").mapInPandas(
@@ -113,7 +113,7 @@ def tutor_turns(
     """
     right, wrong = F.col("correct") == 1, F.col("correct") == 0
     if generator is None:
-        turns = grade(answered(submissions), with_misconceptions(bank), "submission_id", DIAGNOSIS_COLUMNS)
+        turns = with_grades(submissions, with_misconceptions(bank), DIAGNOSIS_COLUMNS)
         turns = _with_template_reply(turns)
     else:
         prompts = _prompted(submissions, bank).withColumn("prompt", F.when(wrong, F.col("prompt")))
@@ -170,7 +170,7 @@ def _prompted(submissions: DataFrame, bank: DataFrame) -> DataFrame:
     fields = [
         F.concat(F.lit(f"{label}: "), or_empty(F.col(name).cast("string"))) for label, name in PROMPT_FIELDS.items()
     ]
-    return grade(answered(submissions), with_misconceptions(bank), "submission_id", bank_columns).withColumns(
+    return with_grades(submissions, with_misconceptions(bank), bank_columns).withColumns(
         {"reveal_policy": policy, "prompt": F.concat_ws("\n", *fields, policy_line)}
     )
 

@@ -28,8 +28,9 @@ def grade(
     row_id: str,
     bank_columns: Sequence[str] = ("skill_id",),
     tolerance: float = ABSOLUTE_TOLERANCE,
+    drop_copies: bool = False,
 ) -> DataFrame:
-    """Grade each row's ``student_answer`` against its ``question_id``.
+    """Grade each row's ``student_answer`` against its ``question_id``; with ``drop_copies``, equal rows once.
 
     Adds ``grading`` (the rule used), ``student_number`` and ``key_number`` (numeric questions only),
     ``correct`` (1 or 0) and the ``bank_columns``. An unknown question leaves all but ``grading`` null.
@@ -56,20 +57,26 @@ def grade(
     ).otherwise(F.col("student_text") == F.col("key_text"))
     typed = F.col("student_answer")
     return (
-        lookup(answers, keys, "question_id", spread_by=row_id)
+        lookup(answers.distinct() if drop_copies else answers, keys, "question_id", spread_by=row_id, source=answers)
         .withColumns({"student_number": _as_number(typed), "student_text": _as_text(typed)})
         .withColumns({"correct": is_right.cast("int"), "grading": F.coalesce("grading", F.lit(UNKNOWN_QUESTION))})
     )
 
 
-def answered(submissions: DataFrame) -> DataFrame:
-    """The submissions that are not blank, each once however often it was delivered."""
-    return submissions.where(~is_blank(F.col("student_answer"))).distinct()
+def with_grades(
+    submissions: DataFrame,
+    bank: DataFrame,
+    bank_columns: Sequence[str] = ("skill_id",),
+    tolerance: float = ABSOLUTE_TOLERANCE,
+) -> DataFrame:
+    """The non-blank submissions, each once however often it was delivered, with the columns of :func:`grade`."""
+    answered = submissions.where(~is_blank(F.col("student_answer")))
+    return grade(answered, bank, "submission_id", bank_columns, tolerance, drop_copies=True)
 
 
 def grade_submissions(submissions: DataFrame, bank: DataFrame, tolerance: float = ABSOLUTE_TOLERANCE) -> DataFrame:
     """One grade per distinct, non-blank submission. See :func:`grade`."""
-    return grade(answered(submissions), bank, "submission_id", tolerance=tolerance).select(
+    return with_grades(submissions, bank, tolerance=tolerance).select(
         "submission_id", "student_id", "question_id", "grading", "skill_id", "student_number", "key_number", "correct"
     )
 
@@ -84,7 +91,7 @@ def explain_grades(submissions: DataFrame, bank: DataFrame) -> DataFrame:
         .when(is_numeric, F.when(F.col("correct") == 1, "within_tolerance").otherwise("outside_tolerance"))
         .otherwise(F.when(F.col("correct") == 1, "same_text").otherwise("different_text"))
     )
-    return grade(answered(submissions), bank, "submission_id", bank_columns=()).select(
+    return with_grades(submissions, bank, bank_columns=()).select(
         "submission_id",
         "question_id",
         "grading",
@@ -97,9 +104,9 @@ def explain_grades(submissions: DataFrame, bank: DataFrame) -> DataFrame:
     )
 
 
-def as_attempts(graded_submissions: DataFrame) -> DataFrame:
+def as_attempts(graded: DataFrame) -> DataFrame:
     """The submissions that got a grade from :func:`grade`, in the shape of the attempt log."""
-    return graded_submissions.where(F.isnotnull("correct")).select(
+    return graded.where(F.isnotnull("correct")).select(
         "submission_id",
         "student_id",
         "question_id",

@@ -7,7 +7,6 @@ question may hold a third of the log, so a plain shuffle would leave that third
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,76 +16,67 @@ from chalkline.scratch import materialize, materialize_and_measure
 from chalkline.session import auto_broadcast_bytes, broadcast_bytes, shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
-_SALTS_PER_PARTITION = 4
+_SALTS_PER_PARTITION = 8
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
-class Lookup:
-    """Joins tables to ``facts`` on ``keys``, finding the frequent keys at most once for all of them.
-
-    ``spread_by`` names columns that vary among the facts of one key, such as a row id. Salts are hashed
-    from them, so a task that is run again sends every row to the same place.
-    """
-
-    def __init__(self, facts: DataFrame, keys: str | Sequence[str], spread_by: str | Sequence[str]):
-        self._facts = facts
-        self._keys = _as_list(keys)
-        self._spread_by = _as_list(spread_by)
-
-    def join(self, table: DataFrame, how: str = "left", onto: DataFrame | None = None) -> DataFrame:
-        """Join ``table`` to the facts, or to ``onto``, which holds the same rows with more columns.
-
-        A table that Spark knows to be small is left to Spark. Any other is computed once and measured;
-        it is broadcast if it fits ``spark.chalkline.broadcastBytes`` and joined on salted keys if not.
-        """
-        if how not in _JOIN_TYPES:
-            raise ValueError(f"A lookup is one of {_JOIN_TYPES}, not {how!r}")
-        facts = self._facts if onto is None else onto
-        spark = facts.sparkSession
-        if _planned_bytes(table) <= auto_broadcast_bytes(spark):
-            return facts.join(table, self._keys, how)
-        table, measured = materialize_and_measure(table, size=F.sum(_row_bytes(table.schema)))
-        if (measured["size"] or 0) <= broadcast_bytes(spark):
-            return facts.join(F.broadcast(table), self._keys, how)
-        return self._salted_join(facts, table, how)
-
-    @cached_property
-    def _frequent_keys(self) -> DataFrame:
-        """Each key that needs several salts, with their number; fewer than four keys per shuffle partition."""
-        n_salts = _SALTS_PER_PARTITION * shuffle_partitions(self._facts.sparkSession)
-        sampled = self._facts.select(*self._keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(*self._keys).count()
-        share = F.col("count") / sampled.agg(F.sum("count")).scalar()
-        salts = sampled.select(*self._keys, F.ceil(share * n_salts).alias("_salts"))
-        return materialize(salts.where(F.col("_salts") > 1))
-
-    def _salted_join(self, facts: DataFrame, table: DataFrame, how: str) -> DataFrame:
-        def salted(rows: DataFrame, salt: Column) -> DataFrame:
-            marked = rows.join(F.broadcast(self._frequent_keys), self._keys, "left")
-            return marked.withColumn("_salt", salt).drop("_salts")
-
-        salts = F.coalesce("_salts", F.lit(1))
-        draw = F.xxhash64(*self._spread_by)
-        # A row with a null key matches nothing, so it may go to any task.
-        has_null_key = F.array_contains(F.array(*map(F.isnull, self._keys)), True)
-        one_salt = F.when(has_null_key, draw).otherwise(F.pmod(draw, salts))
-        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-        return salted(facts, one_salt).join(salted(table, every_salt), [*self._keys, "_salt"], how).drop("_salt")
-
-
 def lookup(
     facts: DataFrame,
     table: DataFrame,
     keys: str | Sequence[str],
     how: str = "left",
     *,
-    spread_by: str | Sequence[str],
+    spread_by: str,
+    source: DataFrame | None = None,
+    store_facts: bool = False,
+) -> DataFrame:
+    """``facts.join(table, keys, how)``, safe for frequent keys in the facts.
+
+    A table that Spark knows to be small is left to Spark. Any other is computed once and measured. It is
+    broadcast if it fits ``spark.chalkline.broadcastBytes``; if not, the frequent keys are salted.
+
+    ``spread_by`` names a column that varies among the facts of one key, such as a row id. Salts are hashed
+    from it, so a task that is run again sends every row to the same place.
+
+    Finding the frequent keys reads the facts a second time. If that is costly, pass as ``source`` a cheap
+    frame in which the same keys are frequent, or, if there is none, set ``store_facts``.
+    """
+    if how not in _JOIN_TYPES:
+        raise ValueError(f"A lookup is one of {_JOIN_TYPES}, not {how!r}")
+    spark, keys = facts.sparkSession, [keys] if isinstance(keys, str) else list(keys)
+    if _planned_bytes(table) <= auto_broadcast_bytes(spark):
+        return facts.join(table, keys, how)
+    table, measured = materialize_and_measure(table, size=F.sum(_row_bytes(table.schema)))
+    if (measured["size"] or 0) <= broadcast_bytes(spark):
+        return facts.join(F.broadcast(table), keys, how)
+    if store_facts:
+        facts = materialize(facts)
+    frequent_keys = _frequent_keys(facts if source is None else source, keys)
+    return _salted_join(facts, table, keys, how, frequent_keys, F.xxhash64(spread_by))
+
+
+def _frequent_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key that needs several salts, with their number. There are fewer than eight per shuffle partition."""
+    n_salts = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    sampled = facts.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
+    share = F.col("count") / sampled.agg(F.sum("count")).scalar()
+    return materialize(sampled.select(*keys, F.ceil(share * n_salts).alias("_salts")).where(F.col("_salts") > 1))
+
+
+def _salted_join(
+    facts: DataFrame, table: DataFrame, keys: list[str], how: str, frequent_keys: DataFrame, draw: Column
 ) -> DataFrame:
-    """``facts.join(table, keys, how)``, safe for frequent keys in the facts. See :class:`Lookup`."""
-    return Lookup(facts, keys, spread_by).join(table, how)
+    """Give each fact one of its key's salts, and repeat the key's table rows under all of them."""
 
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(F.broadcast(frequent_keys), keys, "left").withColumn("_salt", salt).drop("_salts")
 
-def _as_list(names: str | Sequence[str]) -> list[str]:
-    return [names] if isinstance(names, str) else list(names)
+    salts = F.coalesce("_salts", F.lit(1))
+    # A row with a null key matches nothing, so it may go to any task.
+    has_null_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    one_salt = F.when(has_null_key, draw).otherwise(F.pmod(draw, salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return salted(facts, one_salt).join(salted(table, every_salt), [*keys, "_salt"], how).drop("_salt")
 
 
 def _planned_bytes(table: DataFrame) -> int:
@@ -95,7 +85,7 @@ def _planned_bytes(table: DataFrame) -> int:
 
 
 def _row_bytes(schema: StructType) -> Column:
-    """A row's size in a hash table: a word per column and for bookkeeping, plus its variable-length values."""
+    """A row's size in a hash table: a word per column and two for bookkeeping, plus its variable-length values."""
     size = F.lit(8 * (len(schema) + 2)).cast("bigint")
     for field in schema:
         if isinstance(field.dataType, (StringType, BinaryType)):

@@ -127,13 +127,18 @@ class OrderedGroups:
 
 
 def in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], source: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    source: DataFrame | None = None,
+    largest_group: int | None = None,
 ) -> OrderedGroups:
     """Group ``rows`` by ``keys``, which may be empty, and sort each group by ``order``, ascending.
 
     The order must tell any two rows of a group apart. The input is counted, sampled and summarised, so it
     should be cheap to scan. If it is not, pass as ``source`` a cheaper frame with the same rows and all
-    the columns that the added ones are computed from.
+    the columns that the added ones are computed from. ``largest_group`` is a known bound on a group's
+    rows; if it fits into one slice, those extra scans are saved.
     """
     keys = list(keys)
     sort_keys = {f"_by_{index}": F.col(by) if isinstance(by, str) else by for index, by in enumerate(order)}
@@ -141,7 +146,8 @@ def in_order(
     group_hash = f"xxhash64(0{''.join(f', `{key}`' for key in keys)})"
     scanned = (rows if source is None else source).withColumns(sort_keys)
     positions = scanned.select(position.alias("position"), F.expr(group_hash).alias("hash"))
-    cuts = _choose_cuts(positions)
+    groups_are_small = largest_group is not None and largest_group <= slice_rows(rows.sparkSession)
+    cuts = [] if groups_are_small else _choose_cuts(positions)
 
     is_cut, slice_no = None, F.lit(0)
     if cuts or not keys:

@@ -19,7 +19,7 @@ from chalkline.functions.rows import emit_rows
 from chalkline.functions.tags import NO_SUBJECT
 from chalkline.functions.text import category
 from chalkline.operators.answers import answer_totals, summed_totals
-from chalkline.operators.lookup import Lookup, lookup
+from chalkline.operators.lookup import lookup
 from chalkline.operators.metadata import student_features
 from chalkline.operators.subjects import question_features, with_leaf_subject
 from chalkline.scratch import materialize, materialize_and_measure
@@ -64,8 +64,8 @@ def train_stats(answers: DataFrame, question_meta: DataFrame) -> DataFrame:
         {"key_type": "overall", "key_id": 0},
     ]
     questions = with_leaf_subject(answer_totals(answers, "question_id"), question_meta)
-    pooled = questions.select(emit_rows(keys), "attempts", "correct").groupBy("key_type", "key_id").agg(*summed_totals())
-    return students.unionByName(pooled)
+    keyed = questions.select(emit_rows(keys), "attempts", "correct")
+    return students.unionByName(keyed.groupBy("key_type", "key_id").agg(*summed_totals()))
 
 
 @dataclass(frozen=True)
@@ -132,8 +132,8 @@ class FeatureTables:
     def with_priors(self, answers: DataFrame) -> DataFrame:
         """Add the six priors. Rows whose ``split`` is ``train`` must be among those that were totalled."""
         rows = lookup(answers, self.questions, "question_id", spread_by="answer_id").fillna(_UNTAGGED)
-        rows = lookup(rows, self.subjects, "leaf_subject_id", spread_by="answer_id")
-        rows = Lookup(answers, "user_id", spread_by="answer_id").join(self.students, onto=rows)
+        rows = lookup(rows, self.subjects, "leaf_subject_id", spread_by="answer_id", store_facts=True)
+        rows = lookup(rows, self.students, "user_id", spread_by="answer_id", source=answers)
         is_train = F.col("split") == "train"
         own_attempt, own_result = is_train.cast("int"), F.when(is_train, F.col("is_correct")).otherwise(0)
         priors = {}

@@ -21,11 +21,11 @@ def action_order() -> list[Column]:
     return [F.unix_micros("acted_at"), F.col("action_id")]
 
 
-def classify_actions(actions: DataFrame, bank: DataFrame) -> DataFrame:
+def classify_actions(actions: DataFrame, bank: DataFrame, drop_copies: bool = True) -> DataFrame:
     """Add ``is_attempt``, ``is_hint`` and ``is_reset`` to each action, and the skill and grade to the attempts."""
     action = F.col("action_type")
     is_attempt = (action == "submit") & ~is_blank(F.col("student_answer"))
-    graded = grade(actions.withColumn("is_attempt", is_attempt), bank, "action_id")
+    graded = grade(actions.withColumn("is_attempt", is_attempt), bank, "action_id", drop_copies=drop_copies)
     correct = F.when(F.col("is_attempt"), F.col("correct"))
     return graded.select(
         *actions.columns,
@@ -39,7 +39,7 @@ def classify_actions(actions: DataFrame, bank: DataFrame) -> DataFrame:
 
 def replay_attempts(actions: DataFrame, bank: DataFrame) -> DataFrame:
     """One row per distinct, non-blank submit, with its grade and the hint level in force when it was made."""
-    events = materialize(classify_actions(actions.distinct(), bank).where("is_attempt or is_hint or is_reset"))
+    events = materialize(classify_actions(actions, bank).where("is_attempt or is_hint or is_reset"))
     hint_used = (F.col("hints") - or_zero("hints_at_reset")).cast("int")
     return (
         in_order(events, ["session_id"], action_order())
@@ -47,7 +47,8 @@ def replay_attempts(actions: DataFrame, bank: DataFrame) -> DataFrame:
         .maxima_before(hints_at_reset=F.when(F.col("is_reset"), F.col("hints")))
         .rows()
         .where("is_attempt")
-        .select(*actions.columns, "skill_id", "correct", (hint_used + 1).alias("hint_level"), hint_used.alias("hint_used"))
+        .withColumns({"hint_level": hint_used + 1, "hint_used": hint_used})
+        .select(*actions.columns, "skill_id", "correct", "hint_level", "hint_used")
     )
 
 

@@ -6,7 +6,7 @@ only those totals meet the tags.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.tags import NO_SUBJECT, or_no_subject, subject_tags
@@ -15,7 +15,8 @@ from chalkline.operators.answers import accuracy, answer_totals, summed_totals,
 from chalkline.operators.distribution import top
 from chalkline.operators.lookup import lookup
 from chalkline.operators.metadata import answer_months
-from chalkline.scratch import materialize
+from chalkline.operators.ordered import in_order
+from chalkline.scratch import materialize, materialize_and_measure
 
 # 2^14 sketch registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -85,21 +86,22 @@ def student_subject_weakness(answers: DataFrame, question_meta: DataFrame) -> Da
     leaves = question_features(question_meta).where(F.col("subject_count") > 0).select("question_id", "leaf_subject_id")
     tagged = lookup(answers, leaves, "question_id", "inner", spread_by="answer_id")
     own = answer_totals(tagged, "user_id", "leaf_subject_id").withColumn("accuracy", accuracy())
-    pooled = (
+    pooled, figures = materialize_and_measure(
         answer_totals(answers, "question_id")
         .join(leaves, "question_id")
         .groupBy("leaf_subject_id")
-        .agg((F.sum("correct") / F.sum("attempts")).alias("subject_accuracy"))
+        .agg((F.sum("correct") / F.sum("attempts")).alias("subject_accuracy")),
+        n_subjects=F.count("*"),
     )
-    # The window sees one row per subject, however many answers the student gave.
-    weakest_first = Window.partitionBy("user_id").orderBy("accuracy", F.desc("attempts"), "leaf_subject_id")
-    return lookup(own, pooled, "leaf_subject_id", spread_by="user_id").select(
+    weakest_first = [F.col("accuracy"), -F.col("attempts"), F.col("leaf_subject_id")]
+    ranked = in_order(own, ["user_id"], weakest_first, largest_group=figures["n_subjects"]).numbered("place").rows()
+    return lookup(ranked, pooled, "leaf_subject_id", spread_by="user_id", store_facts=True).select(
         "user_id",
         "leaf_subject_id",
         "attempts",
         "accuracy",
         "subject_accuracy",
-        F.row_number().over(weakest_first).alias("weakness_rank"),
+        F.col("place").cast("int").alias("weakness_rank"),
     )
 
 

@@ -27,9 +27,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     with _setup_lock:
         root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
         if root is None:
-            if context.master.partition("[")[0] != "local":
+            if not context.master.startswith("local"):
                 raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
-            root = tempfile.mkdtemp(prefix="chalkline-")
+            root = TemporaryFolder(spark, f"file:{tempfile.gettempdir()}", "chalkline").path
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(root)
     return root

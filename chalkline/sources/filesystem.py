@@ -28,6 +28,12 @@ class TemporaryFolder:
         self._filesystem.cancelDeleteOnExit(self._location)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.exists(location)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     filesystem, location = _resolve(spark, path)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from chalkline.sources.filesystem import create_marker, exists
+
 # Quotes are doubled and outer spaces kept, as spreadsheet programs and CSV libraries expect.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -22,9 +24,10 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], schem
 
 @dataclass(frozen=True)
 class ResultFolder:
-    """Writes each result in parallel to a subfolder of its name, replacing an earlier result of that name.
+    """Writes each result in parallel to a subfolder of its name. Writing a table returns a scan of its files.
 
-    Nothing else in the folder is touched. Writing a table returns a scan of the files that were written.
+    A rerun replaces the earlier result of that name. A hidden marker beside each subfolder records that
+    this library wrote it, and anything that stands in a result's place without one is an error and stays.
     """
 
     folder: str
@@ -35,25 +38,34 @@ class ResultFolder:
             raise ValueError(f"A result's name is a plain word, not a path: {name!r}")
         return f"{self.folder}/{name}"
 
+    def claim(self, spark: SparkSession, name: str) -> str:
+        """The result's path, once it is known to be free or to hold an earlier result."""
+        path, marker = self.path(name), f"{self.folder}/.{name}.result"
+        if not exists(spark, marker):
+            if exists(spark, path):
+                raise FileExistsError(f"{path} exists and is not an earlier result, so it is not replaced.")
+            create_marker(spark, marker)
+        return path
+
     def csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Write headed CSV in which commas, quotes and line breaks survive."""
-        rows.write.mode("overwrite").options(**CSV_DIALECT).csv(self.path(name))
+        rows.write.mode("overwrite").options(**CSV_DIALECT).csv(self.claim(rows.sparkSession, name))
         return rows.sparkSession.read.schema(rows.schema).options(**CSV_DIALECT, multiLine=True).csv(self.path(name))
 
     def json(self, name: str, rows: DataFrame) -> DataFrame:
         """Write one JSON object per line, with nulls spelled out."""
-        rows.write.mode("overwrite").json(self.path(name), ignoreNullFields=False)
+        rows.write.mode("overwrite").json(self.claim(rows.sparkSession, name), ignoreNullFields=False)
         return rows.sparkSession.read.schema(rows.schema).json(self.path(name))
 
     def parquet(self, name: str, rows: DataFrame) -> DataFrame:
         """Write Parquet, for results that grow with the logs."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        rows.write.mode("overwrite").parquet(self.claim(rows.sparkSession, name))
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path(name))
 
     def document(self, spark: SparkSession, name: str, content: dict) -> None:
         """Write a few settings or fitted parameters as one JSON object."""
         line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(content)))
-        line.write.mode("overwrite").text(self.path(name))
+        line.write.mode("overwrite").text(self.claim(spark, name))
 
     def read_document(self, spark: SparkSession, name: str) -> dict:
         """Read what :meth:`document` wrote."""

@@ -16,7 +16,7 @@ from chalkline.scratch import materialize
 from chalkline.sources import schemas
 from chalkline.stores.batches import VERSION, BatchLog, KeyedTable
 from chalkline.stores.mastery import MasteryTable
-from chalkline.streaming.base import StreamingJob
+from chalkline.streaming.base import StreamingJob, first_deliveries
 
 
 class GradingStream(StreamingJob):
@@ -38,10 +38,11 @@ class GradingStream(StreamingJob):
         self.unknown = BatchLog(spark, f"{folder}/unknown_questions", schemas.SUBMISSIONS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(~is_blank(F.col("student_answer"))).dropDuplicates(["submission_id"])
+        return stream.where(~is_blank(F.col("student_answer")))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        graded = grade(batch, self._bank, "submission_id")
+        stored = self._log.read().unionByName(self.unknown.read(), allowMissingColumns=True)
+        graded = materialize(grade(first_deliveries(batch, stored, "submission_id"), self._bank, "submission_id"))
         appends = [
             lambda: self._log.append(batch_id, as_attempts(graded)),
             lambda: self.unknown.append(batch_id, graded.where(F.col("grading") == UNKNOWN_QUESTION)),
@@ -108,42 +109,42 @@ class NextQuestionStream(StreamingJob):
 class HintLevelStream(StreamingJob):
     """Keeps every practice session's hint level current, placing late actions by their time.
 
-    A late reset can fall between any two hints, so the hints since a session's last reset are kept. They
-    are rows of a log and not a list in the session's state, which a session that never ends would outgrow.
+    A late reset can fall between any two hints, so a counter is not enough and the hints themselves are
+    kept. They are rows of a log and not a list in the session's state, which an endless session would outgrow.
     """
 
     input_schema = schemas.PRACTICE_ACTIONS
-    _MOMENT = "struct<acted_at: timestamp, action_id: bigint>"
+    _ACTION_SCHEMA = "action_id bigint, session_id string, acted_at timestamp, is_hint boolean, is_reset boolean"
+    _SESSION_SCHEMA = (
+        "session_id string, n_actions bigint, hint_level int, last_reset struct<reset_at: timestamp, reset_id: bigint>"
+    )
 
     def __init__(self, spark: SparkSession, folder: str, bank: DataFrame):
         super().__init__(spark, folder)
         self._bank = bank
-        self._hints = BatchLog(spark, f"{folder}/hints", f"session_id string, moment {self._MOMENT}")
-        schema = f"session_id string, n_actions bigint, hint_level int, last_reset {self._MOMENT}"
-        self._sessions = KeyedTable(spark, f"{folder}/sessions", schema, ["session_id"])
+        self._actions = BatchLog(spark, f"{folder}/actions", self._ACTION_SCHEMA)
+        self._sessions = KeyedTable(spark, f"{folder}/sessions", self._SESSION_SCHEMA, ["session_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.drop("student_id").dropDuplicates(["action_id"])
+        return stream.drop("student_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        moment = F.struct("acted_at", "action_id")
-        hints = batch.where(F.col("action_type") == "hint").select("session_id", moment.alias("moment"))
-        self._hints.append(batch_id, hints)
-        if self._sessions.has(batch_id):
-            return
-        arrivals = classify_actions(batch, self._bank).select(
+        new_actions = first_deliveries(batch, self._actions.read(), "action_id")
+        self._actions.append(batch_id, classify_actions(new_actions, self._bank, drop_copies=False))
+        moment = F.struct(F.col("acted_at").alias("reset_at"), F.col("action_id").alias("reset_id"))
+        arrivals = self._actions.read(self._actions.batches(batch_id)).select(
             "session_id", F.lit(1).alias("n_actions"), F.when(F.col("is_reset"), moment).alias("last_reset")
         )
         sessions = materialize(
-            self._sessions.read(matching=batch.select("session_id"))
+            self._sessions.read(matching=arrivals.select("session_id"))
             .unionByName(arrivals, allowMissingColumns=True)
             .groupBy("session_id")
             .agg(F.sum("n_actions").alias("n_actions"), F.max("last_reset").alias("last_reset"))
         )
-        resets = sessions.select("session_id", "last_reset.*")
+        hints, resets = self._actions.read().where("is_hint"), sessions.select("session_id", "last_reset.*")
         open_hints = (
-            lookup(self._hints.read(), resets, "session_id", "inner", spread_by="moment")
-            .where(F.isnull("action_id") | (F.col("moment") > moment))
+            lookup(hints, resets, "session_id", "inner", spread_by="action_id")
+            .where(F.isnull("reset_id") | (moment > F.struct("reset_at", "reset_id")))
             .groupBy("session_id")
             .count()
         )

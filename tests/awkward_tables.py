@@ -83,7 +83,7 @@ def _quiz_tables(chance):
 
 def _tutor_tables(chance):
     bank = [
-        (3 * pos, f"q{pos % 38}", chance.choice(_SKILLS), *chance.choice(_KEYS), chance.choice([1, 1, 2, 3, None]), None)
+        (3 * pos, f"q{pos % 38}", chance.choice(_SKILLS), *chance.choice(_KEYS), chance.choice([1, 1, 2, 3, None]))
         for pos in range(42)
     ]
     skill_of = {row[1]: row[2] for row in bank}

@@ -23,7 +23,7 @@ def csv_file(tmp_path):
 
 
 def test_answer_logs_bind_by_name_and_keep_64_bits(spark, csv_file):
-    train = csv_file(f"AnswerValue,UserId,IsCorrect,AnswerId,QuestionId,CorrectAnswer\n3,2,0,{2**62},1,4\n", "train.csv")
+    train = csv_file(f"AnswerValue,UserId,IsCorrect,AnswerId,QuestionId,CorrectAnswer\n3,2,0,{2**62},1,4\n")
     test = csv_file("QuestionId,UserId,AnswerId,IsCorrect\n5,6,7,1\n", "test.csv")
     assert tuples(csv_files.read_answer_logs(spark, train, test)) == [
         ("test", 7, 5, 6, 1, None, None),
@@ -81,10 +81,11 @@ def test_an_imported_attempt_log_becomes_a_table_and_is_not_overwritten(spark, c
 
 
 def test_metadata_drops_byte_order_marks_and_textual_nulls(spark, csv_file, tmp_path):
-    paths = {
-        "subject_meta": csv_file(f"{BYTE_ORDER_MARK}SubjectId,Name,ParentId,Level\n3,NULL,NULL,0\n4,Sums,3,1\n", "a.csv"),
-        "student_meta": csv_file(f'{BYTE_ORDER_MARK}user_id,gender,date_of_birth,premium_pupil\n1,2,"?\n?",1.0\n', "b.csv"),
+    texts = {
+        "subject_meta": "SubjectId,Name,ParentId,Level\n3,NULL,NULL,0\n4,Sums,3,1\n",
+        "student_meta": 'user_id,gender,date_of_birth,premium_pupil\n1,2,"?\n?",1.0\n',
     }
+    paths = {table: csv_file(BYTE_ORDER_MARK + text, f"{table}.csv") for table, text in texts.items()}
     contents = load_metadata_files(spark, paths, f"{tmp_path}/typed")
     assert ("subject_meta", "parent_id", 2, 1, 1) in tuples(contents)
     assert tuples(spark.read.parquet(f"{tmp_path}/typed/subject_meta")) == [(3, "NULL", None, 0), (4, "Sums", 3, 1)]

@@ -53,7 +53,7 @@ def test_each_distinct_wrong_prompt_is_sent_once(spark, bank, tmp_path):
             raise ConnectionError
         return " Try again. "
 
-    answers = [("sum", "1", 1), ("sum", "1", 1), ("shape", "x", 1), ("sum", "0.5", 1), ("gone", "1", 1), ("sum", " ", 1)]
+    answers = [("sum", "1", 1)] * 2 + [("shape", "x", 1), ("sum", "0.5", 1), ("gone", "1", 1), ("sum", " ", 1)]
     turns = feedback.tutor_turns(submit(spark, *answers), bank, named(generate), calls_per_task=2)
     for _ in range(2):
         assert tuples(turns, ["submission_id", "feedback", "used_llm", "model"]) == [

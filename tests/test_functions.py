@@ -39,8 +39,8 @@ def test_first_number(spark):
 
 
 def test_blank_means_unicode_white_space(spark):
-    cases = {None: True, "": True, "\t\n\N{NO-BREAK SPACE}\N{EM SPACE}": True, "\N{ZERO WIDTH SPACE}": False, " 0": False}
-    check(spark, is_blank, cases)
+    blank, filled = [None, "", "\t\n\N{NO-BREAK SPACE}\N{EM SPACE}"], ["\N{ZERO WIDTH SPACE}", " 0"]
+    check(spark, is_blank, dict.fromkeys(blank, True) | dict.fromkeys(filled, False))
 
 
 def test_ids_are_digits_only(spark):

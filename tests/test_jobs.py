@@ -71,8 +71,9 @@ def test_the_holdout_experiment_ranks_eight_good_models_and_saves_the_best(spark
         assert board.auc[model] >= prior_auc - allowance, model
 
     written = read_csv(tmp_path / "predictions").sort_values("answer_id")
-    assert auc(written.is_correct, written.iloc[:, 4]) == pytest.approx(board.auc.max())
-    assert (written.is_correct == written.predicted_is_correct).mean() == pytest.approx(board.accuracy[board.auc.idxmax()])
+    best = board.sort_values("place").iloc[0]
+    assert auc(written.is_correct, written.iloc[:, 4]) == pytest.approx(best.auc)
+    assert (written.is_correct == written.predicted_is_correct).mean() == pytest.approx(best.accuracy)
     rescored = scoring.score_answers(spark, medium_dir, f"{tmp_path}/best_model", f"{tmp_path}/again").toPandas()
     assert rescored.sort_values("answer_id").iloc[:, 4].tolist() == pytest.approx(written.iloc[:, 4].tolist(), abs=1e-9)
     assert (read_csv(tmp_path / "metrics")[["fit_seconds", "predict_seconds"]] > 0).all(axis=None)
@@ -120,7 +121,8 @@ def test_the_history_model_beats_the_students_own_accuracy_and_reloads(spark, me
 def test_the_command_line_runs_queries_and_streams(spark, awkward, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main(["query", "--query", "skill_summary", "--input-dir", awkward.folder, "--output-dir", str(tmp_path)])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/skill_summary"), run_sql(awkward.folder, statement("skill_summary")))
+    expected = run_sql(awkward.folder, statement("skill_summary"))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/skill_summary"), expected)
     awkward["answer_meta"].write.parquet(f"{tmp_path}/inbox")
     cli.main(["stream", "--stream", "activity", "--inbox", f"{tmp_path}/inbox", "--store-dir", f"{tmp_path}/live"])
     assert "answer_hour" in capsys.readouterr().out

@@ -46,7 +46,8 @@ def test_approximate_summary_is_within_a_percent_of_rank(spark, medium_dir):
     exact = run_sql(medium_dir, statement("dataset_summary")).to_pylist()[0]
     for name in ("n_rows", "n_correct", "overall_accuracy", "n_students", "n_questions"):
         assert summary[name] == pytest.approx(exact[name])
-    students, questions = (run_sql(medium_dir, statement(f"{kind}_stats")).to_pandas() for kind in ("student", "question"))
+    students = run_sql(medium_dir, statement("student_stats")).to_pandas()
+    questions = run_sql(medium_dir, statement("question_stats")).to_pandas()
     measures = {
         "student_attempt": students.attempts,
         "question_attempt": questions.attempts,
@@ -59,7 +60,8 @@ def test_approximate_summary_is_within_a_percent_of_rank(spark, medium_dir):
 
 
 def test_subject_reach_is_within_five_percent(spark, medium_dir):
-    found, exact = tuples(profile.approx_subject_reach(spark, medium_dir)), run_sql(medium_dir, statement("subject_reach"))
+    found = tuples(profile.approx_subject_reach(spark, medium_dir))
+    exact = run_sql(medium_dir, statement("subject_reach"))
     assert [row[:2] for row in found] == [row[:2] for row in tuples(exact)]
     for estimates, counts in zip(found, tuples(exact)):
         assert estimates[2:] == pytest.approx(counts[2:], rel=0.05)

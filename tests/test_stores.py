@@ -4,7 +4,6 @@ import os
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from chalkline.jobs import updates
 from chalkline.scratch import checkpoint_root, materialize, scratch_folder, scratch_scope
@@ -96,6 +95,14 @@ def test_a_scope_removes_only_the_folders_made_inside_it(spark):
     assert os.path.isdir(outside) and not os.path.exists(inside)
 
 
+def test_a_result_never_replaces_a_folder_that_someone_else_made(spark, tmp_path):
+    (tmp_path / "metrics").mkdir()
+    (tmp_path / "metrics" / "mine.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        ResultFolder(str(tmp_path)).csv("metrics", spark.range(1))
+    assert (tmp_path / "metrics" / "mine.txt").exists()
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "a/b"])
 def test_a_result_cannot_replace_anything_but_its_own_subfolder(name):
     with pytest.raises(ValueError):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from chalkline.operators.grading import answered, as_attempts, grade
+from chalkline.operators.grading import as_attempts, with_grades
 from chalkline.operators.mastery import skill_mastery
 from chalkline.operators.metadata import answer_activity
 from chalkline.operators.recommend import RankedBank, recommend_next
@@ -46,7 +46,7 @@ def feed(spark, awkward, tmp_path):
 
 def test_grading(feed, awkward):
     job = feed(GradingStream, "submissions", awkward["question_bank"])
-    graded = grade(answered(awkward["submissions"]), awkward["question_bank"], "submission_id")
+    graded = with_grades(awkward["submissions"], awkward["question_bank"])
     assert_same_rows(job.result(), as_attempts(graded))
     assert_same_rows(job.unknown.read(), graded.where(F.isnull("correct")).select("submission_id", "student_answer"))
 
@@ -63,7 +63,7 @@ def test_next_question(feed, awkward):
 
 
 def test_hint_levels(feed, awkward):
-    actions = classify_actions(awkward["practice_actions"].distinct(), awkward["question_bank"])
+    actions = classify_actions(awkward["practice_actions"], awkward["question_bank"])
     sessions = {}
     for action in actions.orderBy("acted_at", "action_id").collect():
         n_actions, level = sessions.get(action.session_id, (0, 1))

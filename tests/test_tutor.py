@@ -1,5 +1,6 @@
 """Grading, mastery, hint levels and recommendations, on hand-worked cases."""
 
+import shutil
 from datetime import timedelta
 
 import pytest
@@ -9,9 +10,12 @@ from chalkline.operators.mastery import skill_mastery
 from chalkline.operators.recommend import RankedBank, recommend_next, unseen_questions
 from chalkline.operators.sessions import hint_levels
 from chalkline.plans import tutor
+from chalkline.plans.catalog import NAMED_QUERIES
+from chalkline.plans.sql import statement
 from chalkline.sources import schemas
+from chalkline.sources.tables import Tables
 from tests.awkward_tables import START
-from tests.helpers import assert_same_rows, frame, tuples
+from tests.helpers import assert_same_rows, frame, run_sql, tuples, write_table
 
 GRADING_CASES = [
     ("12.5", "12.5", "numeric", "within_tolerance"),
@@ -53,7 +57,8 @@ def test_explanations_agree_with_the_grades(spark, awkward_dir):
 
 
 def test_mastery_weighs_recent_results_and_hints(spark):
-    rows = [(who, "q", "s", result, hints) for who, hints in (("ann", 0), ("bo", 4)) for result in (0, 0, 1, 1, 1, 1, 1)]
+    results = (0, 0, 1, 1, 1, 1, 1)
+    rows = [(who, "q", "s", result, hints) for who, hints in (("ann", 0), ("bo", 4)) for result in results]
     assert tuples(skill_mastery(attempts(spark, [*rows, ("cy", "q", "s", 1, 0)]), min_attempts=2)) == [
         ("ann", "s", 7, 0.714, 1.0, 0.0, 0.814, "strong"),
         ("bo", "s", 7, 0.714, 1.0, 4.0, 0.714, "developing"),
@@ -84,6 +89,18 @@ def test_first_unseen_question_across_word_boundaries(spark):
     )
 
 
+@pytest.mark.parametrize("name", ["recommend_next", "unseen_questions"])
+def test_a_question_that_fills_a_third_of_the_bank(spark, awkward, tmp_path, name):
+    bank = tuples(awkward["question_bank"])
+    skills = ["averages", "retired", *(f"skill {n}" for n in range(19))]
+    copies = [(1000 + n, "q1", skill, "", "", "", 0) for n, skill in enumerate(skills)]
+    write_table(tmp_path, "question_bank", bank + copies)
+    for table in ("interactions", "submissions"):
+        shutil.copy(awkward.path(table), tmp_path)
+    assert RankedBank.of(Tables(spark, str(tmp_path))["question_bank"]).widespread == ["q1"]
+    assert_same_rows(NAMED_QUERIES[name](spark, str(tmp_path)), run_sql(tmp_path, statement(name)))
+
+
 def test_the_last_resort_is_a_repeatable_bank_question(spark, awkward):
     first, second = (tuples(tutor.recommend_next(spark, awkward.folder)) for _ in range(2))
     assert first == second
