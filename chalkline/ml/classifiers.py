@@ -15,7 +15,6 @@ from itertools import pairwise
 import numpy as np
 from pyspark.ml import Transformer
 from pyspark.ml.classification import (
-    DecisionTreeClassifier,
     GBTClassifier,
     LinearSVC,
     LogisticRegression,
@@ -23,6 +22,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,7 +95,13 @@ def _linear_svm(examples: Examples) -> list[Transformer]:
 
 
 def _decision_tree(examples: Examples) -> list[Transformer]:
-    return [DecisionTreeClassifier(maxDepth=8, minInstancesPerNode=200, seed=examples.seed).fit(examples.vectors())]
+    """A Gini tree whose leaves give their share correct.
+
+    The variance of a 0/1 label is half its Gini impurity, so the regressor makes the same splits as the
+    classifier. The classifier then merges sibling leaves that predict the same class, which blunts the ranking.
+    """
+    tree = DecisionTreeRegressor(maxDepth=8, minInstancesPerNode=200, seed=examples.seed, predictionCol=SCORE)
+    return [tree.fit(examples.vectors())]
 
 
 def _random_forest(examples: Examples) -> list[Transformer]:

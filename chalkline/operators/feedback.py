@@ -14,7 +14,7 @@ from chalkline.generators import TextGenerator
 from chalkline.operators.grading import ABSOLUTE_TOLERANCE, MULTIPLE_CHOICE, NUMERIC, with_grades
 from chalkline.operators.lookup import lookup
 from chalkline.operators.misconceptions import DIAGNOSIS_COLUMNS, with_misconceptions
-from chalkline.scratch import materialize
+from chalkline.scratch import materialize, materialize_and_measure
 from chalkline.session import shuffle_partitions
 
 PARTIAL_WORK_FROM_LEVEL = 4
@@ -55,6 +55,7 @@ ERROR_MODEL_PREFIX = "fallback-after-error: "
 LEAK_MODEL = "fallback-after-leak"
 
 _REPLY_COLUMNS = ("feedback", "used_llm", "model")
+_MIN_PROMPTS_PER_TASK = 2000
 
 
 def hint_prompts(submissions: DataFrame, bank: DataFrame) -> DataFrame:
@@ -93,12 +94,11 @@ def generate_feedback(
                 replies = pd.DataFrame(list(pool.map(reply, batch["prompt"])), columns=_REPLY_COLUMNS)
                 yield replies.assign(_digest=batch["_digest"].to_numpy())
 
-    keyed = materialize(prompts.withColumn("_digest", F.sha2("prompt", 256)))
-    distinct_prompts = keyed.select("_digest", "prompt").distinct().dropna()
+    keyed, figures = materialize_and_measure(prompts.withColumn("_digest", F.sha2("prompt", 256)), n=F.count("_digest"))
+    n_tasks = min(figures["n"] // _MIN_PROMPTS_PER_TASK + 1, shuffle_partitions(prompts.sparkSession))
+    distinct_prompts = keyed.select("_digest", "prompt").distinct().dropna().repartition(n_tasks, "_digest")
     replies = materialize(
-        distinct_prompts.repartition(shuffle_partitions(prompts.sparkSession), "_digest").mapInPandas(
-            reply_to_all, "_digest string, feedback string, used_llm boolean, model string"
-        )
+        distinct_prompts.mapInPandas(reply_to_all, "_digest string, feedback string, used_llm boolean, model string")
     )
     return lookup(keyed, replies, "_digest", spread_by="submission_id").drop("_digest")
 

@@ -44,6 +44,15 @@ def local_session(cores: int, memory: str = "4g", settings: Mapping[str, str] |
     return build_session(f"local[{cores}]", {**_LOCAL_SETTINGS, **sizes, **(settings or {})})
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster with the same settings but for the given ones; ``spark`` itself is unchanged."""
+    sibling = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if sibling.conf.get(key, None) != value:
+            sibling.conf.set(key, value)
+    return sibling
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that share the work after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

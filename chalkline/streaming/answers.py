@@ -16,6 +16,8 @@ class ActivityStream(StreamingJob):
 
     input_schema = schemas.ANSWER_META
     output_mode = "update"
+    # There are only a few hundred counts a year, and every state partition writes files in every batch.
+    stream_settings = {"spark.sql.shuffle.partitions": "2"}
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

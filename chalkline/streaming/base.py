@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from chalkline.scratch import materialize, scratch_scope
+from chalkline.session import sibling_session
 
 
 def first_deliveries(batch: DataFrame, stored: DataFrame, row_id: str) -> DataFrame:
@@ -35,6 +36,7 @@ class StreamingJob(ABC):
 
     input_schema: ClassVar[StructType]
     output_mode: ClassVar[str] = "append"
+    stream_settings: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -64,7 +66,8 @@ class StreamingJob(ABC):
 
     def run(self, inbox: str, every: str | None = None, files_per_batch: int | None = None) -> None:
         """Consume the Parquet files that have arrived beneath ``inbox``; with ``every``, go on watching it."""
-        reader = self.spark.readStream.schema(self.input_schema).option("recursiveFileLookup", True)
+        session = sibling_session(self.spark, self.stream_settings) if self.stream_settings else self.spark
+        reader = session.readStream.schema(self.input_schema).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         self.start(reader.parquet(inbox), every).awaitTermination()
