@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from chalkline.jobs import experiments, ingest, live, profile, scoring, tutor, updates
 from chalkline.ml.classifiers import CLASSIFIERS_BY_NAME, Classifier
 from chalkline.plans.catalog import NAMED_QUERIES, export_query
-from chalkline.session import build_session
+from chalkline.session import build_session, local_session
 
 JOBS = {
     "import-csv": ingest.import_csv,
@@ -64,6 +64,8 @@ _OPTIONS = {
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="chalkline", description="Learning analytics on Spark.")
+    parser.add_argument("--cores", type=int, help="run on this many cores of this machine; omit under spark-submit")
+    parser.add_argument("--memory", default="4g", help="memory for a run with --cores (default: %(default)s)")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
@@ -78,6 +80,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name and show the first rows of its result."""
     arguments = vars(build_parser().parse_args(argv))
-    result = JOBS[arguments.pop("command")](build_session(), **arguments)
+    cores, memory = arguments.pop("cores"), arguments.pop("memory")
+    spark = local_session(cores, memory) if cores else build_session()
+    result = JOBS[arguments.pop("command")](spark, **arguments)
     if result is not None:
         result.show(truncate=40)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chalkline.concurrency import run_concurrently
 from chalkline.functions.numeric import or_zero
+from chalkline.operators.activity import student_history
 from chalkline.operators.grading import as_attempts, with_grades
 from chalkline.operators.mastery import skill_mastery
 from chalkline.operators.recommend import RankedBank, recommend_next
@@ -21,14 +22,17 @@ from chalkline.stores.attempts import AttemptLog
 from chalkline.stores.mastery import MasteryTable
 from chalkline.stores.train_stats import TrainStatsTable
 
+_FIRST_BATCH = "initial"
+
 
 def append_uploads(spark: SparkSession, input_dir: str, store_dir: str, batch_id: str) -> DataFrame:
     """Append the good records of the uploaded exports to the stored attempt log, in upload order.
 
-    A log that does not exist yet starts from the ``interactions`` table. Returns the whole log.
+    A log that does not exist yet starts from the ``interactions`` table, if there is one. Returns the whole log.
     """
     tables, log = Tables(spark, input_dir), AttemptLog(spark, store_dir)
-    log.create_from(tables["interactions"])
+    if not log.exists() and "interactions" in tables:
+        log.append(_FIRST_BATCH, tables["interactions"])
     log.append_in_order(batch_id, loaded_records(parse_uploads(tables["interaction_files"])), ["file_id", "record_no"])
     return log.read()
 
@@ -39,7 +43,8 @@ def upsert_mastery(spark: SparkSession, input_dir: str, store_dir: str, batch_id
     A table that does not exist yet starts from the ``interactions`` table. Returns the whole table.
     """
     tables, mastery = Tables(spark, input_dir), MasteryTable(spark, store_dir)
-    mastery.add_attempts("initial", tables["interactions"])
+    if not mastery.exists():
+        mastery.add_attempts(_FIRST_BATCH, tables["interactions"])
     graded = as_attempts(with_grades(tables["submissions"], tables["question_bank"]))
     attempts = materialize(graded.drop("student_answer").withColumnRenamed("submission_id", "seq"))
     mastery.add_attempts(batch_id, attempts, shared_seq=False)
@@ -49,11 +54,12 @@ def upsert_mastery(spark: SparkSession, input_dir: str, store_dir: str, batch_id
 def merge_train_stats(spark: SparkSession, input_dir: str, store_dir: str, batch_id: str) -> DataFrame:
     """Add the labelled test log to the stored train totals.
 
-    Totals that do not exist yet start from the ``answers`` table, which is otherwise not scanned. Returns
+    Totals that do not exist yet start from the ``answers`` table, which is otherwise not needed. Returns
     the whole table.
     """
     tables, totals = Tables(spark, input_dir), TrainStatsTable(spark, store_dir)
-    totals.add_answers("initial", tables["answers"], tables["question_meta"])
+    if not totals.exists():
+        totals.add_answers(_FIRST_BATCH, tables["answers"], tables["question_meta"])
     totals.add_answers(batch_id, tables["test_answers"], tables["question_meta"])
     return totals.read()
 
@@ -68,21 +74,24 @@ def practice_loop(spark: SparkSession, input_dir: str, store_dir: str, batch_id:
     actions = tables["practice_actions"]
     bank = tables.checked("question_bank", ["bank_pos", *BANK_COLUMNS])
 
-    def refresh_mastery() -> DataFrame:
-        log.create_from(tables.checked("interactions", schemas.INTERACTIONS.names))
+    def log_attempts() -> None:
+        if not log.exists():
+            log.append(_FIRST_BATCH, tables.checked("interactions", schemas.INTERACTIONS.names))
         if not log.has(batch_id):
             graded = replay_attempts(actions, bank).dropna(subset="correct")
             log.append_in_order(batch_id, graded.withColumn("attempted_at", F.col("acted_at")), action_order())
-        return materialize(skill_mastery(log.read()).select("student_id", "skill_id", "attempts", "mastery"))
 
-    mastery, ranked_bank = run_concurrently(spark, [refresh_mastery, lambda: RankedBank.of(bank)])
-    roster = actions.select("student_id").distinct()
+    _, ranked_bank, roster = run_concurrently(
+        spark, [log_attempts, lambda: RankedBank.of(bank), lambda: materialize(actions.select("student_id").distinct())]
+    )
+    history = materialize(student_history(log.read().drop("student_answer"), roster))
+    mastery = materialize(skill_mastery(history).select("student_id", "skill_id", "attempts", "mastery"))
     new_attempts = log.read(log.batches(batch_id)).groupBy("student_id").agg(F.count("*").alias("new_attempts"))
     standing = mastery.groupBy("student_id").agg(
         F.sum("attempts").alias("total_attempts"), F.min(F.struct("mastery", "skill_id")).alias("weakest")
     )
     outcome = (
-        roster.join(recommend_next(mastery, log.read(), ranked_bank, roster), "student_id")
+        recommend_next(mastery, history, ranked_bank, roster)
         .join(new_attempts, "student_id", "left")
         .join(standing, "student_id", "left")
         .select(

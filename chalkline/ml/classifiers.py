@@ -70,9 +70,10 @@ class Classifier:
 
 
 def training_tasks(spark: SparkSession, n_rows: int, concurrent_fits: int = 1) -> int:
-    """How many tasks share the rows of a fit: each should be worth its overhead, yet fit in memory."""
+    """How many tasks share the rows of a fit: whole waves of tasks that are worth their overhead and fit in memory."""
     cores = math.ceil(spark.sparkContext.defaultParallelism / concurrent_fits)
-    return max(min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    waves = math.ceil(n_rows / (cores * _MAX_ROWS_PER_TASK))
+    return min(waves * cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
 
 
 def majority_label(rows: DataFrame, label: str) -> int:

@@ -112,4 +112,5 @@ def training_on(train: DataFrame, n_rows: int, features: FeatureSet) -> Iterator
     n_tasks = training_tasks(train.sparkSession, n_rows)
     columns = train.select(features.row_id, features.label, *features.numeric, *features.categorical)
     with cached(columns.repartition(n_tasks, features.row_id).sortWithinPartitions(features.row_id)) as rows:
-        yield Trainer(rows, n_rows, Preprocessor.fit(rows, features))
+        # Counting fills the cache before several jobs read it at once.
+        yield Trainer(rows, rows.count(), Preprocessor.fit(rows, features))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.numeric import or_zero, ratio
 from chalkline.functions.rows import emit_rows
 from chalkline.operators.distribution import exact_quantiles, histogram, top
+from chalkline.operators.lookup import lookup
 from chalkline.scratch import materialize_and_measure
 
 # Histogram bins: label and inclusive upper edge.
@@ -127,6 +128,29 @@ def hardest_questions(questions: DataFrame, min_attempts: int = 100, size: int =
     return top(judged, [F.col("accuracy"), -F.col("attempts"), F.col("question_id")], size)
 
 
+def question_discrimination(answers: DataFrame) -> DataFrame:
+    """How well each question tells strong students from weak ones.
+
+    ``discrimination`` is the correlation between getting the question right and the student's accuracy on
+    all other questions. A negative value often means a wrong key. Answers of students with no other
+    question are not ``compared``, and the value is null where either side never varies.
+    """
+    students = answer_totals(answers, "user_id").toDF("user_id", "all_attempts", "all_correct")
+    pairs = answer_totals(answers, "user_id", "question_id")
+    attempts, correct, rest = F.col("attempts"), F.col("correct"), F.col("rest")
+    n, n_right, rest_sum = F.sum(attempts), F.sum(correct), F.sum(attempts * rest)
+    covariance = F.sum(correct * rest) - rest_sum * n_right / n
+    spread = F.sqrt((F.sum(attempts * rest * rest) - rest_sum * rest_sum / n) * n_right * (1 - n_right / n))
+    correlation = F.when(F.min(rest) < F.max(rest), F.try_divide(covariance, spread))
+    return (
+        lookup(pairs, students, "user_id", spread_by="question_id", source=answers)
+        .where(F.col("all_attempts") > attempts)
+        .withColumn("rest", (F.col("all_correct") - correct) / (F.col("all_attempts") - attempts))
+        .groupBy("question_id")
+        .agg(n.alias("compared"), (n_right / n).alias("accuracy"), correlation.alias("discrimination"))
+    )
+
+
 def student_attempt_bins(students: DataFrame) -> DataFrame:
     """A histogram of :func:`student_stats` by attempts."""
     return histogram(students, F.col("attempts"), ATTEMPT_BINS, "n_students")

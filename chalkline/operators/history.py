@@ -36,6 +36,21 @@ def attempt_trend(interactions: DataFrame) -> DataFrame:
     return numbered.select("seq", "student_id", "skill_id", "attempt_number", "correct")
 
 
+def learning_curves(interactions: DataFrame) -> DataFrame:
+    """Whether practice pays: per skill, accuracy and hint use by how often the student had tried it.
+
+    A student's tries at a skill fall into bands that double in width: 1, 2 to 3, 4 to 7 and so on.
+    """
+    tries = in_order(interactions, ["student_id", "skill_id"], time_order()).numbered("try_no").rows()
+    first_try = F.pow(2.0, F.length(F.bin("try_no")) - 1).cast("bigint")
+    return tries.groupBy("skill_id", first_try.alias("first_try"), (2 * first_try - 1).alias("last_try")).agg(
+        F.count_if(F.col("try_no") == first_try).alias("students"),
+        F.count("*").alias("attempts"),
+        F.avg("correct").alias("accuracy"),
+        F.avg("hint_used").alias("avg_hint_used"),
+    )
+
+
 def history_features(interactions: DataFrame, by_time: bool = False) -> DataFrame:
     """Give every attempt the accuracy of the earlier attempts of its student, skill and question.
 

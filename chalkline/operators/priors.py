@@ -134,13 +134,7 @@ class FeatureTables:
         rows = lookup(answers, self.questions, "question_id", spread_by="answer_id").fillna(_UNTAGGED)
         rows = lookup(rows, self.subjects, "leaf_subject_id", spread_by="answer_id", store_facts=True)
         rows = lookup(rows, self.students, "user_id", spread_by="answer_id", source=answers)
-        is_train = F.col("split") == "train"
-        own_attempt, own_result = is_train.cast("int"), F.when(is_train, F.col("is_correct")).otherwise(0)
-        priors = {}
-        for entity in ENTITIES:
-            attempts = or_zero(f"{entity}_attempts") - own_attempt
-            priors[f"{entity}_attempts_prior"] = attempts
-            priors[f"{entity}_accuracy_prior"] = ratio(F.col(f"{entity}_correct") - own_result, attempts, self.accuracy)
+        priors = {name: prior for entity in ENTITIES for name, prior in _prior_columns(entity, self.accuracy).items()}
         return rows.withColumns({**priors, "is_correct": F.col("is_correct").cast("int")})
 
     def features(self, answers: DataFrame) -> DataFrame:
@@ -186,6 +180,22 @@ def holdout_priors(answers: DataFrame, test_answers: DataFrame, question_meta: D
     return _priors(answers, tagged(test_answers, "test"), question_meta)
 
 
+def student_subject_priors(answers: DataFrame, test_answers: DataFrame, question_meta: DataFrame) -> DataFrame:
+    """For every train and test answer, how its student did on the other train answers in its leaf subject.
+
+    This tells a student who is weak in one topic from one who is weak in all. The accuracy is null where
+    there are no such answers, which is common, so that the caller can choose what stands in for it.
+    """
+    leaves = question_features(question_meta).select("question_id", "leaf_subject_id")
+    rows = lookup(both_splits(answers, test_answers), leaves, "question_id", spread_by="answer_id")
+    pair = ["user_id", "leaf_subject_id"]
+    rows = materialize(rows.select("split", "answer_id", *pair, "is_correct").fillna({"leaf_subject_id": NO_SUBJECT}))
+    totals = _prefixed(answer_totals(rows.where(F.col("split") == "train"), *pair), "student_subject")
+    paired = lookup(rows, totals, pair, spread_by="answer_id")
+    priors = _prior_columns("student_subject", default=None)
+    return paired.withColumns(priors).select("split", "answer_id", *pair, *priors)
+
+
 def split_coverage(test_priors: DataFrame) -> DataFrame:
     """From held-out rows with priors: the share whose student, question, subject and key the train log knows."""
 
@@ -209,5 +219,13 @@ def _priors(answers: DataFrame, rows: DataFrame, question_meta: DataFrame) -> Da
     return tables.with_priors(rows).select("answer_id", "is_correct", *PRIOR_FEATURES)
 
 
+def _prior_columns(entity: str, default: float | None) -> dict[str, Column]:
+    """An entity's two priors from its joined totals, out of which a train row takes its own answer."""
+    own = (F.col("split") == "train").cast("int")
+    attempts = or_zero(f"{entity}_attempts") - own
+    correct = F.col(f"{entity}_correct") - own * F.col("is_correct")
+    return {f"{entity}_attempts_prior": attempts, f"{entity}_accuracy_prior": ratio(correct, attempts, default)}
+
+
 def _prefixed(totals: DataFrame, entity: str) -> DataFrame:
     return totals.withColumnsRenamed({name: f"{entity}_{name}" for name in ("attempts", "correct")})

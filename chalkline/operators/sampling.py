@@ -19,7 +19,7 @@ from chalkline.functions.rows import emit_rows
 
 DEFAULT_SEED = 42
 
-_BITS_PER_PASS = 12
+_BITS_PER_PASS = 10
 _FEW_ROWS = 1 << _BITS_PER_PASS
 
 
@@ -45,16 +45,35 @@ def stratified_split(
 
     Each class of the 0/1 ``label`` gives its proportional part of the test rows, to the nearest row.
     """
-    if not 0 < test_share < 1:
-        raise ValueError(f"The test share must lie between 0 and 1: {test_share}")
     draw = _draw(id_column, seed)
     stratum = (F.col(label) == 1).cast("int")
     draws = _Draws(rows, stratum, draw)
-    n_test = math.ceil(sum(draws.sizes.values()) * Fraction(str(test_share)))
+    n_test = _test_size(sum(draws.sizes.values()), test_share)
     quotas = [(value, quota) for value, quota in _apportion(n_test, draws.sizes).items() if quota]
     held_out = F.lit(False)
     for (value, _), limit in zip(quotas, draws.smallest(quotas)):
         held_out |= (stratum == value) & (draw <= limit)
+    return _with_split(rows, held_out)
+
+
+def group_split(rows: DataFrame, group_column: str, test_share: float = 0.25, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``split`` so that the given share of the groups, rounded up, is ``test`` with all their rows.
+
+    With students as groups, a model is then evaluated on students that it has never seen.
+    """
+    draw = _draw(group_column, seed)
+    draws = _Draws(rows.select(group_column).distinct(), F.lit(0), draw)
+    n_test = _test_size(draws.sizes.get(0, 0), test_share)
+    return _with_split(rows, draw <= draws.smallest([(0, n_test)])[0] if n_test else F.lit(False))
+
+
+def _test_size(n_items: int, test_share: float) -> int:
+    if not 0 < test_share < 1:
+        raise ValueError(f"The test share must lie between 0 and 1: {test_share}")
+    return math.ceil(n_items * Fraction(str(test_share)))
+
+
+def _with_split(rows: DataFrame, held_out: Column) -> DataFrame:
     return rows.withColumn("split", F.when(held_out, "test").otherwise("train"))
 
 
@@ -103,7 +122,7 @@ class _Search:
 
 
 class _Draws:
-    """Finds order statistics of the draws, twelve bits per pass, collecting at most 4,096 counts for each."""
+    """Finds order statistics of the draws, ten bits per pass, collecting at most 1,024 counts for each."""
 
     def __init__(self, rows: DataFrame, stratum: Column, draw: Column):
         self._draws = rows.select(stratum.alias("stratum"), draw.alias("draw"))

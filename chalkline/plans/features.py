@@ -59,6 +59,12 @@ def holdout_priors(spark: SparkSession, data_dir: str) -> DataFrame:
     return priors.holdout_priors(tables["answers"], tables["test_answers"], tables["question_meta"])
 
 
+def student_subject_priors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every answer, its student's other train results in the same leaf subject."""
+    tables = Tables(spark, data_dir)
+    return priors.student_subject_priors(tables["answers"], tables["test_answers"], tables["question_meta"])
+
+
 def split_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the test log concerns what the train log knows."""
     return priors.split_coverage(holdout_priors(spark, data_dir))
@@ -81,6 +87,11 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.stratified_split(labels, "answer_id", "is_correct")
 
 
+def student_group_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable split of the train log that holds out a quarter of the students whole."""
+    return sampling.group_split(Tables(spark, data_dir)["answers"].select("answer_id", "user_id"), "user_id")
+
+
 def scale_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten numeric features, filled and standardised with the train rows' statistics."""
     rows = _features(spark, data_dir)

@@ -112,6 +112,11 @@ def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.class_report(_baseline_predictions(spark, data_dir))
 
 
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the chances that the three prior-rate baselines predict come true."""
+    return metrics.calibration(_baseline_predictions(spark, data_dir))
+
+
 def cohort_prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether predictions are equally good and unbiased across groups of students."""
     tables = Tables(spark, data_dir)

@@ -67,6 +67,11 @@ def hardest_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.hardest_questions(question_stats(spark, data_dir))
 
 
+def question_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each question tells strong students from weak ones."""
+    return answers.question_discrimination(Tables(spark, data_dir)["answers"])
+
+
 def student_attempt_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """A histogram of students by their number of answers."""
     return answers.student_attempt_bins(student_stats(spark, data_dir))

@@ -42,6 +42,11 @@ def attempt_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.attempt_trend(Tables(spark, data_dir)["interactions"])
 
 
+def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each skill's accuracy and hint use as students try it more often."""
+    return history.learning_curves(Tables(spark, data_dir)["interactions"])
+
+
 def skill_mastery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every student's mastery of each practised skill."""
     return mastery.skill_mastery(Tables(spark, data_dir)["interactions"])

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,13 +45,20 @@ def local_session(cores: int, memory: str = "4g", settings: Mapping[str, str] |
     return build_session(f"local[{cores}]", {**_LOCAL_SETTINGS, **sizes, **(settings or {})})
 
 
-def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session on the same cluster with the same settings but for the given ones; ``spark`` itself is unchanged."""
-    sibling = spark.newSession()
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if sibling.conf.get(key, None) != value:
-            sibling.conf.set(key, value)
-    return sibling
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.sources import schemas
+from chalkline.sources.filesystem import exists
 
 TABLE_SCHEMAS = {
     "answers": schemas.ANSWERS,
@@ -35,6 +36,9 @@ class Tables:
         """Where the table is stored."""
         return f"{self.folder}/{name}.parquet"
 
+    def __contains__(self, name: str) -> bool:
+        return exists(self.spark, self.path(name))
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 

@@ -20,11 +20,6 @@ class AttemptLog(BatchLog):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, schemas.INTERACTIONS)
 
-    def create_from(self, interactions: DataFrame) -> None:
-        """Start the log with these attempts, under their own ``seq``, unless it exists."""
-        if not self.batches():
-            self.append("initial", interactions)
-
     def append_in_order(self, batch_id: str, attempts: DataFrame, order: Sequence[Column | str]) -> None:
         """Append a batch once, numbering it consecutively from one above the highest ``seq`` in the log."""
         if self.has(batch_id):

@@ -37,6 +37,10 @@ class BatchLog:
         names = folders_with_marker(self.spark, self.folder, _MARKER)
         return [name for name in names if batch_id is None or name.split(".")[1] == str(batch_id)]
 
+    def exists(self) -> bool:
+        """Whether any batch is stored."""
+        return bool(self.batches())
+
     def has(self, batch_id: str | int) -> bool:
         """Whether the batch is stored."""
         return bool(self.batches(batch_id))

@@ -18,6 +18,10 @@ class MasteryTable:
     def __init__(self, spark: SparkSession, folder: str):
         self._table = KeyedTable(spark, folder, f"{STATE_SCHEMA}, {_SCORES}, change_type string", PAIR)
 
+    def exists(self) -> bool:
+        """Whether any batch has been added."""
+        return self._table.version() >= 0
+
     def add_attempts(self, batch_id: str | int, attempts: DataFrame, shared_seq: bool = True) -> None:
         """Merge a batch of attempts once, writing only the pairs that it touches. Attempts may be of any age.
 

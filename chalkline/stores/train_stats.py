@@ -19,6 +19,10 @@ class TrainStatsTable:
     def __init__(self, spark: SparkSession, folder: str):
         self._table = KeyedTable(spark, folder, f"{TRAIN_STATS_SCHEMA}, added_attempts bigint", _KEYS)
 
+    def exists(self) -> bool:
+        """Whether any batch has been added."""
+        return self._table.version() >= 0
+
     def add_answers(self, batch_id: str | int, answers: DataFrame, question_meta: DataFrame) -> None:
         """Count a batch of labelled answers once, writing only the keys that it touches."""
         if self._table.has(batch_id):

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from chalkline.scratch import materialize, scratch_scope
-from chalkline.session import sibling_session
+from chalkline.session import changed_settings
 
 
 def first_deliveries(batch: DataFrame, stored: DataFrame, row_id: str) -> DataFrame:
@@ -62,12 +62,13 @@ class StreamingJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._handle)
         )
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        # A query takes its own copy of the settings as it starts.
+        with changed_settings(stream.sparkSession, self.stream_settings):
+            return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def run(self, inbox: str, every: str | None = None, files_per_batch: int | None = None) -> None:
         """Consume the Parquet files that have arrived beneath ``inbox``; with ``every``, go on watching it."""
-        session = sibling_session(self.spark, self.stream_settings) if self.stream_settings else self.spark
-        reader = session.readStream.schema(self.input_schema).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(self.input_schema).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         self.start(reader.parquet(inbox), every).awaitTermination()

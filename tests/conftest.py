@@ -4,10 +4,9 @@ import os
 
 import pytest
 
-from chalkline.session import BROADCAST_BYTES, SLICE_ROWS, local_session
+from chalkline.session import BROADCAST_BYTES, SLICE_ROWS, changed_settings, local_session
 from chalkline.sources.tables import Tables
 from tests.awkward_tables import write_awkward_tables
-from tests.helpers import settings
 
 
 @pytest.fixture(scope="session")
@@ -50,5 +49,6 @@ def awkward(spark, awkward_dir):
 @pytest.fixture
 def as_if_huge(spark):
     """Make small inputs take the paths of large ones: no lookup is broadcast, and every large group is sliced."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES: "0", SLICE_ROWS: "4"}):
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES: "0", SLICE_ROWS: "4"}
+    with changed_settings(spark, limits):
         yield

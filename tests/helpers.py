@@ -2,7 +2,6 @@
 
 import math
 import os
-from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -73,19 +72,3 @@ def auc(labels, scores):
     n_positive = int(labels.sum())
     rank_sum = scores.rank()[labels == 1].sum()
     return (rank_sum - n_positive * (n_positive + 1) / 2) / (n_positive * (len(labels) - n_positive))
-
-
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -6,9 +6,10 @@ import pytest
 
 from chalkline.functions.text import BYTE_ORDER_MARK
 from chalkline.jobs.ingest import import_csv, load_metadata_files
+from chalkline.session import changed_settings
 from chalkline.sources import csv_files, schemas
 from chalkline.sources.results import ResultFolder
-from tests.helpers import frame, settings, tuples
+from tests.helpers import frame, tuples
 
 BANK_HEADER = ",".join(csv_files.BANK_COLUMNS)
 
@@ -60,7 +61,7 @@ def test_missing_columns_are_all_named(spark, csv_file):
 
 def test_rows_are_numbered_in_file_order_and_extra_columns_stay(spark, csv_file):
     path = csv_file(f"{BANK_HEADER},author\n" + "".join(f"q{n},s,text,1,numeric,2.0,kim\n" for n in range(1, 301)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         bank = csv_files.read_question_bank(spark, path)
     found = tuples(bank, ["bank_pos", "question_id", "difficulty", "author"])
     assert found == [(n, f"q{n}", 2, "kim") for n in range(1, 301)]

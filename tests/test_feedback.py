@@ -11,9 +11,10 @@ import pytest
 from chalkline.generators import ENDPOINT_SETTING, MODEL_SETTING, HostedModel, OfflineCoach, configured_model
 from chalkline.operators import feedback
 from chalkline.plans import tutor
+from chalkline.session import changed_settings
 from chalkline.sources import schemas
 from tests.awkward_tables import START
-from tests.helpers import assert_same_rows, frame, settings, tuples
+from tests.helpers import assert_same_rows, frame, tuples
 
 
 @pytest.fixture
@@ -133,5 +134,5 @@ def test_a_refusal_is_not_retried(service):
 
 def test_the_session_names_the_hosted_model(spark):
     assert configured_model(spark) is None
-    with settings(spark, {ENDPOINT_SETTING: "https://models.invalid/chat", MODEL_SETTING: "coach"}):
+    with changed_settings(spark, {ENDPOINT_SETTING: "https://models.invalid/chat", MODEL_SETTING: "coach"}):
         assert configured_model(spark).name == "coach"

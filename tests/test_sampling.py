@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chalkline.operators import sampling
-from chalkline.operators.sampling import sample_rows, stratified_split
+from chalkline.operators.sampling import group_split, sample_rows, stratified_split
 from tests.helpers import assert_same_rows, frame
 
 
@@ -53,6 +53,15 @@ def test_a_split_keeps_the_class_shares(spark):
     assert_near(split[split["id"] < 5000].test.mean(), 0.25, 5000)
 
 
+def test_a_group_split_holds_out_a_quarter_of_the_groups_whole(spark):
+    rows = spark.range(9000).withColumn("student", F.when(F.col("id") < 3000, -1).otherwise(F.col("id") % 1000))
+    sides = group_split(rows, "student").select("student", "split").distinct().toPandas()
+    assert sides.student.is_unique and (sides.split == "test").sum() == 251
+    assert_near((sides[sides.student < 500].split == "test").mean(), 0.25, 500)
+    assert_same_rows(group_split(rows.repartition(5), "student"), group_split(rows, "student"))
+    assert group_split(rows.limit(0), "student").isEmpty()
+
+
 @pytest.mark.parametrize("labels", [[], [1], [0, 0, 0, 0, 0], [0, 1, 1]])
 def test_tiny_and_one_class_splits(spark, labels):
     rows = frame(spark, list(enumerate(labels)), "id bigint, label int")

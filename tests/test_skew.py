@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from chalkline.operators.lookup import lookup
 from chalkline.operators.ordered import in_order
-from chalkline.session import BROADCAST_BYTES, SLICE_ROWS
-from tests.helpers import assert_same_rows, settings
+from chalkline.session import BROADCAST_BYTES, SLICE_ROWS, changed_settings
+from tests.helpers import assert_same_rows
 
 UNCOALESCED = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -48,7 +48,7 @@ def test_sliced_windows_equal_plain_ones(spark, keys, n_rows, slice_rows):
             **{f"back_{n}": F.lag(value, n).over(window) for n in (1, 2, 3)},
         }
     )
-    with settings(spark, {SLICE_ROWS: str(slice_rows), "spark.sql.shuffle.partitions": "16"}):
+    with changed_settings(spark, {SLICE_ROWS: str(slice_rows), "spark.sql.shuffle.partitions": "16"}):
         groups = in_order(rows, keys, ["time", "id"]).numbered("number").totals_before(total=value)
         found = groups.maxima_before(most=value).previous(value, ["back_1", "back_2", "back_3"]).rows()
         assert sorted(found.columns) == sorted(expected.columns)
@@ -57,7 +57,7 @@ def test_sliced_windows_equal_plain_ones(spark, keys, n_rows, slice_rows):
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_a_heavy_group_is_sorted_by_many_tasks(spark):
-    with settings(spark, UNCOALESCED):
+    with changed_settings(spark, UNCOALESCED):
         numbered = in_order(skewed_rows(spark, 20_000), ["key"], ["time", "id"]).numbered("number").rows()
         assert largest_partition_share(numbered) < 0.2
 
@@ -73,14 +73,14 @@ def test_salted_lookups_equal_plain_joins(spark, how):
 @pytest.mark.usefixtures("as_if_huge")
 def test_a_heavy_key_is_joined_by_many_tasks(spark):
     facts = skewed_rows(spark, 50_000)
-    with settings(spark, UNCOALESCED):
+    with changed_settings(spark, UNCOALESCED):
         assert largest_partition_share(lookup(facts, facts.groupBy("key").count(), "key", spread_by="id")) < 0.2
 
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_rows_without_a_key_are_spread_too(spark):
     facts = skewed_rows(spark, 50_000).withColumn("key", F.nullif("key", F.lit("heavy")))
-    with settings(spark, UNCOALESCED):
+    with changed_settings(spark, UNCOALESCED):
         assert largest_partition_share(lookup(facts, facts.groupBy("key").count(), "key", spread_by="id")) < 0.2
 
 
@@ -91,7 +91,7 @@ def test_a_table_is_broadcast_only_if_its_texts_fit(spark, capsys):
         table = spark.range(10).select(F.col("id").alias("key"), F.repeat(F.lit("x"), length).alias("text"))
         return plan_of(lookup(facts, table, "key", spread_by="id"), capsys)
 
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES: "10k"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES: "10k"}):
         assert "_salt" not in plan_with_texts(10)
         assert "_salt" in plan_with_texts(5000)
 

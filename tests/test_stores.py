@@ -1,6 +1,7 @@
 """Stored tables take each batch once, whatever happens to the job that writes it."""
 
 import os
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -57,11 +58,14 @@ def test_an_empty_attempt_log_starts_at_one(spark, awkward, tmp_path):
 
 
 @pytest.mark.parametrize("job", [updates.upsert_mastery, updates.merge_train_stats])
-def test_merging_a_batch_again_changes_nothing_and_only_touched_rows_are_written(spark, awkward_dir, tmp_path, job):
-    first = tuples(job(spark, awkward_dir, str(tmp_path), "monday"))
-    assert tuples(job(spark, awkward_dir, str(tmp_path), "monday")) == first
+def test_a_merge_counts_once_writes_only_touched_rows_and_needs_no_old_log(spark, awkward_dir, tmp_path, job):
+    store, new_only = tmp_path / "store", tmp_path / "new tables"
+    shutil.copytree(awkward_dir, new_only, ignore=shutil.ignore_patterns("answers.*", "interactions.*"))
+    first = tuples(job(spark, awkward_dir, str(store), "monday"))
+    assert tuples(job(spark, str(new_only), str(store), "monday")) == first
     touched = [row for row in first if row[-1] not in ("kept", 0)]
-    assert spark.read.parquet(*map(str, tmp_path.glob("*.monday.*"))).count() == len(touched) < len(first)
+    assert spark.read.parquet(*map(str, store.glob("*.monday.*"))).count() == len(touched) < len(first)
+    assert tuples(job(spark, str(new_only), str(store), "tuesday")) != first
 
 
 def test_practising_again_appends_nothing(spark, awkward_dir, tmp_path):
