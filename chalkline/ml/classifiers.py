@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -112,7 +112,8 @@ def _random_forest(examples: Examples) -> list[Transformer]:
     quarter of the cores cuts that traffic, and one grove works while another chooses its splits.
     """
     spark = examples.rows.sparkSession
-    rows = examples.vectors(similar_together=True).coalesce(training_tasks(spark, examples.n_rows, _GROVES))
+    n_tasks = training_tasks(spark, examples.n_rows, _GROVES)
+    rows = replace(examples, rows=examples.rows.coalesce(n_tasks)).vectors(similar_together=True)
 
     def grow(grove: int) -> Transformer:
         forest = RandomForestClassifier(
@@ -121,6 +122,8 @@ def _random_forest(examples: Examples) -> list[Transformer]:
             minInstancesPerNode=50,
             featureSubsetStrategy="sqrt",
             cacheNodeIds=True,
+            # The input is checkpointed and only fourteen short steps follow it.
+            checkpointInterval=-1,
             seed=int(np.random.default_rng([examples.seed, grove]).integers(2**31)),
             rawPredictionCol=f"votes_{grove}",
             probabilityCol=f"probability_{grove}",

@@ -40,7 +40,7 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
-def folders_with_marker(spark: SparkSession, parent: str, marker: str) -> list[str]:
-    """The sorted names of the folders in ``parent`` that hold a file called ``marker``."""
-    filesystem, pattern = _resolve(spark, f"{parent}/*/{marker}")
-    return sorted(status.getPath().getParent().getName() for status in filesystem.globStatus(pattern) or [])
+def folders_with_marker(spark: SparkSession, pattern: str, marker: str) -> list[str]:
+    """The sorted names of the folders that match the glob pattern and hold a file called ``marker``."""
+    filesystem, markers = _resolve(spark, f"{pattern}/{marker}")
+    return sorted(status.getPath().getParent().getName() for status in filesystem.globStatus(markers) or [])

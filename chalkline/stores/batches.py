@@ -31,10 +31,15 @@ class BatchLog:
         self.spark = spark
         self.folder = folder
         self.schema = _as_struct(schema)
+        self._known: list[str] = []
 
     def batches(self, batch_id: str | int | None = None) -> list[str]:
         """The finished batches, or the one with that id, oldest first, as ``<version>.<batch id>.<attempt>``."""
-        names = folders_with_marker(self.spark, self.folder, _MARKER)
+        # Finished batches never change, so after the first listing only newer versions are looked for.
+        names = self._known or folders_with_marker(self.spark, f"{self.folder}/*", _MARKER)
+        while newer := folders_with_marker(self.spark, f"{self.folder}/{len(names):010d}.*", _MARKER):
+            names = names + newer
+        self._known = names
         return [name for name in names if batch_id is None or name.split(".")[1] == str(batch_id)]
 
     def exists(self) -> bool:

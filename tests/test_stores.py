@@ -32,6 +32,14 @@ def test_a_write_that_stops_before_its_marker_is_invisible_and_can_be_retried(sp
     assert tuples(log.read()) == [(1, "a")] * 4
 
 
+def test_a_reader_sees_batches_that_were_written_after_it_first_looked(spark, tmp_path):
+    writer, reader = (BatchLog(spark, str(tmp_path), SCHEMA) for _ in range(2))
+    for batch_ids, n_rows in ((["a"], 1), (["b", "c"], 3)):
+        for batch_id in batch_ids:
+            writer.append(batch_id, frame(spark, [(1, batch_id)], SCHEMA))
+        assert reader.read().count() == n_rows
+
+
 def test_a_batch_needs_all_columns_and_a_plain_id(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), SCHEMA)
     with pytest.raises(MissingColumnsError, match="value"):
