@@ -137,17 +137,19 @@ def question_discrimination(answers: DataFrame) -> DataFrame:
     """
     students = answer_totals(answers, "user_id").toDF("user_id", "all_attempts", "all_correct")
     pairs = answer_totals(answers, "user_id", "question_id")
-    attempts, correct, rest = F.col("attempts"), F.col("correct"), F.col("rest")
-    n, n_right, rest_sum = F.sum(attempts), F.sum(correct), F.sum(attempts * rest)
-    covariance = F.sum(correct * rest) - rest_sum * n_right / n
-    spread = F.sqrt((F.sum(attempts * rest * rest) - rest_sum * rest_sum / n) * n_right * (1 - n_right / n))
-    correlation = F.when(F.min(rest) < F.max(rest), F.try_divide(covariance, spread))
+    rest = F.try_divide(F.col("all_correct") - F.col("correct"), F.col("all_attempts") - F.col("attempts"))
+    rests = lookup(pairs, students, "user_id", spread_by="question_id", source=answers)
+    rests = rests.select("user_id", "question_id", rest.alias("rest")).dropna()
+    correlation = F.try_divide(F.covar_pop("rest", "is_correct"), F.stddev_pop("rest") * F.stddev_pop("is_correct"))
+    both_vary = (F.min("rest") < F.max("rest")) & (F.min("is_correct") < F.max("is_correct"))
     return (
-        lookup(pairs, students, "user_id", spread_by="question_id", source=answers)
-        .where(F.col("all_attempts") > attempts)
-        .withColumn("rest", (F.col("all_correct") - correct) / (F.col("all_attempts") - attempts))
+        lookup(answers, rests, ["user_id", "question_id"], "inner", spread_by="answer_id")
         .groupBy("question_id")
-        .agg(n.alias("compared"), (n_right / n).alias("accuracy"), correlation.alias("discrimination"))
+        .agg(
+            F.count("*").alias("compared"),
+            F.avg("is_correct").alias("accuracy"),
+            F.when(both_vary, correlation).alias("discrimination"),
+        )
     )
 
 

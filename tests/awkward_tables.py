@@ -47,8 +47,8 @@ _UPLOAD_TIMES = [
 ]
 
 
-def write_awkward_tables(folder):
-    chance = random.Random(11)
+def write_awkward_tables(folder, seed=11):
+    chance = random.Random(seed)
     for name, rows in {**_quiz_tables(chance), **_tutor_tables(chance)}.items():
         chance.shuffle(rows)
         write_table(folder, name, rows)
