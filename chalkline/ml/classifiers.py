@@ -45,8 +45,14 @@ class Examples:
     rows: DataFrame
     inputs: list[str]
     n_rows: int
+    n_positive: int
     seed: int
 
+    @property
+    def has_one_class(self) -> bool:
+        """Whether all the rows have the same label."""
+        return self.n_positive in (0, self.n_rows)
+
     def vectors(self, similar_together: bool = False) -> DataFrame:
         """The labels and vectors, checkpointed, so that no iteration ships or repeats the plan behind them.
 
@@ -76,17 +82,25 @@ def training_tasks(spark: SparkSession, n_rows: int, concurrent_fits: int = 1) -
     return min(waves * cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
 
 
-def majority_label(rows: DataFrame, label: str) -> int:
-    """The 0/1 label that most rows have; 0 on a tie."""
-    return int(rows.agg(2 * F.count_if(F.col(label) == 1) > F.count("*")).first()[0])
+def label_counts(rows: DataFrame, label: str) -> tuple[int, int]:
+    """The number of rows, and of those whose 0/1 label is 1."""
+    return tuple(rows.agg(F.count("*"), F.count_if(F.col(label) == 1)).collect()[0])
+
+
+def majority_label(n_rows: int, n_positive: int) -> int:
+    """The label that most rows have; 0 on a tie."""
+    return int(2 * n_positive > n_rows)
 
 
 def _majority(examples: Examples) -> list[Transformer]:
-    return _scoring_by_sql(f"{majority_label(examples.rows, LABEL)}D")
+    return _scoring_by_sql(f"{majority_label(examples.n_rows, examples.n_positive)}D")
 
 
 def _logistic(examples: Examples) -> list[Transformer]:
     """Minimises the summed log loss plus half the squared weights; MLlib averages the loss, hence 1/n."""
+    if examples.has_one_class:
+        # Told of two classes and shown one, MLlib predicts 1 whichever it saw.
+        return _majority(examples)
     regression = LogisticRegression(maxIter=500, regParam=1.0 / examples.n_rows, standardization=False)
     return [regression.fit(examples.vectors())]
 
@@ -160,15 +174,14 @@ def _initial_weights(layers: list[int], seed: int) -> np.ndarray:
 
 def _naive_bayes(examples: Examples) -> list[Transformer]:
     """MLlib's version takes variances from raw squares, which loses digits on a feature such as a year."""
+    if examples.has_one_class:
+        return _majority(examples)
     moments = examples.rows.groupBy(LABEL).agg(
         (F.count("*") / examples.n_rows).alias("share"),
         F.array(*map(F.avg, examples.inputs)).alias("means"),
         F.array(*map(F.var_pop, examples.inputs)).alias("variances"),
     )
-    classes = sorted(moments.collect())
-    if len(classes) == 1:
-        return _scoring_by_sql(f"{classes[0][LABEL]}D")
-    wrong, right = classes
+    wrong, right = sorted(moments.collect())
     overall_variances = (
         wrong.share * variance_0 + right.share * variance_1 + wrong.share * right.share * (mean_1 - mean_0) ** 2
         for mean_0, variance_0, mean_1, variance_1 in zip(wrong.means, wrong.variances, right.means, right.variances)

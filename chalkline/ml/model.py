@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -18,6 +18,7 @@ from chalkline.ml.classifiers import (
     TREE_CLASSIFIERS,
     Classifier,
     Examples,
+    label_counts,
     training_tasks,
 )
 from chalkline.ml.preprocessing import FEATURES, FeatureSet, Preprocessor, nominal
@@ -85,6 +86,7 @@ class Trainer:
 
     rows: DataFrame
     n_rows: int
+    n_positive: int
     preprocessor: Preprocessor
 
     def fit(self, classifier: Classifier, seed: int = DEFAULT_SEED) -> Model:
@@ -92,12 +94,12 @@ class Trainer:
         label = F.col(self.preprocessor.features.label).cast("double").alias(LABEL, metadata=nominal(2))
         inputs = list(self.preprocessor.inputs(classifier.layout).values())
         rows = self.preprocessor.transform(self.rows, classifier.layout).select(label, FEATURES, *inputs)
-        stages = classifier.learn(Examples(rows, inputs, self.n_rows, seed))
+        stages = classifier.learn(Examples(rows, inputs, self.n_rows, self.n_positive, seed))
         return Model(classifier, self.preprocessor, PipelineModel(stages))
 
     def using(self, features: FeatureSet) -> Trainer:
         """A trainer on the same rows that reads other features."""
-        return Trainer(self.rows, self.n_rows, Preprocessor.fit(self.rows, features))
+        return replace(self, preprocessor=Preprocessor.fit(self.rows, features))
 
 
 @contextmanager
@@ -113,4 +115,4 @@ def training_on(train: DataFrame, n_rows: int, features: FeatureSet) -> Iterator
     columns = train.select(features.row_id, features.label, *features.numeric, *features.categorical)
     with cached(columns.repartition(n_tasks, features.row_id).sortWithinPartitions(features.row_id)) as rows:
         # Counting fills the cache before several jobs read it at once.
-        yield Trainer(rows, rows.count(), Preprocessor.fit(rows, features))
+        yield Trainer(rows, *label_counts(rows, features.label), Preprocessor.fit(rows, features))

@@ -221,9 +221,9 @@ def _priors(answers: DataFrame, rows: DataFrame, question_meta: DataFrame) -> Da
 
 def _prior_columns(entity: str, default: float | None) -> dict[str, Column]:
     """An entity's two priors from its joined totals, out of which a train row takes its own answer."""
-    own = (F.col("split") == "train").cast("int")
-    attempts = or_zero(f"{entity}_attempts") - own
-    correct = F.col(f"{entity}_correct") - own * F.col("is_correct")
+    is_train = F.col("split") == "train"
+    attempts = or_zero(f"{entity}_attempts") - is_train.cast("int")
+    correct = F.col(f"{entity}_correct") - F.when(is_train, F.col("is_correct")).otherwise(0)
     return {f"{entity}_attempts_prior": attempts, f"{entity}_accuracy_prior": ratio(correct, attempts, default)}
 
 

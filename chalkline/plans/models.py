@@ -42,7 +42,7 @@ def model_guided_recommendation(spark: SparkSession, data_dir: str) -> DataFrame
 def fit_majority(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent train label as the prediction for every test answer."""
     tables = Tables(spark, data_dir)
-    label = classifiers.majority_label(tables["answers"], "is_correct")
+    label = classifiers.majority_label(*classifiers.label_counts(tables["answers"], "is_correct"))
     test_labels = tables["test_answers"].select("answer_id", F.col("is_correct").cast("int"))
     return test_labels.withColumns({"probability": F.lit(float(label)), "prediction": F.lit(label)})
 

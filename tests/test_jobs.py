@@ -23,7 +23,7 @@ AUC_ALLOWANCE = {
     "neural_network_mlp": 0.03,
     "gradient_boosting": 0.03,
     "random_forest": 0.03,
-    "decision_tree": 0.07,
+    "decision_tree": 0.04,
 }
 
 

@@ -9,6 +9,8 @@ from chalkline.ml import classifiers
 from chalkline.ml.ability import ability_difficulty_fit
 from chalkline.ml.correctness import Scorer, TrainLog, demographic_ablation, feature_importance, save_scorer
 from chalkline.ml.metrics import all_metrics, roc_auc
+from chalkline.ml.model import training_on
+from chalkline.ml.preprocessing import FeatureSet
 from chalkline.operators.priors import NUMERIC_FEATURES
 from chalkline.plans import models
 from chalkline.plans.sql import statement
@@ -79,6 +81,23 @@ def test_naive_bayes_is_exact(spark, awkward_dir):
     assert probabilities(models.fit_naive_bayes(spark, awkward_dir)) == pytest.approx(expected, abs=1e-10)
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_a_log_with_one_class_predicts_that_class(spark, label):
+    rows = frame(spark, [(n, label, n % 3) for n in range(9)], "id bigint, result int, x int")
+    with training_on(rows, 9, FeatureSet("id", "result", ["x"], [])) as trainer:
+        for classifier in (classifiers.LOGISTIC, classifiers.NAIVE_BAYES, classifiers.DECISION_TREE):
+            model = trainer.fit(classifier)
+            assert set(tuples(model.predict(rows, []))) == {(label, label, label)}
+            assert not any(entry["importance"] for entry in model.importances())
+
+
+def test_a_forest_is_the_same_after_its_cached_rows_are_lost(log):
+    with log.training() as trainer:
+        before = trainer.fit(classifiers.RANDOM_FOREST).importances()
+        trainer.rows.unpersist(blocking=True)
+        assert trainer.fit(classifiers.RANDOM_FOREST).importances() == before
+
+
 def test_a_forest_ignores_test_labels_and_input_order(log, awkward):
     shuffled = awkward["answers"].repartition(3).sortWithinPartitions("user_id")
     other_log = TrainLog.of(shuffled, awkward["question_meta"], awkward["student_meta"])
