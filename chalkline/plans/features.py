@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from chalkline.concurrency import on_all_cores
 from chalkline.ml.correctness import ANSWER_FEATURES, TrainLog
 from chalkline.ml.preprocessing import Scaler, Vocabulary
 from chalkline.operators import history, metadata, priors, sampling, subjects
-from chalkline.scratch import scratch_folder
+from chalkline.scratch import materialize, scratch_folder
 from chalkline.sources.results import ResultFolder
 from chalkline.sources.tables import Tables
 
@@ -94,14 +96,14 @@ def student_group_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten numeric features, filled and standardised with the train rows' statistics."""
-    rows = _features(spark, data_dir)
+    rows = _stored_features(spark, data_dir, ANSWER_FEATURES.numeric)
     scaler = Scaler.fit(_train_rows(rows), ANSWER_FEATURES)
     return rows.select("split", "answer_id", *(scaler.standardized(f).alias(f) for f in ANSWER_FEATURES.numeric))
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator slot that each categorical feature sets, with rare values pooled."""
-    rows = _features(spark, data_dir)
+    rows = _stored_features(spark, data_dir, ANSWER_FEATURES.categorical)
     vocabulary = Vocabulary.fit(_train_rows(rows), ANSWER_FEATURES)
     slots = _encoded_columns(vocabulary.with_slots(rows, "answer_id"), "slot")
     return slots.withColumn("n_slots", F.lit(sum(vocabulary.n_slots.values())))
@@ -109,7 +111,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integer code of each categorical feature."""
-    rows = _features(spark, data_dir)
+    rows = _stored_features(spark, data_dir, ANSWER_FEATURES.categorical)
     return _encoded_columns(Vocabulary.fit(_train_rows(rows), ANSWER_FEATURES).with_codes(rows, "answer_id"), "code")
 
 
@@ -120,6 +122,11 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.tables.features(on_all_cores(both_logs, "answer_id"))
 
 
+def _stored_features(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
+    """The named features, joined once for both learning an encoding and applying it."""
+    return materialize(_features(spark, data_dir).select("split", "answer_id", *names))
+
+
 def _train_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == "train")
 
