@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chalkline.concurrency import run_concurrently
 from chalkline.operators import answers as log
 from chalkline.operators import metadata, subjects
-from chalkline.scratch import materialize
+from chalkline.scratch import materialize_all
 from chalkline.sources.results import ResultFolder
 from chalkline.sources.tables import Tables
 
@@ -19,21 +19,20 @@ from chalkline.sources.tables import Tables
 def profile_answer_log(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write fifteen profile tables as CSV and the summary as JSON, replacing earlier ones.
 
-    The student and question totals are computed once and shared. Returns each output's name, format and
-    number of rows, counted in the written files.
+    The log is scanned twice, once by student and once by question, and every table follows from those
+    totals. Returns each output's name, format and number of rows, counted in the written files.
     """
     tables, results = Tables(spark, input_dir), ResultFolder(output_dir)
     answers, question_meta = tables["answers"], tables["question_meta"]
     student_meta, answer_meta = tables["student_meta"], tables["answer_meta"]
-    students, questions, distractors = run_concurrently(
-        spark, [partial(materialize, of(answers)) for of in (log.student_stats, log.question_stats, log.top_distractor)]
-    )
+    students, options = materialize_all(log.student_stats(answers), log.option_totals(answers))
+    questions, distractors = materialize_all(log.question_stats(options), log.top_distractor(options))
     subject_stats = subjects.subject_stats(questions, question_meta, tables["subject_meta"])
     csv_tables = {
         "student_stats": students.orderBy(F.desc("attempts"), F.desc("accuracy"), "user_id"),
         "question_stats": questions.orderBy(F.desc("difficulty"), F.desc("attempts"), "question_id"),
-        "answer_summary": log.answer_summary(answers),
-        "option_confusion": log.option_confusion(answers).orderBy("correct_answer", "answer_value"),
+        "answer_summary": log.answer_summary(options),
+        "option_confusion": log.option_confusion(options).orderBy("correct_answer", "answer_value"),
         "top_distractor": distractors.orderBy(F.desc("wrong_count"), F.desc("top_wrong_share_of_wrong"), "question_id"),
         "student_attempt_bins": log.student_attempt_bins(students),
         "question_accuracy_bins": log.question_accuracy_bins(questions),

@@ -1,7 +1,8 @@
 """Profiles of the multiple-choice answer log: students, questions, options and distractors.
 
 Every row counts, repeats included, and ``is_correct`` decides whether an answer was right even where
-the picked option and the key say otherwise.
+the picked option and the key say otherwise. The question and option profiles accept :func:`option_totals`
+in place of the log, so that one scan can serve them all.
 """
 
 from __future__ import annotations
@@ -33,10 +34,17 @@ _SPREAD_MEASURES = ("student_attempt", "question_attempt", "question_accuracy")
 
 
 def answer_totals(answers: DataFrame, *keys: str | Column) -> DataFrame:
-    """``attempts`` and ``correct`` per key."""
+    """``attempts`` and ``correct`` per key, from single answers or from totals of a finer grain."""
+    if "is_correct" not in answers.columns:
+        return answers.groupBy(*keys).agg(*summed_totals())
     return answers.groupBy(*keys).agg(F.count("*").alias("attempts"), F.sum("is_correct").alias("correct"))
 
 
+def option_totals(answers: DataFrame) -> DataFrame:
+    """The totals per question, key and picked option: at most sixteen rows per question."""
+    return answer_totals(answers, "question_id", "correct_answer", "answer_value")
+
+
 def summed_totals() -> list[Column]:
     """Aggregates that pool finer ``attempts`` and ``correct`` totals."""
     return [F.sum("attempts").alias("attempts"), F.sum("correct").alias("correct")]
@@ -92,7 +100,7 @@ def answer_summary(answers: DataFrame) -> DataFrame:
 def option_confusion(answers: DataFrame) -> DataFrame:
     """The number of answers per pair of key and picked option that occurs."""
     options = [F.col(name).cast("int").alias(name) for name in ("correct_answer", "answer_value")]
-    return answers.groupBy(*options).agg(F.count("*").alias("n_answers"))
+    return answer_totals(answers, *options).drop("correct").withColumnRenamed("attempts", "n_answers")
 
 
 def top_distractor(answers: DataFrame) -> DataFrame:

@@ -8,12 +8,10 @@ smoothing and time plays no part. A key without other answers takes the overall
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.concurrency import run_concurrently
 from chalkline.functions.numeric import or_zero, ratio
 from chalkline.functions.rows import emit_rows
 from chalkline.functions.tags import NO_SUBJECT
@@ -22,7 +20,7 @@ from chalkline.operators.answers import answer_totals, summed_totals
 from chalkline.operators.lookup import lookup
 from chalkline.operators.metadata import student_features
 from chalkline.operators.subjects import question_features, with_leaf_subject
-from chalkline.scratch import materialize, materialize_and_measure
+from chalkline.scratch import materialize, materialize_all
 from chalkline.sources.results import ResultFolder
 
 ENTITIES = ("student", "question", "subject")
@@ -83,12 +81,12 @@ class TrainTotals:
     @classmethod
     def of(cls, answers: DataFrame, question_meta: DataFrame) -> TrainTotals:
         """Total the log per student and per question; a question also keeps its answer key and leaf subject."""
-        questions, overall = materialize_and_measure(
+        students, questions = materialize_all(
+            answer_totals(answers, "user_id"),
             with_leaf_subject(question_totals_and_keys(answers), question_meta).drop("key_rows"),
-            n_rows=or_zero(F.sum("attempts")),
-            accuracy=F.sum("correct") / F.sum("attempts"),
         )
-        return cls(answer_totals(answers, "user_id"), questions, **overall)
+        n_rows, n_correct = answer_totals(questions).collect()[0]
+        return cls(students, questions, n_rows or 0, n_correct / n_rows if n_rows else None)
 
     @property
     def subjects(self) -> DataFrame:
@@ -124,10 +122,12 @@ class FeatureTables:
         answered = _prefixed(totals.questions, "question").withColumnRenamed("correct_answer", "inferred_key")
         questions = answered.drop("leaf_subject_id").join(question_features(question_meta), "question_id", "full")
         students = _prefixed(totals.students, "student")
-        if student_meta is not None:
+        if student_meta is None:
+            questions = materialize(questions)
+        else:
             students = students.join(student_features(student_meta), "user_id", "full")
-        stored = run_concurrently(questions.sparkSession, [partial(materialize, t) for t in (students, questions)])
-        return cls(*stored, _prefixed(totals.subjects, "subject"), totals.accuracy)
+            students, questions = materialize_all(students, questions)
+        return cls(students, questions, _prefixed(totals.subjects, "subject"), totals.accuracy)
 
     def with_priors(self, answers: DataFrame) -> DataFrame:
         """Add the six priors. Rows whose ``split`` is ``train`` must be among those that were totalled."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.tags import NO_SUBJECT, or_no_subject, subject_tags
 from chalkline.functions.text import digits_as_id
-from chalkline.operators.answers import accuracy, answer_totals, summed_totals, top_distractor
+from chalkline.operators.answers import accuracy, answer_totals, option_totals, summed_totals, top_distractor
 from chalkline.operators.distribution import top
 from chalkline.operators.lookup import lookup
 from chalkline.operators.metadata import answer_months
@@ -129,9 +129,10 @@ def stable_misconceptions(
     A trap is an option that draws more than half of a question's wrong answers. Only questions with
     enough attempts are judged, and subjects without a trap are left out.
     """
-    traps = top_distractor(answers).where(2 * F.col("wrong_count") > F.col("wrong"))
+    options = materialize(option_totals(answers))
+    traps = top_distractor(options).where(2 * F.col("wrong_count") > F.col("wrong"))
     judged = materialize(
-        with_leaf_subject(answer_totals(answers, "question_id"), question_meta)
+        with_leaf_subject(answer_totals(options, "question_id"), question_meta)
         .where(F.col("attempts") >= min_attempts)
         .join(traps.select("question_id", "answer_value", "wrong_count"), "question_id", "left")
     )

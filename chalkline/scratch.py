@@ -10,9 +10,11 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from chalkline.concurrency import run_concurrently
 from chalkline.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -66,6 +68,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` several independent tables side by side."""
+    return run_concurrently(tables[0].sparkSession, [partial(materialize, table) for table in tables])
+
+
 def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """As :func:`materialize`, also returning the named aggregates of the table.
 

@@ -95,10 +95,10 @@ class KeyedTable:
         """The current rows; with ``matching``, a frame of some or all key columns, only those that it names."""
         batches = self._log.batches()
         live = batches[max(len(batches) - 1, 0) // _SNAPSHOT_INTERVAL * _SNAPSHOT_INTERVAL :]
-        rows = self._log.read(live)
         if live and matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        return self._latest(rows) if len(live) > 1 else rows
+            return self._latest(self._log.read(live).join(matching.distinct(), matching.columns, "left_semi"))
+        snapshot = self._log.read(live[:1])
+        return self._overlaid(snapshot, self._latest(self._log.read(live[1:]))) if live[1:] else snapshot
 
     def upsert(self, batch_id: str | int, rows: DataFrame) -> None:
         """Insert or replace the rows, one per key, unless the batch has been applied."""
@@ -108,6 +108,10 @@ class KeyedTable:
             rows = self._latest(self.read().unionByName(rows))
         self._log.append(batch_id, rows)
 
+    def _overlaid(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        """While the changed keys are few, Spark broadcasts them and the snapshot is not shuffled."""
+        return snapshot.join(changes, self.keys, "left_anti").unionByName(changes).select(*snapshot.columns)
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(VERSION))
         return rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1).drop("_age")
