@@ -7,6 +7,7 @@ import csv
 import io
 import random
 from datetime import datetime, timedelta, timezone
+from itertools import cycle
 
 from chalkline.functions.text import BYTE_ORDER_MARK
 from chalkline.sources.uploads import UPLOAD_COLUMNS
@@ -47,17 +48,18 @@ _UPLOAD_TIMES = [
 ]
 
 
-def write_awkward_tables(folder, seed=11):
+def write_awkward_tables(folder, seed=11, quiz_scale=1):
+    """Write all the tables; ``quiz_scale`` multiplies the quiz tables' answers, students and questions."""
     chance = random.Random(seed)
-    for name, rows in {**_quiz_tables(chance), **_tutor_tables(chance)}.items():
+    for name, rows in {**_quiz_tables(chance, quiz_scale), **_tutor_tables(chance)}.items():
         chance.shuffle(rows)
         write_table(folder, name, rows)
 
 
-def _quiz_tables(chance):
+def _quiz_tables(chance, scale):
     def answer(answer_id, n_students, n_questions):
-        student = 1 if chance.random() < 1 / 3 else chance.randrange(n_students)
-        question = 0 if chance.random() < 1 / 3 else chance.randrange(n_questions)
+        student = 1 if chance.random() < 1 / 3 else chance.randrange(n_students * scale)
+        question = 0 if chance.random() < 1 / 3 else chance.randrange(n_questions * scale)
         key = 1 + (question + (question == 3 and answer_id % 2)) % 4
         right = chance.random() < 0.1 + 0.1 * (student % 5) + 0.15 * (question % 4)
         picked = key if right and chance.random() < 0.98 else chance.choice([2, 2, 2, 2, 1, 3, 4])
@@ -69,14 +71,14 @@ def _quiz_tables(chance):
 
     answer_ids = [2**40 + chance.randrange(1900) for _ in range(2500)] + [None, None]
     return {
-        "answers": [answer(i, 30, 24) for i in range(1500)] + [(5, 777, 888, 1, 2, 2)],
-        "test_answers": [answer(i, 36, 30)[:4] for i in range(1490, 1800)],
+        "answers": [answer(i, 30, 24) for i in range(1500 * scale)] + [(5, 777, 888, 1, 2, 2)],
+        "test_answers": [answer(i, 36, 30)[:4] for i in range(1490 * scale, 1800 * scale)],
         "answer_meta": [(i, date(), chance.choice([None, 50.0]), 1, 2, chance.choice([None, 3])) for i in answer_ids],
-        "question_meta": [(q, _TAG_LISTS[q % len(_TAG_LISTS)]) for q in range(22)] + [(26, "[1, 55, 66]")],
+        "question_meta": [*zip(range(22 * scale), cycle(_TAG_LISTS)), (26 * scale, "[1, 55, 66]")],
         "subject_meta": list(_SUBJECTS),
         "student_meta": [
             (s, chance.choice([0, 1, 2, None]), _BIRTH_DATES[s % len(_BIRTH_DATES)], chance.choice([0, 1, None]))
-            for s in [*range(27), 33, 99]
+            for s in [*range(27 * scale), 33 * scale, 99 * scale]
         ],
     }
 

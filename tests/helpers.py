@@ -1,7 +1,9 @@
 """Build small tables and compare results."""
 
+import io
 import math
 import os
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -67,6 +69,13 @@ def _same_value(found, wanted):
     return found == wanted
 
 
+def plan_of(rows):
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def auc(labels, scores):
     """The area under the ROC curve of two pandas series, by the rank-sum formula."""
     n_positive = int(labels.sum())

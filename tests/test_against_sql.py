@@ -1,12 +1,13 @@
 """Every named query that has a SQL statement returns what the statement does."""
 
+import re
 from importlib import resources
 
 import pytest
 
 from chalkline.plans import sql
 from chalkline.plans.catalog import NAMED_QUERIES
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, plan_of, run_sql
 
 STATED = sorted(name for name in NAMED_QUERIES if resources.files(sql).joinpath(f"{name}.sql").is_file())
 
@@ -26,7 +27,9 @@ SCALE_SENSITIVE = [
 
 
 def check(spark, name, folder):
-    assert_same_rows(NAMED_QUERIES[name](spark, folder), run_sql(folder, sql.statement(name)))
+    result = NAMED_QUERIES[name](spark, folder)
+    assert_same_rows(result, run_sql(folder, sql.statement(name)))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("name", STATED)

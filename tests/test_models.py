@@ -11,12 +11,14 @@ from chalkline.ml.correctness import Scorer, TrainLog, demographic_ablation, fea
 from chalkline.ml.metrics import all_metrics, roc_auc
 from chalkline.ml.model import training_on
 from chalkline.ml.preprocessing import FeatureSet
+from chalkline.operators.history import HISTORY_FEATURES
 from chalkline.operators.priors import NUMERIC_FEATURES
 from chalkline.plans import models
 from chalkline.plans.sql import statement
 from chalkline.sources import schemas
 from chalkline.streaming.answers import ScoringStream
-from tests.helpers import assert_same_rows, frame, run_sql, tuples
+from tests.awkward_tables import write_awkward_tables
+from tests.helpers import assert_same_rows, auc, frame, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +26,14 @@ def log(awkward):
     return TrainLog.of(awkward["answers"], awkward["question_meta"], awkward["student_meta"])
 
 
+@pytest.fixture(scope="module")
+def learnable_dir(tmp_path_factory):
+    """Awkward tables with 21,000 train rows. On far fewer, flexible models overfit the leave-one-out priors."""
+    folder = tmp_path_factory.mktemp("learnable")
+    write_awkward_tables(folder, quiz_scale=14)
+    return str(folder)
+
+
 def by_answer(folder, name):
     return run_sql(folder, statement(name)).to_pandas().set_index(["split", "answer_id"]).sort_index()
 
@@ -81,6 +91,25 @@ def test_naive_bayes_is_exact(spark, awkward_dir):
     assert probabilities(models.fit_naive_bayes(spark, awkward_dir)) == pytest.approx(expected, abs=1e-10)
 
 
+@pytest.mark.parametrize(
+    "query, allowance",
+    [
+        (models.fit_linear_svm, 0.03),
+        (models.fit_mlp, 0.03),
+        (models.fit_gradient_boosting, 0.08),
+        (models.fit_random_forest, 0.12),
+        (models.fit_decision_tree, 0.14),
+    ],
+)
+def test_held_out_ranking_is_near_that_of_the_priors_despite_skew(spark, learnable_dir, query, allowance):
+    test = by_answer(learnable_dir, "modeling_table").loc["test"]
+    found = query(spark, learnable_dir).toPandas().set_index("answer_id").sort_index()
+    score, threshold = (found.margin, 0.0) if "margin" in found else (found.probability, 0.5)
+    assert found.is_correct.equals(test.is_correct) and (found.prediction == (score > threshold)).all()
+    prior_auc = auc(test.is_correct, test.student_accuracy_prior + test.question_accuracy_prior)
+    assert auc(found.is_correct, score) >= prior_auc - allowance
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_log_with_one_class_predicts_that_class(spark, label):
     rows = frame(spark, [(n, label, n % 3) for n in range(9)], "id bigint, result int, x int")
@@ -150,12 +179,53 @@ def test_abilities_and_difficulties_reach_the_optimum(spark, awkward):
     assert found.adjusted_accuracy.to_numpy() == pytest.approx(expected, rel=0.01)
 
 
-def test_guided_recommendations_are_unseen_and_follow_ability(spark, medium_dir):
-    chosen = models.model_guided_recommendation(spark, medium_dir).toPandas().set_index("student_id")
-    attempts = run_sql(medium_dir, "FROM interactions").to_pandas()
-    bank = run_sql(medium_dir, "FROM question_bank").to_pandas()
-    assert sorted(chosen.index) == sorted(attempts.student_id.unique())
-    assert chosen.question_id.isin(bank.question_id).all() and chosen.predicted_success.between(0, 1).all()
-    seen = set(zip(attempts.student_id, attempts.question_id))
-    assert all(((row.Index, row.question_id) in seen) == (row.tier > 2) for row in chosen.itertuples())
-    assert chosen.predicted_success.corr(attempts.groupby("student_id").correct.mean()) > 0.3
+def direct_history_model(train):
+    """The history model's optimum for the train rows, as a function from feature rows to probabilities."""
+    numbers, skills = train[list(HISTORY_FEATURES)], train.skill_id.unique()
+
+    def inputs(rows):
+        scaled = (rows[numbers.columns] - numbers.mean()) / numbers.std(ddof=0)
+        return np.column_stack([np.ones(len(rows)), scaled, *(rows.skill_id == skill for skill in skills)])
+
+    penalties = np.array([0.0] + [1.0] * (len(HISTORY_FEATURES) + len(skills)))
+    weights = penalised_optimum(inputs(train), train.correct.to_numpy(), penalties)
+    return lambda rows: sigmoid(inputs(rows) @ weights)
+
+
+def test_the_history_model_reaches_the_optimum_of_its_train_rows(spark, awkward_dir):
+    features = run_sql(awkward_dir, statement("history_features")).to_pandas()
+    found = models.history_model(spark, awkward_dir).toPandas().merge(features)
+    assert len(found) == len(features)
+    expected = direct_history_model(found[found.split == "train"])(found)
+    assert found.probability.to_numpy() == pytest.approx(expected, abs=0.005)
+
+
+def test_guided_recommendations_equal_a_search_of_the_whole_bank(spark, awkward_dir):
+    chance = direct_history_model(run_sql(awkward_dir, statement("history_features_by_time")).to_pandas())
+    log = run_sql(awkward_dir, "FROM interactions ORDER BY attempted_at NULLS LAST, seq").to_pandas()
+    mastery = run_sql(awkward_dir, statement("skill_mastery")).to_pandas()
+    bank = run_sql(awkward_dir, "FROM question_bank").to_pandas()
+    for entity in ("skill", "question"):
+        bank[f"{entity}_prior_accuracy"] = bank[f"{entity}_id"].map(log.groupby(f"{entity}_id").correct.mean())
+
+    found = models.model_guided_recommendation(spark, awkward_dir).toPandas().set_index("student_id")
+    assert sorted(found.index) == sorted(log.student_id.unique()) and set(found.tier) == {1, 2, 3, 4}
+    for student, own in log.groupby("student_id"):
+        options = bank.merge(mastery[mastery.student_id == student], how="left").assign(
+            prior_attempts=len(own), student_prior_accuracy=own.correct.mean(), hint_used_prev=own.hint_used.iloc[-1]
+        )
+        typical = chance(options.assign(question_prior_accuracy=options.skill_prior_accuracy))
+        options = options.assign(
+            seen=options.question_id.isin(own.question_id),
+            guided=(options.mastery + typical) / 2,
+            failures=1 - options.question_prior_accuracy,
+            success=chance(options),
+        )
+        choice = found.loc[student]
+        if choice.tier == 4:
+            assert options.seen.all() and choice.question_id in set(bank.question_id)
+            continue
+        best = options.round(9).sort_values(["seen", "guided", "failures", "bank_pos"]).iloc[0]
+        assert (choice.question_id, choice.skill_id) == (best.question_id, best.skill_id)
+        expected = pytest.approx([best.guided, best.success], abs=0.005, nan_ok=True)
+        assert [choice.guided_mastery, choice.predicted_success] == expected

@@ -9,7 +9,12 @@ from chalkline.operators.hierarchy import subject_tree_rollup
 from chalkline.plans import profile
 from chalkline.plans.sql import statement
 from chalkline.sources import schemas
-from tests.helpers import frame, run_sql, tuples
+from tests.helpers import frame, plan_of, run_sql, tuples
+
+
+@pytest.fixture(params=["awkward_dir", "medium_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
 
 
 def filled_bins(bins):
@@ -41,13 +46,13 @@ def test_rollup_follows_a_long_chain_and_a_long_loop(spark):
     ]
 
 
-def test_approximate_summary_is_within_a_percent_of_rank(spark, medium_dir):
-    summary = profile.approx_dataset_summary(spark, medium_dir).first()
-    exact = run_sql(medium_dir, statement("dataset_summary")).to_pylist()[0]
+def test_approximate_summary_is_within_a_percent_of_rank(spark, folder):
+    summary = profile.approx_dataset_summary(spark, folder).first()
+    exact = run_sql(folder, statement("dataset_summary")).to_pylist()[0]
     for name in ("n_rows", "n_correct", "overall_accuracy", "n_students", "n_questions"):
         assert summary[name] == pytest.approx(exact[name])
-    students = run_sql(medium_dir, statement("student_stats")).to_pandas()
-    questions = run_sql(medium_dir, statement("question_stats")).to_pandas()
+    students = run_sql(folder, statement("student_stats")).to_pandas()
+    questions = run_sql(folder, statement("question_stats")).to_pandas()
     measures = {
         "student_attempt": students.attempts,
         "question_attempt": questions.attempts,
@@ -59,16 +64,15 @@ def test_approximate_summary_is_within_a_percent_of_rank(spark, medium_dir):
             assert (values < estimate).mean() - 0.01 <= level <= (values <= estimate).mean() + 0.01
 
 
-def test_subject_reach_is_within_five_percent(spark, medium_dir):
-    found = tuples(profile.approx_subject_reach(spark, medium_dir))
-    exact = run_sql(medium_dir, statement("subject_reach"))
+def test_subject_reach_is_within_five_percent(spark, folder):
+    found = tuples(profile.approx_subject_reach(spark, folder))
+    exact = run_sql(folder, statement("subject_reach"))
     assert [row[:2] for row in found] == [row[:2] for row in tuples(exact)]
     for estimates, counts in zip(found, tuples(exact)):
         assert estimates[2:] == pytest.approx(counts[2:], rel=0.05)
 
 
-def test_profiles_read_only_the_columns_they_need(spark, small_dir, capsys):
-    profile.student_stats(spark, small_dir).where(F.col("user_id") == 7).explain("formatted")
-    plan = capsys.readouterr().out
+def test_profiles_read_only_the_columns_they_need(spark, small_dir):
+    plan = plan_of(profile.student_stats(spark, small_dir).where(F.col("user_id") == 7))
     assert "ReadSchema: struct<user_id:bigint,is_correct:tinyint>" in plan
     assert "EqualTo(user_id,7)" in plan

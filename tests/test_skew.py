@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from chalkline.operators.lookup import lookup
 from chalkline.operators.ordered import in_order
 from chalkline.session import BROADCAST_BYTES, SLICE_ROWS, changed_settings
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, plan_of
 
 UNCOALESCED = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -28,11 +28,6 @@ def largest_partition_share(rows):
     return sizes.max() / sizes.sum()
 
 
-def plan_of(rows, capsys):
-    rows.explain()
-    return capsys.readouterr().out
-
-
 @pytest.mark.parametrize(
     "keys, n_rows, slice_rows", [(["key"], 3000, 20), ([], 3000, 20), (["key"], 60, 1), ([], 9, 25), ([], 0, 25)]
 )
@@ -84,12 +79,12 @@ def test_rows_without_a_key_are_spread_too(spark):
         assert largest_partition_share(lookup(facts, facts.groupBy("key").count(), "key", spread_by="id")) < 0.2
 
 
-def test_a_table_is_broadcast_only_if_its_texts_fit(spark, capsys):
+def test_a_table_is_broadcast_only_if_its_texts_fit(spark):
     facts = spark.range(100).withColumn("key", F.col("id") % 10)
 
     def plan_with_texts(length):
         table = spark.range(10).select(F.col("id").alias("key"), F.repeat(F.lit("x"), length).alias("text"))
-        return plan_of(lookup(facts, table, "key", spread_by="id"), capsys)
+        return plan_of(lookup(facts, table, "key", spread_by="id"))
 
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES: "10k"}):
         assert "_salt" not in plan_with_texts(10)

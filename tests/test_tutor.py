@@ -15,7 +15,7 @@ from chalkline.plans.sql import statement
 from chalkline.sources import schemas
 from chalkline.sources.tables import Tables
 from tests.awkward_tables import START
-from tests.helpers import assert_same_rows, frame, run_sql, tuples, write_table
+from tests.helpers import assert_same_rows, frame, plan_of, run_sql, tuples, write_table
 
 GRADING_CASES = [
     ("12.5", "12.5", "numeric", "within_tolerance"),
@@ -65,9 +65,8 @@ def test_mastery_weighs_recent_results_and_hints(spark):
     ]
 
 
-def test_mastery_limits_a_busy_pair_before_the_shuffle(spark, awkward, capsys):
-    skill_mastery(awkward["interactions"]).explain()
-    assert "row_number(), 5, Partial" in capsys.readouterr().out
+def test_mastery_limits_a_busy_pair_before_the_shuffle(awkward):
+    assert "row_number(), 5, Partial" in plan_of(skill_mastery(awkward["interactions"]))
 
 
 def test_hint_level_rises_and_resets(spark):

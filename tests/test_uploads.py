@@ -37,10 +37,9 @@ def typed_record(header, record):
     return None
 
 
-@pytest.fixture(scope="module")
-def expected(awkward):
+def read_with_python(files):
     good, bad, report = [], [], []
-    for file_id, name, text in tuples(awkward["interaction_files"]):
+    for file_id, name, text in tuples(files):
         lines = csv.reader(io.StringIO(text.removeprefix(BYTE_ORDER_MARK), newline=""))
         header, *records = [line for line in lines if line] or [[]]
         missing = ",".join(column for column in UPLOAD_COLUMNS if column not in header)
@@ -50,10 +49,16 @@ def expected(awkward):
         bad += [(file_id, number) for number, row in enumerate(typed, 1) if not row]
         counts = len(loaded), typed.count(None), sum(row[-1] is None for row in loaded)
         report.append((file_id, name, "refused" if missing else "accepted", missing or None, *counts))
-    assert len(good) > 50 and len(bad) > 50
     return {"good": good, "bad": bad, "report": report}
 
 
+@pytest.fixture(scope="module")
+def expected(awkward):
+    records = read_with_python(awkward["interaction_files"])
+    assert len(records["good"]) > 50 and len(records["bad"]) > 50
+    return records
+
+
 def test_loading_sorts_every_record_and_file(spark, awkward_dir, expected, tmp_path):
     assert tuples(load_uploads(spark, awkward_dir, str(tmp_path))) == expected["good"]
     assert tuples(spark.read.parquet(f"{tmp_path}/quarantine"), ["file_id", "record_no"]) == expected["bad"]
