@@ -16,6 +16,7 @@ from chalkline.functions.text import matches_whole
 
 UPLOAD_COLUMNS = ("student_id", "question_id", "skill_id", "student_answer", "correct", "hint_used", "timestamp")
 _ID_COLUMNS = UPLOAD_COLUMNS[:3]
+_BLOCK_RECORDS = 2000
 
 
 def parse_uploads(files: DataFrame) -> DataFrame:
@@ -24,28 +25,19 @@ def parse_uploads(files: DataFrame) -> DataFrame:
     A refused file, or one without records, keeps a single row whose ``record_no`` is null. The other
     functions of this module take this frame.
     """
-    lines = F.transform(
-        csv_records(F.col("csv_text")), lambda line: F.struct(line.alias("text"), csv_fields(line).alias("fields"))
-    )
-    header = F.transform(F.get("lines", 0)["fields"], unquote)
-    places = F.struct(*(or_zero(F.array_position("header", name)).cast("int").alias(name) for name in UPLOAD_COLUMNS))
-    missing = F.concat_ws(",", *(F.when(F.col("places")[name] == 0, name) for name in UPLOAD_COLUMNS))
-    data_lines = F.when(F.col("missing_columns") == "", F.slice("lines", 2, F.size("lines")))
+    lines = F.transform("block", lambda line: F.struct(line.alias("text"), csv_fields(line).alias("fields")))
     is_complete = (F.size("line.fields") == F.col("n_columns")) & ~has_open_quote(F.col("line.text"))
     return (
-        files.withColumn("lines", lines)
-        .withColumn("header", header)
-        .withColumns({"places": places, "n_columns": F.size("header")})
-        .withColumn("missing_columns", missing)
-        .select("*", F.posexplode_outer(data_lines).alias("index", "line"))
+        _record_blocks(files)
+        .select("*", F.posexplode_outer(lines).alias("index", "line"))
         .select(
             "file_id",
             "file_name",
             F.nullif("missing_columns", F.lit("")).alias("missing_columns"),
-            (F.col("index") + 1).cast("bigint").alias("record_no"),
+            (F.col("block_no") * _BLOCK_RECORDS + F.col("index") + 1).cast("bigint").alias("record_no"),
             F.col("line.text").alias("record_text"),
             is_complete.alias("is_complete"),
-            *(unquote(F.get("line.fields", F.col("places")[name] - 1)).alias(name) for name in UPLOAD_COLUMNS),
+            *(unquote(F.get("line.fields", _place(name) - 1)).alias(name) for name in UPLOAD_COLUMNS),
         )
         .withColumn("problem", F.when(F.isnotnull("record_no"), _first_problem()))
         .withColumn("record_text", F.when(F.isnotnull("problem"), F.col("record_text")))
@@ -85,6 +77,28 @@ def file_report(records: DataFrame) -> DataFrame:
     )
 
 
+def _record_blocks(files: DataFrame) -> DataFrame:
+    """Read each file's header and deal its records out in blocks, so that many tasks share a very large file."""
+    places = F.array(*(or_zero(F.array_position("header", name)).cast("int") for name in UPLOAD_COLUMNS))
+    missing = F.concat_ws(",", *(F.when(_place(name) == 0, name) for name in UPLOAD_COLUMNS))
+    starts = F.sequence(F.lit(2), F.greatest(F.size("records"), F.lit(2)), F.lit(_BLOCK_RECORDS))
+    blocks = F.transform(starts, lambda start: F.slice("records", start, _BLOCK_RECORDS))
+    return (
+        files.withColumn("records", csv_records(F.col("csv_text")))
+        .withColumn("header", F.transform(csv_fields(F.get("records", 0)), unquote))
+        .withColumns({"places": places, "n_columns": F.size("header")})
+        .withColumn("missing_columns", missing)
+        .select("*", F.posexplode_outer(F.when(F.col("missing_columns") == "", blocks)).alias("block_no", "block"))
+        .drop("csv_text", "records", "header")
+        .repartition("file_id", "block_no")
+    )
+
+
+def _place(name: str) -> Column:
+    """Where the file's header has a required column, counted from 1; 0 if it lacks it."""
+    return F.col("places")[UPLOAD_COLUMNS.index(name)]
+
+
 def _first_problem() -> Column:
     return (
         F.when(~F.col("is_complete"), "wrong_field_count")

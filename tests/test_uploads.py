@@ -6,11 +6,13 @@ import re
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from chalkline.functions.text import BYTE_ORDER_MARK
 from chalkline.jobs.ingest import load_uploads
 from chalkline.jobs.updates import append_uploads
 from chalkline.plans import updates
+from chalkline.session import changed_settings
 from chalkline.sources import schemas
 from chalkline.sources.uploads import UPLOAD_COLUMNS, bad_records, loaded_records, parse_uploads
 from tests.helpers import frame, in_fixed_order, tuples
@@ -91,6 +93,15 @@ def test_bad_records_keep_their_text_and_name_their_problem(spark):
     assert dict(tuples(bad_records(parse_uploads(files)), ["record_text", "problem"])) == problems
 
 
+def test_a_large_file_is_shared_between_tasks_and_keeps_its_record_numbers(spark):
+    text = "\n".join([HEADER, *(f"a,b,c,d,1,{number}," for number in range(1, 20_002))])
+    records = loaded_records(parse_uploads(frame(spark, [(1, "f.csv", text)], schemas.INTERACTION_FILES)))
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = records.select("record_no", "hint_used", F.spark_partition_id().alias("task")).toPandas()
+    assert len(found) == 20_001 and (found.record_no == found.hint_used).all()
+    assert found.task.nunique() > 1
+
+
 def test_a_very_long_field_full_of_quotes_stays_whole(spark):
     answer = 'x"\n,' * 50_000
     text = HEADER + '\na,b,c,"' + answer.replace('"', '""') + '",1,0,\n'
