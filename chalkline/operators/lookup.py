@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
-from chalkline.scratch import materialize, materialize_and_measure
+from chalkline.scratch import materialize
 from chalkline.session import auto_broadcast_bytes, broadcast_bytes, shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
@@ -29,11 +29,13 @@ def lookup(
     spread_by: str,
     source: DataFrame | None = None,
     store_facts: bool = False,
+    stored: bool = False,
 ) -> DataFrame:
     """``facts.join(table, keys, how)``, safe for frequent keys in the facts.
 
-    A table that Spark knows to be small is left to Spark. Any other is computed once and measured. It is
-    broadcast if it fits ``spark.chalkline.broadcastBytes``; if not, the frequent keys are salted.
+    A table that Spark knows to be small is left to Spark. Any other is computed once, unless it is
+    ``stored`` already, and measured. It is broadcast if it fits ``spark.chalkline.broadcastBytes``; if
+    not, the frequent keys are salted.
 
     ``spread_by`` names a column that varies among the facts of one key, such as a row id. Salts are hashed
     from it, so a task that is run again sends every row to the same place.
@@ -46,8 +48,8 @@ def lookup(
     spark, keys = facts.sparkSession, [keys] if isinstance(keys, str) else list(keys)
     if _planned_bytes(table) <= auto_broadcast_bytes(spark):
         return facts.join(table, keys, how)
-    table, measured = materialize_and_measure(table, size=F.sum(_row_bytes(table.schema)))
-    if (measured["size"] or 0) <= broadcast_bytes(spark):
+    table = table if stored else materialize(table)
+    if (table.agg(F.sum(_row_bytes(table.schema))).collect()[0][0] or 0) <= broadcast_bytes(spark):
         return facts.join(F.broadcast(table), keys, how)
     if store_facts:
         facts = materialize(facts)

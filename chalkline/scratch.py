@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -57,14 +57,24 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and return a scan of it, in ``spark`` or their own session.
 
     This cuts the lineage, lets each later reader prune columns, and shows the optimizer the true size.
+    ``options`` go to the Parquet writer.
     """
     spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the scratch tables that it made on the way."""
+    path = f"{scratch_folder(spark, 'table')}/rows"
+    with scratch_scope():
+        rows = compute()
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
