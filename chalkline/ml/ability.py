@@ -13,6 +13,7 @@ its optimum than the largest gradient component, which makes the stopping rule a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 from chalkline.functions.numeric import sigmoid
 from chalkline.functions.rows import emit_rows
 from chalkline.operators.answers import accuracy, answer_totals, summed_totals
-from chalkline.operators.lookup import lookup
-from chalkline.scratch import materialize_and_measure
+from chalkline.operators.lookup import Salts
+from chalkline.scratch import cached, keep_only_result, materialize_and_measure, release
+from chalkline.session import broadcast_bytes, shuffle_partitions
 
 _ENTITY = ["entity", "entity_id"]
 _SIDES = {"student": ("user_id", 1.0), "question": ("question_id", -1.0)}
@@ -33,6 +35,7 @@ _CHANGES = [f"gradient_change_{age}" for age in range(_MEMORY)]
 # Students and questions move at once and would each correct the same error, so their steps are damped.
 _DAMPING = 0.85
 _LOSS_NOISE = 1e-9
+_BYTES_PER_ESTIMATE = 32
 
 
 def ability_difficulty_fit(answers: DataFrame, tolerance: float = 0.009, max_passes: int = 500) -> DataFrame:
@@ -41,8 +44,15 @@ def ability_difficulty_fit(answers: DataFrame, tolerance: float = 0.009, max_pas
     Each estimate ends within ``tolerance`` log odds of the optimum, which bounds the relative error of
     ``adjusted_accuracy`` by about the same figure.
     """
-    objective = _Objective(answers)
-    point, length = objective.at(objective.start()), 1.0
+    with ExitStack() as caches:
+        return keep_only_result(
+            answers.sparkSession, lambda: _minimised(_Objective(answers, caches), tolerance, max_passes)
+        )
+
+
+def _minimised(objective: _Objective, tolerance: float, max_passes: int) -> DataFrame:
+    """Only the current and the trial parameters are stored at any time."""
+    point, length = objective.at(objective.start), 1.0
     for _ in range(max_passes):
         if (point.largest_gradient or 0.0) <= tolerance:
             log_odds = F.when(F.col("entity") == "student", F.col("estimate")).otherwise(-F.col("estimate"))
@@ -50,8 +60,10 @@ def ability_difficulty_fit(answers: DataFrame, tolerance: float = 0.009, max_pas
             return point.table.select(*_ENTITY, "attempts", accuracy().alias("accuracy"), adjusted)
         trial = objective.at(point.moved(length))
         if trial.loss <= point.loss * (1 + _LOSS_NOISE):
+            release(point.table)
             point, length = trial, 1.0
         else:
+            release(trial.table)
             length /= 2
     raise RuntimeError(f"The estimates did not settle in {max_passes} passes.")
 
@@ -125,32 +137,47 @@ class _Point:
 
 
 class _Objective:
-    """Evaluates the loss, gradient and curvature in one pass over the totals per student and question."""
+    """Evaluates the loss, gradient and curvature in one pass over the totals per student and question.
 
-    def __init__(self, answers: DataFrame):
-        self._pairs, overall = materialize_and_measure(
+    How the estimates reach those pairs is settled once. If they are too many to broadcast, the pairs get their
+    salts for both keys and stay partitioned by student, so that a pass shuffles them only for the questions.
+    """
+
+    def __init__(self, answers: DataFrame, caches: ExitStack):
+        spark = answers.sparkSession
+        pairs, overall = materialize_and_measure(
             answer_totals(answers, "user_id", "question_id"),
             log_odds=_smoothed_log_odds(F.sum("attempts"), F.sum("correct")),
         )
-        self._overall_log_odds = overall["log_odds"] or 0.0
-
-    def start(self) -> DataFrame:
-        """First estimates from each student's and question's own accuracy, with an empty memory."""
-        own_part = _smoothed_log_odds(F.col("attempts"), F.col("correct")) - self._overall_log_odds / 2
-        estimates, overall = materialize_and_measure(
-            self._per_entity(self._pairs, *summed_totals()).withColumn("estimate", F.col("sign") * own_part),
+        # The first estimates come from each student's and question's own accuracy, with an empty memory.
+        own_part = _smoothed_log_odds(F.col("attempts"), F.col("correct")) - (overall["log_odds"] or 0.0) / 2
+        estimates, measured = materialize_and_measure(
+            self._per_entity(pairs, *summed_totals()).withColumn("estimate", F.col("sign") * own_part),
             mean=F.coalesce(F.avg("estimate"), F.lit(0.0)),
+            **{entity: F.count_if(F.col("entity") == entity) for entity in _SIDES},
         )
-        memory = {name: F.lit(0.0) for name in (*_STEPS, *_CHANGES[1:])}
-        centred = F.col("estimate") - overall["mean"]
-        return estimates.drop("sign").withColumns({"estimate": centred, "last_gradient": F.lit(0.0), **memory})
+        memory = {name: F.lit(0.0) for name in ("last_gradient", *_STEPS, *_CHANGES[1:])}
+        self.start = estimates.drop("sign").withColumns({"estimate": F.col("estimate") - measured["mean"], **memory})
+
+        large = [entity for entity in _SIDES if measured[entity] * _BYTES_PER_ESTIMATE > broadcast_bytes(spark)]
+        self._salts = {entity: Salts.of(pairs, [_SIDES[entity][0]]) for entity in large}
+        self._pairs = pairs.withColumn("pair_id", F.xxhash64("user_id", "question_id"))
+        for salts in self._salts.values():
+            self._pairs = salts.one_each(self._pairs, "pair_id")
+        if large:
+            first = self._salts[large[0]]
+            dealt = self._pairs.drop("pair_id").repartition(shuffle_partitions(spark), *first.keys, first.column)
+            self._pairs = caches.enter_context(cached(dealt))
 
     def at(self, parameters: DataFrame) -> _Point:
-        pairs = self._pairs.withColumn("pair_id", F.xxhash64("user_id", "question_id"))
+        pairs = self._pairs
         for entity, (key, _) in _SIDES.items():
             side = parameters.where(F.col("entity") == entity)
             estimates = side.select(F.col("entity_id").alias(key), F.col("estimate").alias(entity))
-            pairs = lookup(pairs, estimates, key, spread_by="pair_id", source=self._pairs)
+            if salts := self._salts.get(entity):
+                pairs = pairs.join(salts.all_each(estimates).hint("shuffle_hash"), [key, salts.column])
+            else:
+                pairs = pairs.join(F.broadcast(estimates), key)
         log_odds, attempts, correct = F.col("student") - F.col("question"), F.col("attempts"), F.col("correct")
         chance = F.col("chance")
         softplus = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))

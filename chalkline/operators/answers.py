@@ -7,7 +7,7 @@ in place of the log, so that one scan can serve them all.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.numeric import or_zero, ratio
@@ -147,16 +147,30 @@ def question_discrimination(answers: DataFrame) -> DataFrame:
     pairs = answer_totals(answers, "user_id", "question_id")
     rest = F.try_divide(F.col("all_correct") - F.col("correct"), F.col("all_attempts") - F.col("attempts"))
     rests = lookup(pairs, students, "user_id", spread_by="question_id", source=answers)
-    rests = rests.select("user_id", "question_id", rest.alias("rest")).dropna()
-    correlation = F.try_divide(F.covar_pop("rest", "is_correct"), F.stddev_pop("rest") * F.stddev_pop("is_correct"))
-    both_vary = (F.min("rest") < F.max("rest")) & (F.min("is_correct") < F.max("is_correct"))
+    # Students with the same result on a question weigh the same, so each such class needs only its moments.
+    classes = (
+        rests.withColumn("rest", rest)
+        .dropna(subset="rest")
+        .groupBy("question_id", "attempts", "correct")
+        .agg(*(moment("rest").alias(moment.__name__) for moment in (F.count, F.avg, F.var_pop, F.min, F.max)))
+        .withColumns({name: F.col(name) * F.col("count") for name in ("attempts", "correct")})
+    )
+    weight, correct, question = F.col("attempts"), F.col("correct"), Window.partitionBy("question_id")
+    gaps = {
+        "rest_gap": F.col("avg") - F.sum(weight * F.col("avg")).over(question) / F.sum(weight).over(question),
+        "result_gap": correct / weight - F.sum(correct).over(question) / F.sum(weight).over(question),
+    }
+    compared, share = F.sum(weight), F.sum(correct) / F.sum(weight)
+    covariance = F.sum(weight * F.col("rest_gap") * F.col("result_gap")) / compared
+    rest_variance = F.sum(weight * (F.col("var_pop") + F.col("rest_gap") ** 2)) / compared
+    correlation = F.try_divide(covariance, F.sqrt(rest_variance * share * (1 - share)))
     return (
-        lookup(answers, rests, ["user_id", "question_id"], "inner", spread_by="answer_id")
+        classes.withColumns(gaps)
         .groupBy("question_id")
         .agg(
-            F.count("*").alias("compared"),
-            F.avg("is_correct").alias("accuracy"),
-            F.when(both_vary, correlation).alias("discrimination"),
+            compared.alias("compared"),
+            share.alias("accuracy"),
+            F.when(F.min("min") < F.max("max"), correlation).alias("discrimination"),
         )
     )
 

@@ -7,6 +7,7 @@ question may hold a third of the log, so a plain shuffle would leave that third
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,32 +54,45 @@ def lookup(
         return facts.join(F.broadcast(table), keys, how)
     if store_facts:
         facts = materialize(facts)
-    frequent_keys = _frequent_keys(facts if source is None else source, keys)
-    return _salted_join(facts, table, keys, how, frequent_keys, F.xxhash64(spread_by))
+    salts = Salts.of(facts if source is None else source, keys)
+    return salts.one_each(facts, spread_by).join(salts.all_each(table), [*keys, salts.column], how).drop(salts.column)
 
 
-def _frequent_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """Each key that needs several salts, with their number. There are fewer than eight per shuffle partition."""
-    n_salts = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-    sampled = facts.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
-    share = F.col("count") / sampled.agg(F.sum("count")).scalar()
-    return materialize(sampled.select(*keys, F.ceil(share * n_salts).alias("_salts")).where(F.col("_salts") > 1))
+@dataclass(frozen=True)
+class Salts:
+    """The keys of a log that need several salts, with their number. There are fewer than eight per shuffle partition.
 
+    A job that joins the same log many times finds them once, and joins on the keys and on :attr:`column`.
+    """
 
-def _salted_join(
-    facts: DataFrame, table: DataFrame, keys: list[str], how: str, frequent_keys: DataFrame, draw: Column
-) -> DataFrame:
-    """Give each fact one of its key's salts, and repeat the key's table rows under all of them."""
-
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        return rows.join(F.broadcast(frequent_keys), keys, "left").withColumn("_salt", salt).drop("_salts")
-
-    salts = F.coalesce("_salts", F.lit(1))
-    # A row with a null key matches nothing, so it may go to any task.
-    has_null_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
-    one_salt = F.when(has_null_key, draw).otherwise(F.pmod(draw, salts))
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    return salted(facts, one_salt).join(salted(table, every_salt), [*keys, "_salt"], how).drop("_salt")
+    keys: list[str]
+    frequent: DataFrame
+
+    @classmethod
+    def of(cls, facts: DataFrame, keys: list[str]) -> Salts:
+        """Give each key salts in proportion to its share of a sample."""
+        n_salts = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+        sampled = facts.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
+        share = F.col("count") / sampled.agg(F.sum("count")).scalar()
+        counted = sampled.select(*keys, F.ceil(share * n_salts).alias("_salts"))
+        return cls(keys, materialize(counted.where(F.col("_salts") > 1)))
+
+    @property
+    def column(self) -> str:
+        """The name of the salt column."""
+        return "_".join(["_salt", *self.keys])
+
+    def one_each(self, facts: DataFrame, spread_by: str) -> DataFrame:
+        """Give each fact one of its key's salts. A null key matches nothing, so its rows may go to any task."""
+        draw, has_null_key = F.xxhash64(spread_by), F.array_contains(F.array(*map(F.isnull, self.keys)), True)
+        return self._salted(facts, F.when(has_null_key, draw).otherwise(F.pmod(draw, F.coalesce("_salts", F.lit(1)))))
+
+    def all_each(self, table: DataFrame) -> DataFrame:
+        """Repeat each row of a table under all of its key's salts."""
+        return self._salted(table, F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)))
+
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(F.broadcast(self.frequent), self.keys, "left").withColumn(self.column, salt).drop("_salts")
 
 
 def _planned_bytes(table: DataFrame) -> int:

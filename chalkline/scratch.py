@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -21,6 +22,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
 _scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
+_folders_of_tables: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -39,9 +41,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty shared folder that lasts until the enclosing :func:`scratch_scope` or the application ends."""
-    folder = TemporaryFolder(spark, checkpoint_root(spark), label)
-    _scope.get([]).append(folder)
-    return folder.path
+    return _new_folder(spark, label).path
 
 
 @contextmanager
@@ -64,9 +64,16 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, **options: s
     ``options`` go to the Parquet writer.
     """
     spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.options(**options).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark, "table")
+    rows.write.options(**options).parquet(f"{folder.path}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _folders_of_tables[table] = folder
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Remove the files of a table that :func:`materialize` returned, once a later one has superseded it."""
+    _folders_of_tables.pop(table).remove()
 
 
 def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -107,3 +114,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, checkpoint_root(spark), label)
+    _scope.get([]).append(folder)
+    return folder
