@@ -7,7 +7,10 @@ differs is an error. A leading byte-order mark is dropped, and an empty field is
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,7 +100,7 @@ def read_question_bank(spark: SparkSession, path: str) -> DataFrame:
 
     Extra columns are kept. Files without ``bank_pos`` get it from the order of their rows.
     """
-    rows = _read_texts(spark, path, schemas.QUESTION_BANK, BANK_COLUMNS, {})
+    rows = _read_texts(spark, path, schemas.QUESTION_BANK, BANK_COLUMNS, {}, placed=True)
     return _in_declared_order(_with_row_order(rows, "bank_pos"), schemas.QUESTION_BANK)
 
 
@@ -107,7 +110,7 @@ def read_interactions(spark: SparkSession, path: str) -> DataFrame:
     Extra columns are kept. Files without ``seq`` get it from the order of their rows.
     """
     required = [name for name in schemas.INTERACTIONS.names if name != "seq"]
-    rows = _read_texts(spark, path, schemas.INTERACTIONS, required, {"timestamp": "attempted_at"})
+    rows = _read_texts(spark, path, schemas.INTERACTIONS, required, {"timestamp": "attempted_at"}, placed=True)
     rows = rows.withColumns({name: _never_null(name, path) for name in ("correct", "hint_used")})
     return _in_declared_order(_with_row_order(rows, "seq"), schemas.INTERACTIONS)
 
@@ -118,20 +121,29 @@ def _read_by_name(
     declared: StructType,
     required: Iterable[str],
     headers: Mapping[str, str],
-    multi_line: bool,
+    files: list[str] | None = None,
+    line_end: str | None = None,
 ) -> DataFrame:
-    """Read every column of the files: the declared ones with their types, any other as text."""
-    options = {**CSV_DIALECT, "multiLine": multi_line, "enforceSchema": False, "mode": "FAILFAST"}
-    found = spark.read.options(**options).csv(path).columns
+    """Read every column of the path's ``files``, or of all: the declared ones with their types, any other as text.
+
+    With a ``line_end``, records may span lines. Naming it keeps the line breaks inside quotes as they are.
+    """
+    options = {**CSV_DIALECT, "enforceSchema": False, "mode": "FAILFAST"}
+    found = spark.read.options(**options).csv(files or path).columns
+    if line_end:
+        options |= {"multiLine": True, "lineSep": line_end}
+        # A header may span lines too. Spark can only look for such a one in a file whose name is no glob pattern.
+        if plainly_named := [file for file in files if "\\" not in file]:
+            found = spark.read.options(**options).csv(plainly_named[0]).columns
     names = [headers.get(header, header) for header in found]
     schemas.require_columns(names, required, path)
     types = {field.name: field.dataType for field in declared}
     schema = StructType([StructField(header, types.get(name, StringType())) for header, name in zip(found, names)])
-    return spark.read.schema(schema).options(**options).csv(path).toDF(*names)
+    return spark.read.schema(schema).options(**options).csv(files or path).toDF(*names)
 
 
 def _read_integer_log(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    rows = _read_by_name(spark, path, declared, declared.names, LOG_HEADERS, multi_line=False)
+    rows = _read_by_name(spark, path, declared, declared.names, LOG_HEADERS)
     return rows.select(*(_never_null(name, path).alias(name) for name in declared.names))
 
 
@@ -140,16 +152,39 @@ def _read_metadata(spark: SparkSession, path: str, declared: StructType, headers
 
 
 def _read_texts(
-    spark: SparkSession, path: str, declared: StructType, required: Iterable[str], headers: Mapping[str, str]
+    spark: SparkSession,
+    path: str,
+    declared: StructType,
+    required: Iterable[str],
+    headers: Mapping[str, str],
+    placed: bool = False,
 ) -> DataFrame:
     """Read hand-edited or exported files, whose integers may be written ``3.0`` and whose texts may span lines."""
-    rows = _read_by_name(spark, path, StructType(), required, headers, _has_quoted_line_breaks(spark, path))
+    groups = _files_by_line_end(spark, path) or {None: None}
+    parts = [_read_by_name(spark, path, StructType(), required, headers, files, end) for end, files in groups.items()]
+    if any(part.columns != parts[0].columns for part in parts):
+        raise ValueError(f"{path}: the files' headers differ")
+    rows = reduce(DataFrame.union, (part.withColumns(_place_in_files()) if placed else part for part in parts))
     return rows.withColumns({field.name: _converted(field, path) for field in declared if field.name in rows.columns})
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether a line ends inside quotes. Only then must each file be read whole, by a single task."""
-    return not spark.read.text(path).where(has_open_quote(F.col("value"))).isEmpty()
+def _files_by_line_end(spark: SparkSession, path: str) -> dict[str | None, list[str]]:
+    """The files in which a line ends inside quotes, under their header's line end, and all others under None.
+
+    Only the former must be read whole, each by a single task.
+    """
+    line, place = F.col("value"), _place_in_files()
+    lines = spark.read.text(path, lineSep="\n").withColumns(place)
+    header_end = F.min_by(F.when(line.endswith("\r"), "\r\n").otherwise("\n"), F.struct("_block", "_row"))
+    files = lines.groupBy("_file").agg(F.when(F.bool_or(has_open_quote(line)), header_end))
+    groups: dict[str | None, list[str]] = {}
+    for uri, line_end in files.collect():
+        groups.setdefault(line_end, []).append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)))
+    return groups
+
+
+def _place_in_files() -> dict[str, Column]:
+    return {"_file": F.input_file_name(), "_block": F.input_file_block_start(), "_row": F.monotonically_increasing_id()}
 
 
 def _converted(field: StructField, path: str) -> Column:
@@ -171,14 +206,10 @@ def _never_null(name: str, path: str) -> Column:
 
 def _with_row_order(rows: DataFrame, name: str) -> DataFrame:
     """Number the rows from 1 by file name and place in the file, unless they have that column already."""
-    if name in rows.columns:
-        return rows
-    place = {
-        "_file": F.input_file_name(),
-        "_block": F.input_file_block_start(),
-        "_row": F.monotonically_increasing_id(),
-    }
-    return in_order(materialize(rows.withColumns(place)), [], list(place)).numbered(name).rows().drop(*place)
+    place = list(_place_in_files())
+    if name not in rows.columns:
+        rows = in_order(materialize(rows), [], place).numbered(name).rows()
+    return rows.drop(*place)
 
 
 def _in_declared_order(rows: DataFrame, declared: StructType) -> DataFrame:

@@ -91,3 +91,19 @@ def test_metadata_drops_byte_order_marks_and_textual_nulls(spark, csv_file, tmp_
     assert ("subject_meta", "parent_id", 2, 1, 1) in tuples(contents)
     assert tuples(spark.read.parquet(f"{tmp_path}/typed/subject_meta")) == [(3, "NULL", None, 0), (4, "Sums", 3, 1)]
     assert tuples(spark.read.parquet(f"{tmp_path}/typed/student_meta")) == [(1, 2, "?\n?", 1)]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_quoted_line_breaks_stay_as_written_whatever_ends_the_records(spark, csv_file, end):
+    path = csv_file(end.join(["QuestionId,SubjectId", '1,"two\r\nlines"', '2,"two\nlines\r"', "3,plain", "4,", ""]))
+    expected = [(1, "two\r\nlines"), (2, "two\nlines\r"), (3, "plain"), (4, None)]
+    assert tuples(csv_files.read_question_meta(spark, path)) == expected
+
+
+def test_a_file_with_quoted_line_breaks_leaves_its_neighbours_splittable(spark, csv_file, tmp_path):
+    csv_file("QuestionId,SubjectId\n" + "".join(f"{n},[{n}]\n" for n in range(1, 1000)), "large.csv")
+    csv_file('QuestionId,SubjectId\r\n0,"[1,\r\n2]"\r\n', "odd [100%] one.csv")
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = csv_files.read_question_meta(spark, str(tmp_path))
+        assert rows.rdd.getNumPartitions() >= 10
+        assert tuples(rows) == [(0, "[1,\r\n2]"), *((n, f"[{n}]") for n in range(1, 1000))]
