@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import pkgutil
 import re
 import sys
 import time
@@ -14,6 +15,7 @@ from typing import Protocol
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+GENERATOR_SETTING = "spark.chalkline.hints.generator"
 ENDPOINT_SETTING = "spark.chalkline.hints.endpoint"
 MODEL_SETTING = "spark.chalkline.hints.model"
 
@@ -96,7 +98,9 @@ class HostedModel:
             return json.load(response)["choices"][0]["message"]["content"]
 
 
-def configured_model(spark: SparkSession) -> HostedModel | None:
-    """The hosted model that the session's settings name, or None if they name no endpoint."""
+def configured_model(spark: SparkSession) -> TextGenerator | None:
+    """The generator that the session's settings name, as ``module:factory`` or by its endpoint; else None."""
+    if factory := spark.conf.get(GENERATOR_SETTING, None):
+        return pkgutil.resolve_name(factory)()
     endpoint = spark.conf.get(ENDPOINT_SETTING, None)
     return HostedModel(endpoint, spark.conf.get(MODEL_SETTING)) if endpoint else None

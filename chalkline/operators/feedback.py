@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.functions.text import NUMBER_PATTERN, or_empty
+from chalkline.functions.leaks import has_phrase, names_option, states_number
+from chalkline.functions.text import normalize, or_empty
 from chalkline.generators import TextGenerator
 from chalkline.operators.grading import ABSOLUTE_TOLERANCE, MULTIPLE_CHOICE, NUMERIC, with_grades
 from chalkline.operators.lookup import lookup
@@ -104,20 +105,26 @@ def generate_feedback(
 
 
 def tutor_turns(
-    submissions: DataFrame, bank: DataFrame, generator: TextGenerator | None = None, calls_per_task: int = 1
+    submissions: DataFrame,
+    bank: DataFrame,
+    generator: TextGenerator | None = None,
+    calls_per_task: int = 1,
+    tolerance: float = ABSOLUTE_TOLERANCE,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The tutor's response to every distinct, non-blank submission: a grade, a diagnosis and feedback.
 
     A correct answer is praised. A wrong one gets the generator's hint, or a general one if there is no
-    generator. A submission to an unknown question is kept, with a null response.
+    generator or its reply states the answer. A submission to an unknown question is kept, with a null
+    response. ``keep`` names further columns of the submissions, or ``skill_id``, to pass on.
     """
     right, wrong = F.col("correct") == 1, F.col("correct") == 0
     if generator is None:
-        turns = with_grades(submissions, with_misconceptions(bank), DIAGNOSIS_COLUMNS)
+        turns = with_grades(submissions, with_misconceptions(bank), ("skill_id", *DIAGNOSIS_COLUMNS), tolerance)
         turns = _with_template_reply(turns)
     else:
-        prompts = _prompted(submissions, bank).withColumn("prompt", F.when(wrong, F.col("prompt")))
-        turns = generate_feedback(prompts, generator, calls_per_task=calls_per_task)
+        prompts = _prompted(submissions, bank, tolerance).withColumn("prompt", F.when(wrong, F.col("prompt")))
+        turns = _without_leaks(generate_feedback(prompts, generator, calls_per_task=calls_per_task), tolerance)
     when_right = {
         "misconception_label": "none",
         "confidence": 1.0,
@@ -132,6 +139,7 @@ def tutor_turns(
         "hint_level",
         "correct",
         *(F.when(right, value).when(wrong, F.col(name)).alias(name) for name, value in when_right.items()),
+        *keep,
     )
 
 
@@ -147,22 +155,15 @@ def scaffolded_hints(
     if generator is None:
         replies = _with_template_reply(mistakes)
     else:
-        replies = generate_feedback(mistakes, generator, calls_per_task=calls_per_task)
+        replies = _without_leaks(generate_feedback(mistakes, generator, calls_per_task=calls_per_task))
     next_step = F.element_at(F.lit(list(NEXT_STEPS)), F.least("hint_level", F.lit(len(NEXT_STEPS))))
-    leaked = F.col("leaked")
-    usable = F.col("used_llm") & ~leaked
-    return replies.withColumn("leaked", F.col("used_llm") & _states_answer(F.col("feedback"))).select(
-        "submission_id",
-        "question_id",
-        "hint_level",
-        "misconception_label",
-        F.when(usable, F.col("feedback")).otherwise(F.concat_ws(" ", "explanation", next_step)).alias("hint"),
-        usable.alias("used_llm"),
-        F.when(leaked, LEAK_MODEL).otherwise(F.col("model")).alias("model"),
+    by_rule = F.concat_ws(" ", "explanation", next_step)
+    return replies.withColumn("hint", F.when(F.col("used_llm"), F.col("feedback")).otherwise(by_rule)).select(
+        "submission_id", "question_id", "hint_level", "misconception_label", "hint", "used_llm", "model"
     )
 
 
-def _prompted(submissions: DataFrame, bank: DataFrame) -> DataFrame:
+def _prompted(submissions: DataFrame, bank: DataFrame, tolerance: float = ABSOLUTE_TOLERANCE) -> DataFrame:
     """Graded submissions with their question, diagnosis, ``reveal_policy`` and ``prompt``."""
     bank_columns = ("skill_id", "question_text", "answer", *DIAGNOSIS_COLUMNS)
     policy = F.when(F.col("hint_level") < PARTIAL_WORK_FROM_LEVEL, "withhold_answer").otherwise("allow_partial_work")
@@ -170,7 +171,7 @@ def _prompted(submissions: DataFrame, bank: DataFrame) -> DataFrame:
     fields = [
         F.concat(F.lit(f"{label}: "), or_empty(F.col(name).cast("string"))) for label, name in PROMPT_FIELDS.items()
     ]
-    return with_grades(submissions, with_misconceptions(bank), bank_columns).withColumns(
+    return with_grades(submissions, with_misconceptions(bank), bank_columns, tolerance).withColumns(
         {"reveal_policy": policy, "prompt": F.concat_ws("\n", *fields, policy_line)}
     )
 
@@ -183,12 +184,17 @@ def _with_template_reply(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"feedback": F.lit(GENERAL_HINT), "used_llm": F.lit(False), "model": F.lit(TEMPLATE_MODEL)})
 
 
-def _states_answer(reply: Column) -> Column:
-    """Whether the reply holds a number that would be graded right, the key as a word, or names the right option."""
-    numbers = F.regexp_extract_all(reply, F.lit(NUMBER_PATTERN), 0).cast("array<double>")
-    has_number = F.exists(numbers, lambda number: F.abs(number - F.col("key_number")) <= ABSOLUTE_TOLERANCE)
-    # A bare option letter is an ordinary word, so it counts only after a word that announces it.
-    lead_in = F.when(F.col("grading") == MULTIPLE_CHOICE, r"(?:answer|option|choice|choose|pick)(?: is)?\W+")
-    key_pattern = F.concat(lead_in.otherwise(r"(?<!\w)"), F.lit(r"\Q"), "key_text", F.lit(r"\E(?!\w)"))
-    has_key = (F.col("key_text") != "") & F.regexp_like(F.lower(reply), key_pattern)
-    return F.coalesce(F.when(F.col("grading") == NUMERIC, has_number).otherwise(has_key), F.lit(False))
+def _without_leaks(replies: DataFrame, tolerance: float = ABSOLUTE_TOLERANCE) -> DataFrame:
+    """Put the general hint in place of each reply that has the right number, option or text."""
+    reply, rule, written_key = F.col("feedback"), F.col("grading"), normalize(F.col("answer"))
+    # Grading reads a key such as 1,000 as 1, so such a key is also looked for as it is written.
+    has_written_key = written_key.rlike("[0-9],[0-9]") & has_phrase(reply, written_key)
+    states_answer = (
+        F.when(rule == NUMERIC, states_number(reply, F.col("key_number"), tolerance) | has_written_key)
+        .when(rule == MULTIPLE_CHOICE, names_option(reply, F.col("key_text")))
+        .otherwise(has_phrase(reply, F.col("key_text")))
+    )
+    instead = zip(_REPLY_COLUMNS, (GENERAL_HINT, False, LEAK_MODEL))
+    return replies.withColumn("leaked", F.col("used_llm") & states_answer).withColumns(
+        {name: F.when(F.col("leaked"), value).otherwise(F.col(name)) for name, value in instead}
+    )
