@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chalkline.generators import configured_model
 from chalkline.ml.correctness import Scorer
+from chalkline.operators.grading import ABSOLUTE_TOLERANCE
+from chalkline.scratch import scratch_scope
 from chalkline.sources.tables import Tables
 from chalkline.streaming.answers import ActivityStream, ScoringStream
-from chalkline.streaming.base import StreamingJob
-from chalkline.streaming.tutor import GradingStream, HintLevelStream, MasteryStream, NextQuestionStream
+from chalkline.streaming.tutor import GradingStream, HintLevelStream, MasteryStream, NextQuestionStream, TutorLoopStream
 
-_SELF_CONTAINED = {"activity": ActivityStream, "mastery": MasteryStream}
-_USING_BANK = {"grading": GradingStream, "hint-levels": HintLevelStream, "next-question": NextQuestionStream}
-STREAMS = (*_SELF_CONTAINED, *_USING_BANK, "scoring")
+STREAMS = ("activity", "mastery", "grading", "hint-levels", "next-question", "tutor", "scoring")
 
 
+@scratch_scope()
 def run_stream(
     spark: SparkSession,
     stream: str,
@@ -23,27 +24,38 @@ def run_stream(
     input_dir: str | None = None,
     model_dir: str | None = None,
     every: str | None = None,
+    tolerance: float = ABSOLUTE_TOLERANCE,
+    min_attempts: int = 1,
 ) -> DataFrame:
     """Bring a live table up to date with the files that have arrived, resuming where the last run stopped.
 
     ``input_dir`` holds the static tables that all streams but activity and mastery need; scoring also
-    needs a saved model. Returns the live table.
+    needs a saved model. ``tolerance`` applies to the streams that grade, and ``min_attempts`` to mastery.
+    Returns the live table.
     """
-    job = _build(spark, stream, store_dir, input_dir, model_dir)
-    job.run(inbox, every)
-    return job.result()
-
-
-def _build(spark: SparkSession, stream: str, folder: str, input_dir: str | None, model_dir: str | None) -> StreamingJob:
     if stream not in STREAMS:
         raise ValueError(f"No stream called {stream!r}; there are {', '.join(STREAMS)}")
-    if stream in _SELF_CONTAINED:
-        return _SELF_CONTAINED[stream](spark, folder)
-    if input_dir is None:
+    if input_dir is None and stream not in ("activity", "mastery"):
         raise ValueError(f"The {stream} stream needs an input folder with its static tables.")
-    tables = Tables(spark, input_dir)
-    if stream in _USING_BANK:
-        return _USING_BANK[stream](spark, folder, tables["question_bank"])
-    if model_dir is None:
+    if model_dir is None and stream == "scoring":
         raise ValueError("The scoring stream needs the folder of a saved model.")
-    return ScoringStream(spark, folder, Scorer.load(spark, model_dir, tables["question_meta"], tables["student_meta"]))
+    tables = Tables(spark, input_dir)
+    match stream:
+        case "activity":
+            job = ActivityStream(spark, store_dir)
+        case "mastery":
+            job = MasteryStream(spark, store_dir, min_attempts)
+        case "grading":
+            job = GradingStream(spark, store_dir, tables["question_bank"], tolerance)
+        case "hint-levels":
+            job = HintLevelStream(spark, store_dir, tables["question_bank"], tolerance)
+        case "next-question":
+            job = NextQuestionStream(spark, store_dir, tables["question_bank"])
+        case "tutor":
+            bank, history = tables["question_bank"], tables["interactions"] if "interactions" in tables else None
+            job = TutorLoopStream(spark, store_dir, bank, tolerance, history, configured_model(spark))
+        case _:
+            scorer = Scorer.load(spark, model_dir, tables["question_meta"], tables["student_meta"])
+            job = ScoringStream(spark, store_dir, scorer)
+    job.run(inbox, every)
+    return job.result()

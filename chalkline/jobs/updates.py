@@ -8,23 +8,23 @@ from pyspark.sql import functions as F
 from chalkline.concurrency import run_concurrently
 from chalkline.functions.numeric import or_zero
 from chalkline.operators.activity import student_history
-from chalkline.operators.grading import as_attempts, with_grades
-from chalkline.operators.mastery import skill_mastery
+from chalkline.operators.grading import ABSOLUTE_TOLERANCE, as_attempts, with_grades
+from chalkline.operators.mastery import skill_mastery, weakest_skill
 from chalkline.operators.recommend import RankedBank, recommend_next
 from chalkline.operators.sessions import action_order, replay_attempts
-from chalkline.scratch import materialize
+from chalkline.scratch import materialize, scratch_scope
 from chalkline.sources import schemas
 from chalkline.sources.csv_files import BANK_COLUMNS
 from chalkline.sources.results import ResultFolder
 from chalkline.sources.tables import Tables
 from chalkline.sources.uploads import loaded_records, parse_uploads
 from chalkline.stores.attempts import AttemptLog
+from chalkline.stores.batches import INITIAL_BATCH
 from chalkline.stores.mastery import MasteryTable
 from chalkline.stores.train_stats import TrainStatsTable
 
-_FIRST_BATCH = "initial"
-
 
+@scratch_scope()
 def append_uploads(spark: SparkSession, input_dir: str, store_dir: str, batch_id: str) -> DataFrame:
     """Append the good records of the uploaded exports to the stored attempt log, in upload order.
 
@@ -32,25 +32,29 @@ def append_uploads(spark: SparkSession, input_dir: str, store_dir: str, batch_id
     """
     tables, log = Tables(spark, input_dir), AttemptLog(spark, store_dir)
     if not log.exists() and "interactions" in tables:
-        log.append(_FIRST_BATCH, tables["interactions"])
+        log.append(INITIAL_BATCH, tables["interactions"])
     log.append_in_order(batch_id, loaded_records(parse_uploads(tables["interaction_files"])), ["file_id", "record_no"])
     return log.read()
 
 
-def upsert_mastery(spark: SparkSession, input_dir: str, store_dir: str, batch_id: str) -> DataFrame:
+@scratch_scope()
+def upsert_mastery(
+    spark: SparkSession, input_dir: str, store_dir: str, batch_id: str, tolerance: float = ABSOLUTE_TOLERANCE
+) -> DataFrame:
     """Grade the waiting submissions and merge them into the stored mastery table.
 
     A table that does not exist yet starts from the ``interactions`` table. Returns the whole table.
     """
     tables, mastery = Tables(spark, input_dir), MasteryTable(spark, store_dir)
     if not mastery.exists():
-        mastery.add_attempts(_FIRST_BATCH, tables["interactions"])
-    graded = as_attempts(with_grades(tables["submissions"], tables["question_bank"]))
+        mastery.add_attempts(INITIAL_BATCH, tables["interactions"])
+    graded = as_attempts(with_grades(tables["submissions"], tables["question_bank"], tolerance=tolerance))
     attempts = materialize(graded.drop("student_answer").withColumnRenamed("submission_id", "seq"))
-    mastery.add_attempts(batch_id, attempts, shared_seq=False)
+    mastery.add_attempts(batch_id, attempts, series=None)
     return mastery.read()
 
 
+@scratch_scope()
 def merge_train_stats(spark: SparkSession, input_dir: str, store_dir: str, batch_id: str) -> DataFrame:
     """Add the labelled test log to the stored train totals.
 
@@ -59,12 +63,20 @@ def merge_train_stats(spark: SparkSession, input_dir: str, store_dir: str, batch
     """
     tables, totals = Tables(spark, input_dir), TrainStatsTable(spark, store_dir)
     if not totals.exists():
-        totals.add_answers(_FIRST_BATCH, tables["answers"], tables["question_meta"])
+        totals.add_answers(INITIAL_BATCH, tables["answers"], tables["question_meta"])
     totals.add_answers(batch_id, tables["test_answers"], tables["question_meta"])
     return totals.read()
 
 
-def practice_loop(spark: SparkSession, input_dir: str, store_dir: str, batch_id: str, output_dir: str) -> DataFrame:
+@scratch_scope()
+def practice_loop(
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str,
+    batch_id: str,
+    output_dir: str,
+    tolerance: float = ABSOLUTE_TOLERANCE,
+) -> DataFrame:
     """Replay the practice sessions, log their graded attempts, and choose what each student does next.
 
     Writes and returns ``next_questions``, one row per student who pressed any button: their new and total
@@ -76,9 +88,9 @@ def practice_loop(spark: SparkSession, input_dir: str, store_dir: str, batch_id:
 
     def log_attempts() -> None:
         if not log.exists():
-            log.append(_FIRST_BATCH, tables.checked("interactions", schemas.INTERACTIONS.names))
-        if not log.has(batch_id):
-            graded = replay_attempts(actions, bank).dropna(subset="correct")
+            log.append(INITIAL_BATCH, tables.checked("interactions", schemas.INTERACTIONS.names))
+        if not log.skips(batch_id):
+            graded = replay_attempts(actions, bank, tolerance).dropna(subset="correct")
             log.append_in_order(batch_id, graded.withColumn("attempted_at", F.col("acted_at")), action_order())
 
     _, ranked_bank, roster = run_concurrently(
@@ -86,10 +98,8 @@ def practice_loop(spark: SparkSession, input_dir: str, store_dir: str, batch_id:
     )
     history = materialize(student_history(log.read().drop("student_answer"), roster))
     mastery = materialize(skill_mastery(history).select("student_id", "skill_id", "attempts", "mastery"))
-    new_attempts = log.read(log.batches(batch_id)).groupBy("student_id").agg(F.count("*").alias("new_attempts"))
-    standing = mastery.groupBy("student_id").agg(
-        F.sum("attempts").alias("total_attempts"), F.min(F.struct("mastery", "skill_id")).alias("weakest")
-    )
+    new_attempts = log.read_batch(batch_id).groupBy("student_id").agg(F.count("*").alias("new_attempts"))
+    standing = mastery.groupBy("student_id").agg(F.sum("attempts").alias("total_attempts"), *weakest_skill())
     outcome = (
         recommend_next(mastery, history, ranked_bank, roster)
         .join(new_attempts, "student_id", "left")
@@ -98,8 +108,8 @@ def practice_loop(spark: SparkSession, input_dir: str, store_dir: str, batch_id:
             "student_id",
             or_zero("new_attempts").alias("new_attempts"),
             or_zero("total_attempts").alias("total_attempts"),
-            F.col("weakest.skill_id").alias("weakest_skill"),
-            F.col("weakest.mastery").alias("weakest_mastery"),
+            "weakest_skill",
+            "weakest_mastery",
             "tier",
             F.col("question_id").alias("next_question_id"),
         )

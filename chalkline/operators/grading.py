@@ -138,7 +138,7 @@ def _as_text(answer: Column) -> Column:
 
 
 def _is_close(left: Column, right: Column, tolerance: float) -> Column:
-    """False if either is missing. A run of digits too long for a double is close to no finite number."""
+    """False if either is missing. A run of digits too long for a double is infinite, and close only to another."""
     gap = F.abs(left - right)
     allowed = F.greatest(F.lit(tolerance), RELATIVE_TOLERANCE * F.greatest(F.abs(left), F.abs(right)))
     return F.coalesce((left == right) | ((gap <= allowed) & (gap < float("inf"))), F.lit(False))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.numeric import or_zero
 from chalkline.functions.text import is_blank
-from chalkline.operators.grading import grade
+from chalkline.operators.grading import ABSOLUTE_TOLERANCE, grade
 from chalkline.operators.ordered import in_order
 from chalkline.scratch import materialize
 
@@ -21,11 +21,14 @@ def action_order() -> list[Column]:
     return [F.unix_micros("acted_at"), F.col("action_id")]
 
 
-def classify_actions(actions: DataFrame, bank: DataFrame, drop_copies: bool = True) -> DataFrame:
+def classify_actions(
+    actions: DataFrame, bank: DataFrame, tolerance: float = ABSOLUTE_TOLERANCE, drop_copies: bool = True
+) -> DataFrame:
     """Add ``is_attempt``, ``is_hint`` and ``is_reset`` to each action, and the skill and grade to the attempts."""
     action = F.col("action_type")
     is_attempt = (action == "submit") & ~is_blank(F.col("student_answer"))
-    graded = grade(actions.withColumn("is_attempt", is_attempt), bank, "action_id", drop_copies=drop_copies)
+    marked = actions.withColumn("is_attempt", is_attempt)
+    graded = grade(marked, bank, "action_id", tolerance=tolerance, drop_copies=drop_copies)
     correct = F.when(F.col("is_attempt"), F.col("correct"))
     return graded.select(
         *actions.columns,
@@ -37,9 +40,9 @@ def classify_actions(actions: DataFrame, bank: DataFrame, drop_copies: bool = Tr
     )
 
 
-def replay_attempts(actions: DataFrame, bank: DataFrame) -> DataFrame:
+def replay_attempts(actions: DataFrame, bank: DataFrame, tolerance: float = ABSOLUTE_TOLERANCE) -> DataFrame:
     """One row per distinct, non-blank submit, with its grade and the hint level in force when it was made."""
-    events = materialize(classify_actions(actions, bank).where("is_attempt or is_hint or is_reset"))
+    events = materialize(classify_actions(actions, bank, tolerance).where("is_attempt or is_hint or is_reset"))
     hint_used = (F.col("hints") - or_zero("hints_at_reset")).cast("int")
     return (
         in_order(events, ["session_id"], action_order())

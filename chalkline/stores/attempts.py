@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.numeric import or_zero
 from chalkline.operators.ordered import in_order
 from chalkline.scratch import materialize
 from chalkline.sources import schemas
@@ -20,10 +19,16 @@ class AttemptLog(BatchLog):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, schemas.INTERACTIONS)
 
-    def append_in_order(self, batch_id: str, attempts: DataFrame, order: Sequence[Column | str]) -> None:
+    def append_in_order(self, batch_id: str | int, attempts: DataFrame, order: Sequence[Column | str]) -> None:
         """Append a batch once, numbering it consecutively from one above the highest ``seq`` in the log."""
-        if self.has(batch_id):
+        if self.skips(batch_id):
             return
-        highest = self.read().agg(or_zero(F.max("seq"))).scalar()
         numbered = in_order(materialize(attempts), [], order).numbered("seq").rows()
-        self.append(batch_id, numbered.withColumn("seq", F.col("seq") + highest))
+        self.append(batch_id, numbered.withColumn("seq", F.col("seq") + self._highest_seq()))
+
+    def _highest_seq(self) -> int:
+        """Numbers only rise from batch to batch, so the latest batch with rows has the highest."""
+        for name in reversed(self.batches()):
+            if (highest := self._scan([f"{self.folder}/{name}"]).agg(F.max("seq")).first()[0]) is not None:
+                return highest
+        return 0

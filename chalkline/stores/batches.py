@@ -3,10 +3,15 @@
 A batch goes into a folder of its own and counts only once a marker file has been put beside its rows.
 A write that was cut short is therefore invisible, a retry of a finished batch does nothing, and no
 stored file is ever changed or removed. Each table expects one writer at a time.
+
+Two things keep the cost of a batch from growing with the table. Every eighth batch also writes the last eight
+as one folder under ``merged``, every 64th the last 64, and so on, so that a reader opens few folders. And
+files are sorted by the key by which rows are looked up, so that Parquet skips the pages without a wanted key.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -17,20 +22,25 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from chalkline.sources.filesystem import create_marker, folders_with_marker
 from chalkline.sources.schemas import require_columns
+from chalkline.stores import sorted_files
 
 VERSION = "version"
+INITIAL_BATCH = "initial"
 
 _MARKER = "_COMMITTED"
-_SNAPSHOT_INTERVAL = 16
+_FAN_IN = 8
+
+_logger = logging.getLogger(__name__)
 
 
 class BatchLog:
-    """An append-only table."""
+    """An append-only table, whose rows can be looked up cheaply by the column ``sorted_by``, if one is named."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, sorted_by: str | None = None):
         self.spark = spark
         self.folder = folder
         self.schema = _as_struct(schema)
+        self.sorted_by = sorted_by
         self._known: list[str] = []
 
     def batches(self, batch_id: str | int | None = None) -> list[str]:
@@ -42,80 +52,106 @@ class BatchLog:
         self._known = names
         return [name for name in names if batch_id is None or name.split(".")[1] == str(batch_id)]
 
+    def version(self) -> int:
+        """The version of the latest batch, counted from 0; -1 for a table without batches."""
+        return len(self.batches()) - 1
+
     def exists(self) -> bool:
         """Whether any batch is stored."""
         return bool(self.batches())
 
-    def has(self, batch_id: str | int) -> bool:
-        """Whether the batch is stored."""
-        return bool(self.batches(batch_id))
+    def skips(self, batch_id: str | int) -> bool:
+        """Whether the batch is stored already. That is logged, in case new rows came under a used id."""
+        if is_stored := bool(self.batches(batch_id)):
+            _logger.warning("Batch %s is in %s already and is skipped.", batch_id, self.folder)
+        return is_stored
 
-    def append(self, batch_id: str | int, rows: DataFrame) -> None:
-        """Store the rows as one batch, unless a batch with that id is stored already."""
+    def append(self, batch_id: str | int, rows: DataFrame) -> bool:
+        """Store the rows as one batch and return True, or return False if a batch with that id is stored already."""
         if not re.fullmatch(r"[A-Za-z0-9_-]+", str(batch_id)):
             raise ValueError(f"A batch id holds only letters, digits, '_' and '-': {batch_id!r}")
-        if self.has(batch_id):
-            return
-        path = f"{self.folder}/{len(self.batches()):010d}.{batch_id}.{uuid.uuid4().hex}"
-        self.conformed(rows).write.parquet(path)
-        create_marker(self.spark, f"{path}/{_MARKER}")
+        if self.skips(batch_id):
+            return False
+        version = self.version() + 1
+        name = f"{version:010d}.{batch_id}.{uuid.uuid4().hex}"
+        self._write(self._conformed(rows), f"{self.folder}/{name}")
+        if _span(version) > 1:
+            paths = [*self._live_paths(since=version - _span(version) + 1), f"{self.folder}/{name}"]
+            self._write(self._merged(self._scan(paths)), f"{self.folder}/merged/{name}")
+        create_marker(self.spark, f"{self.folder}/{name}/{_MARKER}")
+        return True
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """All rows or, given a cheap frame with ``sorted_by`` and perhaps further columns, those that it names."""
+        return self._scan(self._live_paths(), matching)
+
+    def read_batch(self, batch_id: str | int) -> DataFrame:
+        """The rows of one batch."""
+        return self._scan([f"{self.folder}/{name}" for name in self.batches(batch_id)])
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
 
-    def conformed(self, rows: DataFrame) -> DataFrame:
+    def _conformed(self, rows: DataFrame) -> DataFrame:
         """The table's columns of the rows, in its order and types. A missing one is an error and never a null."""
         require_columns(rows.columns, self.schema.names, f"A batch for {self.folder}")
         return rows.to(self.schema)
 
-    def read(self, batches: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all."""
-        paths = [f"{self.folder}/{name}" for name in (self.batches() if batches is None else batches)]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _live_paths(self, since: int = 0) -> list[str]:
+        """The fewest folders that hold the batches from a version on, oldest first."""
+        names, paths = self.batches(), []
+        version = len(names) - 1
+        while version >= since:
+            paths.append(f"{self.folder}/{'merged/' if _span(version) > 1 else ''}{names[version]}")
+            version -= _span(version)
+        return paths[::-1]
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if self.sorted_by:
+            sorted_files.write(rows, self.sorted_by, path)
+        else:
+            rows.write.parquet(path)
 
-class KeyedTable:
-    """A table with one row per key, updated by writing only the rows that change.
+    def _scan(self, paths: list[str], matching: DataFrame | None = None) -> DataFrame:
+        if matching is None or not paths:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        return sorted_files.read_matching(paths, self.schema, self.sorted_by, matching)
+
+
+class KeyedTable(BatchLog):
+    """A table with one row per key, updated by writing only the rows that change, and sorted by its first key.
 
     Each row carries the ``version`` of the batch that wrote it, and readers take a key's latest row.
-    Every sixteenth batch also carries the unchanged rows along, so that a reader never opens more than
-    sixteen batches. Older ones are left to the store's retention rules, which must keep the markers.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, keys: Sequence[str]):
+        super().__init__(spark, folder, StructType([*_as_struct(schema), StructField(VERSION, IntegerType())]), keys[0])
         self.keys = list(keys)
-        self._log = BatchLog(spark, folder, StructType([*_as_struct(schema), StructField(VERSION, IntegerType())]))
-
-    def version(self) -> int:
-        """The version of the latest batch, counted from 0; -1 for a table without batches."""
-        return len(self._log.batches()) - 1
 
-    def has(self, batch_id: str | int) -> bool:
-        """Whether the batch has been applied."""
-        return self._log.has(batch_id)
+    def upsert(self, batch_id: str | int, rows: DataFrame) -> bool:
+        """Insert or replace the rows, one per key, and return True, or return False if the batch has been applied."""
+        return self.append(batch_id, rows.withColumn(VERSION, F.lit(self.version() + 1)))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, a frame of some or all key columns, only those that it names."""
-        batches = self._log.batches()
-        live = batches[max(len(batches) - 1, 0) // _SNAPSHOT_INTERVAL * _SNAPSHOT_INTERVAL :]
-        if live and matching is not None:
-            return self._latest(self._log.read(live).join(matching.distinct(), matching.columns, "left_semi"))
-        snapshot = self._log.read(live[:1])
-        return self._overlaid(snapshot, self._latest(self._log.read(live[1:]))) if live[1:] else snapshot
-
-    def upsert(self, batch_id: str | int, rows: DataFrame) -> None:
-        """Insert or replace the rows, one per key, unless the batch has been applied."""
-        version = self.version() + 1
-        rows = self._log.conformed(rows.withColumn(VERSION, F.lit(version)))
-        if version > 0 and version % _SNAPSHOT_INTERVAL == 0:
-            rows = self._latest(self.read().unionByName(rows))
-        self._log.append(batch_id, rows)
-
-    def _overlaid(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        """While the changed keys are few, Spark broadcasts them and the snapshot is not shuffled."""
-        return snapshot.join(changes, self.keys, "left_anti").unionByName(changes).select(*snapshot.columns)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
+        """The current rows; with ``matching``, a cheap frame of the first or more keys, only those that it names."""
+        paths = self._live_paths()
+        if len(paths) <= 1:
+            return self._scan(paths, matching)
+        if matching is not None:
+            return self._merged(self._scan(paths, matching))
+        # While the changed keys are few, Spark broadcasts them and the first batch is not shuffled.
+        first, changes = self._scan(paths[:1]), self._merged(self._scan(paths[1:]))
+        return first.join(changes, self.keys, "left_anti").unionByName(changes).select(*first.columns)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(VERSION))
         return rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1).drop("_age")
 
 
+def _span(version: int) -> int:
+    """How many batches are merged at a version. The first batch, often a whole history, is never written again."""
+    return _FAN_IN * _span(version // _FAN_IN) if version and version % _FAN_IN == 0 else 1
+
+
 def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -20,18 +20,18 @@ class MasteryTable:
 
     def exists(self) -> bool:
         """Whether any batch has been added."""
-        return self._table.version() >= 0
+        return self._table.exists()
 
-    def add_attempts(self, batch_id: str | int, attempts: DataFrame, shared_seq: bool = True) -> None:
+    def add_attempts(self, batch_id: str | int, attempts: DataFrame, series: int | None = 0) -> None:
         """Merge a batch of attempts once, writing only the pairs that it touches. Attempts may be of any age.
 
-        Equal times are ordered by ``seq``. If the batch's ``seq`` is not from the same series as that of
-        the earlier batches, pass ``shared_seq=False``: its attempts then follow theirs at equal times.
+        Equal times are ordered by the number of the ``series`` that ``seq`` comes from, and then by ``seq``.
+        With None the batch is a series of its own, whose attempts follow those of all earlier batches.
         """
-        if self._table.has(batch_id):
+        if self._table.skips(batch_id):
             return
         version = self._table.version() + 1
-        states = mastery_state(attempts, batch=0 if shared_seq else version)
+        states = mastery_state(attempts, batch=version if series is None else series)
         if version == 0:
             states = states.withColumn("change_type", F.lit("inserted"))
         else:

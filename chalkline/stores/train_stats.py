@@ -21,14 +21,14 @@ class TrainStatsTable:
 
     def exists(self) -> bool:
         """Whether any batch has been added."""
-        return self._table.version() >= 0
+        return self._table.exists()
 
     def add_answers(self, batch_id: str | int, answers: DataFrame, question_meta: DataFrame) -> None:
         """Count a batch of labelled answers once, writing only the keys that it touches."""
-        if self._table.has(batch_id):
+        if self._table.skips(batch_id):
             return
         totals = train_stats(answers, question_meta).withColumn("added_attempts", F.col("attempts"))
-        if self._table.version() >= 0:
+        if self._table.exists():
             added = materialize(totals)
             totals = (
                 self._table.read(matching=added.select(*_KEYS))

@@ -35,21 +35,26 @@ class ActivityStream(StreamingJob):
 
 
 class ScoringStream(StreamingJob):
-    """Scores arriving answers with a saved model and appends the predictions. Arrivals change no prior."""
+    """Scores arriving answers with a saved model and appends the predictions. Arrivals change no prior.
+
+    The score is stored as ``probability``, or as ``margin`` for a model that gives none.
+    """
 
     input_schema = schemas.TEST_ANSWERS
 
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer):
         super().__init__(spark, folder)
         self._scorer = scorer
-        schema = "answer_id bigint, user_id bigint, question_id bigint, probability double, prediction int"
+        self._score = "probability" if scorer.model.classifier.gives_probability else "margin"
+        schema = f"answer_id bigint, user_id bigint, question_id bigint, {self._score} double, prediction int"
         self._predictions = BatchLog(spark, f"{folder}/predictions", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.drop("is_correct")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._predictions.append(batch_id, self._scorer.score(batch))
+        scored = self._scorer.score(batch).drop("probability")
+        self._predictions.append(batch_id, scored.withColumnRenamed("score", self._score))
 
     def result(self) -> DataFrame:
         return self._predictions.read()

@@ -11,24 +11,23 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from chalkline.scratch import materialize, scratch_scope
 from chalkline.session import changed_settings
+from chalkline.stores.batches import BatchLog
 
 
-def first_deliveries(batch: DataFrame, stored: DataFrame, row_id: str) -> DataFrame:
-    """The batch's distinct rows whose id is not stored yet.
+def first_deliveries(batch: DataFrame, log: BatchLog) -> DataFrame:
+    """The batch's distinct rows whose id, by which the log is sorted, is not in the log yet.
 
     A copy may come at any later time, so Spark's ``dropDuplicates`` would hold every id in its state for
     good, and would send all copies of a row to one task. Here copies collapse inside each task, and only
-    the stored files whose ids overlap the batch's range are read.
+    the stored pages near the batch's ids are read.
     """
-    lowest, highest = batch.agg(F.min(row_id), F.max(row_id)).collect()[0]
-    earlier = stored.select(row_id).where(F.col(row_id).between(lowest, highest))
-    return batch.distinct().join(earlier, row_id, "left_anti")
+    row_id = log.sorted_by
+    return batch.distinct().join(log.read(matching=batch.select(row_id)).select(row_id), row_id, "left_anti")
 
 
 class StreamingJob(ABC):

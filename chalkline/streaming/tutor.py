@@ -1,4 +1,4 @@
-"""The tutor's live tables: graded attempts, mastery, next questions and hint levels."""
+"""The tutor's live tables: graded attempts, mastery, next questions, hint levels, and the whole loop in one."""
 
 from __future__ import annotations
 
@@ -8,49 +8,47 @@ from pyspark.sql import functions as F
 from chalkline.concurrency import run_concurrently
 from chalkline.functions.numeric import or_zero
 from chalkline.functions.text import is_blank
-from chalkline.operators.grading import UNKNOWN_QUESTION, as_attempts, grade
+from chalkline.generators import TextGenerator
+from chalkline.operators.feedback import tutor_turns
+from chalkline.operators.grading import ABSOLUTE_TOLERANCE, UNKNOWN_QUESTION, as_attempts, grade
 from chalkline.operators.lookup import lookup
-from chalkline.operators.recommend import RankedBank, recommend_next
 from chalkline.operators.sessions import classify_actions
-from chalkline.scratch import materialize
+from chalkline.scratch import materialize, scratch_scope
 from chalkline.sources import schemas
-from chalkline.stores.batches import VERSION, BatchLog, KeyedTable
+from chalkline.stores.attempts import AttemptLog
+from chalkline.stores.batches import INITIAL_BATCH, BatchLog, KeyedTable
 from chalkline.stores.mastery import MasteryTable
+from chalkline.stores.progress import StudentProgress
 from chalkline.streaming.base import StreamingJob, first_deliveries
 
 
 class GradingStream(StreamingJob):
     """Grades submissions as they arrive and logs each once, however late it is delivered again.
 
-    Blank submissions are skipped, and those to unknown questions are set aside in ``unknown``.
+    Blank submissions are skipped, and those to unknown questions are set aside.
     """
 
     input_schema = schemas.SUBMISSIONS
-    _LOG_SCHEMA = (
-        "submission_id bigint, student_id string, question_id string, skill_id string, student_answer string, "
-        "correct int, hint_used int, attempted_at timestamp"
-    )
 
-    def __init__(self, spark: SparkSession, folder: str, bank: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, bank: DataFrame, tolerance: float = ABSOLUTE_TOLERANCE):
         super().__init__(spark, folder)
-        self._bank = bank
-        self._log = BatchLog(spark, f"{folder}/attempts", self._LOG_SCHEMA)
-        self.unknown = BatchLog(spark, f"{folder}/unknown_questions", schemas.SUBMISSIONS)
+        self._bank, self._tolerance = bank, tolerance
+        schema = f"{schemas.SUBMISSIONS.toDDL()}, grading string, skill_id string, correct int"
+        self._graded = BatchLog(spark, f"{folder}/graded", schema, "submission_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(~is_blank(F.col("student_answer")))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self._log.read().unionByName(self.unknown.read(), allowMissingColumns=True)
-        graded = materialize(grade(first_deliveries(batch, stored, "submission_id"), self._bank, "submission_id"))
-        appends = [
-            lambda: self._log.append(batch_id, as_attempts(graded)),
-            lambda: self.unknown.append(batch_id, graded.where(F.col("grading") == UNKNOWN_QUESTION)),
-        ]
-        run_concurrently(self.spark, appends)
+        new = first_deliveries(batch, self._graded)
+        self._graded.append(batch_id, grade(new, self._bank, "submission_id", tolerance=self._tolerance))
 
     def result(self) -> DataFrame:
-        return self._log.read()
+        return as_attempts(self._graded.read())
+
+    def set_aside(self) -> DataFrame:
+        """The submissions to unknown questions."""
+        return self._graded.read().where(F.col("grading") == UNKNOWN_QUESTION).select(*schemas.SUBMISSIONS.names)
 
 
 class MasteryStream(StreamingJob):
@@ -58,9 +56,9 @@ class MasteryStream(StreamingJob):
 
     input_schema = schemas.INTERACTIONS
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, min_attempts: int = 1):
         super().__init__(spark, folder)
-        self._mastery = MasteryTable(spark, f"{folder}/mastery")
+        self._mastery, self._min_attempts = MasteryTable(spark, f"{folder}/mastery"), min_attempts
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.drop("question_id", "student_answer")
@@ -69,87 +67,152 @@ class MasteryStream(StreamingJob):
         self._mastery.add_attempts(batch_id, batch)
 
     def result(self) -> DataFrame:
-        return self._mastery.read().drop("change_type")
+        return self._mastery.read().where(F.col("attempts") >= self._min_attempts).drop("change_type")
 
 
 class NextQuestionStream(StreamingJob):
     """Gives every student in a batch a fresh next question, from their stored mastery and seen questions."""
 
     input_schema = schemas.INTERACTIONS
-    _SCHEMA = (
-        "student_id string, attempts bigint, tier int, question_id string, skill_id string, random_question_id string"
-    )
 
     def __init__(self, spark: SparkSession, folder: str, bank: DataFrame):
         super().__init__(spark, folder)
-        self._bank = RankedBank.of(bank)
-        self._mastery = MasteryTable(spark, f"{folder}/mastery")
-        self._seen = BatchLog(spark, f"{folder}/seen", "student_id string, question_id string")
-        self._next = KeyedTable(spark, f"{folder}/next_question", self._SCHEMA, ["student_id"])
+        self._progress = StudentProgress(spark, folder, bank)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.drop("student_answer")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._progress.update(batch_id, batch, roster=batch)
+
+    def result(self) -> DataFrame:
+        return self._progress.read().drop("weakest_skill", "weakest_mastery")
+
+
+class TutorLoopStream(StreamingJob):
+    """Answers each arriving submission, logs it, refreshes mastery and chooses the student's next question.
+
+    The response is stored first, and the other tables are updated from the stored responses. A batch that
+    was cut short therefore resumes with the same grades, and asks the generator for no stored reply again.
+    """
+
+    input_schema = schemas.SUBMISSIONS
+    _RESPONSE = (
+        "skill_id string, correct int, misconception_label string, confidence double, feedback string, "
+        "used_llm boolean, model string"
+    )
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        bank: DataFrame,
+        tolerance: float = ABSOLUTE_TOLERANCE,
+        history: DataFrame | None = None,
+        generator: TextGenerator | None = None,
+    ):
+        """A new folder starts from the attempts in ``history``; one that is in use ignores them."""
+        super().__init__(spark, folder)
+        self._bank, self._tolerance, self._generator = bank, tolerance, generator
+        schema = f"{schemas.SUBMISSIONS.toDDL()}, {self._RESPONSE}"
+        self.responses = BatchLog(spark, f"{folder}/responses", schema, "submission_id")
+        self.log = AttemptLog(spark, f"{folder}/attempts")
+        self.progress = StudentProgress(spark, folder, bank)
+        if history is not None and not (self.progress.exists() or self.responses.exists()):
+            with scratch_scope():
+                self.log.append(INITIAL_BATCH, history)
+                self.progress.update(INITIAL_BATCH, self.log.read(), roster=self.log.read())
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.responses.skips(batch_id):
+            new, keep = first_deliveries(batch, self.responses), ("skill_id", "student_answer", "submitted_at")
+            turns = tutor_turns(new, self._bank, self._generator, tolerance=self._tolerance, keep=keep)
+            self.responses.append(batch_id, turns)
+        attempts = as_attempts(self.responses.read_batch(batch_id))
+        # Ordering equal times by submission, and not by the log's own numbers, makes the batches' borders irrelevant.
+        by_submission = attempts.withColumnRenamed("submission_id", "seq")
         updates = [
-            lambda: self._mastery.add_attempts(batch_id, batch),
-            lambda: self._seen.append(batch_id, batch.select("student_id", "question_id").distinct()),
+            lambda: self.log.append_in_order(batch_id, attempts, [F.unix_micros("attempted_at"), "submission_id"]),
+            lambda: self.progress.update(batch_id, by_submission, roster=batch, series=1),
         ]
         run_concurrently(self.spark, updates)
-        students = batch.select("student_id").distinct()
-        mastery = self._mastery.read(students)
-        seen = lookup(self._seen.read(), students, "student_id", "left_semi", spread_by="question_id")
-        attempts = mastery.groupBy("student_id").agg(F.sum("attempts").alias("attempts"))
-        self._next.upsert(batch_id, recommend_next(mastery, seen, self._bank).join(attempts, "student_id"))
 
     def result(self) -> DataFrame:
-        return self._next.read().drop(VERSION)
+        """One row per student: their responses and attempts, their latest misconception and what they do next."""
+        wrong_at = F.when(F.col("correct") == 0, F.struct("submitted_at", "submission_id"))
+        turns = [
+            F.count("*").alias("turns"),
+            F.count("correct").alias("new_attempts"),
+            F.max_by("misconception_label", wrong_at).alias("last_misconception"),
+        ]
+        responded = self.responses.read().groupBy("student_id").agg(*turns)
+        students = self.progress.read().join(responded, "student_id", "left")
+        return students.select(
+            "student_id",
+            or_zero("turns").alias("turns"),
+            or_zero("new_attempts").alias("new_attempts"),
+            F.col("attempts").alias("total_attempts"),
+            "last_misconception",
+            "weakest_skill",
+            "weakest_mastery",
+            "tier",
+            F.col("question_id").alias("next_question_id"),
+        )
 
 
 class HintLevelStream(StreamingJob):
     """Keeps every practice session's hint level current, placing late actions by their time.
 
-    A late reset can fall between any two hints, so a counter is not enough and the hints themselves are
-    kept. They are rows of a log and not a list in the session's state, which an endless session would outgrow.
+    A late reset can fall between any two hints, so a counter is not enough, and the hints that follow a
+    session's last reset are kept. They are rows of a log and not a list, which an endless session would outgrow.
     """
 
     input_schema = schemas.PRACTICE_ACTIONS
-    _ACTION_SCHEMA = "action_id bigint, session_id string, acted_at timestamp, is_hint boolean, is_reset boolean"
+    _HINT_SCHEMA = "action_id bigint, session_id string, acted_at timestamp"
     _SESSION_SCHEMA = (
         "session_id string, n_actions bigint, hint_level int, last_reset struct<reset_at: timestamp, reset_id: bigint>"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, bank: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, bank: DataFrame, tolerance: float = ABSOLUTE_TOLERANCE):
         super().__init__(spark, folder)
-        self._bank = bank
-        self._actions = BatchLog(spark, f"{folder}/actions", self._ACTION_SCHEMA)
+        self._bank, self._tolerance = bank, tolerance
+        action_schema = f"{self._HINT_SCHEMA}, is_hint boolean, is_reset boolean"
+        self._actions = BatchLog(spark, f"{folder}/actions", action_schema, "action_id")
+        self._hints = BatchLog(spark, f"{folder}/hints", self._HINT_SCHEMA, "session_id")
         self._sessions = KeyedTable(spark, f"{folder}/sessions", self._SESSION_SCHEMA, ["session_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.drop("student_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new_actions = first_deliveries(batch, self._actions.read(), "action_id")
-        self._actions.append(batch_id, classify_actions(new_actions, self._bank, drop_copies=False))
+        if self._sessions.skips(batch_id):
+            return
+        new = first_deliveries(batch, self._actions)
+        self._actions.append(batch_id, classify_actions(new, self._bank, self._tolerance, drop_copies=False))
+        actions = self._actions.read_batch(batch_id)
+        touched = actions.select("session_id")
         moment = F.struct(F.col("acted_at").alias("reset_at"), F.col("action_id").alias("reset_id"))
-        arrivals = self._actions.read(self._actions.batches(batch_id)).select(
+        arrivals = actions.select(
             "session_id", F.lit(1).alias("n_actions"), F.when(F.col("is_reset"), moment).alias("last_reset")
         )
+        lookups = [lambda: self._sessions.read(touched), lambda: self._hints.read(touched)]
+        stored_sessions, stored_hints = run_concurrently(self.spark, lookups)
         sessions = materialize(
-            self._sessions.read(matching=arrivals.select("session_id"))
-            .unionByName(arrivals, allowMissingColumns=True)
+            stored_sessions.unionByName(arrivals, allowMissingColumns=True)
             .groupBy("session_id")
             .agg(F.sum("n_actions").alias("n_actions"), F.max("last_reset").alias("last_reset"))
         )
-        hints, resets = self._actions.read().where("is_hint"), sessions.select("session_id", "last_reset.*")
-        open_hints = (
-            lookup(hints, resets, "session_id", "inner", spread_by="action_id")
-            .where(F.isnull("reset_id") | (moment > F.struct("reset_at", "reset_id")))
-            .groupBy("session_id")
-            .count()
-        )
+
+        def still_open(hints: DataFrame) -> DataFrame:
+            resets = sessions.select("session_id", "last_reset.*")
+            placed = lookup(hints, resets, "session_id", "inner", spread_by="action_id", stored=True)
+            return placed.where(F.isnull("reset_id") | (moment > F.struct("reset_at", "reset_id")))
+
+        if self._hints.append(batch_id, still_open(actions.where("is_hint"))):
+            stored_hints = stored_hints.unionByName(self._hints.read_batch(batch_id))
+        n_open = still_open(stored_hints).groupBy("session_id").count()
         level = (or_zero("count") + 1).cast("int")
-        self._sessions.upsert(batch_id, sessions.join(open_hints, "session_id", "left").withColumn("hint_level", level))
+        self._sessions.upsert(batch_id, sessions.join(n_open, "session_id", "left").withColumn("hint_level", level))
 
     def result(self) -> DataFrame:
         return self._sessions.read().select("session_id", "n_actions", "hint_level")

@@ -76,6 +76,20 @@ def plan_of(rows):
     return text.getvalue()
 
 
+def rows_scanned(rows):
+    """How many rows the file scans of a query hand on once it has run, after Parquet has skipped what it can."""
+
+    def scanned(node):
+        if node.nodeName().endswith("QueryStage"):
+            return scanned(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(scanned(node.children().apply(index)) for index in range(node.children().size()))
+
+    rows.collect()
+    return scanned(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def auc(labels, scores):
     """The area under the ROC curve of two pandas series, by the rank-sum formula."""
     n_positive = int(labels.sum())

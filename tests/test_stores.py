@@ -5,20 +5,21 @@ import shutil
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from chalkline.jobs import updates
-from chalkline.scratch import checkpoint_root, materialize, scratch_folder, scratch_scope
+from chalkline.scratch import checkpoint_root, keep_only_result, materialize, scratch_folder, scratch_scope
 from chalkline.sources.results import ResultFolder
 from chalkline.sources.schemas import MissingColumnsError
 from chalkline.stores import batches
 from chalkline.stores.attempts import AttemptLog
 from chalkline.stores.batches import BatchLog, KeyedTable
-from tests.helpers import frame, tuples
+from tests.helpers import frame, rows_scanned, tuples
 
 SCHEMA = "id bigint, value string"
 
 
-def test_a_write_that_stops_before_its_marker_is_invisible_and_can_be_retried(spark, tmp_path, monkeypatch):
+def test_a_write_that_stops_before_its_marker_is_invisible_and_can_be_retried(spark, tmp_path, monkeypatch, caplog):
     def stop(*_):
         raise KeyboardInterrupt
 
@@ -27,8 +28,8 @@ def test_a_write_that_stops_before_its_marker_is_invisible_and_can_be_retried(sp
         patched.setattr(batches, "create_marker", stop)
         log.append("monday", rows)
     assert log.read().count() == 0
-    for batch_id in ("monday", "monday", "tuesday"):
-        log.append(batch_id, rows)
+    assert [log.append(batch_id, rows) for batch_id in ("monday", "monday", "tuesday")] == [True, False, True]
+    assert "monday" in caplog.text and "skipped" in caplog.text
     assert tuples(log.read()) == [(1, "a")] * 4
 
 
@@ -49,7 +50,7 @@ def test_a_batch_needs_all_columns_and_a_plain_id(spark, tmp_path):
 
 
 def test_readers_see_the_latest_rows_and_open_few_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "_SNAPSHOT_INTERVAL", 3)
+    monkeypatch.setattr(batches, "_FAN_IN", 2)
     table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"]), {}
     for version, keys in enumerate([(1, 2, 3), (2,), (4, 2), (5,), (1,)]):
         table.upsert(version, frame(spark, [(key, f"v{version}") for key in keys], SCHEMA))
@@ -59,6 +60,40 @@ def test_readers_see_the_latest_rows_and_open_few_batches(spark, tmp_path, monke
     assert tuples(table.read(matching=frame(spark, [(3,), (3,), (9,)], "id bigint"))) == [expected[3]]
 
 
+def test_a_reader_opens_few_folders_after_a_hundred_batches(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "id bigint")
+    for number in range(100):
+        log.append(number, spark.range(number, number + 1, numPartitions=1))
+    rows = BatchLog(spark, str(tmp_path), "id bigint").read()
+    assert tuples(rows) == [(number,) for number in range(100)]
+    assert len({os.path.dirname(path) for path in rows.inputFiles()}) == 9
+
+
+@pytest.mark.parametrize("key", ["id", "value"])
+def test_a_few_keys_cost_a_small_share_of_the_stored_rows(spark, tmp_path, key):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, [key])
+    for version, rows in enumerate([spark.range(300_000), spark.range(0, 300_000, 7)]):
+        table.upsert(version, rows.withColumn("value", F.concat(F.lit("student "), "id")))
+    wanted = [(number, f"student {number}") for number in (0, 5, 70_000, 123_456, 299_998, 299_999)]
+    found = table.read(matching=frame(spark, [*wanted, (300_001, "new")], SCHEMA).select(key))
+    assert tuples(found) == [(*row, int(row[0] % 7 == 0)) for row in wanted]
+    assert 0 < rows_scanned(found) < 0.03 * 300_000
+
+
+def test_many_scattered_keys_are_all_found(spark, tmp_path):
+    log, rows = BatchLog(spark, str(tmp_path), "id bigint", "id"), spark.range(9000).select(F.xxhash64("id").alias("id"))
+    log.append(0, rows)
+    for wanted in (rows.where(F.col("id") % 25 == 0), rows.where(F.col("id") % 2 == 0), rows.limit(0)):
+        assert tuples(log.read(matching=wanted)) == tuples(wanted)
+
+
+def test_numbering_goes_on_after_an_empty_batch(spark, awkward, tmp_path):
+    log, attempts = AttemptLog(spark, str(tmp_path)), awkward["interactions"].withColumnRenamed("seq", "arrival")
+    for batch_id, size in enumerate((2, 0, 3)):
+        log.append_in_order(batch_id, attempts.limit(size), ["arrival"])
+    assert tuples(log.read(), ["seq"]) == [(1,), (2,), (3,), (4,), (5,)]
+
+
 def test_an_empty_attempt_log_starts_at_one(spark, awkward, tmp_path):
     log = AttemptLog(spark, str(tmp_path))
     log.append_in_order("first", awkward["interactions"].withColumnRenamed("seq", "arrival"), ["arrival"])
@@ -107,6 +142,15 @@ def test_a_scope_removes_only_the_folders_made_inside_it(spark):
     assert os.path.isdir(outside) and not os.path.exists(inside)
 
 
+def test_jobs_and_loops_leave_no_intermediate_tables(spark, awkward_dir, tmp_path):
+    root = checkpoint_root(spark)
+    before = len(os.listdir(root))
+    updates.upsert_mastery(spark, awkward_dir, str(tmp_path), "monday")
+    assert len(os.listdir(root)) == before
+    assert keep_only_result(spark, lambda: materialize(materialize(spark.range(3)))).count() == 3
+    assert len(os.listdir(root)) == before + 1
+
+
 def test_a_result_never_replaces_a_folder_that_someone_else_made(spark, tmp_path):
     (tmp_path / "metrics").mkdir()
     (tmp_path / "metrics" / "mine.txt").write_text("keep me")
