@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chalkline.concurrency import run_concurrently
 from chalkline.operators.metadata import column_contents
-from chalkline.scratch import materialize
+from chalkline.scratch import materialize, scratch_scope
 from chalkline.sources import csv_files, uploads
 from chalkline.sources.results import ResultFolder
 from chalkline.sources.tables import TABLE_SCHEMAS, Tables
@@ -27,6 +27,7 @@ CSV_READERS = {
 }
 
 
+@scratch_scope()
 def import_csv(spark: SparkSession, table: str, csv_path: str, output_dir: str) -> DataFrame:
     """Load a delivered CSV file as the named table of a folder that the other jobs can read.
 
@@ -40,6 +41,7 @@ def import_csv(spark: SparkSession, table: str, csv_path: str, output_dir: str)
     return tables[table]
 
 
+@scratch_scope()
 def load_metadata_files(spark: SparkSession, csv_paths: Mapping[str, str], output_dir: str) -> DataFrame:
     """Load the metadata files, given by table name, write them as typed Parquet, and report what each column holds."""
     results = ResultFolder(output_dir)
@@ -51,6 +53,7 @@ def load_metadata_files(spark: SparkSession, csv_paths: Mapping[str, str], outpu
     return column_contents(dict(zip(csv_paths, loaded)))
 
 
+@scratch_scope()
 def load_uploads(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Parse the uploaded exports once and sort their content three ways.
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from chalkline.concurrency import run_concurrently
 from chalkline.operators import answers as log
-from chalkline.operators import metadata, subjects
-from chalkline.scratch import materialize_all
+from chalkline.operators import classes, metadata, subjects
+from chalkline.scratch import materialize_all, scratch_scope
 from chalkline.sources.results import ResultFolder
 from chalkline.sources.tables import Tables
 
 
+@scratch_scope()
 def profile_answer_log(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write fifteen profile tables as CSV and the summary as JSON, replacing earlier ones.
 
@@ -56,3 +57,14 @@ def profile_answer_log(spark: SparkSession, input_dir: str, output_dir: str) ->
         *(partial(write, name, results.csv, rows) for name, rows in csv_tables.items()),
     ]
     return reduce(DataFrame.unionByName, run_concurrently(spark, writes))
+
+
+@scratch_scope()
+def class_gradebook(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Write every student's quiz scores by teaching group, and compare each group with what its questions predict.
+
+    Writes ``gradebook`` as Parquet and ``group_results`` as CSV, and returns the latter.
+    """
+    tables, results = Tables(spark, input_dir), ResultFolder(output_dir)
+    scores = results.parquet("gradebook", classes.gradebook(tables["answers"], tables["answer_meta"]))
+    return results.csv("group_results", classes.group_results(scores))

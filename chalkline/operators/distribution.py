@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.rows import emit_rows
+from chalkline.operators.lookup import lookup
 from chalkline.operators.ordered import in_order
 from chalkline.scratch import materialize_and_measure
 
@@ -62,3 +63,14 @@ def exact_quantiles(values: DataFrame, measures: Sequence[str], levels: Mapping[
         return below + (above - below) * fraction
 
     return ranked.agg(*(quantile(m, level).alias(f"{m}_{name}") for m in measures for name, level in levels.items()))
+
+
+def group_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The key and ``median_<value>``, exact and ranked in parallel however large a group is. Neither may be null."""
+    frequencies, measured = materialize_and_measure(rows.groupBy(key, value).count(), n=F.count("*"))
+    by_value = in_order(frequencies, [key], [value], largest_group=measured["n"])
+    sizes = frequencies.groupBy(key).agg(F.sum("count").alias("size"))
+    ranked = by_value.totals_before(smaller=F.col("count")).rows()
+    below, above = (F.max(F.when(2 * F.col("smaller") < F.col("size") + side, F.col(value))) for side in (0, 1))
+    sized = lookup(ranked, sizes, key, spread_by=value, source=frequencies)
+    return sized.groupBy(key).agg(((below + above) / 2).alias(f"median_{value}"))

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.text import NUMBER_PATTERN, or_empty
 from chalkline.operators.grading import current_questions
+from chalkline.operators.history import time_order
 from chalkline.operators.lookup import lookup
+from chalkline.operators.ordered import in_order
 
 DIAGNOSIS_COLUMNS = ("misconception_label", "confidence", "explanation")
 
@@ -105,3 +107,27 @@ def misconception_profile(interactions: DataFrame, bank: DataFrame) -> DataFrame
         )
         .withColumn("share_of_wrong", F.col("wrong_attempts") / all_wrong)
     )
+
+
+def retry_outcomes(interactions: DataFrame, bank: DataFrame, top_level: int = 4) -> DataFrame:
+    """Per misconception and hint level: how often a wrong attempt at a bank question is retried and put right.
+
+    A retry is the student's next attempt at that question, however much later. Levels above ``top_level``
+    count as that level.
+    """
+    labels = with_misconceptions(current_questions(bank)).select("question_id", "misconception_label")
+    latest_first = in_order(interactions, ["student_id", "question_id"], [*map(F.bitwise_not, time_order())])
+    result = F.col("correct")
+    mistakes = latest_first.previous(result, ["retry"]).maxima_before(best_later=result).rows().where(result == 0)
+    level = F.least("hint_used", F.lit(top_level - 1)) + 1
+    return (
+        lookup(mistakes, labels, "question_id", "inner", spread_by="seq", source=interactions)
+        .groupBy("misconception_label", level.alias("hint_level"))
+        .agg(
+            F.count("*").alias("wrong_attempts"),
+            F.count_distinct("student_id").alias("students"),
+            F.count("retry").alias("retried"),
+            F.count_if(F.col("best_later") == 1).alias("solved_later"),
+            F.avg("retry").alias("retry_accuracy"),
+        )
+    )

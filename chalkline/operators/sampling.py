@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.rows import emit_rows
+from chalkline.operators.ordered import in_order
+from chalkline.scratch import materialize_and_measure
 
 DEFAULT_SEED = 42
 
@@ -67,6 +69,19 @@ def group_split(rows: DataFrame, group_column: str, test_share: float = 0.25, se
     return _with_split(rows, draw <= draws.smallest([(0, n_test)])[0] if n_test else F.lit(False))
 
 
+def time_split(answers: DataFrame, answer_meta: DataFrame, test_share: float = 0.25) -> DataFrame:
+    """The answers that have a date, with ``split``: ``test`` for the latest share of them, rounded up.
+
+    An answer goes by the earliest date in its metadata, and then by its id. This split draws nothing.
+    """
+    dates = answer_meta.dropna(subset=["answer_id", "date_answered"]).groupBy("answer_id")
+    dated = answers.join(dates.agg(F.min("date_answered").alias("date_answered")), "answer_id")
+    dated, measured = materialize_and_measure(dated, n=F.count("*"))
+    ranked = in_order(dated, [], ["date_answered", "answer_id"]).numbered("place").rows()
+    held_out = F.col("place") > measured["n"] - _test_size(measured["n"], test_share)
+    return _with_split(ranked, held_out).select(*answers.columns, "split")
+
+
 def _test_size(n_items: int, test_share: float) -> int:
     if not 0 < test_share < 1:
         raise ValueError(f"The test share must lie between 0 and 1: {test_share}")

@@ -7,6 +7,7 @@ import inspect
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.plans import features, models, profile, tutor, updates
+from chalkline.scratch import scratch_scope
 from chalkline.sources.results import ResultFolder
 
 NAMED_QUERIES = {
@@ -17,6 +18,7 @@ NAMED_QUERIES = {
 }
 
 
+@scratch_scope()
 def export_query(spark: SparkSession, query: str, input_dir: str, output_dir: str) -> DataFrame:
     """Run any named query and write its result as Parquet, under its name."""
     return ResultFolder(output_dir).parquet(query, NAMED_QUERIES[query](spark, input_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.jobs import profile as profile_job
-from chalkline.operators import answers, audit, hierarchy, metadata, subjects
+from chalkline.operators import answers, audit, classes, hierarchy, metadata, subjects
 from chalkline.scratch import scratch_folder
 from chalkline.sources.tables import Tables
 
@@ -152,3 +152,14 @@ def cohort_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """When answers are given: overall, by month and by hour of day."""
     return metadata.answer_time_profile(Tables(spark, data_dir)["answer_meta"])
+
+
+def class_gradebook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the gradebook, and return each teaching group's result beside the one that its questions predict."""
+    return profile_job.class_gradebook(spark, data_dir, scratch_folder(spark, "gradebook"))
+
+
+def confident_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students' stated confidence beside their results, for each question."""
+    tables = Tables(spark, data_dir)
+    return classes.confident_errors(tables["answers"], tables["answer_meta"])

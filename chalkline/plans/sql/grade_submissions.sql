@@ -3,6 +3,7 @@ SELECT
     submission_id, student_id, question_id, grading, skill_id, student_number, key_number,
     CASE grading
         WHEN 'numeric' THEN coalesce(
+            CASE WHEN isinf(student_number) OR isinf(key_number) THEN student_number = key_number END,
             abs(student_number - key_number) <= greatest(1e-2, 1e-9 * greatest(abs(student_number), abs(key_number))),
             false
         )

@@ -1,12 +1,5 @@
 -- Mastery over the logged attempts and the graded submissions together.
-WITH combined AS (
-    SELECT [0, seq] AS seq, student_id, skill_id, correct, hint_used, attempted_at FROM interactions
-    UNION ALL
-    SELECT [1, submission_id], g.student_id, skill_id, correct, hint_level - 1, submitted_at
-    FROM ${grade_submissions} g
-    JOIN (SELECT DISTINCT * FROM submissions) USING (submission_id)
-    WHERE correct IS NOT NULL
-)
+WITH combined AS ${old_and_new_attempts}
 SELECT *
 FROM (WITH interactions AS (FROM combined) SELECT * FROM ${skill_mastery})
 JOIN (

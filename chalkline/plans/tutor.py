@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.generators import OfflineCoach, configured_model
+from chalkline.generators import OfflineCoach, TextGenerator, configured_model
 from chalkline.jobs import tutor as tutor_jobs
 from chalkline.operators import activity, feedback, grading, history, mastery, misconceptions, recommend, sessions
 from chalkline.scratch import scratch_folder
@@ -97,6 +97,18 @@ def misconception_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return misconceptions.misconception_profile(tables["interactions"], tables["question_bank"])
 
 
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a wrong attempt is retried and put right, by misconception and hint level."""
+    tables = Tables(spark, data_dir)
+    return misconceptions.retry_outcomes(tables["interactions"], tables["question_bank"])
+
+
+def cohort_progress_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standing of all who use the practice page, at a tolerance of 0.05 and in skills tried at least thrice."""
+    cohort, output_dir = Tables(spark, data_dir).path("practice_actions"), scratch_folder(spark, "review")
+    return tutor_jobs.progress_review(spark, data_dir, output_dir, cohort, tolerance=0.05, min_attempts=3)
+
+
 def hint_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hint level in force at every answer submitted in a practice session."""
     tables = Tables(spark, data_dir)
@@ -115,10 +127,10 @@ def generate_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.select("submission_id", "feedback", "used_llm", "model")
 
 
-def hosted_model_hints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A hint for every wrong submission: from the session's hosted model if it names one, otherwise from rules."""
-    tables = Tables(spark, data_dir)
-    return feedback.scaffolded_hints(tables["submissions"], tables["question_bank"], configured_model(spark))
+def hosted_model_hints(spark: SparkSession, data_dir: str, generator: TextGenerator | None = None) -> DataFrame:
+    """A hint for every wrong submission, from the given generator or the session's. Without either, from rules."""
+    tables, generator = Tables(spark, data_dir), generator or configured_model(spark)
+    return feedback.scaffolded_hints(tables["submissions"], tables["question_bank"], generator)
 
 
 def tutor_turns(spark: SparkSession, data_dir: str) -> DataFrame:

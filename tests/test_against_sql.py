@@ -13,13 +13,16 @@ STATED = sorted(name for name in NAMED_QUERIES if resources.files(sql).joinpath(
 
 # One query for each way in which the library salts a join or slices a window.
 SCALE_SENSITIVE = [
+    "class_gradebook",
     "dataset_summary",
     "hint_levels",
     "history_features",
     "mastery_timeline",
     "modeling_table",
     "monthly_backtest",
+    "question_discrimination",
     "recommend_next",
+    "retry_outcomes",
     "roc_auc",
     "student_history",
     "subject_tree_rollup",

@@ -8,7 +8,14 @@ import uuid
 
 import pytest
 
-from chalkline.generators import ENDPOINT_SETTING, MODEL_SETTING, HostedModel, OfflineCoach, configured_model
+from chalkline.generators import (
+    ENDPOINT_SETTING,
+    GENERATOR_SETTING,
+    MODEL_SETTING,
+    HostedModel,
+    OfflineCoach,
+    configured_model,
+)
 from chalkline.operators import feedback
 from chalkline.plans import tutor
 from chalkline.session import changed_settings
@@ -23,6 +30,9 @@ def bank(spark):
         (1, "sum", "fractions", "Add 1/4 and 1/4, as 100%s", "0.5", "numeric"),
         (2, "shape", "words", None, "Kite", "text"),
         (3, "choice", "words", "Which one?", "A", "multiple_choice"),
+        (4, "second", "words", "Which one?", "B)", "multiple_choice"),
+        (5, "symbol", "words", None, "a+b\\E", "text"),
+        *((6 + n, key, "counting", "How many?", key, "numeric") for n, key in enumerate(["1000", "12", "1", "-21"])),
     ]
     return frame(spark, rows, schemas.QUESTION_BANK)
 
@@ -81,18 +91,50 @@ def test_a_reply_that_states_the_answer_is_replaced(spark, bank):
         ("shape", "Think of kitesurfing.", True),
         ("choice", "The answer is A.", False),
         ("choice", "Draw a picture.", True),
+        ("choice", "Pick a smaller case first.", True),
+        ("choice", "A sketch is the right start.", True),
+        ("choice", "I would pick a.", False),
+        ("second", "B is correct.", False),
+        ("second", "The correct one is (B).", False),
+        ("second", "Go with b", False),
+        ("second", "Is it bigger than side B?", True),
+        ("symbol", "Try A+B\\e here.", False),
+        ("symbol", "Try aab here.", True),
+        ("sum", "It is 1/2.", False),
+        ("sum", "That is 50%.", False),
+        ("sum", "You get one half.", False),
+        ("sum", "Cut it to half the size, or divide 1/0.", True),
+        ("1000", "It is 1,000.", False),
+        ("12", "It comes to twelve.", False),
+        ("12", "Twenty-one is too many.", True),
+        ("-21", "Surely minus twenty-one!", False),
+        ("1", "Step 1: list the values.", True),
+        ("1", "1. Take one step.\n2. Which one is it?", True),
+        ("1", "Step 2 gives 1.", False),
+        ("1", "It equals one.", False),
     ]
 
     def generate(system_text, prompt):
-        return next(reply for n, (_, reply, _) in enumerate(replies) if f"guess {n}" in prompt)
+        return next(reply for n, (_, reply, _) in enumerate(replies) if f"guess {n + 100}" in prompt)
 
-    submissions = submit(spark, *((question, f"guess {n}", n + 1) for n, (question, _, _) in enumerate(replies)))
+    submissions = submit(spark, *((question, f"guess {n + 100}", n + 1) for n, (question, _, _) in enumerate(replies)))
     hints = sorted(feedback.scaffolded_hints(submissions, bank, named(generate)).collect())
     for hint, (_, reply, is_safe) in zip(hints, replies, strict=True):
-        assert (hint.hint == reply, hint.used_llm) == (is_safe, is_safe)
+        assert (hint.hint == reply, hint.used_llm) == (is_safe, is_safe), reply
         assert hint.model == ("stand-in" if is_safe else feedback.LEAK_MODEL)
 
 
+def test_a_callers_generator_never_gets_the_key_through(spark, awkward_dir):
+    def generate(system_text, prompt):
+        key = prompt.partition("Expected answer: ")[2].partition("\nStudent's answer")[0]
+        return f"The answer is {key}." if "Hint level: 1\n" in prompt else "Look again."
+
+    hints = tutor.hosted_model_hints(spark, awkward_dir, named(generate))
+    keys = tutor.explain_grades(spark, awkward_dir).where("key_number IS NOT NULL OR key_text <> ''")
+    outcomes = {(row.hint_level == 1, row.model) for row in hints.join(keys, "submission_id").collect()}
+    assert outcomes == {(True, feedback.LEAK_MODEL), (False, "stand-in")}
+
+
 def test_without_a_hosted_model_every_mistake_gets_a_rule_based_hint(spark, awkward_dir):
     hints = tutor.hosted_model_hints(spark, awkward_dir)
     assert_same_rows(hints, tutor.hint_prompts(spark, awkward_dir).select("submission_id", "hint_level"))
@@ -136,3 +178,5 @@ def test_the_session_names_the_hosted_model(spark):
     assert configured_model(spark) is None
     with changed_settings(spark, {ENDPOINT_SETTING: "https://models.invalid/chat", MODEL_SETTING: "coach"}):
         assert configured_model(spark).name == "coach"
+    with changed_settings(spark, {GENERATOR_SETTING: "chalkline.generators:OfflineCoach"}):
+        assert configured_model(spark).name == "offline-coach"

@@ -7,14 +7,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from chalkline.generators import OfflineCoach
+from chalkline.jobs.tutor import progress_review
+from chalkline.operators.feedback import tutor_turns
 from chalkline.operators.grading import as_attempts, with_grades
 from chalkline.operators.mastery import skill_mastery
 from chalkline.operators.metadata import answer_activity
 from chalkline.operators.recommend import RankedBank, recommend_next
 from chalkline.operators.sessions import classify_actions
+from chalkline.plans.sql import statement
+from chalkline.stores import batches
 from chalkline.streaming.answers import ActivityStream
-from chalkline.streaming.tutor import GradingStream, HintLevelStream, MasteryStream, NextQuestionStream
-from tests.helpers import assert_same_rows, tuples
+from chalkline.streaming.tutor import GradingStream, HintLevelStream, MasteryStream, NextQuestionStream, TutorLoopStream
+from tests.helpers import assert_same_rows, run_sql, tuples
 
 
 @pytest.fixture
@@ -48,7 +53,7 @@ def test_grading(feed, awkward):
     job = feed(GradingStream, "submissions", awkward["question_bank"])
     graded = with_grades(awkward["submissions"], awkward["question_bank"])
     assert_same_rows(job.result(), as_attempts(graded))
-    assert_same_rows(job.unknown.read(), graded.where(F.isnull("correct")).select("submission_id", "student_answer"))
+    assert_same_rows(job.set_aside(), graded.where(F.isnull("correct")).select("submission_id", "student_answer"))
 
 
 def test_mastery(feed, awkward):
@@ -62,6 +67,28 @@ def test_next_question(feed, awkward):
     assert_same_rows(feed(NextQuestionStream, "interactions", bank).result(), expected.drop("difficulty"))
 
 
+def test_the_whole_loop_with_a_generator_and_a_stop_within_a_batch(spark, feed, awkward, tmp_path, monkeypatch):
+    log, bank, submissions = awkward["interactions"], awkward["question_bank"], awkward["submissions"]
+    commit, stops = batches.create_marker, ["next_question/0000000001.0."]
+
+    def stop_once(session, path):
+        if stops and stops[0] in path:
+            raise OSError(f"stopped on purpose before {stops.pop()}")
+        commit(session, path)
+
+    monkeypatch.setattr(batches, "create_marker", stop_once)
+    job = feed(TutorLoopStream, "submissions", bank, 0.01, log, OfflineCoach())
+    assert not stops
+    assert_same_rows(job.responses.read(), tutor_turns(submissions, bank, OfflineCoach()))
+    mastery = run_sql(awkward.folder, statement("upsert_mastery"))
+    assert_same_rows(job.progress.mastery.read(), mastery.drop_columns("change_type"))
+    appended = job.log.read().where(F.col("seq") > log.agg(F.max("seq")).first()[0])
+    assert_same_rows(appended, as_attempts(with_grades(submissions, bank)).drop("submission_id"))
+    assert job.log.read().select("seq").distinct().count() == log.count() + appended.count()
+    review = progress_review(spark, awkward.folder, f"{tmp_path}/review")
+    assert_same_rows(job.result(), review.drop("new_correct", "scored_skills"))
+
+
 def test_hint_levels(feed, awkward):
     actions = classify_actions(awkward["practice_actions"], awkward["question_bank"])
     sessions = {}
