@@ -8,7 +8,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -106,12 +106,13 @@ class Texts:
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eight_from = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
         lengths = ends - starts
-        hashes = mixed((eight_from[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * _ODD)
+        first = eight_from[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
+        hashes = mixed(first + lengths.view(np.uint64) * ODD_FACTOR)
         long = np.flatnonzero(lengths > 8)
         n_more = (lengths[long] - 1) // 8
         span, skipped = np.repeat(long, n_more), 8 * ranges(np.ones_like(long), n_more)
         more = eight_from[starts[span] + skipped] & _FIRST_BYTES[np.minimum(lengths[span] - skipped, 8)]
-        hashes[long] += np.add.reduceat(mixed(more - skipped.view(np.uint64) * _ODD), offsets_of(n_more)[:-1])
+        hashes[long] += np.add.reduceat(mixed(more - skipped.view(np.uint64) * ODD_FACTOR), offsets_of(n_more)[:-1])
         hashes[long] = mixed(hashes[long])
         return hashes
 
@@ -169,7 +170,7 @@ class Words:
         """A 64-bit hash of the ``size`` words from each of ``firsts`` on."""
         hashes = self.hashes[firsts]
         for step in range(1, size):
-            hashes *= _ODD
+            hashes *= ODD_FACTOR
             hashes += self.hashes[step:][firsts]
         return mixed(hashes)
 

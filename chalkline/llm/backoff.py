@@ -2,8 +2,8 @@
 
 The model is never held in one place. It is a table of n-gram counts, partitioned by hash:
 
-1. Documents are stored in blocks of a few megabytes, and each block lists its distinct n-grams. However
-   frequent an n-gram is, it therefore takes part once per block.
+1. Documents are split into words once and stored in blocks of a few megabytes. Each block lists its distinct
+   n-grams, so however frequent an n-gram is, it takes part once per block.
 2. The lists are partitioned by n-gram hash and exploded. Each partition totals its count table and joins it
    to the same exploded n-grams, so counting and joining share a single shuffle.
 3. The counts return to their blocks, where each word backs off and the scores are summed per document.
@@ -20,11 +20,12 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.llm.arrays import Texts, Words, lists, run_offsets
+from chalkline.llm.arrays import ODD_FACTOR, Texts, Words, lists, ranges, run_offsets
 from chalkline.llm.tasks import Columns, map_batches, or_empty, text_slices
 from chalkline.scratch import keep_only_result, materialize
 from chalkline.session import changed_settings, shuffle_partitions
@@ -35,7 +36,7 @@ WAVES = 3
 BLOCK_BYTES = 4 << 20
 
 _GRAMS_PER_PARTITION = 1 << 20
-_BLOCKS = "doc_ids array<bigint>, offsets array<bigint>, data binary, n_words bigint"
+_BLOCKS = "doc_ids array<bigint>, lengths array<bigint>, vocabulary binary, words binary, n_words bigint"
 _LISTED = "shard int, block bigint, grams array<bigint>, counts array<int>"
 _SCORES = "doc_id bigint, n_words bigint, n_backed_off bigint, n_unknown bigint, log10_score double"
 _SETTINGS = {
@@ -43,6 +44,8 @@ _SETTINGS = {
     # Lets the join on (shard, gram) use the partitioning by shard.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Most n-grams occur once, so a small first-level table for frequent keys would only be in the way.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
 
 
@@ -111,13 +114,12 @@ class _Model:
     def scores(self, blocks: DataFrame, counts: DataFrame) -> DataFrame:
         return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(partial(_score, self), _SCORES)
 
-    def shard_offsets(self, grams: np.ndarray) -> np.ndarray:
-        """Where each shard starts among sorted hashes. A shard is a range of hashes."""
-        edges = np.arange(self.n_shards, dtype=np.uint64) * np.uint64((2**64 - 1) // self.n_shards)
-        return np.append(np.searchsorted(grams, edges), len(grams))
+    def lowest_hashes(self) -> np.ndarray:
+        """Where each shard starts. A shard is a range of hashes."""
+        return np.arange(self.n_shards, dtype=np.uint64) * np.uint64((2**64 - 1) // self.n_shards)
 
     def _exploded(self, blocks: DataFrame, shards: range) -> DataFrame:
-        listed = map_batches(blocks.select("block", "offsets", "data"), partial(self._list_grams, shards), _LISTED)
+        listed = map_batches(blocks.drop("doc_ids"), partial(self._list_grams, shards), _LISTED)
         return (
             listed.repartitionById(len(shards), "shard")
             .select("shard", "block", "counts", F.posexplode("grams").alias("slot", "gram"))
@@ -125,13 +127,14 @@ class _Model:
         )
 
     def _list_grams(self, shards: range, batch: pa.RecordBatch) -> Iterator[Columns]:
+        lowest = self.lowest_hashes()
+        highest = lowest[shards.stop] - np.uint64(1) if shards.stop < self.n_shards else np.uint64(2**64 - 1)
         for row, block in enumerate(batch["block"].to_pylist()):
-            words = _words(batch, row)
-            hashes = np.concatenate([words.hash_windows(words.windows(n), n) for n in range(1, self.order + 1)])
-            hashes.sort()
+            hashes, exists = _grams(batch, row, self.order)
+            hashes = np.sort(hashes[exists & (hashes >= lowest[shards.start]) & (hashes <= highest)])
             runs = run_offsets(hashes)
             grams = hashes[runs[:-1]]
-            offsets = self.shard_offsets(grams)[shards.start : shards.stop + 1]
+            offsets = np.append(np.searchsorted(grams, lowest[shards]), len(grams))
             filled = np.flatnonzero(np.diff(offsets))
             columns = [lists(offsets, values).take(filled) for values in (grams.view(np.int64), np.diff(runs))]
             yield filled + shards.start, np.full(len(filled), block), *columns
@@ -142,9 +145,10 @@ def _stored_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
 
     def to_blocks(batch: pa.RecordBatch) -> Iterator[Columns]:
         for part in text_slices(batch["text"], block_bytes):
-            texts = Texts.of(batch["text"][part]).lowered()
-            data = pa.compress(texts.data, "zstd", asbytes=True)
-            yield lists([0, len(texts)], batch["doc_id"][part]), [texts.offsets], [data], [len(Words.of(texts))]
+            words = Words.of(Texts.of(batch["text"][part]).lowered())
+            numbers, vocabulary = pd.factorize(words.hashes)
+            encoded = [vocabulary.tobytes()], [pa.compress(numbers.astype(np.int32), "zstd", asbytes=True)]
+            yield lists([0, len(words.texts)], batch["doc_id"][part]), [words.counts], *encoded, [len(words)]
 
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
     blocks = map_batches(texts, to_blocks, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
@@ -155,56 +159,59 @@ def _one_after_another(tables: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, map(materialize, tables))
 
 
-def _words(blocks: pa.RecordBatch | pa.Table, row: int) -> Words:
-    offsets = blocks["offsets"][row].values.to_numpy()
-    data = pa.decompress(blocks["data"][row].as_buffer(), offsets[-1], "zstd")
-    return Words.of(Texts(np.frombuffer(data, np.uint8), offsets))
+def _grams(blocks: pa.RecordBatch | pa.Table, row: int, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """In row ``n - 1``, the hash of the n-gram that ends at each word of a block, and whether it is within a text."""
+    lengths = blocks["lengths"][row].values.to_numpy()
+    numbers = np.frombuffer(pa.decompress(blocks["words"][row].as_buffer(), 4 * lengths.sum(), "zstd"), np.int32)
+    hashes = np.tile(np.frombuffer(blocks["vocabulary"][row].as_py(), np.uint64).take(numbers), (order, 1))
+    for shorter, longer in zip(hashes, hashes[1:]):
+        longer[1:] += shorter[:-1] * ODD_FACTOR
+    return hashes, ranges(np.zeros_like(lengths), lengths) >= np.arange(order)[:, None]
 
 
 def _score(model: _Model, block: pa.Table, found: pa.Table) -> pa.Table:
-    words = _words(block, 0)
-    counts = _counts_at_words(model, words, found)
-    others = np.maximum(model.n_words - words.counts * model.leaves_own_out, 1)
-    matched = (counts > 0).sum(axis=0)
-    ratios = np.maximum(counts[0], 1) / others[words.owners]
+    hashes, exists = _grams(block, 0, model.order)
+    lengths = block["lengths"][0].values.to_numpy()
+    owners, counts = np.repeat(np.arange(len(lengths)), lengths), np.zeros(hashes.shape, np.int64)
+    counts[exists] = _known_counts(model, hashes[exists], np.broadcast_to(owners, hashes.shape)[exists], found)
+
+    others = np.maximum(model.n_words - lengths * model.leaves_own_out, 1)
+    ratios, matched = np.maximum(counts[0], 1) / others[owners], np.minimum(counts[0], 1)
     for size in range(2, model.order + 1):
-        ends = np.flatnonzero(matched == size)
-        ratios[ends] = counts[size - 1, ends] / counts[size - 2, ends - 1]
-    steps_back = np.minimum(np.arange(len(words)) - words.offsets[words.owners] + 1, model.order) - matched
-    scores = np.log10(ratios) + steps_back * math.log10(model.backoff)
+        ends = np.flatnonzero((counts[size - 1, 1:] > 0) & (counts[size - 2, :-1] > 0)) + 1
+        ratios[ends], matched[ends] = counts[size - 1, ends] / counts[size - 2, ends - 1], size
+    steps_back = exists.sum(axis=0) - matched
+
+    def per_text(values: np.ndarray, kind: type) -> np.ndarray:
+        return np.bincount(owners, values, len(lengths)).astype(kind)
+
     return pa.table(
         {
             "doc_id": block["doc_ids"][0].values,
-            "n_words": words.counts,
-            "n_backed_off": words.per_text(steps_back > 0),
-            "n_unknown": words.per_text(matched == 0),
-            "log10_score": np.bincount(words.owners, scores, len(words.texts)).astype(float),
+            "n_words": lengths,
+            "n_backed_off": per_text(steps_back > 0, np.int64),
+            "n_unknown": per_text(matched == 0, np.int64),
+            "log10_score": per_text(np.log10(ratios) + steps_back * math.log10(model.backoff), float),
         }
     )
 
 
-def _counts_at_words(model: _Model, words: Words, found: pa.Table) -> np.ndarray:
-    """In row ``n - 1``, the count of the n-gram that ends at each word, or 0."""
-    sizes = range(1, model.order + 1)
-    hashes = np.concatenate([words.hash_windows(words.windows(size), size) for size in sizes])
-    hashes.sort()
-    grams = hashes[run_offsets(hashes)[:-1]]
-    slots, totals = found["slots"].combine_chunks(), np.zeros(len(grams), np.int64)
-    shard_starts = np.repeat(model.shard_offsets(grams)[found["shard"].to_numpy()], slots.value_lengths().to_numpy())
-    totals[shard_starts + slots.flatten().to_numpy()] = found["counts"].combine_chunks().flatten().to_numpy()
-
-    counts = np.zeros((model.order, len(words)), np.int64)
-    for size in sizes:
-        firsts = words.windows(size)
-        distinct, which = np.unique(words.hash_windows(firsts, size), return_inverse=True)
-        known = totals[np.searchsorted(grams, distinct)][which]
-        if model.leaves_own_out:
-            in_block = np.bincount(which)[which]
-            again = np.flatnonzero(in_block > 1)
-            _, pairs = np.unique(words.owners[firsts[again]] * len(distinct) + which[again], return_inverse=True)
-            known[again] += in_block[again] - np.bincount(pairs)[pairs]
-        counts[size - 1, firsts + size - 1] = known
-    for size in sizes[1:]:
-        # Only a clash of hashes can make an n-gram known while one of its parts is not.
-        counts[size - 1, 1:] = np.minimum.reduce([counts[size - 1, 1:], counts[size - 2, 1:], counts[size - 2, :-1]])
+def _known_counts(model: _Model, hashes: np.ndarray, owners: np.ndarray, found: pa.Table) -> np.ndarray:
+    """For each n-gram of a block, its count from elsewhere plus, if they count, that in the block's other texts."""
+    order = np.argsort(hashes)
+    runs = run_offsets(hashes[order])
+    in_block, shard_starts = np.diff(runs), np.searchsorted(hashes[order[runs[:-1]]], model.lowest_hashes())
+    slots, totals = found["slots"].combine_chunks(), np.zeros(len(in_block), np.int64)
+    firsts = np.repeat(shard_starts[found["shard"].to_numpy()], slots.value_lengths().to_numpy())
+    totals[firsts + slots.flatten().to_numpy()] = found["counts"].combine_chunks().flatten().to_numpy()
+    known = np.repeat(totals, in_block)
+    if model.leaves_own_out:
+        starts, sizes = runs[:-1][in_block > 1], in_block[in_block > 1]
+        again, run_starts = ranges(starts, sizes), np.repeat(starts, sizes)
+        # Putting each n-gram's occurrences in reading order brings those of one text together.
+        order[again] = np.sort(run_starts << 32 | order[again]) & 0xFFFFFFFF
+        in_text = np.diff(run_offsets(run_starts, owners[order[again]]))
+        known[again] += np.repeat(sizes, sizes) - np.repeat(in_text, in_text)
+    counts = np.empty_like(known)
+    counts[order] = known
     return counts
