@@ -114,7 +114,8 @@ class _Corpus:
         candidates = materialize(map_groups(self._tiles(search), ["tile"], ["set_id"], find, _CANDIDATES))
         keys = ["set_id", "text_hash"]
         texts = self.texts.select(F.col("doc_id").alias("set_id"), "text_hash", "text")
-        wanted = lookup(texts, candidates.select(*keys).distinct(), keys, "left_semi", spread_by="text_hash")
+        needed = materialize(candidates.select(*keys).distinct())
+        wanted = lookup(texts, needed, keys, "left_semi", spread_by="text_hash", stored=True)
         groups = candidates.join(wanted, keys).withColumn("text", or_empty("text"))
         verify = partial(_verify, self.n, search.threshold, report)
         return map_groups(groups, ["tile", "group"], ["place"], verify, result)
