@@ -8,13 +8,13 @@ from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 
-# Elements that lay a page out and become nodes; other blocks do so only if they have a class or an id.
-_LAYOUT = frozenset("article aside details div dl figure footer form header main nav ol section table td ul".split())
+# Elements that lay a page out or structure its text become nodes; other blocks only if they have a class or an id.
+TEXT_STRUCTURES = frozenset("details dl figure ol table td ul".split())
+_LAYOUT = TEXT_STRUCTURES | frozenset("article aside div footer form header main nav section".split())
 _BLOCKS = _LAYOUT | frozenset(
     "address blockquote body caption center dd dialog dt fieldset figcaption h1 h2 h3 h4 h5 h6 hgroup hr html legend "
     "li menu p pre summary tbody tfoot th thead tr".split()
 )
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that each start tag ends without an end tag.
 _ENDED_BY = {
     "li": {"li"},
@@ -26,10 +26,10 @@ _ENDED_BY = {
 }
 # Tags, and words in a class, id or role, by which a page itself says that something is not its content.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select svg template".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice pagination "
-    "popup promo related replies share sidebar social sponsor sponsored subscribe".split()
+_FURNITURE_WORD = re.compile(
+    "^(?:ads?|alert|complementary|contentinfo|foot|gdpr|modal|nav|promo|related|replies|search|share|side|social)$"
+    "|advert|banner|breadcrumb|comment(?!ary)|consent|cookie|copyright|footer|header|masthead|menu|navbar|navigation"
+    "|newsletter|notice|pagination|popup|sidebar|signup|sponsor|subscribe|toolbar|topbar"
 )
 # A class such as "has-sidebar" or "tag-social" describes its element and does not name it.
 _QUALIFIERS = frozenset("category has no tag with without".split())
@@ -99,7 +99,7 @@ class Page:
 
     def _start(self, tag: str, attributes: str) -> None:
         self._end_block()
-        if tag in _VOID or tag in ("html", "body") or (tag == "svg" and attributes.endswith("/")):
+        if tag in ("html", "body", "hr") or (tag == "svg" and attributes.endswith("/")):
             return
         while tag in _BLOCKS and (self._open[-1][0] == "p" or self._open[-1][0] in _ENDED_BY.get(tag, ())):
             self._close(self._open[-1][0])
@@ -131,7 +131,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
         tag in _FURNITURE_TAGS
         or "hidden" in values
         or "display:none" in values.get("style", "").replace(" ", "")
-        or any(_FURNITURE_WORDS.intersection(words) and _QUALIFIERS.isdisjoint(words) for words in names)
+        or any(any(map(_FURNITURE_WORD.search, words)) and _QUALIFIERS.isdisjoint(words) for words in names)
     )
     is_article = tag in ("article", "main") or values.get("role") in ("article", "main")
-    return ".".join([tag, *map("-".join, names)]), is_furniture, is_article and not is_furniture
+    return ".".join([tag, *map("-".join, names)]), is_furniture, is_article

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.llm.arrays import Texts
-from chalkline.llm.dom import Page
+from chalkline.llm.dom import TEXT_STRUCTURES, Page
 from chalkline.llm.tasks import Columns, add_from_texts, map_groups, unique_name
 from chalkline.llm.urls import url_host
 from chalkline.operators.lookup import lookup
@@ -34,11 +34,12 @@ from chalkline.scratch import keep_only_result, materialize
 THRESHOLD = 0.5
 ATTENUATION = 0.9
 
+_STRAY_CHARS = 20
 _DIGITS_AS_ZEROS = bytes.maketrans(b"123456789", b"000000000")
 _OUTLINE = (
     "layout bigint, "
-    "nodes array<struct<node: bigint, parent: int, is_furniture: boolean, is_article: boolean, style: bigint, "
-    "link_chars: bigint>>, "
+    "nodes array<struct<node: bigint, parent: int, is_furniture: boolean, is_article: boolean, "
+    "is_structure: boolean, style: bigint, link_chars: bigint>>, "
     "blocks array<struct<node: bigint, block: bigint, chars: bigint>>"
 )
 
@@ -49,7 +50,8 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     A branch goes if its importance is below ``threshold``, unless it holds the page's most telling text.
     Adverts and comments vary as content does, and a host may have a single page, so the page's own markup
     counts as well: links add no importance, furniture such as ``nav`` or ``class="comments"`` has none, and
-    nor has anything outside an ``article`` or ``main``, if there is one. An article's own paragraphs stay.
+    nor has anything outside an ``article`` or ``main``, if there is one. An article's own paragraphs stay,
+    and so do the plain lists and tables among kept paragraphs.
 
     A null or empty ``html`` gives an empty text. Pages without a host form one site, and identical pages
     of a site count once. Every row gets a result, whatever its id, and no rows give no rows.
@@ -109,7 +111,8 @@ def _style_tree(outlines: DataFrame) -> DataFrame:
 
 def _kept_nodes(nodes: list[dict], threshold: float) -> list[bool]:
     """Whether the own text of each node of a layout stays."""
-    weights = [node["chars"] / node["n_pages"] * eligible for node, eligible in zip(nodes, _eligible(nodes))]
+    eligible = _eligible(nodes)
+    weights = [node["chars"] / node["n_pages"] * may_count for node, may_count in zip(nodes, eligible)]
     content = [_content_importance(node, nodes[max(node["parent"], 0)]["n_pages"]) for node in nodes]
     telling = [weight * importance for weight, importance in zip(weights, content)]
     if not any(telling):
@@ -125,19 +128,30 @@ def _kept_nodes(nodes: list[dict], threshold: float) -> list[bool]:
             branch_weights[node["parent"]] += branch_weights[place]
             branch_totals[node["parent"]] += branch_weights[place] * importance
             holds_main[node["parent"]] |= holds_main[place]
-    for place, node in enumerate(nodes[1:], 1):
-        stays[place] &= stays[node["parent"]]
-    return [
-        place == main or (stays[place] and weights[place] > 0 and _blended(node, content[place]) >= threshold)
-        for place, node in enumerate(nodes)
-    ]
+
+    kept = []
+    for place, node in enumerate(nodes):
+        stays[place] &= stays[max(node["parent"], 0)]
+        is_content = stays[place] and weights[place] > 0 and _blended(node, content[place]) >= threshold
+        belongs = node["is_structure"] and kept[node["parent"]] and eligible[place] and _prose_share(node) >= threshold
+        kept.append(place == main or is_content or belongs)
+    return kept
 
 
 def _eligible(nodes: list[dict]) -> list[bool]:
-    """Whether the markup lets each node be content."""
+    """Whether the markup lets each node be content.
+
+    Some sites wrap a whole page in a form or in a ``sidebar-layout``. So a mark as furniture is not believed
+    on a node that has other furniture inside it and next to nothing outside it.
+    """
+    totals, wraps = [node["chars"] / node["n_pages"] for node in nodes], [False] * len(nodes)
+    for place in range(len(nodes) - 1, 0, -1):
+        totals[nodes[place]["parent"]] += totals[place]
+        wraps[nodes[place]["parent"]] |= wraps[place] or nodes[place]["is_furniture"]
     in_furniture, in_article = [False], [False]
-    for node in nodes[1:]:
-        in_furniture.append(node["is_furniture"] or in_furniture[node["parent"]])
+    for place, node in enumerate(nodes[1:], 1):
+        is_wrapper = wraps[place] and totals[0] - totals[place] < _STRAY_CHARS
+        in_furniture.append((node["is_furniture"] and not is_wrapper) or in_furniture[node["parent"]])
         in_article.append((node["is_article"] or in_article[node["parent"]]) and not in_furniture[-1])
     has_article = any(inside and node["chars"] for inside, node in zip(in_article, nodes))
     return in_article if has_article else [not inside for inside in in_furniture]
@@ -148,7 +162,12 @@ def _content_importance(node: dict, n_pages: int) -> float:
     if node["is_article"] or not node["chars"]:
         return 1.0
     entropy = node["text_spread"] / node["chars"] / math.log(n_pages + 1)
-    return (1 - entropy) * max(1 - (node["link_chars"] / node["chars"]) ** 2, 0.0)
+    return (1 - entropy) * _prose_share(node)
+
+
+def _prose_share(node: dict) -> float:
+    """Near 1 for text with a few links, and 0 for links alone."""
+    return max(1 - (node["link_chars"] / max(node["chars"], 1)) ** 2, 0.0)
 
 
 def _blended(node: dict, inner_importance: float) -> float:
@@ -179,9 +198,12 @@ def _outline(markup: Texts, hosts: pa.Array) -> Columns:
         nodes, blocks = [], Counter()
         for node_id, node in zip(ids, page.nodes):
             style = _hash(" ".join(node.style).encode())
-            nodes.append((node_id, node.parent, node.is_furniture, node.is_article, style, node.link_chars))
+            marks = node.is_furniture, node.is_article, node.label in TEXT_STRUCTURES
+            nodes.append((node_id, node.parent, *marks, style, node.link_chars))
         for node, text in page.blocks:
-            blocks[ids[node], _hash(text.encode().translate(_DIGITS_AS_ZEROS))] += len(text)
+            # A sentence is the same with another date or counter in it, but a lone figure is not.
+            wording = text.encode().translate(_DIGITS_AS_ZEROS if " " in text else None)
+            blocks[ids[node], _hash(wording)] += len(text)
         rows.append((layout, nodes, [(*block, chars) for block, chars in blocks.items()]))
     return [*zip(*rows)]
 

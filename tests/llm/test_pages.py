@@ -21,9 +21,9 @@ def pages(spark, rows):
 def unmarked_page(seed):
     """A page that only its site's other pages can explain, and its main text."""
     paragraphs = [prose(10 * seed + n, 25) for n in range(1 + seed % 4)] + ["Thanks for reading."]
-    body = "".join(f"<p>{paragraph}" for paragraph in paragraphs)
+    body = "".join(f"<p>{paragraph}" for paragraph in paragraphs) + "<table><tr><th>Total<td>12</table>"
     small_print = f"<div><div>{prose(-2, 90)} Visitor {1000 + seed}</div><div>{prose(seed, 2)}</div></div>"
-    return f"<div>{prose(-1, 20)}</div><div><div>{body}</div>{small_print}</div>", " ".join(paragraphs)
+    return f"<div>{prose(-1, 20)}</div><div><div>{body}</div>{small_print}</div>", " ".join([*paragraphs, "Total 12"])
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -46,6 +46,10 @@ def test_single_pages_odd_rows_and_clashing_columns(spark):
         "Out<article><h1>A &amp;\n B</h1><p><b>c&#233;<br>d<p>e<i>f</i><div class=ad>Buy</div>g": "A & B cé d ef g",
         "<main><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table></main>": "a b c d e",
         "<title>T</title><style>p{}</style><script>s = '</p>'</script><!-- <p>no -->1 < 2 &lt;p&gt;": "1 < 2 <p>",
+        f"<form><div class=sidebarLayout><div><p>Wrapped</div>{furniture}</div></form>": "Wrapped",
+        f"<div class=commentary>Short but all that matters</div><div id=commentList>{furniture * 50}</div>": (
+            "Short but all that matters"
+        ),
         "<P>cut off <a href='": "cut off",
         "<div>" * 3000 + "deep": "deep",
         "<p>" + "word " * 200_000: " ".join(["word"] * 200_000),
