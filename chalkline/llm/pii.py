@@ -22,6 +22,9 @@ SUPPORT = 0.35
 DOUBT = 0.25
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_PLAIN_CARD = "(?<![0-9])[2-6][0-9]{3}(?:[0-9]{11,12}|(?:[ -][0-9]{4}){3})(?![0-9])"
+_CARD_WORDS = "card|credit|debit|visa|mastercard|amex"
+_PHONE_WORDS = "phone|telephone|tel|call|mobile|fax"
 _DOUBTING_WORDS = "version|order|invoice|serial|tracking|isbn|sku"
 
 
@@ -77,14 +80,22 @@ RECOGNIZERS = (
         "ip|address|host|server|client|login",
         lambda match: match.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"),
     ),
-    Recognizer("card", "[0-9](?:[ -]?[0-9])++", 0.8, "card|credit|debit|visa|mastercard|amex", passes_luhn),
+    Recognizer("card", "[0-9](?:[ -]?[0-9])++", 0.8, _CARD_WORDS, passes_luhn),
     Recognizer(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
         0.75,
-        "phone|telephone|tel|call|mobile|fax",
+        _PHONE_WORDS,
         lambda match: F.length(_digits(match)).between(9, 15),
     ),
+    # Another number right beside a card or phone number runs into its match above and makes that invalid.
+    Recognizer("run_on_card", f"(?<=[0-9][ -]){_PLAIN_CARD}|{_PLAIN_CARD}(?=[ -][0-9])", 0.6, _CARD_WORDS, passes_luhn),
+    Recognizer(
+        "run_on_phone",
+        r"\+[0-9]{1,3}[ .-]\(?[0-9]{2,3}\)?[ .-][0-9]{3,4}[ .-][0-9]{4}(?=[ ().-]++[0-9])",
+        0.6,
+        _PHONE_WORDS,
+    ),
     Recognizer(
         "iban",
         r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
@@ -103,7 +114,7 @@ RECOGNIZERS = (
         "local_phone",
         r"(?<![\w+.-])(?<![0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])",
         0.3,
-        "phone|telephone|tel|call|mobile|fax",
+        _PHONE_WORDS,
     ),
     Recognizer(
         "birth_date",
@@ -122,8 +133,9 @@ def find_personal_data(
     A span has ``kind``, ``score``, ``start`` and ``end`` in code points, and ``byte_start`` and ``byte_end``;
     ends are exclusive. Each kind takes its leftmost matches that do not overlap, and an invalid match is
     dropped without a retry. Spans of different kinds may overlap. With the default ``min_score``, no context
-    removes a valid email address, IP address, card, international phone number or account number; the other
-    kinds need a supporting word. Null and empty texts have no spans, and each row is scanned alone.
+    removes a valid email address, IP address, card, international phone number or account number, while
+    the last three kinds need a supporting word.
+    Null and empty texts have no spans, and each row is scanned alone, whatever its id.
     """
     return docs.withColumn("spans", _let(or_empty("text"), lambda text: _spans(text, recognizers, min_score)))
 

@@ -42,9 +42,9 @@ def spans_of(spark, texts):
 
 
 def test_the_core_kinds_on_random_scraps(spark):
-    atoms = [*"a1 .-_@+()\n😀é", "a@b.c", "0255.", "256.", "1.2.3.4", "4111 1111 1111 1111", "+1 (555) 010", "order "]
+    atoms = [*"a1 .-_@+()\n😀é", "a@b.c", "0255.", "256.", "1.2.3.4", "4111 1111 1111 1111", "+1 (555) 010"]
     draw = random.Random(1)
-    texts = ["".join(draw.choices([*atoms, "12345"], k=draw.randrange(25))) for _ in range(4000)] + ODD_TEXTS
+    texts = ["".join(draw.choices([*atoms, "12345", "sku "], k=draw.randrange(25))) for _ in range(4000)] + ODD_TEXTS
     for text, spans in zip(texts, spans_of(spark, texts), strict=True):
         assert [(s["kind"], s["start"], s["end"]) for s in spans if s["kind"] in CORE] == core_spans(text), text
 
@@ -76,7 +76,8 @@ def test_checksums_confirm_and_context_decides(spark):
 
 def test_redaction_merges_overlaps_and_leaves_all_else(spark):
     cases = [
-        ("é a@b.cd, 😀 +1 4111 1111 1111 1111!", "é [EMAIL], 😀 +1 4111 1111 1111 1111!"),
+        ("é a@b.cd, 😀 +1 4111 1111 1111 1111!", "é [EMAIL], 😀 +1 [RUN_ON_CARD]!"),
+        ("+1 (555) 010-4477 4111111111111111 1.2.3.4", "[RUN_ON_PHONE] [RUN_ON_CARD] [IP]"),
         ("x1.2.3.4y@5.6.7.8.org then 4111-1111-1111-1111", "[EMAIL] then [CARD]"),
         *[("+44 20 7946 0958", "[PHONE]")] * 2,
         *zip(ODD_TEXTS, ODD_TEXTS),
