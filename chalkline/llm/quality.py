@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chalkline.llm.arrays import CONTINUATION, Texts, Words, byte_class, mixed
 from chalkline.llm.isolation_forest import IsolationForest
 from chalkline.llm.tasks import Columns, add_from_texts, unique_name
-from chalkline.scratch import materialize, scratch_scope
+from chalkline.scratch import materialize, materialize_and_measure, scratch_scope
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -71,8 +71,9 @@ class QualityModel:
         verdicts = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.min("quality").alias("quality"))
         passed = statistics.where(~F.col("base_failed")).select("doc_id", _features().alias("features"))
         with scratch_scope():
-            labelled = materialize(passed.join(verdicts, "doc_id"))
-            sample = labelled.orderBy(F.xxhash64("doc_id", F.lit(seed)), "features").limit(n_trees * rows_per_tree)
+            labelled, measured = materialize_and_measure(passed.join(verdicts, "doc_id"), n=F.count("*"))
+            luck, size = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(measured["n"] + 1)), n_trees * rows_per_tree
+            sample = labelled.where(luck < 2 * size).orderBy(luck, "features").limit(size)
             points = _as_points(sample.select("features").toArrow()["features"].combine_chunks())
             forest = IsolationForest.fit(points, n_trees, rows_per_tree, seed)
             gain = F.sum(F.when(F.col("quality") == 0, 1).otherwise(-1))
