@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.llm.arrays import Texts, lists, offsets_of, ranges
-from chalkline.llm.tasks import Columns, add_from_texts, map_groups, unique_name
+from chalkline.llm.tasks import Columns, add_from_texts, map_groups, or_empty, unique_name
 from chalkline.llm.tokens import ENCODING_SLICE_BYTES, shared_tokenizer
 from chalkline.scratch import materialize_and_measure
 
@@ -62,20 +62,22 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_shard: i
     length are placed in the order of their ids, which makes the plan independent of the partitioning.
     """
     misfit = F.count_if(~F.coalesce(F.col("length").between(1, capacity), F.lit(False)))
-    pieces, measured = materialize_and_measure(pieces.drop("sequence_id", "offset"), n=F.count("*"), misfits=misfit)
+    pieces, measured = materialize_and_measure(pieces, n=F.count("*"), misfits=misfit)
     if measured["misfits"]:
         raise ValueError(f"{measured['misfits']} pieces have no length from 1 to {capacity}.")
-    n_shards, shard = max(math.ceil(measured["n"] / pieces_per_shard), 1), unique_name()
+    return _pack_in_shards(pieces.drop("sequence_id", "offset"), capacity, measured["n"] / pieces_per_shard)
 
-    def pack_shards(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
-        for start, end in pairwise(offsets):
-            rows = batch[start:end]
-            bins, places = _pack_shard(rows["length"].to_numpy(), capacity)
-            yield *rows.columns[:-1], bins * n_shards + rows[shard][0].as_py(), places
 
-    dealt = pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_shards)))
-    result = f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint"
-    return map_groups(dealt, [shard], [F.desc("length"), "doc_id", "piece"], pack_shards, result)
+def pack_documents(
+    docs: DataFrame, capacity: int = SEQUENCE_TOKENS, end_id: int = 0, tokenizer_path: str | None = None
+) -> DataFrame:
+    """:func:`cut_into_pieces` and :func:`pack` in one, which shuffles the ids once and does not store them first.
+
+    The number of shards follows from the texts' sizes, since no token is shorter than a byte.
+    """
+    most_pieces = docs.agg(F.sum(F.floor(F.octet_length(or_empty("text")) / capacity) + 1)).first()[0] or 0
+    pieces = cut_into_pieces(docs, capacity, end_id, tokenizer_path)
+    return _pack_in_shards(pieces, capacity, most_pieces / PIECES_PER_SHARD)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -121,6 +123,20 @@ def sum_of_squares(lengths: list[int], capacity: int, spare_bins: int = 0) -> np
     return plan
 
 
+def _pack_in_shards(pieces: DataFrame, capacity: int, shards_needed: float) -> DataFrame:
+    n_shards, shard = max(math.ceil(shards_needed), 1), unique_name()
+
+    def pack_shards(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
+        for start, end in pairwise(offsets):
+            rows = batch[start:end]
+            bins, places = _pack_shard(rows["length"].to_numpy(), capacity)
+            yield *rows.columns[:-1], bins * n_shards + rows[shard][0].as_py(), places
+
+    dealt = pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_shards)))
+    result = f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint"
+    return map_groups(dealt, [shard], [F.desc("length"), "doc_id", "piece"], pack_shards, result)
+
+
 def _pack_shard(longest_first: np.ndarray, capacity: int) -> np.ndarray:
     """Longest first nearly always fills every bin. Where lengths are too alike for that, a mixed order does better."""
     fewest = -(-longest_first.sum() // capacity)

@@ -12,7 +12,7 @@ ODD_TEXTS = [
     " \t\r\n\v\f",
     "one",
     "One  two\nthree",
-    "na\N{LATIN SMALL LETTER I WITH DIAERESIS}ve \N{GRINNING FACE} 日本語\N{NO-BREAK SPACE}x \x00 \N{LINE SEPARATOR}",
+    "naïve \N{GRINNING FACE} 日本語\N{NO-BREAK SPACE}x \x00 \N{LINE SEPARATOR}",
     "a\n\n \n \na\na \nb\r\nb\r\n#*$%&|<>",
     "la " * 40,
     "x" * 5000 + " " + "x" * 5001,

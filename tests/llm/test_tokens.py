@@ -17,8 +17,8 @@ from tests.helpers import frame, tuples
 from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, documents, prose
 
 # Bits of text around which pieces and merges are easy to get wrong.
-ATOMS = [*"abl e1!.'=-\n\t\x00\x1c\x85\xa0\u3000\u0301²é日😀", "aa", "  ", "'s", "'re", "'ll", "ve", "00", " the", "ing"]
-ATOMS += ["<|endoftext|>", "<|", "\r\n"]
+ATOMS = [*"abl e1!.'=-\n\t\x00\x1c\x85\xa0\u3000\u0301²é日😀", "aa", "  ", "'s", "'re", "'ll", "ve", "00"]
+ATOMS += [" the", "ing", "<|endoftext|>", "<|", "\r\n"]
 
 
 @pytest.fixture(scope="module")
