@@ -1,10 +1,15 @@
 """Turn raw documents into packed training sequences: filter, deduplicate, decontaminate, redact and pack.
 
 Each stage takes all that the one before it kept. All but the last return the columns of the documents.
+A null text counts as empty, so the first stage drops it. Of repeated rows the second stage keeps one, and it
+keeps every row without an id. Other columns pass through whatever their names, and no rows give no rows.
+
+    spark-submit corpus_pipeline.py INPUT_DIR OUTPUT_DIR
 """
 
 from __future__ import annotations
 
+import sys
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +18,8 @@ from pyspark.sql import functions as F
 from chalkline.llm import decontamination, jaccard_join, packing, pii, quality
 from chalkline.llm.tables import read_table
 from chalkline.scratch import keep_only_result
+from chalkline.session import build_session
+from chalkline.sources.results import ResultFolder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +44,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of 2,048 tokens."""
-    return packing.pack(packing.cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
+    return packing.pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -55,3 +62,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = keep_only_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(input_dir: str, output_dir: str) -> None:
+    """Run the pipeline and write ``sequences``, one row per training sequence."""
+    ResultFolder(output_dir).parquet("sequences", packing.assemble_sequences(run(build_session(), input_dir)))
+
+
+if __name__ == "__main__":
+    main(*sys.argv[1:])
