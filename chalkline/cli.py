@@ -15,8 +15,11 @@ JOBS = {
     "import-csv": ingest.import_csv,
     "load-uploads": ingest.load_uploads,
     "profile": profile.profile_answer_log,
+    "gradebook": profile.class_gradebook,
     "holdout-experiment": experiments.holdout_experiment,
     "random-split-experiment": experiments.random_split_experiment,
+    "generalization-experiment": experiments.generalization_experiment,
+    "train-network": experiments.train_network,
     "train-scorer": scoring.train_scorer,
     "score": scoring.score_answers,
     "history-model": scoring.train_history_model,
@@ -24,6 +27,7 @@ JOBS = {
     "dashboard": tutor.student_dashboard,
     "respond": tutor.respond_to_submissions,
     "recommend": tutor.recommend_questions,
+    "review": tutor.progress_review,
     "append-uploads": updates.append_uploads,
     "upsert-mastery": updates.upsert_mastery,
     "merge-train-stats": updates.merge_train_stats,
@@ -49,7 +53,9 @@ _OPTIONS = {
     "csv_path": {"help": "a CSV file or a folder of them"},
     "seed": {"type": int},
     "sample_size": {"type": int, "help": "fit on a uniform sample of this many answers"},
-    "test_size": {"type": int, "help": "evaluate on a uniform sample of this many answers"},
+    "cohort": {"help": "a Parquet table whose student_id column names the students to cover"},
+    "tolerance": {"type": float, "help": "how far a numeric answer may be from the key"},
+    "min_attempts": {"type": int, "help": "the fewest attempts for which a skill is scored"},
     "classifier": {"type": _classifier, "help": "the model to fit"},
     "classifiers": {"type": _classifier, "nargs": "+", "help": "the models to compare"},
     "by_time": {"action": "store_true", "help": "build the history features in true time order"},

@@ -11,10 +11,12 @@ from chalkline.ml.correctness import Scorer, TrainLog, as_deliverable, save_scor
 from chalkline.ml.history import fit_history_model, split_history
 from chalkline.ml.metrics import all_metrics, class_report
 from chalkline.operators.sampling import DEFAULT_SEED
+from chalkline.scratch import scratch_scope
 from chalkline.sources.results import ResultFolder
 from chalkline.sources.tables import Tables
 
 
+@scratch_scope()
 def train_scorer(
     spark: SparkSession, input_dir: str, model_dir: str, seed: int = DEFAULT_SEED, classifier: Classifier = LOGISTIC
 ) -> None:
@@ -24,6 +26,7 @@ def train_scorer(
     save_scorer(log.fit(classifier, seed), log.totals, model_dir)
 
 
+@scratch_scope()
 def score_answers(spark: SparkSession, input_dir: str, model_dir: str, output_dir: str) -> DataFrame:
     """Score the test log with a saved model, without reading the train log.
 
@@ -35,6 +38,7 @@ def score_answers(spark: SparkSession, input_dir: str, model_dir: str, output_di
     return ResultFolder(output_dir).csv("predictions", predictions)
 
 
+@scratch_scope()
 def train_history_model(
     spark: SparkSession, input_dir: str, output_dir: str, seed: int = DEFAULT_SEED, by_time: bool = False
 ) -> DataFrame:

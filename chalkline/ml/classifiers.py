@@ -7,9 +7,9 @@ predict with a SQL expression.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass, replace
-from functools import partial
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,43 +23,51 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from chalkline.concurrency import run_concurrently
-from chalkline.ml.preprocessing import FEATURES, Layout
+from chalkline.ml.preprocessing import FEATURES, Layout, assembled
 from chalkline.scratch import checkpointed
 
 LABEL = "label"
 SCORE = "score"
+ROW_ID = "row_id"
 
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 25_000, 1_000_000
-_GROVES = 4
+_SMALL_TASK_ROWS, _LARGE_TASK_ROWS, _SMALL_TASKS = 1 << 16, 1 << 20, 64
+_GROVES = 8
 _VARIANCE_SMOOTHING = 1e-9
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Train rows with a ``label``, the ``inputs`` as columns, and the same inputs as the vector ``features``."""
+    """Train rows with a ``row_id``, a ``label``, the ``inputs`` as columns, and those as the vector ``features``."""
 
     rows: DataFrame
     inputs: list[str]
     n_rows: int
     n_positive: int
     seed: int
+    order: Sequence[str] = ()
 
     @property
     def has_one_class(self) -> bool:
         """Whether all the rows have the same label."""
         return self.n_positive in (0, self.n_rows)
 
-    def vectors(self, similar_together: bool = False) -> DataFrame:
-        """The labels and vectors, checkpointed, so that no iteration ships or repeats the plan behind them.
+    @cached_property
+    def vectors(self) -> DataFrame:
+        """The labels and vectors, checkpointed once, so that no iteration ships or repeats the plan behind them."""
+        return self.vectors_of(self.rows)
 
-        Trees grow much faster when neighbouring rows take the same branches, which sorting brings about.
-        """
-        rows = self.rows.sortWithinPartitions(*self.inputs, LABEL) if similar_together else self.rows
-        return checkpointed(rows.select(LABEL, FEATURES))
+    def vectors_of(self, rows: DataFrame) -> DataFrame:
+        """As :attr:`vectors`, for another division of the rows. Each task's rows are put in the ``order``."""
+        ordered = rows.sortWithinPartitions(*self.order, LABEL) if self.order else rows
+        return checkpointed(assembled(ordered.drop(FEATURES), self.inputs).select(LABEL, FEATURES))
+
+    def in_fewer_tasks(self, factor: int) -> DataFrame:
+        """The vectors in larger tasks, for a fit that would spend longer on merging tasks' results than on rows."""
+        return self.vectors.coalesce(math.ceil(training_tasks(self.n_rows) / factor))
 
 
 @dataclass(frozen=True)
@@ -75,11 +83,13 @@ class Classifier:
     gives_probability: bool = True
 
 
-def training_tasks(spark: SparkSession, n_rows: int, concurrent_fits: int = 1) -> int:
-    """How many tasks share the rows of a fit: whole waves of tasks that are worth their overhead and fit in memory."""
-    cores = math.ceil(spark.sparkContext.defaultParallelism / concurrent_fits)
-    waves = math.ceil(n_rows / (cores * _MAX_ROWS_PER_TASK))
-    return min(waves * cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
+def training_tasks(n_rows: int) -> int:
+    """How many tasks share the rows of a fit, as a power of two.
+
+    MLlib seeds its draws by task, so the number follows from the rows alone and never from the cluster.
+    """
+    wanted = max(min(n_rows / _SMALL_TASK_ROWS, _SMALL_TASKS), n_rows / _LARGE_TASK_ROWS, 1)
+    return 1 << math.ceil(math.log2(wanted))
 
 
 def label_counts(rows: DataFrame, label: str) -> tuple[int, int]:
@@ -102,11 +112,12 @@ def _logistic(examples: Examples) -> list[Transformer]:
         # Told of two classes and shown one, MLlib predicts 1 whichever it saw.
         return _majority(examples)
     regression = LogisticRegression(maxIter=500, regParam=1.0 / examples.n_rows, standardization=False)
-    return [regression.fit(examples.vectors())]
+    return [regression.fit(examples.in_fewer_tasks(2))]
 
 
 def _linear_svm(examples: Examples) -> list[Transformer]:
-    return [LinearSVC(maxIter=1000, regParam=1e-4, tol=1e-3, standardization=False).fit(examples.vectors())]
+    machine = LinearSVC(maxIter=1000, regParam=1e-4, tol=1e-3, standardization=False)
+    return [machine.fit(examples.in_fewer_tasks(2))]
 
 
 def _decision_tree(examples: Examples) -> list[Transformer]:
@@ -116,18 +127,19 @@ def _decision_tree(examples: Examples) -> list[Transformer]:
     classifier. The classifier then merges sibling leaves that predict the same class, which blunts the ranking.
     """
     tree = DecisionTreeRegressor(maxDepth=8, minInstancesPerNode=200, seed=examples.seed, predictionCol=SCORE)
-    return [tree.fit(examples.vectors())]
+    return [tree.fit(examples.vectors)]
 
 
 def _random_forest(examples: Examples) -> list[Transformer]:
-    """Eighty independent trees, grown as four equal groves side by side.
+    """Eighty independent trees, grown as eight equal groves side by side.
 
-    Every task sends statistics for every open node, and a deep forest has very many. Giving each grove a
-    quarter of the cores cuts that traffic, and one grove works while another chooses its splits.
+    Every task sends statistics for every open node, and a deep forest has very many. Giving each grove an
+    eighth of the tasks cuts that traffic, and one grove works while another chooses its splits.
     """
     spark = examples.rows.sparkSession
-    n_tasks = training_tasks(spark, examples.n_rows, _GROVES)
-    rows = replace(examples, rows=examples.rows.coalesce(n_tasks)).vectors(similar_together=True)
+    # Merging tasks would follow where their rows lie on the cluster, and the trees' draws with it. A hash does not.
+    n_tasks = math.ceil(training_tasks(examples.n_rows) / _GROVES)
+    rows = examples.vectors_of(examples.rows.repartition(n_tasks, ROW_ID))
 
     def grow(grove: int) -> Transformer:
         forest = RandomForestClassifier(
@@ -150,14 +162,18 @@ def _random_forest(examples: Examples) -> list[Transformer]:
 
 def _gradient_boosting(examples: Examples) -> list[Transformer]:
     boosting = GBTClassifier(maxIter=120, stepSize=0.05, maxDepth=3, subsamplingRate=0.8, seed=examples.seed)
-    return [boosting.fit(examples.vectors(similar_together=True))]
+    return [boosting.fit(examples.vectors)]
 
 
-def _neural_network(examples: Examples) -> list[Transformer]:
+def network(examples: Examples) -> MultilayerPerceptronClassifier:
+    """An unfitted network with two hidden layers of 32 and 16 sigmoid units."""
     layers = [len(examples.inputs), 32, 16, 2]
     weights = _initial_weights(layers, examples.seed)
-    network = MultilayerPerceptronClassifier(layers=layers, maxIter=30, initialWeights=weights, seed=examples.seed)
-    return [network.fit(examples.vectors())]
+    return MultilayerPerceptronClassifier(layers=layers, initialWeights=weights, seed=examples.seed)
+
+
+def _neural_network(examples: Examples) -> list[Transformer]:
+    return [network(examples).setMaxIter(50).setTol(1e-4).fit(examples.vectors)]
 
 
 def _initial_weights(layers: list[int], seed: int) -> np.ndarray:

@@ -111,10 +111,10 @@ def as_deliverable(scored: DataFrame, model: Model) -> DataFrame:
 
 
 def feature_importance(log: TrainLog, classifiers: Sequence[Classifier] = TREE_CLASSIFIERS) -> DataFrame:
-    """Fit the tree models side by side and rank each one's features by their share of the impurity reduction."""
+    """Fit the tree models and rank each one's features by their share of the impurity reduction."""
     spark = log.answers.sparkSession
     with log.training() as trainer:
-        models = run_concurrently(spark, [partial(trainer.fit, classifier) for classifier in classifiers])
+        models = list(trainer.fit_each(classifiers))
     return small_table(spark, [row for model in models for row in model.importances()], IMPORTANCE_SCHEMA)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from chalkline.ml.classifiers import (
     CLASSIFIERS_BY_NAME,
     LABEL,
+    ROW_ID,
     SCORE,
     TREE_CLASSIFIERS,
     Classifier,
@@ -91,11 +93,28 @@ class Trainer:
 
     def fit(self, classifier: Classifier, seed: int = DEFAULT_SEED) -> Model:
         """Fit on all the rows."""
+        return next(self.fit_each([classifier], seed))
+
+    def fit_each(self, classifiers: Sequence[Classifier], seed: int = DEFAULT_SEED) -> Iterator[Model]:
+        """Fit one classifier after the other. Neighbours with the same layout share one encoding of the rows."""
+        for layout, neighbours in groupby(classifiers, lambda classifier: classifier.layout):
+            examples = self.examples(layout, seed)
+            for classifier in neighbours:
+                yield Model(classifier, self.preprocessor, PipelineModel(classifier.learn(examples)))
+
+    def examples(self, layout: Layout, seed: int) -> Examples:
+        """The train rows in a layout. Trees grow much faster when neighbouring rows take the same branches."""
+        inputs = self.preprocessor.inputs(layout)
+        rates_first = sorted(inputs, key=lambda name: name not in self.preprocessor.features.rates)
+        order = [inputs[name] for name in rates_first if layout.numbers == "binned"]
+        return Examples(self.encoded(self.rows, layout), [*inputs.values()], self.n_rows, self.n_positive, seed, order)
+
+    def encoded(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        """Any rows with the train rows' features, in the columns of :class:`Examples`."""
+        row_id = F.col(self.preprocessor.features.row_id).alias(ROW_ID)
         label = F.col(self.preprocessor.features.label).cast("double").alias(LABEL, metadata=nominal(2))
-        inputs = list(self.preprocessor.inputs(classifier.layout).values())
-        rows = self.preprocessor.transform(self.rows, classifier.layout).select(label, FEATURES, *inputs)
-        stages = classifier.learn(Examples(rows, inputs, self.n_rows, self.n_positive, seed))
-        return Model(classifier, self.preprocessor, PipelineModel(stages))
+        inputs = self.preprocessor.inputs(layout).values()
+        return self.preprocessor.transform(rows, layout).select(row_id, label, FEATURES, *inputs)
 
     def using(self, features: FeatureSet) -> Trainer:
         """A trainer on the same rows that reads other features."""
@@ -111,7 +130,7 @@ def training_on(train: DataFrame, n_rows: int, features: FeatureSet) -> Iterator
     """
     if not n_rows:
         raise ValueError("There are no train rows to learn from.")
-    n_tasks = training_tasks(train.sparkSession, n_rows)
+    n_tasks = training_tasks(n_rows)
     columns = train.select(features.row_id, features.label, *features.numeric, *features.categorical)
     with cached(columns.repartition(n_tasks, features.row_id).sortWithinPartitions(features.row_id)) as rows:
         # Counting fills the cache before several jobs read it at once.

@@ -13,6 +13,8 @@ from itertools import accumulate
 from typing import Literal
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -180,6 +182,14 @@ class Vocabulary:
         return rows
 
 
+def assembled(rows: DataFrame, inputs: list[str]) -> DataFrame:
+    """Add the inputs as the vector ``features``. Plain numbers take a much cheaper way than vectors do."""
+    if any(isinstance(rows.schema[name].dataType, VectorUDT) for name in inputs):
+        return VectorAssembler(inputCols=inputs, outputCol=FEATURES).transform(rows)
+    vector = array_to_vector(F.array(*inputs).cast("array<double>"))
+    return rows.select("*", vector.alias(FEATURES, metadata={"ml_attr": {"num_attrs": len(inputs)}}))
+
+
 def nominal(n_values: int) -> dict:
     """The column metadata that tells MLlib that a column holds the numbers 0 to ``n_values - 1``."""
     return {"ml_attr": {"type": "nominal", "num_vals": n_values}}
@@ -213,7 +223,7 @@ class Preprocessor:
             rows = encode(rows, self.features.row_id)
         inputs = self.inputs(layout)
         rows = rows.withColumns({inputs[name]: self._number(name, layout) for name in self.features.numeric})
-        return VectorAssembler(inputCols=list(inputs.values()), outputCol=FEATURES).transform(rows)
+        return assembled(rows, list(inputs.values()))
 
     def _number(self, name: str, layout: Layout) -> Column:
         """One numeric input.

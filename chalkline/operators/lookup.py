@@ -47,7 +47,7 @@ def lookup(
     if how not in _JOIN_TYPES:
         raise ValueError(f"A lookup is one of {_JOIN_TYPES}, not {how!r}")
     spark, keys = facts.sparkSession, [keys] if isinstance(keys, str) else list(keys)
-    if _planned_bytes(table) <= auto_broadcast_bytes(spark):
+    if planned_bytes(table) <= auto_broadcast_bytes(spark):
         return facts.join(table, keys, how)
     table = table if stored else materialize(table)
     if (table.agg(F.sum(_row_bytes(table.schema))).collect()[0][0] or 0) <= broadcast_bytes(spark):
@@ -95,7 +95,7 @@ class Salts:
         return rows.join(F.broadcast(self.frequent), self.keys, "left").withColumn(self.column, salt).drop("_salts")
 
 
-def _planned_bytes(table: DataFrame) -> int:
+def planned_bytes(table: DataFrame) -> int:
     """The size that ``explain("cost")`` shows, by which Spark chooses its own broadcasts."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

@@ -21,6 +21,17 @@ def random_split_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.random_split_experiment(spark, data_dir, scratch_folder(spark, "experiment"))
 
 
+def generalization_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic regression's quality on unseen students and on later answers."""
+    output_dir = scratch_folder(spark, "experiment")
+    return experiments.generalization_experiment(spark, data_dir, output_dir).drop("n_left_out")
+
+
+def mlp_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The network's validation accuracy round by round, and the test AUC of the round that is kept."""
+    return experiments.train_network(spark, data_dir, scratch_folder(spark, "network"))
+
+
 def history_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history model's prediction for every attempt in the tutor's log."""
     return scoring.train_history_model(spark, data_dir, scratch_folder(spark, "history"))

@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, LongType, StructField, StructType
 
-from chalkline.operators.lookup import lookup
+from chalkline.operators.lookup import lookup, planned_bytes
 
 _POSITION = "_position"
 _PAGE_ROWS = 512
 # The wanted positions are summarised in at most this many cells, and those in at most this many ranges.
 _CELLS, _RANGES = 8192, 256
+# Files that are not this many times larger than the list of wanted keys have no page to spare.
+_WORTH_SKIPPING = 32
 
 
 def write(rows: DataFrame, key: str, path: str) -> None:
@@ -28,8 +30,9 @@ def write(rows: DataFrame, key: str, path: str) -> None:
 def read_matching(paths: list[str], schema: StructType, key: str, matching: DataFrame) -> DataFrame:
     """The written rows that equal a row of ``matching`` in all of its columns, among which is the key."""
     rows = matching.sparkSession.read.schema(StructType([*schema, StructField(_POSITION, LongType())])).parquet(*paths)
-    nearby = rows.where(_within(_ranges(matching.select(_position(matching, key).alias(_POSITION)).dropna())))
-    spread = nearby.withColumn(_POSITION, F.xxhash64(*schema.names))
+    if planned_bytes(rows) > _WORTH_SKIPPING * planned_bytes(matching):
+        rows = rows.where(_within(_ranges(matching.select(_position(matching, key).alias(_POSITION)).dropna())))
+    spread = rows.withColumn(_POSITION, F.xxhash64(*schema.names))
     return lookup(spread, matching.distinct(), matching.columns, "left_semi", spread_by=_POSITION).select(*schema.names)
 
 

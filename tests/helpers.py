@@ -4,6 +4,7 @@ import io
 import math
 import os
 from contextlib import redirect_stdout
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from chalkline.sources.tables import TABLE_SCHEMAS
 
+_DECLARED_COLUMNS = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+
 
 def as_arrow(rows, schema):
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
@@ -63,6 +66,12 @@ def assert_same_rows(actual, expected):
         assert all(map(_same_value, found_row, wanted_row)), f"{columns}: {found_row} != {wanted_row}"
 
 
+def with_declared_columns(name, result):
+    """The result of a named query, once its columns' names, types and order are seen to be those that users rely on."""
+    assert f"{name}: {', '.join(map(' '.join, result.dtypes))}" in _DECLARED_COLUMNS, result.dtypes
+    return result
+
+
 def _same_value(found, wanted):
     if isinstance(found, float) and wanted is not None:
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)

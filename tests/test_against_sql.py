@@ -7,7 +7,7 @@ import pytest
 
 from chalkline.plans import sql
 from chalkline.plans.catalog import NAMED_QUERIES
-from tests.helpers import assert_same_rows, plan_of, run_sql
+from tests.helpers import assert_same_rows, plan_of, run_sql, with_declared_columns
 
 STATED = sorted(name for name in NAMED_QUERIES if resources.files(sql).joinpath(f"{name}.sql").is_file())
 
@@ -30,7 +30,7 @@ SCALE_SENSITIVE = [
 
 
 def check(spark, name, folder):
-    result = NAMED_QUERIES[name](spark, folder)
+    result = with_declared_columns(name, NAMED_QUERIES[name](spark, folder))
     assert_same_rows(result, run_sql(folder, sql.statement(name)))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 

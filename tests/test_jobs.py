@@ -9,12 +9,14 @@ from chalkline import cli
 from chalkline.jobs import experiments, scoring, tutor
 from chalkline.jobs.profile import profile_answer_log
 from chalkline.ml import classifiers
+from chalkline.ml.early_stopping import is_finished
 from chalkline.ml.history import split_history
 from chalkline.ml.model import Model
 from chalkline.plans.sql import statement
 from chalkline.sources.results import ResultFolder
 from chalkline.sources.tables import Tables
-from tests.helpers import assert_same_rows, auc, run_sql, tuples
+from tests.awkward_tables import START
+from tests.helpers import assert_same_rows, auc, run_sql, tuples, with_declared_columns, write_table
 
 # How far each model's test AUC may lie below that of the summed student and question priors.
 AUC_ALLOWANCE = {
@@ -61,7 +63,8 @@ def test_the_dashboard_delivers_mastery_and_trend(spark, awkward_dir, tmp_path):
 
 
 def test_the_holdout_experiment_ranks_eight_good_models_and_saves_the_best(spark, medium_dir, tmp_path):
-    board = experiments.holdout_experiment(spark, medium_dir, str(tmp_path)).toPandas().set_index("model")
+    board = experiments.holdout_experiment(spark, medium_dir, str(tmp_path))
+    board = with_declared_columns("holdout_experiment", board).toPandas().set_index("model")
     assert board.sort_values(["auc", "accuracy"], ascending=False).place.tolist() == list(range(1, 9))
     assert board.auc["baseline_most_frequent"] == 0.5
     assert board.index[board.log_loss.isna()].tolist() == ["linear_svm"]
@@ -82,19 +85,84 @@ def test_the_holdout_experiment_ranks_eight_good_models_and_saves_the_best(spark
     assert list(read_csv(tmp_path / "feature_importance")) == ["model", "feature", "importance", "place"]
 
 
-def test_the_random_split_takes_priors_from_the_train_side_only(spark, awkward_dir, tmp_path):
+def test_the_random_split_ranks_eight_good_models_on_the_whole_log(spark, medium_dir, tmp_path):
+    board = experiments.random_split_experiment(spark, medium_dir, str(tmp_path))
+    board = with_declared_columns("random_split_experiment", board).toPandas().set_index("model")
+    table = pd.read_parquet(tmp_path / "modeling_table")
+    test = table[table.split == "test"]
+    assert len(table) == Tables(spark, medium_dir)["answers"].count() and len(test) == -(-len(table) // 4)
+    assert sorted(board.place) == list(range(1, 9)) and set(board.n_train) == {len(table) - len(test)}
+    prior_auc = auc(test.is_correct, test.student_accuracy_prior + test.question_accuracy_prior)
+    for model, allowance in AUC_ALLOWANCE.items():
+        assert board.auc[model] >= prior_auc - allowance, model
+
+
+def test_a_sample_bounds_only_the_rows_that_are_fitted(spark, awkward_dir, tmp_path):
     models = [classifiers.MAJORITY, classifiers.DECISION_TREE]
-    board = experiments.random_split_experiment(spark, awkward_dir, str(tmp_path), sample_size=1401, classifiers=models)
+    board = experiments.random_split_experiment(spark, awkward_dir, str(tmp_path), sample_size=1050, classifiers=models)
     assert tuples(board, ["place", "model", "n_train", "n_test"]) == [
-        (1, "decision_tree", 1050, 351),
-        (2, "baseline_most_frequent", 1050, 351),
+        (1, "decision_tree", 1050, 376),
+        (2, "baseline_most_frequent", 1050, 376),
     ]
     table = pd.read_parquet(tmp_path / "modeling_table")
+    assert len(table) == 1501
     is_train = table.split == "train"
     assert (table.student_attempts_prior == is_train.groupby(table.user_id).transform("sum") - is_train).all()
     assert len(read_csv(tmp_path / "feature_importance")) == 15
 
 
+def test_the_model_generalizes_to_new_students_and_later_answers(spark, medium_dir, tmp_path):
+    found = experiments.generalization_experiment(spark, medium_dir, str(tmp_path)).toPandas().set_index("split_kind")
+    users = run_sql(
+        medium_dir,
+        """SELECT user_id FROM answers JOIN answer_meta USING (answer_id) WHERE date_answered IS NOT NULL
+        GROUP BY answer_id, user_id ORDER BY min(date_answered), answer_id""",
+    ).to_pandas()["user_id"]
+    earlier, later = users[: 3 * len(users) // 4], users[3 * len(users) // 4 :]
+    assert (found.n_train["time"], found.n_test["time"]) == (len(earlier), len(later))
+    assert found.known_user_share.to_dict() == pytest.approx({"student": 0, "time": later.isin(earlier).mean()})
+    assert set(found.n_train + found.n_test + found.n_left_out) == {Tables(spark, medium_dir)["answers"].count()}
+    assert (found.auc >= found.prior_auc - AUC_ALLOWANCE["logistic_regression"]).all()
+    assert len(read_csv(tmp_path / "metrics")) == 2 and found.n_left_out["student"] == 0
+
+
+def test_training_stops_after_six_stale_rounds_or_fifty():
+    assert not is_finished([]) and not is_finished([0.7] * 6) and is_finished([0.7] * 7)
+    assert is_finished([0.7 + 0.00005 * done for done in range(7)]) and not is_finished([0.7] * 6 + [0.71])
+    assert is_finished([done / 100 for done in range(50)])
+
+
+def test_the_stopped_network_is_saved_with_its_best_round(spark, medium_dir, tmp_path):
+    rounds = with_declared_columns("mlp_early_stopping", experiments.train_network(spark, medium_dir, str(tmp_path)))
+    rounds = rounds.toPandas().set_index("round_no").sort_index()
+    accuracies, n_rows = rounds.validation_accuracy.dropna(), Tables(spark, medium_dir)["answers"].count()
+    assert len(rounds) == 50 and is_finished(accuracies.tolist()) and not is_finished(accuracies.tolist()[:-1])
+    assert rounds.index[rounds.kept].tolist() == rounds.test_auc.dropna().index.tolist() == [accuracies.idxmax()]
+    assert set(zip(rounds.n_fit, rounds.n_validation)) == {(9 * n_rows // 10, -(-n_rows // 10))}
+    scored = scoring.score_answers(spark, medium_dir, f"{tmp_path}/model", str(tmp_path)).toPandas()
+    assert auc(scored.is_correct, scored.predicted_probability_correct) == pytest.approx(rounds.test_auc.max())
+    priors = run_sql(medium_dir, statement("holdout_priors")).to_pandas()
+    prior_auc = auc(priors.is_correct, priors.student_accuracy_prior + priors.question_accuracy_prior)
+    assert rounds.test_auc.max() >= prior_auc - AUC_ALLOWANCE["neural_network_mlp"]
+
+
+def test_tutor_jobs_take_a_cohort_a_tolerance_and_a_least_number_of_attempts(spark, tmp_path):
+    bank = [(1, "a1", "a", "", "1", "numeric", 2), (2, "b1", "b", "", "1", "numeric", 3)]
+    write_table(tmp_path, "question_bank", [*bank, (3, "c1", "c", "", "1", "numeric", 1)])
+    log = [(seq, student, "a1", "a", "1", 1, 0, START) for seq, student in enumerate(["ann", "bob", "bob", "cy"])]
+    write_table(tmp_path, "interactions", log)
+    write_table(tmp_path, "submissions", [(1, "ann", "b1", "1.04", 1, START), (2, "cy", "b1", "1", 1, START)])
+    folder, out, cohort = str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/cohort.parquet"
+    pd.DataFrame({"student_id": ["ann", "bob", "bob", "new"]}).to_parquet(cohort)
+
+    chosen = tutor.recommend_questions(spark, folder, out, cohort, min_attempts=2)
+    assert [row[:3] for row in tuples(chosen)] == [("ann", 1, "b1"), ("bob", 2, "c1"), ("new", 1, "a1")]
+    turns = tutor.respond_to_submissions(spark, folder, out, cohort, tolerance=0.05)
+    assert tuples(turns, ["student_id", "correct"]) == [("ann", 1)]
+    assert tuples(tutor.student_dashboard(spark, folder, out, cohort, 2), ["student_id"]) == [("ann",), ("bob",)]
+    assert pd.read_parquet(f"{out}/skill_mastery").student_id.tolist() == ["bob"]
+
+
 def test_scoring_needs_no_train_log(spark, awkward, tmp_path):
     scoring.train_scorer(spark, awkward.folder, f"{tmp_path}/model", classifier=classifiers.LINEAR_SVM)
     for name in ("test_answers", "question_meta", "student_meta"):

@@ -1,24 +1,31 @@
 """Models are checked against direct NumPy solutions where there is one, and on held-out rows where there is not."""
 
+import os
+import subprocess
+import sys
+
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from chalkline.ml import classifiers
+from chalkline.ml import ability, classifiers
 from chalkline.ml.ability import ability_difficulty_fit
-from chalkline.ml.correctness import Scorer, TrainLog, demographic_ablation, feature_importance, save_scorer
+from chalkline.ml.correctness import Scorer, TrainLog, demographic_ablation, save_scorer
 from chalkline.ml.metrics import all_metrics, roc_auc
 from chalkline.ml.model import training_on
 from chalkline.ml.preprocessing import FeatureSet
 from chalkline.operators.history import HISTORY_FEATURES
-from chalkline.operators.priors import NUMERIC_FEATURES
+from chalkline.operators.priors import NUMERIC_FEATURES, PRIOR_FEATURES
 from chalkline.plans import models
 from chalkline.plans.sql import statement
+from chalkline.scratch import checkpoint_root
 from chalkline.sources import schemas
+from chalkline.sources.tables import Tables
 from chalkline.streaming.answers import ScoringStream
 from tests.awkward_tables import write_awkward_tables
-from tests.helpers import assert_same_rows, auc, frame, run_sql, tuples
+from tests.helpers import assert_same_rows, auc, frame, run_sql, tuples, with_declared_columns
 
 
 @pytest.fixture(scope="module")
@@ -103,7 +110,8 @@ def test_naive_bayes_is_exact(spark, awkward_dir):
 )
 def test_held_out_ranking_is_near_that_of_the_priors_despite_skew(spark, learnable_dir, query, allowance):
     test = by_answer(learnable_dir, "modeling_table").loc["test"]
-    found = query(spark, learnable_dir).toPandas().set_index("answer_id").sort_index()
+    found = with_declared_columns(query.__name__, query(spark, learnable_dir))
+    found = found.toPandas().set_index("answer_id").sort_index()
     score, threshold = (found.margin, 0.0) if "margin" in found else (found.probability, 0.5)
     assert found.is_correct.equals(test.is_correct) and (found.prediction == (score > threshold)).all()
     prior_auc = auc(test.is_correct, test.student_accuracy_prior + test.question_accuracy_prior)
@@ -137,10 +145,12 @@ def test_a_forest_ignores_test_labels_and_input_order(log, awkward):
     )
 
 
-@pytest.mark.parametrize("classifier", [classifiers.LOGISTIC, classifiers.NAIVE_BAYES], ids=lambda c: c.name)
+@pytest.mark.parametrize(
+    "classifier", [classifiers.LOGISTIC, classifiers.LINEAR_SVM, classifiers.NAIVE_BAYES], ids=lambda c: c.name
+)
 def test_a_saved_model_scores_as_before_in_batch_and_stream(spark, log, awkward, tmp_path, classifier):
     model = log.fit(classifier)
-    before = model.predict(log.test_features(awkward["test_answers"]), ["answer_id"]).drop("score")
+    before = model.predict(log.test_features(awkward["test_answers"]), ["answer_id"])
     save_scorer(model, log.totals, f"{tmp_path}/model")
     scorer = Scorer.load(spark, f"{tmp_path}/model", awkward["question_meta"], awkward["student_meta"])
     assert_same_rows(scorer.score(awkward["test_answers"]), before)
@@ -148,35 +158,77 @@ def test_a_saved_model_scores_as_before_in_batch_and_stream(spark, log, awkward,
         awkward["test_answers"].where(F.col("is_correct") == label).write.parquet(f"{tmp_path}/inbox/{label}")
         stream = ScoringStream(spark, f"{tmp_path}/stream", scorer)
         stream.run(f"{tmp_path}/inbox")
-    assert_same_rows(stream.result(), before)
+    score = "probability" if classifier.gives_probability else "margin"
+    assert_same_rows(stream.result(), before.drop("probability").withColumnRenamed("score", score))
+
+
+@pytest.fixture(scope="module")
+def tree_dir(tmp_path_factory):
+    """67,000 of the sample answers, which are enough to be fitted in more than one task."""
+    folder = tmp_path_factory.mktemp("trees")
+    for name in ("answers.parquet", "question_meta.parquet", "student_meta.parquet"):
+        pq.write_table(pq.read_table(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", name))[:67_000], folder / name)
+    return str(folder)
 
 
-def test_importances_are_ranked_shares(log):
-    importances = feature_importance(log, [classifiers.DECISION_TREE, classifiers.RANDOM_FOREST]).toPandas()
-    assert importances.model.nunique() == 2
+def test_importances_are_ranked_shares_whatever_the_number_of_cores(spark, tree_dir, tmp_path):
+    command = [sys.executable, "-m", "chalkline", "--cores", "1", "--memory", "2g", "query"]
+    command += ["--query", "feature_importance", "--input-dir", tree_dir, "--output-dir", str(tmp_path)]
+    with subprocess.Popen(command, cwd=os.path.dirname(os.path.dirname(__file__))) as on_one_core:
+        found = with_declared_columns("feature_importance", models.feature_importance(spark, tree_dir))
+    assert on_one_core.returncode == 0
+    assert_same_rows(found, spark.read.parquet(f"{tmp_path}/feature_importance"))
+
+    importances = found.toPandas()
+    sizes = {"decision_tree": 15, "random_forest": 15, "gradient_boosting": 10}
+    assert importances.model.value_counts().to_dict() == sizes
     for _, of_model in importances.groupby("model"):
-        assert of_model.importance.sum() == pytest.approx(1)
+        assert of_model.importance.sum() == pytest.approx(1) and (of_model.importance >= 0).all()
+        assert of_model.importance[of_model.feature.isin(PRIOR_FEATURES)].sum() > 0.5
         ranked = of_model.sort_values(["importance", "feature"], ascending=[False, True])
-        assert ranked.place.tolist() == list(range(1, 16))
+        assert ranked.place.tolist() == list(range(1, len(ranked) + 1))
+
+
+def test_without_demographics_the_model_is_as_good_and_ignores_the_students_table(spark, learnable_dir):
+    tables = Tables(spark, learnable_dir)
+    students = tables["student_meta"]
+    logs = [TrainLog.of(tables["answers"], tables["question_meta"], meta) for meta in (students, students.limit(0))]
+    full, blind = (tuples(demographic_ablation(log, tables["test_answers"])) for log in logs)
+    assert full[1][1:] == pytest.approx(blind[1][1:]) and full[0][1:] != pytest.approx(blind[0][1:])
+    test = by_answer(learnable_dir, "modeling_table").loc["test"]
+    prior_auc = auc(test.is_correct, test.student_accuracy_prior + test.question_accuracy_prior)
+    assert all(row[4] >= prior_auc - 0.02 for row in full)
 
 
 def test_the_ablation_drops_five_features(log, awkward):
-    found = tuples(demographic_ablation(log, awkward["test_answers"]))
+    found = tuples(with_declared_columns("demographic_ablation", demographic_ablation(log, awkward["test_answers"])))
     assert [row[:4] for row in found] == [("all", 15, 1501, 310), ("no_demographics", 10, 1501, 310)]
     assert all(row[4] > 0.6 for row in found)
 
 
-def test_abilities_and_difficulties_reach_the_optimum(spark, awkward):
+@pytest.mark.parametrize("is_huge", [False, True])
+def test_abilities_and_difficulties_reach_the_optimum_in_fixed_space(spark, awkward, request, monkeypatch, is_huge):
+    if is_huge:
+        request.getfixturevalue("as_if_huge")
+    n_stored, release = [], ability.release
+
+    def count_and_release(table):
+        n_stored.append(len(os.listdir(checkpoint_root(spark))))
+        release(table)
+
+    monkeypatch.setattr(ability, "release", count_and_release)
     # A student who always gets the same question right, and is linked to nobody else.
     answers = awkward["answers"].union(frame(spark, [(-n, 500, 500, 1, 1, 1) for n in range(1, 60)], schemas.ANSWERS))
     rows = answers.toPandas()
     students, questions = pd.get_dummies(rows.user_id, dtype=float), pd.get_dummies(rows.question_id, dtype=float)
     inputs = np.hstack([questions, students])
     expected = sigmoid(penalised_optimum(inputs, rows.is_correct.to_numpy(), np.ones(inputs.shape[1])))
-    found = ability_difficulty_fit(answers).toPandas().sort_values(["entity", "entity_id"])
+    found = with_declared_columns("ability_difficulty_fit", ability_difficulty_fit(answers))
+    found = found.toPandas().sort_values(["entity", "entity_id"])
     assert found.entity_id.tolist() == [*questions, *students]
     assert found.attempts.tolist() == inputs.sum(axis=0).tolist()
     assert found.adjusted_accuracy.to_numpy() == pytest.approx(expected, rel=0.01)
+    assert len(n_stored) > 3 and len(set(n_stored)) == 1
 
 
 def direct_history_model(train):
@@ -194,7 +246,7 @@ def direct_history_model(train):
 
 def test_the_history_model_reaches_the_optimum_of_its_train_rows(spark, awkward_dir):
     features = run_sql(awkward_dir, statement("history_features")).to_pandas()
-    found = models.history_model(spark, awkward_dir).toPandas().merge(features)
+    found = with_declared_columns("history_model", models.history_model(spark, awkward_dir)).toPandas().merge(features)
     assert len(found) == len(features)
     expected = direct_history_model(found[found.split == "train"])(found)
     assert found.probability.to_numpy() == pytest.approx(expected, abs=0.005)

@@ -11,7 +11,7 @@ from chalkline.jobs import updates
 from chalkline.scratch import checkpoint_root, keep_only_result, materialize, scratch_folder, scratch_scope
 from chalkline.sources.results import ResultFolder
 from chalkline.sources.schemas import MissingColumnsError
-from chalkline.stores import batches
+from chalkline.stores import batches, sorted_files
 from chalkline.stores.attempts import AttemptLog
 from chalkline.stores.batches import BatchLog, KeyedTable
 from tests.helpers import frame, rows_scanned, tuples
@@ -80,8 +80,9 @@ def test_a_few_keys_cost_a_small_share_of_the_stored_rows(spark, tmp_path, key):
     assert 0 < rows_scanned(found) < 0.03 * 300_000
 
 
-def test_many_scattered_keys_are_all_found(spark, tmp_path):
-    log, rows = BatchLog(spark, str(tmp_path), "id bigint", "id"), spark.range(9000).select(F.xxhash64("id").alias("id"))
+def test_many_scattered_keys_are_all_found(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sorted_files, "_WORTH_SKIPPING", 0)
+    log, rows = BatchLog(spark, str(tmp_path), "id bigint", "id"), spark.range(9000).withColumn("id", F.xxhash64("id"))
     log.append(0, rows)
     for wanted in (rows.where(F.col("id") % 25 == 0), rows.where(F.col("id") % 2 == 0), rows.limit(0)):
         assert tuples(log.read(matching=wanted)) == tuples(wanted)

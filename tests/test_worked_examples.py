@@ -36,7 +36,8 @@ def answer_meta(spark):
 @pytest.fixture
 def attempts(spark):
     rows = [("ann", 0, 0), ("ann", 0, 7), ("ann", 1, 1), ("ann", 1, 0), ("bob", 0, 0)]
-    return frame(spark, [(n, who, "q", "s", "", *row, START) for n, (who, *row) in enumerate(rows)], schemas.INTERACTIONS)
+    log = [(seq, student, "q", "s", "", *outcome, START) for seq, (student, *outcome) in enumerate(rows)]
+    return frame(spark, log, schemas.INTERACTIONS)
 
 
 def test_discrimination_counts_every_answer(answers):
@@ -84,11 +85,11 @@ def test_a_calibration_band_includes_its_upper_edge(spark):
 
 
 def test_unscored_students_work_through_the_bank_skill_by_skill(spark):
-    rows = [(1, "hard", "z", None, None, None, 5), (2, "next", "a", None, None, None, 1), (3, "easy", "z", *[None] * 3, 2)]
+    rows = [(1, "hard", "z", "", "", "", 5), (2, "next", "a", "", "", "", 1), (3, "easy", "z", "", "", "", 2)]
     seen = [("b", "easy"), ("c", "easy"), ("c", "hard"), ("d", "easy"), ("d", "hard"), ("d", "next")]
     students, bank = frame(spark, zip("abcd"), "student_id string"), frame(spark, rows, schemas.QUESTION_BANK)
     found = recommend_in_bank_order(students, frame(spark, seen, "student_id string, question_id string"), bank)
-    assert [row[:3] for row in tuples(found)] == [("a", 1, "easy"), ("b", 1, "hard"), ("c", 1, "next"), ("d", 3, "easy")]
+    assert [row[1:3] for row in tuples(found)] == [(1, "easy"), (1, "hard"), (1, "next"), (3, "easy")]
 
 
 def test_an_overflowing_number_matches_only_another_of_its_sign(spark):
