@@ -23,6 +23,8 @@ from chalkline.scratch import materialize_and_measure
 SEQUENCE_TOKENS = 2048
 PIECES_PER_SHARD = 16_384
 
+# A shard whose pieces carry their ids has room for this many, which is 32 MB.
+_TOKENS_PER_SHARD = 8 << 20
 _LAST_RESORT, _CLOSED = 1 << 40, 1 << 50
 
 
@@ -75,9 +77,9 @@ def pack_documents(
 
     The number of shards follows from the texts' sizes, since no token is shorter than a byte.
     """
-    most_pieces = docs.agg(F.sum(F.floor(F.octet_length(or_empty("text")) / capacity) + 1)).first()[0] or 0
+    n_docs, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length(or_empty("text")))).first()
     pieces = cut_into_pieces(docs, capacity, end_id, tokenizer_path)
-    return _pack_in_shards(pieces, capacity, most_pieces / PIECES_PER_SHARD)
+    return _pack_in_shards(pieces, capacity, max(n_docs / PIECES_PER_SHARD, (n_bytes or 0) / _TOKENS_PER_SHARD))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Run NumPy code over texts and groups inside Spark tasks, a few megabytes at a time."""
+"""Run NumPy code over texts and groups inside Spark tasks, a few megabytes at a time.
+
+Spark's default Arrow batch of 64 MB exists several times over outside the heap, in the JVM and in Python. So
+unless the session sets ``spark.sql.execution.arrow.maxBytesPerBatch`` itself, it is lowered to 8 MB.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext, SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +26,8 @@ from chalkline.llm.arrays import Texts, run_offsets
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 Columns = Sequence[np.ndarray | pa.Array | Sequence]
 
 
@@ -53,7 +59,7 @@ def add_from_texts(
 
     Only the named columns reach Python, and nothing is shuffled.
     """
-    _ship_library(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     schema = StructType.fromDDL(added)
     arrow_schema = to_arrow_schema(schema)
 
@@ -108,7 +114,7 @@ def group_slices(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[tuple[p
 
 
 def _map(rows: DataFrame, regroup: Callable, compute: Callable, result: str) -> DataFrame:
-    _ship_library(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(result))
 
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,6 +136,12 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_library(spark.sparkContext)
+
+
 @cache
 def _ship_library(context: SparkContext) -> None:
     """Send the library's source to the executors once, so that it need not be installed there."""

@@ -15,7 +15,7 @@ from chalkline.llm.tasks import Columns, add_from_texts
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The more text is encoded at once, the more of its pieces are repeats that cost nothing.
-ENCODING_SLICE_BYTES = 4 << 20
+ENCODING_SLICE_BYTES = 2 << 20
 
 
 def shared_tokenizer(spark: SparkSession, path: str | None = None) -> Callable[[], PrefixBpe]:
