@@ -31,7 +31,7 @@ from chalkline.llm.urls import url_host
 from chalkline.operators.lookup import lookup
 from chalkline.scratch import keep_only_result, materialize
 
-THRESHOLD = 0.5
+THRESHOLD = 0.7
 ATTENUATION = 0.9
 
 _STRAY_CHARS = 20
@@ -47,7 +47,7 @@ _OUTLINE = (
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Replace each page's ``html`` by ``text``: the blocks of its important branches, in order, joined by a space.
 
-    A branch goes if its importance is below ``threshold``, unless it holds the page's most telling text.
+    A branch goes if it has under ``threshold`` times the importance of the page's most telling text, which stays.
     Adverts and comments vary as content does, and a host may have a single page, so the page's own markup
     counts as well: links add no importance, furniture such as ``nav`` or ``class="comments"`` has none, and
     nor has anything outside an ``article`` or ``main``, if there is one. An article's own paragraphs stay,
@@ -118,12 +118,13 @@ def _kept_nodes(nodes: list[dict], threshold: float) -> list[bool]:
     if not any(telling):
         return [False] * len(nodes)
     main = telling.index(max(telling))
+    enough = threshold * content[main]
 
     branch_weights, branch_totals = list(weights), list(telling)
     holds_main, stays = [place == main for place in range(len(nodes))], [False] * len(nodes)
     for place, node in reversed(list(enumerate(nodes))):
         importance = _blended(node, branch_totals[place] / branch_weights[place]) if branch_weights[place] else 0.0
-        stays[place] = holds_main[place] or importance >= threshold
+        stays[place] = holds_main[place] or importance >= enough
         if place:
             branch_weights[node["parent"]] += branch_weights[place]
             branch_totals[node["parent"]] += branch_weights[place] * importance
@@ -132,7 +133,7 @@ def _kept_nodes(nodes: list[dict], threshold: float) -> list[bool]:
     kept = []
     for place, node in enumerate(nodes):
         stays[place] &= stays[max(node["parent"], 0)]
-        is_content = stays[place] and weights[place] > 0 and _blended(node, content[place]) >= threshold
+        is_content = stays[place] and weights[place] > 0 and _blended(node, content[place]) >= enough
         belongs = node["is_structure"] and kept[node["parent"]] and eligible[place] and _prose_share(node) >= threshold
         kept.append(place == main or is_content or belongs)
     return kept
