@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.llm.arrays import Texts, Words, byte_class, lists, offsets_of, ranges, run_offsets, span_lists
+from chalkline.llm.arrays import Texts, Words, byte_class, lists, ranges, run_offsets, span_lists
 from chalkline.llm.tasks import SLICE_BYTES, Columns, add_from_texts, map_batches, or_empty, text_slices, unique_name
 from chalkline.scratch import materialize, materialize_and_measure
 
