@@ -10,7 +10,7 @@ from chalkline.operators.priors import TRAIN_STATS_SCHEMA, train_stats
 from chalkline.scratch import materialize
 from chalkline.stores.batches import VERSION, KeyedTable
 
-_KEYS = ["key_type", "key_id"]
+_KEYS = ["key_id", "key_type"]
 
 
 class TrainStatsTable:
