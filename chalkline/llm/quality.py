@@ -23,6 +23,7 @@ MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 
 _STATISTICS = "n_words word_chars n_symbols n_dup_lines n_repeat_words n_echoes n_capitals n_marks n_stops".split()
+_COUNTED = ", ".join(f"{name} bigint" for name in _STATISTICS)
 _SYMBOLS = byte_class(b"#*$%&|<>")
 _CAPITALS = byte_class(string.ascii_uppercase.encode())
 _MARKS = byte_class(string.punctuation.encode())
@@ -45,9 +46,7 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
 
     A null or empty text has zeros and fails. Lines and windows are compared by 64-bit hashes.
     """
-    counted = add_from_texts(docs, _count, ", ".join(f"{name} bigint" for name in _STATISTICS))
-    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
+    return add_from_texts(docs, _count, _COUNTED).withColumn("base_failed", _fails_fixed_rules())
 
 
 @dataclass(frozen=True)
@@ -69,27 +68,36 @@ class QualityModel:
         misjudges the fewest of all of them. Without any bad label, the forest rejects nothing.
         """
         verdicts = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-        passed = statistics.where(~F.col("base_failed")).select("doc_id", _features().alias("features"))
+        passed = statistics.where(~F.col("base_failed")).select("doc_id", F.struct(*_STATISTICS).alias("counts"))
         with scratch_scope():
             labelled, measured = materialize_and_measure(passed.join(verdicts, "doc_id"), n=F.count("*"))
             luck, size = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(measured["n"] + 1)), n_trees * rows_per_tree
-            sample = labelled.where(luck < 2 * size).orderBy(luck, "features").limit(size)
-            points = _as_points(sample.select("features").toArrow()["features"].combine_chunks())
+            sample = labelled.where(luck < 2 * size).orderBy(luck, "counts").limit(size)
+            points = _features(sample.select("counts.*").toArrow().columns)
             forest = IsolationForest.fit(points, n_trees, rows_per_tree, seed)
             gain = F.sum(F.when(F.col("quality") == 0, 1).otherwise(-1))
-            histogram = labelled.groupBy(_anomaly_score(forest, F.col("features"))).agg(gain).collect()
+            histogram = labelled.groupBy(_anomaly_score(forest, F.col("counts"))).agg(gain).collect()
         return cls(forest, _best_threshold(histogram))
 
     def judge(self, statistics: DataFrame) -> DataFrame:
         """Add ``anomaly_score`` and ``kept``, which is true if neither the fixed rules nor the forest reject a row."""
-        scored = statistics.withColumn("anomaly_score", _anomaly_score(self.forest, _features()))
-        return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") <= self.threshold))
+        score = _anomaly_score(self.forest, F.struct(*_STATISTICS))
+        return statistics.withColumn("anomaly_score", score).withColumn("kept", self._is_kept())
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The documents that are kept, unchanged, in one scan. Each row is judged alone, whatever its id."""
+
+        def count_and_score(texts: Texts) -> Columns:
+            counts = _count(texts)
+            return *counts, _scores(self.forest, counts)
+
         whole = unique_name()
         wrapped = docs.select("text", F.struct("*").alias(whole))
-        return self.judge(rule_statistics(wrapped)).where("kept").select(f"{whole}.*")
+        scored = add_from_texts(wrapped, count_and_score, f"{_COUNTED}, anomaly_score double")
+        return scored.where(self._is_kept()).select(f"{whole}.*")
+
+    def _is_kept(self) -> Column:
+        return ~_fails_fixed_rules() & (F.col("anomaly_score") <= self.threshold)
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -128,34 +136,39 @@ def _repeats(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.nda
     return order[twins], order[twins + 1]
 
 
-def _features() -> Column:
+def _fails_fixed_rules() -> Column:
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+
+
+def _features(counts: Columns) -> np.ndarray:
     """By how much each rate exceeds that of ordinary prose, so that no split is wasted on harmless variation.
 
     Rates are damped by a sentence's worth of text, lest chance make a short text anomalous.
     """
-    words, chars = F.col("n_words") + 10, F.col("word_chars") + 50
-    rates_and_ordinary_limits = {
-        "word_length": (F.abs(chars / words - 5.5), 2.0),
-        "symbols": (F.col("n_symbols") / words, 0.02),
-        "stops": (F.col("n_stops") / words, 0.3),
-        "echoes": (F.col("n_echoes") / words, 0.1),
-        "capitals": (F.col("n_capitals") / chars, 0.15),
-        "marks": (F.col("n_marks") / chars, 0.1),
-    }
-    return F.struct(
-        *(F.greatest(rate - limit, F.lit(0.0)).alias(name) for name, (rate, limit) in rates_and_ordinary_limits.items())
-    )
-
-
-def _as_points(features: pa.StructArray) -> np.ndarray:
-    return np.column_stack([column.to_numpy() for column in features.flatten()])
-
-
-def _anomaly_score(forest: IsolationForest, features: Column) -> Column:
+    count = dict(zip(_STATISTICS, map(np.asarray, counts)))
+    words, chars = count["n_words"] + 10, count["word_chars"] + 50
+    rates_and_ordinary_limits = [
+        (abs(chars / words - 5.5), 2.0),
+        (count["n_symbols"] / words, 0.02),
+        (count["n_stops"] / words, 0.3),
+        (count["n_echoes"] / words, 0.1),
+        (count["n_capitals"] / chars, 0.15),
+        (count["n_marks"] / chars, 0.1),
+    ]
+    return np.column_stack([np.maximum(rate - limit, 0) for rate, limit in rates_and_ordinary_limits])
+
+
+def _scores(forest: IsolationForest, counts: Columns) -> np.ndarray:
+    """Ordinary texts all have the same features, so each distinct point is scored only once."""
+    points, which = np.unique(_features(counts), axis=0, return_inverse=True)
+    return (np.rint(forest.scores(points) * _SCORE_STEPS) / _SCORE_STEPS)[which.ravel()]
+
+
+def _anomaly_score(forest: IsolationForest, counts: Column) -> Column:
     def anomaly_score(batch: pa.Array) -> pa.Array:
-        return pa.array(np.rint(forest.scores(_as_points(batch)) * _SCORE_STEPS) / _SCORE_STEPS)
+        return pa.array(_scores(forest, batch.flatten()))
 
-    return F.arrow_udf(anomaly_score, "double")(features)
+    return F.arrow_udf(anomaly_score, "double")(counts)
 
 
 def _best_threshold(histogram: list[tuple[float, int]]) -> float:
