@@ -22,7 +22,7 @@ SUPPORT = 0.35
 DOUBT = 0.25
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-_PLAIN_CARD = "(?<![0-9])[2-6][0-9]{3}(?:[0-9]{11,12}|(?:[ -][0-9]{4}){3})(?![0-9])"
+_PLAIN_CARD = "(?<![0-9])[0-9]{4}(?:[0-9]{11,12}|(?:[ -][0-9]{4}){3})(?![0-9])"
 _CARD_WORDS = "card|credit|debit|visa|mastercard|amex"
 _PHONE_WORDS = "phone|telephone|tel|call|mobile|fax"
 _DOUBTING_WORDS = "version|order|invoice|serial|tracking|isbn|sku"
