@@ -1,9 +1,11 @@
 """Link documents whose sets of word n-grams are similar, and keep one of each linked class.
 
 1. One scan sketches every text. Copies collapse into one set, so a million of them cost no more than one.
-2. :class:`ChosenPath` sorts the sets into buckets, and each bucket compares its sets' sketches. A large bucket
-   of similar sets is cut into tiles for many tasks. Of the buckets that a pair shares, only the first takes it.
-3. The texts that are left with a candidate meet in small groups, where their exact similarity is computed.
+2. :class:`ChosenPath` sorts the sets into buckets. A bucket that stays large is a crowd of similar texts. Those
+   of them that are provably all linked form a clique, whose links are counted without comparing any two.
+3. Each bucket compares its other sets' sketches, a large one in tiles that many tasks share. Of the buckets that
+   a pair shares, only the first takes it.
+4. The texts that are left with a candidate meet in small groups, where their exact similarity is computed.
 
 No table of pairs is built on the way: candidates travel as bit masks, and a group hands on only each set's
 number of links and one edge that connects it. Words are runs without ASCII white space, with A to Z in lower
@@ -12,32 +14,26 @@ case. A text of fewer than ``n`` words is one n-gram, and texts without words, n
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
 from functools import partial
-from itertools import combinations_with_replacement, pairwise
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.numeric import or_zero
-from chalkline.llm.arrays import Texts, Words, lists, mixed, offsets_of, run_offsets
-from chalkline.llm.chosen_path import N_DRAWS, ChosenPath
+from chalkline.llm import ngram_sets
+from chalkline.llm.chosen_path import ChosenPath
 from chalkline.llm.components import connected_components
-from chalkline.llm.tasks import Columns, add_from_texts, group_slices, map_groups, or_empty, unique_name
+from chalkline.llm.tasks import Columns, add_from_texts, map_groups, or_empty, unique_name
 from chalkline.operators.lookup import lookup
 from chalkline.scratch import keep_only_result, materialize
 
 NGRAM_WORDS = 5
 
-_MULTIPLIERS = mixed(np.arange(1, N_DRAWS + 1, dtype=np.uint64)) | np.uint64(1)
-_SKETCH = "sum_1 bigint, sum_2 bigint, n_grams bigint, draws array<int>, signature binary"
-_CANDIDATES = "tile bigint, group int, place int, set_id bigint, text_hash bigint, copies bigint, partners binary"
-# Each side of a group holds about this many n-grams at most, and a step of a comparison this many cells.
-_GRAMS_PER_SIDE = 500_000
-_CELLS = 1 << 22
+_SET = ["set_id", "text_hash"]
+_SETS_PER_CONSENSUS = 32
+# Slices this small keep the hashes in the processor's cache while all the draws are made.
+_SKETCH_BYTES = 1 << 18
 
 
 def similarity_classes(docs: DataFrame, n: int = NGRAM_WORDS, search: ChosenPath = ChosenPath()) -> DataFrame:
@@ -49,8 +45,8 @@ def similarity_classes(docs: DataFrame, n: int = NGRAM_WORDS, search: ChosenPath
     """
 
     def compute() -> DataFrame:
-        corpus = _Corpus.of(docs, n)
-        links = materialize(corpus.verified(search, _link_totals, "set_id bigint, hub bigint, n_links bigint"))
+        corpus = _Corpus(docs, n, search)
+        links = materialize(corpus.link_totals())
         classes = connected_components(links.select(F.col("set_id").alias("a"), F.col("hub").alias("b")))
         totals = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
         by_set = corpus.sets.join(totals.join(classes.toDF("set_id", "class_id"), "set_id", "left"), "set_id", "left")
@@ -72,7 +68,7 @@ def similarity_classes(docs: DataFrame, n: int = NGRAM_WORDS, search: ChosenPath
 
 def similar_pairs(docs: DataFrame, n: int = NGRAM_WORDS, search: ChosenPath = ChosenPath()) -> DataFrame:
     """The links between different texts, each by its least id: ``left_id``, a greater ``right_id``, ``similarity``."""
-    return _Corpus.of(docs, n).verified(search, _link_pairs, "left_id bigint, right_id bigint, similarity double")
+    return _Corpus(docs, n, search).verified(ngram_sets.link_pairs, ngram_sets.LINK_PAIRS)
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = NGRAM_WORDS, search: ChosenPath = ChosenPath()) -> DataFrame:
@@ -90,175 +86,86 @@ def drop_near_duplicates(docs: DataFrame, n: int = NGRAM_WORDS, search: ChosenPa
     return kept.select(f"{whole}.*")
 
 
-@dataclass(frozen=True)
 class _Corpus:
-    """The documents' texts, the two sums that tell each row's copies, and one sketch for each distinct text."""
+    """The two sums that tell each of the ``rows`` its copies, the distinct ``sets``, and their buckets."""
 
-    texts: DataFrame
-    rows: DataFrame
-    sets: DataFrame
-    n: int
-
-    @classmethod
-    def of(cls, docs: DataFrame, n: int) -> _Corpus:
+    def __init__(self, docs: DataFrame, n: int, search: ChosenPath):
+        self._n, self._search = n, search
         texts = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("text_hash"))
-        sketches = materialize(add_from_texts(texts, partial(_sketch, n), _SKETCH, slice_bytes=1 << 18).drop("text"))
+        self._texts = texts.withColumnRenamed("doc_id", "set_id")
+        sketches = add_from_texts(texts, partial(ngram_sets.sketch, n), ngram_sets.SKETCH, slice_bytes=_SKETCH_BYTES)
+        sketches = materialize(sketches.drop("text"))
         first = F.min(F.struct(F.col("doc_id").alias("set_id"), "text_hash", "n_grams", "draws", "signature"))
         groups = sketches.where(F.isnotnull("doc_id")).groupBy("sum_1", "sum_2")
         sets = groups.agg(F.count("*").alias("copies"), first.alias("first")).select("*", "first.*").drop("first")
-        return cls(texts, sketches.select("doc_id", "sum_1", "sum_2"), materialize(sets), n)
-
-    def verified(self, search: ChosenPath, report: Callable[..., Columns], result: str) -> DataFrame:
-        """What ``report(ids, copies, similarities)`` makes of each group, whose matrix holds only the links."""
-        find = partial(_find_candidates, search.fewest_shared_draws())
-        candidates = materialize(map_groups(self._tiles(search), ["tile"], ["set_id"], find, _CANDIDATES))
-        keys = ["set_id", "text_hash"]
-        texts = self.texts.select(F.col("doc_id").alias("set_id"), "text_hash", "text")
-        needed = materialize(candidates.select(*keys).distinct())
-        wanted = lookup(texts, needed, keys, "left_semi", spread_by="text_hash", stored=True)
-        groups = candidates.join(wanted, keys).withColumn("text", or_empty("text"))
-        verify = partial(_verify, self.n, search.threshold, report)
-        return map_groups(groups, ["tile", "group"], ["place"], verify, result)
-
-    def _tiles(self, search: ChosenPath) -> DataFrame:
-        """Each set in each tile of its buckets. A tile sets one part of a bucket against itself or another part."""
-        buckets = F.collect_set(F.struct("bucket", "size")).alias("buckets")
-        members = self.sets.drop("draws").join(search.buckets(self.sets).groupBy("set_id").agg(buckets), "set_id")
-        size = F.col("size")
-        n_parts = F.when(size <= search.bucket_size, 1).otherwise(F.ceil(2 * size / search.bucket_size))
-        part, other = F.pmod(F.xxhash64("set_id"), n_parts), F.col("other")
+        self.rows, self.sets = sketches.select("doc_id", "sum_1", "sum_2"), materialize(sets)
+        self._buckets = search.buckets(self.sets)
+        self._crowds = self._buckets.where(F.col("size") > search.bucket_size)
+
+    def link_totals(self) -> DataFrame:
+        """Rows whose ``n_links`` add up to each set's links to other texts, and whose ``hub`` edges connect them."""
+        if self._crowds.isEmpty():
+            return self.verified(ngram_sets.link_totals, ngram_sets.LINK_TOTALS)
+        cliques = materialize(self._cliques())
+        totals = cliques.groupBy("clique").agg(F.min("set_id").alias("hub"), F.sum("copies").alias("total"))
+        inside = lookup(cliques, totals, "clique", spread_by="set_id")
+        inside = inside.select("set_id", "hub", (F.col("total") - F.col("copies")).alias("n_links"))
+        return self.verified(ngram_sets.link_totals, ngram_sets.LINK_TOTALS, cliques).unionByName(inside)
+
+    def verified(self, report: Callable[..., Columns], result: str, cliques: DataFrame | None = None) -> DataFrame:
+        """What ``report`` makes of all links but those inside the ``cliques``."""
+        find = partial(ngram_sets.find_candidates, self._search.fewest_shared_draws())
+        candidates = materialize(map_groups(self._tiles(cliques), ["tile"], ["set_id"], find, ngram_sets.CANDIDATES))
+        verify = partial(ngram_sets.verify, self._n, self._search.threshold, report)
+        return map_groups(self._with_texts(candidates), ["tile", "group"], ["place"], verify, result)
+
+    def _with_texts(self, stored: DataFrame) -> DataFrame:
+        joined = lookup(self._texts, stored, _SET, "inner", spread_by="text_hash", source=self.sets, stored=True)
+        return joined.withColumn("text", or_empty("text"))
+
+    def _cliques(self) -> DataFrame:
+        """Deal each set into a small group of its largest crowd, and let every group find its own consensus."""
+        largest = F.max_by("bucket", F.struct("size", "bucket")).alias("bucket")
+        members = self._crowds.groupBy("set_id").agg(largest).join(self.sets.select(*_SET, "copies"), "set_id")
+        members = materialize(members)
+        n_groups = F.greatest(F.floor(F.count("*") / _SETS_PER_CONSENSUS), F.lit(1)).alias("n_groups")
+        dealt = lookup(members, members.groupBy("bucket").agg(n_groups), "bucket", spread_by="set_id")
+        dealt = materialize(dealt.withColumn("group", F.pmod(F.xxhash64("set_id"), "n_groups")))
+        find = partial(ngram_sets.find_cliques, self._n, self._search.threshold)
+        return map_groups(self._with_texts(dealt), ["bucket", "group"], [], find, ngram_sets.CLIQUES).distinct()
+
+    def _tiles(self, cliques: DataFrame | None) -> DataFrame:
+        """Each set in each tile of its buckets. A tile sets one part of a bucket against itself or another part.
+
+        A crowd's largest clique gets the last parts to itself, and those are not set against each other.
+        """
+        buckets = self._buckets.groupBy("set_id").agg(F.collect_set(F.struct("bucket", "size")).alias("buckets"))
+        members = self.sets.drop("draws").join(buckets, "set_id")
+        if cliques is None:
+            nothing = dict.fromkeys(["clique", "main_clique", "main_size"], F.lit(None).cast("bigint"))
+            members = members.select("*", F.inline("buckets")).withColumns(nothing)
+        else:
+            sizes = self._crowds.join(cliques, "set_id").groupBy("bucket", "clique").count()
+            main = F.max_by("clique", "count").alias("main_clique"), F.max("count").alias("main_size")
+            members = lookup(members, cliques.drop("copies"), _SET, spread_by="set_id", source=self.sets, stored=True)
+            members = members.select("*", F.inline("buckets"))
+            mains = materialize(sizes.groupBy("bucket").agg(*main))
+            members = lookup(members, mains, "bucket", spread_by="set_id", source=self._buckets, stored=True)
+
+        def parts_for(size: Column) -> Column:
+            return F.when(F.col("size") <= limit, 1).otherwise(F.greatest(F.ceil(2 * size / limit), F.lit(1)))
+
+        limit, luck, other = self._search.bucket_size, F.xxhash64("set_id"), F.col("other")
+        n_free = parts_for(F.col("size") - or_zero("main_size"))
+        n_main = F.when(F.isnull("main_size"), 0).otherwise(parts_for(F.col("main_size")))
+        in_main = F.col("clique") == F.col("main_clique")
+        part = F.when(in_main, n_free + F.pmod(luck, n_main)).otherwise(F.pmod(luck, n_free))
         return (
-            members.select("*", F.inline("buckets"))
+            members.withColumns({"part": part, "n_others": n_free + F.when(in_main, 0).otherwise(n_main)})
             .withColumn("earlier_buckets", F.filter("buckets.bucket", lambda bucket: bucket < F.col("bucket")))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-            .withColumn("tile", F.xxhash64("bucket", F.least(part, other), F.greatest(part, other)))
-            .withColumn("side", F.signum(part - other).cast("tinyint"))
-            .select("tile", "side", "set_id", "text_hash", "copies", "n_grams", "signature", "earlier_buckets")
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_others") - 1)))
+            .withColumn("tile", F.xxhash64("bucket", F.least("part", other), F.greatest("part", other)))
+            .withColumn("side", F.signum(F.col("part") - other).cast("tinyint"))
+            .withColumn("clique", F.coalesce("clique", F.lit(ngram_sets.NO_CLIQUE)))
+            .select("tile", "side", *_SET, "copies", "clique", "n_grams", "signature", "earlier_buckets")
         )
-
-
-def _ngrams(texts: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all n-grams, with repeats, and each text's offset among them. Every text has at least one."""
-    words = Words.of(texts.lowered())
-    offsets = offsets_of(np.maximum(words.counts - n + 1, 1))
-    hashes = np.zeros(offsets[-1], np.uint64)
-    hashes[np.repeat(words.counts >= n, np.diff(offsets))] = words.hash_windows(words.windows(n), n)
-    for size in range(1, n):
-        short = np.flatnonzero(words.counts == size)
-        hashes[offsets[short]] = words.hash_windows(words.offsets[short], size)
-    return hashes, offsets
-
-
-def _sketch(n: int, texts: Texts) -> Columns:
-    hashes, offsets = _ngrams(texts, n)
-    least = np.column_stack([np.minimum.reduceat(hashes * multiplier, offsets[:-1]) for multiplier in _MULTIPLIERS])
-    draws, rows = mixed(least).ravel(), N_DRAWS * np.arange(len(texts) + 1)
-    sums = [np.add.reduceat(values, offsets[:-1]).view(np.int64) for values in (hashes, mixed(hashes))]
-    return *sums, np.diff(offsets), lists(rows, draws.astype(np.int32)), Texts(draws.astype(np.uint8), rows).to_arrow()
-
-
-def _find_candidates(fewest_shared: int, batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
-    signatures = Texts.of(batch["signature"]).data.reshape(-1, N_DRAWS)
-    sides, n_grams = batch["side"].to_numpy(), batch["n_grams"].to_numpy()
-    earlier = batch["earlier_buckets"].flatten().to_numpy()
-    earlier_offsets = offsets_of(batch["earlier_buckets"].value_lengths().to_numpy())
-    found = []
-    for start, end in pairwise(offsets.tolist()):
-        bounds = earlier_offsets[start : end + 1]
-        if _all_share_one(earlier, bounds):
-            continue
-        is_candidate = (_shared_draws(signatures[start:end]) >= fewest_shared) & ~np.eye(end - start, dtype=bool)
-        if not is_candidate.any():
-            continue
-        is_candidate &= (sides[start:end, None] == -sides[start:end]) & (_overlaps(earlier, bounds) == 0)
-        for group, (members, partners) in enumerate(_bounded_groups(is_candidate, n_grams[start:end])):
-            masks = np.packbits(partners, axis=1)
-            found += [(start + member, group, place, masks[place].tobytes()) for place, member in enumerate(members)]
-    if found:
-        rows, groups, places, masks = zip(*found)
-        chosen = batch.select(["tile", "set_id", "text_hash", "copies"]).take(np.array(rows))
-        yield chosen["tile"], groups, places, *chosen.columns[1:], masks
-
-
-def _bounded_groups(is_candidate: np.ndarray, n_grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Divide the candidates among groups whose texts fit into a task: the members of each, and its candidates."""
-    labels = _component_labels(is_candidate)
-    for label in set(labels[is_candidate.any(axis=1)].tolist()):
-        connected = np.flatnonzero(labels == label)
-        sides = offsets_of(n_grams[connected])[:-1] // _GRAMS_PER_SIDE
-        for one, other in combinations_with_replacement(sorted(set(sides.tolist())), 2):
-            inside = (sides == one) | (sides == other)
-            members, side = connected[inside], sides[inside]
-            partners = is_candidate[members][:, members] & (side[:, None] + side == one + other)
-            if (needed := partners.any(axis=1)).any():
-                yield members[needed], partners[needed][:, needed]
-
-
-def _verify(
-    n: int, threshold: float, report: Callable[..., Columns], batch: pa.RecordBatch, offsets: np.ndarray
-) -> Iterator[Columns]:
-    # A row that the input repeats arrives several times in the same place.
-    firsts = np.union1d(run_offsets(batch["place"].to_numpy()), offsets)
-    for rows, groups in group_slices(batch.take(firsts[:-1]), np.searchsorted(firsts, offsets)):
-        hashes, bounds = _ngrams(Texts.of(rows["text"]), n)
-        ids, copies, masks = rows["set_id"].to_numpy(), rows["copies"].to_numpy(), Texts.of(rows["partners"])
-        reports = []
-        for start, end in pairwise(groups.tolist()):
-            packed = masks.data[masks.offsets[start] : masks.offsets[end]].reshape(end - start, -1)
-            shared = _overlaps(hashes, bounds[start : end + 1])
-            similarities = shared / (shared.diagonal()[:, None] + shared.diagonal() - shared)
-            similarities *= (similarities >= threshold) & np.unpackbits(packed, axis=1, count=end - start)
-            reports.append(report(ids[start:end], copies[start:end], similarities))
-        yield [*map(np.concatenate, zip(*reports))]
-
-
-def _link_totals(ids: np.ndarray, copies: np.ndarray, similarities: np.ndarray) -> Columns:
-    is_link = similarities > 0
-    linked = is_link.any(axis=1)
-    return ids[linked], ids[_component_labels(is_link)[linked]], is_link[linked] @ copies
-
-
-def _link_pairs(ids: np.ndarray, copies: np.ndarray, similarities: np.ndarray) -> Columns:
-    lefts, rights = np.nonzero(np.triu(similarities))
-    return ids[lefts], ids[rights], similarities[lefts, rights]
-
-
-def _all_share_one(values: np.ndarray, bounds: np.ndarray) -> bool:
-    """Whether the sets between the bounds, which hold no repeats, have a value in common."""
-    ordered, n_others = np.sort(values[bounds[0] : bounds[-1]]), len(bounds) - 2
-    return n_others == 0 or bool((ordered[n_others:] == ordered[:-n_others]).any())
-
-
-def _shared_draws(signatures: np.ndarray) -> np.ndarray:
-    step = max(_CELLS // signatures.size, 1)
-    blocks = (signatures[first : first + step, None] == signatures for first in range(0, len(signatures), step))
-    return np.concatenate([block.view(np.uint8).sum(axis=2, dtype=np.uint8) for block in blocks])
-
-
-def _overlaps(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """How many distinct values every two of the sets between the bounds share, as a product of 0/1 matrices."""
-    n_sets = len(bounds) - 1
-    _, columns = np.unique(values[bounds[0] : bounds[-1]], return_inverse=True)
-    cells = np.sort(columns * n_sets + np.repeat(np.arange(n_sets), np.diff(bounds)))
-    columns, owners = np.divmod(cells[run_offsets(cells)[:-1]], n_sets)
-    sizes, is_shared = np.bincount(owners, minlength=n_sets), np.bincount(columns) > 1
-    owners, columns = owners[is_shared[columns]], np.cumsum(is_shared)[columns[is_shared[columns]]] - 1
-    overlaps, width, n_columns = np.zeros((n_sets, n_sets)), max(_CELLS // n_sets, 1), int(is_shared.sum())
-    for first in range(0, n_columns, width):
-        inside = slice(*np.searchsorted(columns, [first, first + width]))
-        block = np.zeros((n_sets, min(width, n_columns - first)), np.float32)
-        block[owners[inside], columns[inside] - first] = 1
-        overlaps += block @ block.T
-    np.fill_diagonal(overlaps, sizes)
-    return overlaps
-
-
-def _component_labels(adjacent: np.ndarray) -> np.ndarray:
-    """For each node of a symmetric matrix, the first node that it is connected to."""
-    labels = np.arange(len(adjacent), dtype=np.int32)
-    while True:
-        lowest = np.where(adjacent, labels, labels[:, None]).min(axis=1)
-        if (lowest == labels).all():
-            return labels
-        np.minimum.at(lowest, labels, lowest.copy())
-        labels = lowest[lowest]

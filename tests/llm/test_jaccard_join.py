@@ -1,6 +1,7 @@
 """The chosen-path join finds exactly the links that comparing all pairs finds."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -23,15 +24,17 @@ def all_links(texts, n=5, threshold=0.8):
 def least_connected(nodes, edges):
     groups = {node: {node} for node in nodes}
     for a, b, *_ in edges:
-        joined = groups[a] | groups[b]
-        groups |= dict.fromkeys(joined, joined)
+        if b not in groups[a]:
+            joined = groups[a] | groups[b]
+            groups |= dict.fromkeys(joined, joined)
     return {node: min(group) for node, group in groups.items()}
 
 
 def expected_classes(texts):
     links = all_links(texts)
     classes = least_connected(range(len(texts)), links)
-    return [(i, classes[i], sum(i in link[:2] for link in links)) for i in range(len(texts))]
+    n_links = Counter(end for link in links for end in link[:2])
+    return [(i, classes[i], n_links[i]) for i in range(len(texts))]
 
 
 def edited(text, seed, n_edits):
@@ -56,6 +59,18 @@ def test_classes_and_link_counts(spark, texts):
     assert tuples(jaccard_join.similarity_classes(documents(spark, texts))) == expected_classes(texts)
 
 
+def test_cliques_in_a_crowd_change_no_class_and_no_count(spark, texts):
+    crowded = [*texts, *(edited(prose(1, 150), seed, 1) for seed in range(1000, 1150))]
+    found = jaccard_join.similarity_classes(documents(spark, crowded), search=ChosenPath(bucket_size=100))
+    assert tuples(found) == expected_classes(crowded)
+
+
+def test_a_large_crowd_of_near_copies_is_not_compared_pair_by_pair(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit(prose(1, 60)), "id"))
+    found = jaccard_join.similarity_classes(docs.toDF("doc_id", "text"))
+    assert tuples(found.groupBy("class_id", "n_links").count()) == [(0, 19_999, 20_000)]
+
+
 def test_pairs_when_buckets_are_split_further_and_tiled(spark, texts):
     distinct = [*dict.fromkeys(text.lower() for text in texts if text and text.strip())]
     found = jaccard_join.similar_pairs(documents(spark, distinct), search=ChosenPath(bucket_size=24))
