@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.numeric import or_zero, ratio
-from chalkline.operators.ordered import in_order
+from chalkline.operators.ordered import Sample, in_order
 
 HISTORY_FEATURES = (
     "prior_attempts",
@@ -61,8 +61,9 @@ def history_features(interactions: DataFrame, by_time: bool = False) -> DataFram
     shared_order = time_order() if by_time else [F.col("student_id"), *time_order()]
     counts = {"earlier": F.lit(1), "earlier_correct": F.col("correct")}
     rate = ratio(F.col("earlier_correct"), F.col("earlier"), UNKNOWN_ACCURACY)
+    sample = Sample.of(interactions.select("seq", "student_id", "skill_id", "question_id", "attempted_at")).stored()
     rows = (
-        in_order(interactions, ["student_id"], time_order())
+        in_order(interactions, ["student_id"], time_order(), sample=sample)
         .totals_before(**counts)
         .previous(F.col("hint_used"), ["hint_used_prev"])
         .rows()
@@ -75,6 +76,6 @@ def history_features(interactions: DataFrame, by_time: bool = False) -> DataFram
         )
     )
     for entity in ("skill", "question"):
-        groups = in_order(rows, [f"{entity}_id"], shared_order, source=interactions)
+        groups = in_order(rows, [f"{entity}_id"], shared_order, source=interactions, sample=sample)
         rows = groups.totals_before(**counts).rows().withColumn(f"{entity}_prior_accuracy", rate)
     return rows.select("seq", "student_id", "question_id", "skill_id", "correct", *HISTORY_FEATURES)

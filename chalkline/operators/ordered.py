@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from chalkline.functions.numeric import or_zero
+from chalkline.scratch import materialize
 from chalkline.session import shuffle_partitions, slice_rows
 
 # Bounds the sample that is collected and the slice summaries that are broadcast, whatever the input's size.
@@ -126,28 +127,54 @@ class OrderedGroups:
         return Window.partitionBy("_group").orderBy(_SLICE)
 
 
+@dataclass(frozen=True)
+class Sample:
+    """About ``size`` rows of a table, from which its ``n_slices`` are cut for any grouping and order."""
+
+    rows: DataFrame
+    size: int
+    n_slices: int
+
+    @classmethod
+    def of(cls, table: DataFrame) -> Sample:
+        """Count the table and draw rows by a hash of all its columns."""
+        spark, n_rows = table.sparkSession, table.count()
+        n_slices = min(n_rows // slice_rows(spark), _SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
+        size = min(n_slices * _SAMPLES_PER_SLICE, n_rows)
+        return cls(table.where(F.pmod(F.xxhash64("*"), F.lit(max(n_rows, 1))) < size), size, n_slices)
+
+    def stored(self) -> Sample:
+        """Draw the rows now, so that several orderings share one scan of the table."""
+        return replace(self, rows=materialize(self.rows)) if self.n_slices > 1 else self
+
+
 def in_order(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
     source: DataFrame | None = None,
     largest_group: int | None = None,
+    sample: Sample | None = None,
 ) -> OrderedGroups:
     """Group ``rows`` by ``keys``, which may be empty, and sort each group by ``order``, ascending.
 
     The order must tell any two rows of a group apart. The input is counted, sampled and summarised, so it
     should be cheap to scan. If it is not, pass as ``source`` a cheaper frame with the same rows and all
     the columns that the added ones are computed from. ``largest_group`` is a known bound on a group's
-    rows; if it fits into one slice, those extra scans are saved.
+    rows; if it fits into one slice, those extra scans are saved. To order one table in several ways, pass
+    each call the same stored ``sample`` of the columns that they group and order by.
     """
     keys = list(keys)
     sort_keys = {f"_by_{index}": F.col(by) if isinstance(by, str) else by for index, by in enumerate(order)}
     position = F.struct(*keys, *sort_keys)
     group_hash = f"xxhash64(0{''.join(f', `{key}`' for key in keys)})"
-    scanned = (rows if source is None else source).withColumns(sort_keys)
-    positions = scanned.select(position.alias("position"), F.expr(group_hash).alias("hash"))
-    groups_are_small = largest_group is not None and largest_group <= slice_rows(rows.sparkSession)
-    cuts = [] if groups_are_small else _choose_cuts(positions)
+
+    def located(table: DataFrame) -> DataFrame:
+        return table.withColumns(sort_keys).select(position.alias("position"), F.expr(group_hash).alias("hash"))
+
+    positions, cuts = located(rows if source is None else source), []
+    if largest_group is None or largest_group > slice_rows(rows.sparkSession):
+        cuts = _choose_cuts(replace(sample, rows=located(sample.rows)) if sample else Sample.of(positions))
 
     is_cut, slice_no = None, F.lit(0)
     if cuts or not keys:
@@ -166,22 +193,17 @@ def _add(inside: Column, carried: Column) -> Column:
     return or_zero(inside) + or_zero(carried)
 
 
-def _choose_cuts(positions: DataFrame) -> list[Row]:
+def _choose_cuts(positions: Sample) -> list[Row]:
     """The positions, as JSON, at which a new slice starts. Groups smaller than a slice are not cut."""
-    spark = positions.sparkSession
-    n_rows = positions.count()
-    n_slices = min(n_rows // slice_rows(spark), _SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
-    if n_slices <= 1:
+    if positions.n_slices <= 1:
         return []
-    sample_size = min(n_slices * _SAMPLES_PER_SLICE, n_rows)
     sample = (
-        positions.where(F.pmod(F.xxhash64("position"), F.lit(n_rows)) < sample_size)
-        .orderBy("position")
-        .limit(2 * sample_size)
+        positions.rows.orderBy("position")
+        .limit(2 * positions.size)
         .select("hash", F.to_json("position").alias("position"))
         .collect()
     )
-    step = sample_size // n_slices
+    step = positions.size // positions.n_slices
     return [cut for _, group in groupby(sample, lambda row: row.hash) for cut in list(group)[step::step]]
 
 
