@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
+from chalkline.operators.bloom import BloomFilter
 from chalkline.scratch import materialize
 from chalkline.session import auto_broadcast_bytes, broadcast_bytes, shuffle_partitions
 
@@ -29,8 +30,10 @@ def lookup(
     *,
     spread_by: str,
     source: DataFrame | None = None,
+    frequency: str | None = None,
     store_facts: bool = False,
     stored: bool = False,
+    few_match: bool = False,
 ) -> DataFrame:
     """``facts.join(table, keys, how)``, safe for frequent keys in the facts.
 
@@ -42,7 +45,11 @@ def lookup(
     from it, so a task that is run again sends every row to the same place.
 
     Finding the frequent keys reads the facts a second time. If that is costly, pass as ``source`` a cheap
-    frame in which the same keys are frequent, or, if there is none, set ``store_facts``.
+    frame in which the same keys are frequent, or name as ``frequency`` a column of the table that counts each
+    key's facts. If there is neither, set ``store_facts``.
+
+    Set ``few_match`` for wide facts, such as texts, of which most have no row in the table. A Bloom filter within
+    the same limit then keeps those out of the shuffle. A join that returns them scans the facts twice.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"A lookup is one of {_JOIN_TYPES}, not {how!r}")
@@ -54,8 +61,12 @@ def lookup(
         return facts.join(F.broadcast(table), keys, how)
     if store_facts:
         facts = materialize(facts)
-    salts = Salts.of(facts if source is None else source, keys)
-    return salts.one_each(facts, spread_by).join(salts.all_each(table), [*keys, salts.column], how).drop(salts.column)
+    salts = Salts.counted(table, keys, frequency) if frequency else Salts.of(facts if source is None else source, keys)
+    facts, unmatched = _sifted(facts, table, keys) if few_match else (facts, None)
+    joined = salts.one_each(facts, spread_by).join(salts.all_each(table), [*keys, salts.column], how).drop(salts.column)
+    if unmatched is None or how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -71,11 +82,15 @@ class Salts:
     @classmethod
     def of(cls, facts: DataFrame, keys: list[str]) -> Salts:
         """Give each key salts in proportion to its share of a sample."""
-        n_salts = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-        sampled = facts.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
-        share = F.col("count") / sampled.agg(F.sum("count")).scalar()
-        counted = sampled.select(*keys, F.ceil(share * n_salts).alias("_salts"))
-        return cls(keys, materialize(counted.where(F.col("_salts") > 1)))
+        return cls.counted(facts.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(*keys).count(), keys, "count")
+
+    @classmethod
+    def counted(cls, totals: DataFrame, keys: list[str], frequency: str) -> Salts:
+        """Give each key salts in proportion to its ``frequency`` in a table with one row per key."""
+        n_salts = _SALTS_PER_PARTITION * shuffle_partitions(totals.sparkSession)
+        share = F.col(frequency) / totals.agg(F.sum(frequency)).scalar()
+        shares = totals.select(*keys, F.ceil(share * n_salts).alias("_salts"))
+        return cls(keys, materialize(shares.where(F.col("_salts") > 1)))
 
     @property
     def column(self) -> str:
@@ -100,6 +115,15 @@ def planned_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _sifted(facts: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The facts that may match and those that cannot, or all of them and None if no filter fits."""
+    # Equal values hash alike only in one type, which is the one that a union of both sides has.
+    common = facts.select(*keys).unionByName(table.select(*keys)).schema
+    key = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
+    bloom = BloomFilter.of(table, key, broadcast_bytes(facts.sparkSession))
+    return bloom.split(facts, key) if bloom else (facts, None)
+
+
 def _row_bytes(schema: StructType) -> Column:
     """A row's size in a hash table: a word per column and two for bookkeeping, plus its variable-length values."""
     size = F.lit(8 * (len(schema) + 2)).cast("bigint")

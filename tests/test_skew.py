@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from chalkline.operators.bloom import BloomFilter
 from chalkline.operators.lookup import lookup
-from chalkline.operators.ordered import in_order
+from chalkline.operators.ordered import Sample, in_order
 from chalkline.session import BROADCAST_BYTES, SLICE_ROWS, changed_settings
 from tests.helpers import assert_same_rows, plan_of
 
@@ -79,6 +80,51 @@ def test_rows_without_a_key_are_spread_too(spark):
         assert largest_partition_share(lookup(facts, facts.groupBy("key").count(), "key", spread_by="id")) < 0.2
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_table_that_counts_the_facts_spreads_a_heavy_key_without_reading_them(spark):
+    facts = skewed_rows(spark, 50_000)
+    table, unreadable = facts.groupBy("key").count(), facts.where(F.isnull(F.assert_true(F.col("id") < 0)))
+    with changed_settings(spark, UNCOALESCED):
+        assert "_salt" in plan_of(lookup(unreadable, table, "key", spread_by="id", frequency="count"))
+        found = lookup(facts, table, "key", spread_by="id", frequency="count")
+        assert largest_partition_share(found) < 0.2
+        assert_same_rows(found, facts.join(table, "key", "left"))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_one_sample_cuts_a_table_for_several_orderings(spark):
+    rows = skewed_rows(spark, 5000)
+    with changed_settings(spark, UNCOALESCED):
+        sample = Sample.of(rows).stored()
+        for key, order in [("key", ["time", "id"]), ("time", ["value", "id"])]:
+            found = in_order(rows, [key], order, sample=sample).numbered("number").rows()
+            number = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+            assert_same_rows(found, rows.withColumn("number", number))
+            assert largest_partition_share(found) < 0.2
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_sifted_lookups_equal_plain_joins_even_between_types(spark, how):
+    facts = skewed_rows(spark, 6000).withColumn("id", F.col("id").cast("int"))
+    table = skewed_rows(spark, 9000).where(F.col("id") % 7 == 0).select("id", "key", F.col("value").alias("found"))
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES: "8k"}):
+        found = lookup(facts, table, ["id", "key"], how, spread_by="id", few_match=True)
+        expected = facts.join(table, ["id", "key"], how)
+        assert "_bitmap" in plan_of(found) and found.dtypes == expected.dtypes
+        assert_same_rows(found, expected)
+
+
+def test_a_bloom_filter_loses_no_key_and_keeps_to_its_size(spark):
+    members, key = spark.range(0, 200_000, 10), F.col("id")
+    for max_bytes, most_let_through in [(1 << 20, 0.01), (3 << 12, 0.12)]:
+        bloom = BloomFilter.of(members, key, max_bytes)
+        possible, impossible = bloom.split(spark.range(200_000), key)
+        assert bloom.blocks.agg(F.sum(F.octet_length("_bitmap"))).first()[0] <= max_bytes
+        assert impossible.where(key % 10 == 0).isEmpty()
+        assert possible.count() == 200_000 - impossible.count() <= 20_000 + most_let_through * 180_000
+    assert BloomFilter.of(members, key, 4096) is None
+
+
 def test_a_table_is_broadcast_only_if_its_texts_fit(spark):
     facts = spark.range(100).withColumn("key", F.col("id") % 10)
 
