@@ -78,10 +78,11 @@ def drop_near_duplicates(docs: DataFrame, n: int = NGRAM_WORDS, search: ChosenPa
     affected = materialize(ids.where(~F.col("stays") | (F.col("n_rows") > 1)))
     whole = unique_name()
     rows = docs.select("doc_id", F.struct("*").alias(whole))
-    kept = lookup(rows, affected.select("doc_id"), "doc_id", "left_anti", spread_by=f"{whole}.text", stored=True)
+    by_ids = partial(lookup, rows, keys="doc_id", spread_by=f"{whole}.text", stored=True, few_match=True)
+    kept = by_ids(affected.select("doc_id"), how="left_anti")
     repeated = affected.where("stays").select("doc_id")
     if not repeated.isEmpty():
-        repeats = lookup(rows, repeated, "doc_id", "left_semi", spread_by=f"{whole}.text", stored=True)
+        repeats = by_ids(repeated, how="left_semi")
         kept = kept.unionByName(repeats.groupBy("doc_id").agg(F.min_by(whole, or_empty(f"{whole}.text")).alias(whole)))
     return kept.select(f"{whole}.*")
 
@@ -120,7 +121,9 @@ class _Corpus:
         return map_groups(self._with_texts(candidates), ["tile", "group"], ["place"], verify, result)
 
     def _with_texts(self, stored: DataFrame) -> DataFrame:
-        joined = lookup(self._texts, stored, _SET, "inner", spread_by="text_hash", source=self.sets, stored=True)
+        joined = lookup(
+            self._texts, stored, _SET, "inner", spread_by="text_hash", source=self.sets, stored=True, few_match=True
+        )
         return joined.withColumn("text", or_empty("text"))
 
     def _cliques(self) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from chalkline.llm import jaccard_join
 from chalkline.llm.chosen_path import N_DRAWS, ChosenPath
 from chalkline.llm.components import connected_components
-from tests.helpers import frame, tuples
+from chalkline.session import BROADCAST_BYTES, changed_settings
+from tests.helpers import frame, plan_of, tuples
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents, prose
 
 
@@ -109,6 +110,15 @@ def test_one_row_of_each_class_stays_despite_repeats_nulls_and_clashing_columns(
     assert tuples(kept) == [(*row, "mine", "mine", "mine") for row in [(None, c), (1, None), (5, a), (8, b), (9, c)]]
 
 
+def test_beyond_the_broadcast_limit_a_bloom_filter_picks_the_texts_to_shuffle(spark):
+    originals = [prose(seed, 80) for seed in range(900)]
+    docs = documents(spark, [*originals, *(f"{text} more" for text in originals[:300])])
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES: "4k"}):
+        kept = jaccard_join.drop_near_duplicates(docs)
+        assert "_bitmap" in plan_of(kept)
+        assert tuples(kept) == list(enumerate(originals))
+
+
 def test_components_of_chains_stars_and_odd_edges(spark):
     edges = [(n, n + 1) for n in range(40)] + [(500, leaf) for leaf in range(100, 400)] + [(700, 600), (600, 700)]
     found = connected_components(frame(spark, [*edges, (900, 900), (901, None)], "a bigint, b bigint"))
