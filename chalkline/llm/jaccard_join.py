@@ -32,6 +32,8 @@ NGRAM_WORDS = 5
 
 _SET = ["set_id", "text_hash"]
 _SETS_PER_CONSENSUS = 32
+# A row that is repeated more often than this is reduced to one before its text travels.
+_HARMLESS_REPEATS = 3
 # Slices this small keep the hashes in the processor's cache while all the draws are made.
 _SKETCH_BYTES = 1 << 18
 
@@ -87,15 +89,24 @@ def drop_near_duplicates(docs: DataFrame, n: int = NGRAM_WORDS, search: ChosenPa
     return kept.select(f"{whole}.*")
 
 
+def _without_mass_repeats(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Texts are fetched by their id, so all repeats of a row would meet in one group. Collapse them in each task."""
+    frequent = materialize(ids.dropna().groupBy("doc_id").count().where(F.col("count") > _HARMLESS_REPEATS))
+    if frequent.isEmpty():
+        return texts
+    by_ids = partial(lookup, texts, frequent, "doc_id", spread_by="text_hash", source=ids, stored=True, few_match=True)
+    return by_ids("left_anti").unionByName(materialize(by_ids("left_semi").distinct()))
+
+
 class _Corpus:
     """The two sums that tell each of the ``rows`` its copies, the distinct ``sets``, and their buckets."""
 
     def __init__(self, docs: DataFrame, n: int, search: ChosenPath):
         self._n, self._search = n, search
         texts = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("text_hash"))
-        self._texts = texts.withColumnRenamed("doc_id", "set_id")
         sketches = add_from_texts(texts, partial(ngram_sets.sketch, n), ngram_sets.SKETCH, slice_bytes=_SKETCH_BYTES)
         sketches = materialize(sketches.drop("text"))
+        self._texts = _without_mass_repeats(texts, sketches.select("doc_id")).withColumnRenamed("doc_id", "set_id")
         first = F.min(F.struct(F.col("doc_id").alias("set_id"), "text_hash", "n_grams", "draws", "signature"))
         groups = sketches.where(F.isnotnull("doc_id")).groupBy("sum_1", "sum_2")
         sets = groups.agg(F.count("*").alias("copies"), first.alias("first")).select("*", "first.*").drop("first")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chalkline.llm import jaccard_join
 from chalkline.llm.chosen_path import N_DRAWS, ChosenPath
 from chalkline.llm.components import connected_components
+from chalkline.llm.tasks import map_groups
 from chalkline.session import BROADCAST_BYTES, changed_settings
 from tests.helpers import frame, plan_of, tuples
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents, prose
@@ -110,6 +111,21 @@ def test_one_row_of_each_class_stays_despite_repeats_nulls_and_clashing_columns(
     assert tuples(kept) == [(*row, "mine", "mine", "mine") for row in [(None, c), (1, None), (5, a), (8, b), (9, c)]]
 
 
+def test_thousands_of_repeats_of_a_row_do_not_meet_in_one_group(spark, monkeypatch):
+    group_sizes = []
+
+    def measured(rows, keys, *arguments):
+        group_sizes.append(rows.groupBy(*keys).count().agg(F.max("count")).first()[0])
+        return map_groups(rows, keys, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", measured)
+    text = prose(0, 200)
+    docs = frame(spark, [*[(1, text)] * 3000, (2, edited(text, 1, 1)), (3, prose(1, 200))], DOCS)
+    found = jaccard_join.similarity_classes(docs).groupBy("doc_id", "class_id", "n_links").count()
+    assert tuples(found) == [(1, 1, 3000, 3000), (2, 1, 3000, 1), (3, 3, 0, 1)]
+    assert max(group_sizes) == 2
+
+
 def test_beyond_the_broadcast_limit_a_bloom_filter_picks_the_texts_to_shuffle(spark):
     originals = [prose(seed, 80) for seed in range(900)]
     docs = documents(spark, [*originals, *(f"{text} more" for text in originals[:300])])
