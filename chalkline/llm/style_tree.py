@@ -62,26 +62,28 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     verdicts = keep_only_result(pages.sparkSession, lambda: _judge_layouts(sited.drop(whole), threshold))
     parsed = add_from_texts(
         sited, _blocks, "layout bigint, blocks array<struct<node: int, text: string>>", text="html", also=["host"]
-    ).select(whole, "layout", "blocks")
-    judged = lookup(parsed, verdicts, "layout", spread_by="blocks", store_facts=True, stored=True)
+    ).select(whole, "layout", "blocks", F.xxhash64(f"{whole}.url", "blocks").alias("luck"))
+    judged = lookup(parsed, verdicts, "layout", spread_by="luck", frequency="n_uses", stored=True)
     kept = F.filter("blocks", lambda block: F.substring("kept", block["node"] + 1, 1) == F.lit(b"\x01"))
     return judged.select(f"{whole}.*", F.array_join(kept["text"], " ").alias("text"))
 
 
 def _judge_layouts(pages: DataFrame, threshold: float) -> DataFrame:
-    """``layout``, and ``kept``, with one byte for each of its nodes."""
+    """``layout``, ``n_uses``, the number of its pages, and ``kept``, with one byte for each of its nodes."""
     outlines = add_from_texts(pages, _outline, _OUTLINE, text="html", also=["host"]).drop("host", "html")
-    outlines = materialize(outlines.withColumn("page", F.xxhash64("layout", "blocks")).dropDuplicates(["page"]))
-    layouts = outlines.select("layout", "nodes").dropDuplicates(["layout"])
-    places = layouts.select("layout", F.posexplode("nodes")).select("layout", "pos", "col.*").drop("link_chars")
+    copies = outlines.withColumn("page", F.xxhash64("layout", "blocks")).groupBy("page")
+    one_copy = [F.first(column).alias(column) for column in outlines.columns]
+    outlines = materialize(copies.agg(*one_copy, F.count("*").alias("n_uses")).drop("page"))
+    layouts = outlines.groupBy("layout").agg(F.sum("n_uses").alias("n_uses"), F.first("nodes").alias("nodes"))
+    places = layouts.select("layout", "n_uses", F.posexplode("nodes")).select("*", "col.*").drop("col", "link_chars")
 
     def prune(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
         nodes = batch.to_pylist()
         kept = [bytes(_kept_nodes(nodes[start:end], threshold)) for start, end in pairwise(offsets)]
-        yield batch["layout"].take(offsets[:-1]), kept
+        yield *batch.select(["layout", "n_uses"]).take(offsets[:-1]).columns, kept
 
     merged = lookup(places, _style_tree(outlines), "node", spread_by="layout")
-    return map_groups(merged, ["layout"], ["pos"], prune, "layout bigint, kept binary")
+    return map_groups(merged, ["layout"], ["pos"], prune, "layout bigint, n_uses bigint, kept binary")
 
 
 def _style_tree(outlines: DataFrame) -> DataFrame:
