@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from chalkline.llm.arrays import Texts, lists, offsets_of, ranges
 from chalkline.llm.tasks import Columns, add_from_texts, map_groups, or_empty, unique_name
 from chalkline.llm.tokens import ENCODING_SLICE_BYTES, shared_tokenizer
-from chalkline.scratch import materialize_and_measure
+from chalkline.scratch import materialize, materialize_and_measure
 
 SEQUENCE_TOKENS = 2048
 PIECES_PER_SHARD = 16_384
 
 # A shard whose pieces carry their ids has room for this many, which is 32 MB.
 _TOKENS_PER_SHARD = 8 << 20
+# So many pieces that no hash tells apart may share a shard.
+_HARMLESS_REPEATS = 256
 _LAST_RESORT, _CLOSED = 1 << 40, 1 << 50
 
 
@@ -61,13 +63,15 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_shard: i
 
     ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length is an
     error. Its other columns travel along, so drop ``ids`` if only the plan is needed. Pieces of equal
-    length are placed in the order of their ids, which makes the plan independent of the partitioning.
+    length are placed in the order of their ids, which makes the plan independent of the partitioning,
+    unless hundreds of documents share an id or have none. Then the pieces are dealt by row number.
     """
     misfit = F.count_if(~F.coalesce(F.col("length").between(1, capacity), F.lit(False)))
     pieces, measured = materialize_and_measure(pieces, n=F.count("*"), misfits=misfit)
     if measured["misfits"]:
         raise ValueError(f"{measured['misfits']} pieces have no length from 1 to {capacity}.")
-    return _pack_in_shards(pieces.drop("sequence_id", "offset"), capacity, measured["n"] / pieces_per_shard)
+    names = pieces.select("doc_id", "piece")
+    return _pack_in_shards(pieces.drop("sequence_id", "offset"), names, capacity, measured["n"] / pieces_per_shard)
 
 
 def pack_documents(
@@ -79,7 +83,8 @@ def pack_documents(
     """
     n_docs, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length(or_empty("text")))).first()
     pieces = cut_into_pieces(docs, capacity, end_id, tokenizer_path)
-    return _pack_in_shards(pieces, capacity, max(n_docs / PIECES_PER_SHARD, (n_bytes or 0) / _TOKENS_PER_SHARD))
+    shards_needed = max(n_docs / PIECES_PER_SHARD, (n_bytes or 0) / _TOKENS_PER_SHARD)
+    return _pack_in_shards(pieces, docs.select("doc_id"), capacity, shards_needed)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -125,7 +130,8 @@ def sum_of_squares(lengths: list[int], capacity: int, spare_bins: int = 0) -> np
     return plan
 
 
-def _pack_in_shards(pieces: DataFrame, capacity: int, shards_needed: float) -> DataFrame:
+def _pack_in_shards(pieces: DataFrame, names: DataFrame, capacity: int, shards_needed: float) -> DataFrame:
+    """``names`` is a cheap frame that repeats a row as often as pieces share their id and number."""
     n_shards, shard = max(math.ceil(shards_needed), 1), unique_name()
 
     def pack_shards(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
@@ -134,7 +140,11 @@ def _pack_in_shards(pieces: DataFrame, capacity: int, shards_needed: float) -> D
             bins, places = _pack_shard(rows["length"].to_numpy(), capacity)
             yield *rows.columns[:-1], bins * n_shards + rows[shard][0].as_py(), places
 
-    dealt = pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_shards)))
+    if n_shards == 1 or names.groupBy(*names.columns).count().where(F.col("count") > _HARMLESS_REPEATS).isEmpty():
+        dealt = pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_shards)))
+    else:
+        # Row numbers can change when a task is run again, so they are stored before the shuffle relies on them.
+        dealt = materialize(pieces.withColumn(shard, F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_shards)))
     result = f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint"
     return map_groups(dealt, [shard], [F.desc("length"), "doc_id", "piece"], pack_shards, result)
 
