@@ -57,12 +57,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
     linked = links.select(F.explode(F.array("url", "target")).alias("url")).distinct()
     urls = crawled.select("page_id", "url", F.lit(True).alias("is_page")).unionByName(linked, allowMissingColumns=True)
+    # A redirector's links share one host and path and have no page id, so only the whole URL tells them apart.
+    urls = urls.withColumn("luck", F.hash("page_id", "url"))
     ruled = materialize(_apply_rules(urls, rules).withColumn("node", _address(F.col("url"))))
     edges = links.select(_address(F.col("url")).alias("a"), _address(F.col("target")).alias("b"))
-    grouped = lookup(ruled, connected_components(edges), "node", spread_by="page_id", stored=True)
+    grouped = lookup(ruled, connected_components(edges), "node", spread_by="luck", stored=True)
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
     blocked = grouped.where(F.col("verdict") == BLOCK).groupBy("component").agg(F.min("url").alias("blocked_alias"))
-    return lookup(grouped.where("is_page"), blocked, "component", spread_by="page_id").select(
+    return lookup(grouped.where("is_page"), blocked, "component", spread_by="luck").select(
         "page_id",
         "host",
         "path",
@@ -88,14 +90,14 @@ def _apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         raise ValueError(f"{measured['unknown']} rules have a verdict other than {ALLOW!r} or {BLOCK!r}.")
     urls = urls.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     parents = [F.substring_index("host", ".", -labels) for labels in range(1, (measured["labels"] or 1) + 1)]
-    places = urls.select("host", "path", F.explode(F.array_distinct(F.array(*parents))).alias("domain"))
+    places = urls.select("host", "path", "luck", F.explode(F.array_distinct(F.array(*parents))).alias("domain"))
     lengths = rules.select("domain", F.length("prefix").alias("length")).distinct()
-    cut = lookup(places, lengths, "domain", "inner", spread_by="path").withColumn("prefix", F.left("path", "length"))
-    fitting = lookup(cut, rules.distinct(), ["domain", "prefix"], "inner", spread_by="path")
+    cut = lookup(places, lengths, "domain", "inner", spread_by="luck").withColumn("prefix", F.left("path", "length"))
+    fitting = lookup(cut, rules.distinct(), ["domain", "prefix"], "inner", spread_by="luck")
     rule = F.concat("domain", "prefix")
     best = F.max(F.struct(F.length(rule), F.col("verdict") == ALLOW, rule.alias("rule"), "verdict")).alias("best")
     winners = fitting.groupBy("host", "path").agg(best).select("host", "path", "best.rule", "best.verdict")
-    return lookup(urls, winners, ["host", "path"], spread_by="page_id")
+    return lookup(urls, winners, ["host", "path"], spread_by="luck")
 
 
 def _url_part(url: Column, group: int) -> Column:

@@ -116,6 +116,15 @@ def test_blocks_reach_all_aliases_but_those_that_a_rule_allows(spark):
     assert by_id(judged, "blocked_alias", "page_id")[:3] == [None, cases[0][0], None]
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_blocked_redirector_with_many_links_blocks_their_targets_under_salted_joins(spark):
+    targets = [f"http://site{n}.example/" for n in range(1000)]
+    links = [(f"http://bad.example/out?to={n}", target) for n, target in enumerate(targets[:900])]
+    rules, redirects = frame(spark, RULES, urls.RULE_SCHEMA), frame(spark, links, "url string, target string")
+    judged = urls.judge_urls(pages(spark, [(target, "") for target in targets]), rules, redirects)
+    assert by_id(judged, "verdict", "page_id") == ["block"] * 900 + ["allow"] * 100
+
+
 def test_an_unknown_verdict_is_an_error(spark):
     with pytest.raises(ValueError, match="verdict"):
         urls.judge_urls(pages(spark, []), frame(spark, [("maybe", "org", "/")], urls.RULE_SCHEMA))
