@@ -65,12 +65,13 @@ class QualityModel:
         ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Labels with a null are ignored,
         and a document with both labels is bad. The trees grow, without seeing the labels' values, on a
         uniform sample of at most ``n_trees * rows_per_tree`` of these rows. The threshold is the one that
-        misjudges the fewest of all of them. Without any bad label, the forest rejects nothing.
+        misjudges the fewest of all of them. Without any bad label, the forest rejects nothing. A repeated
+        row counts once, so that it can neither fill the sample nor outvote the other labels.
         """
         verdicts = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.min("quality").alias("quality"))
         passed = statistics.where(~F.col("base_failed")).select("doc_id", F.struct(*_STATISTICS).alias("counts"))
         with scratch_scope():
-            labelled, measured = materialize_and_measure(passed.join(verdicts, "doc_id"), n=F.count("*"))
+            labelled, measured = materialize_and_measure(passed.distinct().join(verdicts, "doc_id"), n=F.count("*"))
             luck, size = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(measured["n"] + 1)), n_trees * rows_per_tree
             sample = labelled.where(luck < 2 * size).orderBy(luck, "counts").limit(size)
             points = _features(sample.select("counts.*").toArrow().columns)

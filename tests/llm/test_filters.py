@@ -45,6 +45,17 @@ def test_without_bad_labels_only_the_fixed_rules_reject(spark, labels):
     assert tuples(kept) == [(*row, "mine") for row in passing]
 
 
+def test_a_much_repeated_row_changes_neither_the_forest_nor_its_threshold(spark):
+    texts = [*(prose(seed, 80) for seed in range(60)), *(JUNK[seed % 3](prose(seed, 80)) for seed in range(12))]
+    labels = frame(spark, [(n, int(n <= 60)) for n in range(len(texts))], SCHEMAS["labels"])
+    once, repeated = (
+        quality.QualityModel.fit(quality.rule_statistics(frame(spark, [*enumerate(texts), *more], DOCS)), labels)
+        for more in ([], [(60, texts[60])] * 2000)
+    )
+    assert once.threshold == repeated.threshold < 1
+    assert np.array_equal(once.forest.cuts, repeated.forest.cuts)
+
+
 @pytest.fixture
 def benchmark(spark):
     rows = [(1, ITEM), (1, ITEM), (2, f"Say: {ITEM}"), (3, "Größe"), (None, "no id"), (4, None), (5, "...")]
