@@ -22,7 +22,9 @@ SUPPORT = 0.35
 DOUBT = 0.25
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_HEXTET = "[0-9A-Fa-f]{1,4}+"
 _PLAIN_CARD = "(?<![0-9])[0-9]{4}(?:[0-9]{11,12}|(?:[ -][0-9]{4}){3})(?![0-9])"
+_IP_WORDS = "ip|address|host|server|client|login"
 _CARD_WORDS = "card|credit|debit|visa|mastercard|amex"
 _PHONE_WORDS = "phone|telephone|tel|call|mobile|fax"
 _DOUBTING_WORDS = "version|order|invoice|serial|tracking|isbn|sku"
@@ -65,6 +67,12 @@ def passes_mod_97(match: Column) -> Column:
     return F.length(rotated).between(15, 34) & (F.aggregate(F.split(rotated, ""), F.lit(0), append) == 1)
 
 
+def is_ipv6(match: Column) -> Column:
+    """Whether the match has eight groups, or one ``::`` and three to seven; fewer are likelier a slice in code."""
+    n_groups, n_gaps = F.regexp_count(match, F.lit(_HEXTET)), F.regexp_count(match, F.lit("::"))
+    return F.when(n_gaps == 0, n_groups == 8).otherwise((n_gaps == 1) & (n_groups < 8))
+
+
 RECOGNIZERS = (
     Recognizer(
         "email",
@@ -77,7 +85,7 @@ RECOGNIZERS = (
         "ip",
         r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
         0.75,
-        "ip|address|host|server|client|login",
+        _IP_WORDS,
         lambda match: match.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"),
     ),
     Recognizer("card", "[0-9](?:[ -]?[0-9])++", 0.8, _CARD_WORDS, passes_luhn),
@@ -103,6 +111,14 @@ RECOGNIZERS = (
         "iban|account|bank|transfer",
         passes_mod_97,
     ),
+    Recognizer(
+        "ipv6",
+        rf"(?<![\w:]){_HEXTET}(?:::?{_HEXTET}){{2,7}}+(?![:.]?\w)",
+        0.75,
+        f"ipv6|{_IP_WORDS}",
+        is_ipv6,
+        cue=":[0-9A-Fa-f]",
+    ),
     Recognizer(
         "ssn",
         r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",

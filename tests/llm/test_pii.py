@@ -69,6 +69,9 @@ def test_checksums_confirm_and_context_decides(spark):
         "born on 3.4.1990": [("birth_date", 0.55)],
         "server 10.0.0.1": [("ip", 1.0)],
         "version 10.0.0.1": [("ip", 0.5)],
+        "from 2001:db8:0:0:8:800:200C:417A.": [("ipv6", 0.75)],
+        "client [2001:db8::1]:443": [("ipv6", 1.0)],
+        "12:30:45, a[1::2], std::cafe::add, 1::2::3, 00:00:5e:00:53:01, 1:2:3:4:5:6:7:8:9": [],
     }
     found = [[(span["kind"], span["score"]) for span in spans] for spans in spans_of(spark, list(cases))]
     assert dict(zip(cases, found)) == cases
