@@ -7,27 +7,22 @@ unless the session sets ``spark.sql.execution.arrow.maxBytesPerBatch`` itself, i
 from __future__ import annotations
 
 import uuid
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from functools import cache
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext, SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chalkline.llm.arrays import Texts, run_offsets
+from chalkline.workers import prepare_workers
 
 SLICE_BYTES = 1 << 20
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
-
 Columns = Sequence[np.ndarray | pa.Array | Sequence]
 
 
@@ -59,7 +54,7 @@ def add_from_texts(
 
     Only the named columns reach Python, and nothing is shuffled.
     """
-    _prepare(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(added)
     arrow_schema = to_arrow_schema(schema)
 
@@ -114,7 +109,7 @@ def group_slices(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[tuple[p
 
 
 def _map(rows: DataFrame, regroup: Callable, compute: Callable, result: str) -> DataFrame:
-    _prepare(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(result))
 
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,22 +129,3 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
         for values, field in zip(columns, schema, strict=True)
     ]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
-
-
-def _prepare(spark: SparkSession) -> None:
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    _ship_library(spark.sparkContext)
-
-
-@cache
-def _ship_library(context: SparkContext) -> None:
-    """Send the library's source to the executors once, so that it need not be installed there."""
-    package = Path(__file__).parents[1]
-    if package.is_dir():
-        archive = Path(SparkFiles.getRootDirectory(), unique_name(), f"{package.name}{unique_name()}.zip")
-        archive.parent.mkdir()
-        with zipfile.ZipFile(archive, "w") as files:
-            for source in package.rglob("*.py"):
-                files.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-        context.addPyFile(archive.as_uri())

@@ -1,15 +1,16 @@
 """The eight correctness classifiers and their settings.
 
-Six are MLlib estimators. The majority baseline and Gaussian naive Bayes are one aggregate each, and
-predict with a SQL expression.
+The majority baseline and Gaussian naive Bayes are one aggregate each, and predict with a SQL expression. The
+others are MLlib estimators or, where those need too much time or disk on a large log, passes over compact blocks.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -19,23 +20,23 @@ from pyspark.ml.classification import (
     LinearSVC,
     LogisticRegression,
     MultilayerPerceptronClassifier,
-    RandomForestClassifier,
 )
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from chalkline.concurrency import run_concurrently
+from chalkline.ml.array_model import SCORE
+from chalkline.ml.blocks import Blocks
+from chalkline.ml.forest import grow_forest
 from chalkline.ml.preprocessing import FEATURES, Layout, assembled
+from chalkline.ml.trees import in_bins
 from chalkline.scratch import checkpointed
 
 LABEL = "label"
-SCORE = "score"
 ROW_ID = "row_id"
 
 _SMALL_TASK_ROWS, _LARGE_TASK_ROWS, _SMALL_TASKS = 1 << 16, 1 << 20, 64
-_GROVES = 8
 _VARIANCE_SMOOTHING = 1e-9
 
 
@@ -57,14 +58,17 @@ class Examples:
 
     @cached_property
     def vectors(self) -> DataFrame:
-        """The labels and vectors, checkpointed once, so that no iteration ships or repeats the plan behind them."""
-        return self.vectors_of(self.rows)
+        """The labels and vectors, checkpointed once, so that no iteration ships or repeats the plan behind them.
 
-    def vectors_of(self, rows: DataFrame) -> DataFrame:
-        """As :attr:`vectors`, for another division of the rows. Each task's rows are put in the ``order``."""
-        ordered = rows.sortWithinPartitions(*self.order, LABEL) if self.order else rows
+        Each task's rows are put in the ``order``.
+        """
+        ordered = self.rows.sortWithinPartitions(*self.order, LABEL) if self.order else self.rows
         return checkpointed(assembled(ordered.drop(FEATURES), self.inputs).select(LABEL, FEATURES))
 
+    def in_bins(self) -> AbstractContextManager[tuple[Blocks, np.ndarray]]:
+        """The rows as blocks with one byte per input, and the thresholds between the bins."""
+        return in_bins(self.rows, self.n_rows, ROW_ID, LABEL, self.inputs)
+
     def in_fewer_tasks(self, factor: int) -> DataFrame:
         """The vectors in larger tasks, for a fit that would spend longer on merging tasks' results than on rows."""
         return self.vectors.coalesce(math.ceil(training_tasks(self.n_rows) / factor))
@@ -131,33 +135,8 @@ def _decision_tree(examples: Examples) -> list[Transformer]:
 
 
 def _random_forest(examples: Examples) -> list[Transformer]:
-    """Eighty independent trees, grown as eight equal groves side by side.
-
-    Every task sends statistics for every open node, and a deep forest has very many. Giving each grove an
-    eighth of the tasks cuts that traffic, and one grove works while another chooses its splits.
-    """
-    spark = examples.rows.sparkSession
-    # Merging tasks would follow where their rows lie on the cluster, and the trees' draws with it. A hash does not.
-    n_tasks = math.ceil(training_tasks(examples.n_rows) / _GROVES)
-    rows = examples.vectors_of(examples.rows.repartition(n_tasks, ROW_ID))
-
-    def grow(grove: int) -> Transformer:
-        forest = RandomForestClassifier(
-            numTrees=80 // _GROVES,
-            maxDepth=14,
-            minInstancesPerNode=50,
-            featureSubsetStrategy="sqrt",
-            cacheNodeIds=True,
-            # The input is checkpointed and only fourteen short steps follow it.
-            checkpointInterval=-1,
-            seed=int(np.random.default_rng([examples.seed, grove]).integers(2**31)),
-            rawPredictionCol=f"votes_{grove}",
-            probabilityCol=f"probability_{grove}",
-            predictionCol=f"prediction_{grove}",
-        )
-        return forest.fit(rows)
-
-    return run_concurrently(spark, [partial(grow, grove) for grove in range(_GROVES)])
+    with examples.in_bins() as binned:
+        return [grow_forest(*binned, examples.inputs, n_trees=80, max_depth=14, min_leaf_rows=50, seed=examples.seed)]
 
 
 def _gradient_boosting(examples: Examples) -> list[Transformer]:

@@ -12,11 +12,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalkline.ml.array_model import SCORE
 from chalkline.ml.classifiers import (
     CLASSIFIERS_BY_NAME,
     LABEL,
     ROW_ID,
-    SCORE,
     TREE_CLASSIFIERS,
     Classifier,
     Examples,
