@@ -16,7 +16,6 @@ from itertools import pairwise
 import numpy as np
 from pyspark.ml import Transformer
 from pyspark.ml.classification import (
-    GBTClassifier,
     LinearSVC,
     LogisticRegression,
     MultilayerPerceptronClassifier,
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 
 from chalkline.ml.array_model import SCORE
 from chalkline.ml.blocks import Blocks
+from chalkline.ml.boosting import boost_trees
 from chalkline.ml.forest import grow_forest
 from chalkline.ml.preprocessing import FEATURES, Layout, assembled
 from chalkline.ml.trees import in_bins
@@ -140,8 +140,9 @@ def _random_forest(examples: Examples) -> list[Transformer]:
 
 
 def _gradient_boosting(examples: Examples) -> list[Transformer]:
-    boosting = GBTClassifier(maxIter=120, stepSize=0.05, maxDepth=3, subsamplingRate=0.8, seed=examples.seed)
-    return [boosting.fit(examples.vectors)]
+    settings = {"n_rounds": 120, "learning_rate": 0.05, "max_depth": 3, "row_share": 0.8}
+    with examples.in_bins() as binned:
+        return [boost_trees(*binned, examples.inputs, **settings, seed=examples.seed)]
 
 
 def network(examples: Examples) -> MultilayerPerceptronClassifier:

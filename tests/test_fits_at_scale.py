@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from chalkline.ml import classifiers
 from chalkline.ml.blocks import BLOCK_ROWS, in_blocks
+from chalkline.ml.boosting import boost_trees
 from chalkline.ml.model import training_on
 from chalkline.ml.preprocessing import FeatureSet
+from chalkline.ml.trees import DRAWS, draws, in_bins
 from tests.helpers import tuples
 
 STEP_FEATURES = FeatureSet("id", "result", ["x", "noise"], [])
@@ -54,3 +56,17 @@ def test_a_forest_finds_the_leaf_shares_without_a_copy_of_the_rows_as_vectors(sp
     assert model.importances()[0]["feature"] == "x" and model.importances()[0]["importance"] > 0.99
     leaves = model.fitted.stages[0].arrays()["leaves"]
     assert leaves.shape == (80, 1 << 14) and len({tree.tobytes() for tree in leaves}) == 80
+
+
+def test_boosting_equals_the_direct_recursion_on_each_rounds_rows(spark):
+    rows = steps(spark, 80_000).withColumn("x", F.col("x") % 2)
+    with in_bins(rows, 80_000, "id", "result", ["x"]) as binned:
+        model = boost_trees(*binned, ["x"], n_rounds=12, learning_rate=0.05, max_depth=2, row_share=0.8, seed=1)
+    table, log_odds = rows.withColumn("hash", F.xxhash64("id")).toPandas(), np.zeros(2)
+    for number in range(12):
+        drawn = table[draws(table.hash.to_numpy().astype(np.uint32), 1, number) < 0.8 * DRAWS]
+        assert len(drawn) == pytest.approx(64_000, rel=0.01)
+        residuals = drawn.groupby("x").result.mean().to_numpy() - 1 / (1 + np.exp(-log_odds))
+        log_odds += 4 * residuals * (0.05 if number else 1)
+    found = [score for _, score in tuples(model.transform(rows).select("x", "score").distinct())]
+    assert found == pytest.approx(1 / (1 + np.exp(-log_odds)), abs=1e-5)
