@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from chalkline.ml import classifiers
 from chalkline.ml.blocks import BLOCK_ROWS, in_blocks
 from chalkline.ml.boosting import boost_trees
+from chalkline.ml.correctness import TrainLog, feature_importance
 from chalkline.ml.model import training_on
 from chalkline.ml.preprocessing import FeatureSet
 from chalkline.ml.trees import DRAWS, draws, in_bins
@@ -29,6 +30,11 @@ def vector_copies(monkeypatch):
     return stored
 
 
+@pytest.fixture(scope="module")
+def log(awkward):
+    return TrainLog.of(awkward["answers"], awkward["question_meta"], awkward["student_meta"])
+
+
 def steps(spark, n_rows):
     """Rows whose share correct rises with ``x`` through ``STEP_SHARES``, whatever their ``noise``."""
     result = "int((id div 4) % 10 < 6 + id % 4) AS result"
@@ -70,3 +76,9 @@ def test_boosting_equals_the_direct_recursion_on_each_rounds_rows(spark):
         log_odds += 4 * residuals * (0.05 if number else 1)
     found = [score for _, score in tuples(model.transform(rows).select("x", "score").distinct())]
     assert found == pytest.approx(1 / (1 + np.exp(-log_odds)), abs=1e-5)
+
+
+def test_importances_store_vectors_for_the_single_tree_alone(log, vector_copies):
+    found = feature_importance(log, [classifiers.DECISION_TREE, classifiers.RANDOM_FOREST]).toPandas()
+    assert len(vector_copies) == 1
+    assert found.groupby("model").importance.sum().tolist() == pytest.approx([1, 1]) and len(found) == 30
