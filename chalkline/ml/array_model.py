@@ -65,5 +65,10 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
+def log_loss(log_odds: np.ndarray, labels: np.ndarray) -> float:
+    """The summed log loss of 0/1 labels."""
+    return (np.maximum(log_odds, 0) - labels * log_odds + np.log(1 + np.exp(-np.abs(log_odds)))).sum(dtype=float)
+
+
 def _decoded(encoded: str) -> Arrays:
     return dict(np.load(io.BytesIO(base64.b64decode(encoded))))

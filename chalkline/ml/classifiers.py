@@ -11,7 +11,6 @@ from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 from pyspark.ml import Transformer
@@ -26,9 +25,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from chalkline.ml.array_model import SCORE
-from chalkline.ml.blocks import Blocks
+from chalkline.ml.blocks import Blocks, in_blocks
 from chalkline.ml.boosting import boost_trees
+from chalkline.ml.descent import advanced
 from chalkline.ml.forest import grow_forest
+from chalkline.ml.network import Network, initial_weights, pack_inputs, train
 from chalkline.ml.preprocessing import FEATURES, Layout, assembled
 from chalkline.ml.trees import in_bins
 from chalkline.scratch import checkpointed
@@ -148,24 +149,21 @@ def _gradient_boosting(examples: Examples) -> list[Transformer]:
 def network(examples: Examples) -> MultilayerPerceptronClassifier:
     """An unfitted network with two hidden layers of 32 and 16 sigmoid units."""
     layers = [len(examples.inputs), 32, 16, 2]
-    weights = _initial_weights(layers, examples.seed)
+    weights = initial_weights(layers, examples.seed)
     return MultilayerPerceptronClassifier(layers=layers, initialWeights=weights, seed=examples.seed)
 
 
+def network_sizes(examples: Examples) -> list[int]:
+    """The units per layer: the inputs, two hidden layers and the two classes."""
+    return [len(examples.inputs), 32, 16, 2]
+
+
 def _neural_network(examples: Examples) -> list[Transformer]:
-    return [network(examples).setMaxIter(50).setTol(1e-4).fit(examples.vectors)]
-
-
-def _initial_weights(layers: list[int], seed: int) -> np.ndarray:
-    """Weights under which every sigmoid starts centred and responsive, which halves the iterations needed."""
-    random = np.random.default_rng(seed)
-    parts = []
-    for depth, (n_in, n_out) in enumerate(pairwise(layers)):
-        # A sigmoid shrinks its input fourfold and shifts it by a half; the next hidden layer undoes both.
-        gain = 4.0 if 0 < depth < len(layers) - 2 else 1.0
-        weights = random.normal(0.0, gain / math.sqrt(n_in), (n_in, n_out))
-        parts += [(weights - weights.mean(axis=0) if depth else weights).ravel(), np.zeros(n_out)]
-    return np.concatenate(parts)
+    sizes = network_sizes(examples)
+    start = initial_weights(sizes, examples.seed)
+    with in_blocks(examples.rows, examples.n_rows, LABEL, examples.inputs, pack_inputs) as blocks:
+        weights = advanced(train(blocks, examples.n_rows, sizes, start, tolerance=1e-4), start, n_iterations=50)
+    return [Network.of(examples.inputs, sizes=sizes, weights=weights)]
 
 
 def _naive_bayes(examples: Examples) -> list[Transformer]:

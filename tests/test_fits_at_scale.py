@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chalkline.ml import classifiers
+from chalkline.ml import classifiers, network
 from chalkline.ml.blocks import BLOCK_ROWS, in_blocks
 from chalkline.ml.boosting import boost_trees
 from chalkline.ml.correctness import TrainLog, feature_importance
@@ -82,3 +82,25 @@ def test_importances_store_vectors_for_the_single_tree_alone(log, vector_copies)
     found = feature_importance(log, [classifiers.DECISION_TREE, classifiers.RANDOM_FOREST]).toPandas()
     assert len(vector_copies) == 1
     assert found.groupby("model").importance.sum().tolist() == pytest.approx([1, 1]) and len(found) == 30
+
+
+def test_the_networks_gradient_is_that_of_its_scores_log_loss():
+    random, sizes = np.random.default_rng(0), [3, 5, 4, 2]
+    inputs, labels = random.normal(size=(3, 2500)), random.integers(2, size=2500, dtype=np.uint8)
+    weights = random.normal(size=len(network.initial_weights(sizes, 0)))
+
+    def loss(at):
+        chances = network.Network.score({"weights": at, "sizes": sizes}, inputs)
+        return -np.log(np.where(labels, chances, 1 - chances)).sum()
+
+    slopes = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-5 for nudge in 1e-5 * np.eye(len(weights))]
+    found = network._loss_and_gradient({"labels": labels, **network.pack_inputs(inputs)}, weights, sizes)
+    assert found == pytest.approx([loss(weights), *slopes], rel=1e-4, abs=1e-3)
+
+
+def test_the_network_finds_the_shares_without_a_copy_of_the_rows_as_vectors(spark, vector_copies):
+    rows = steps(spark, 4000)
+    with training_on(rows, 4000, STEP_FEATURES) as trainer:
+        model = trainer.fit(classifiers.NEURAL_NETWORK)
+    assert not vector_copies
+    assert mean_scores(model, rows) == pytest.approx(STEP_SHARES, abs=0.01)
