@@ -14,11 +14,7 @@ from functools import cached_property
 
 import numpy as np
 from pyspark.ml import Transformer
-from pyspark.ml.classification import (
-    LinearSVC,
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
-)
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, Row
@@ -146,13 +142,6 @@ def _gradient_boosting(examples: Examples) -> list[Transformer]:
         return [boost_trees(*binned, examples.inputs, **settings, seed=examples.seed)]
 
 
-def network(examples: Examples) -> MultilayerPerceptronClassifier:
-    """An unfitted network with two hidden layers of 32 and 16 sigmoid units."""
-    layers = [len(examples.inputs), 32, 16, 2]
-    weights = initial_weights(layers, examples.seed)
-    return MultilayerPerceptronClassifier(layers=layers, initialWeights=weights, seed=examples.seed)
-
-
 def network_sizes(examples: Examples) -> list[int]:
     """The units per layer: the inputs, two hidden layers and the two classes."""
     return [len(examples.inputs), 32, 16, 2]

@@ -8,13 +8,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.ml.classifiers import LABEL, NEURAL_NETWORK, network
+from chalkline.ml.blocks import in_blocks
+from chalkline.ml.classifiers import LABEL, NEURAL_NETWORK, network_sizes
 from chalkline.ml.correctness import ANSWER_FEATURES, TrainLog
+from chalkline.ml.descent import advanced
 from chalkline.ml.metrics import roc_auc
 from chalkline.ml.model import Model, training_on
+from chalkline.ml.network import Network, count_hits, initial_weights, pack_inputs, train
 from chalkline.operators.priors import CATEGORICAL_FEATURES
 from chalkline.operators.sampling import DEFAULT_SEED, stratified_split
-from chalkline.scratch import cached
 from chalkline.sources.results import small_table
 
 MAX_ROUNDS = 50
@@ -23,6 +25,7 @@ VALIDATION_SHARE = 0.1
 MIN_GAIN, PATIENCE = 1e-4, 5
 
 _ITERATIONS_PER_ROUND = 4
+_TOLERANCE = 1e-6
 _COURSE_SCHEMA = (
     "round_no int, n_fit bigint, n_validation bigint, validation_accuracy double, kept boolean, test_auc double"
 )
@@ -43,22 +46,23 @@ class StoppedNetwork:
         answers = stratified_split(log.answers, "answer_id", "is_correct", VALIDATION_SHARE, seed)
         to_fit, set_aside = (answers.where(F.col("split") == split) for split in ("train", "test"))
         features, layout = ANSWER_FEATURES.without(CATEGORICAL_FEATURES), NEURAL_NETWORK.layout
-        with (
-            training_on(log.train_features(to_fit), to_fit.count(), features) as trainer,
-            cached(trainer.encoded(log.train_features(set_aside), layout)) as validation,
-        ):
+        with training_on(log.train_features(to_fit), to_fit.count(), features) as trainer:
             examples = trainer.examples(layout, seed)
-            estimator, accuracies = network(examples).setMaxIter(_ITERATIONS_PER_ROUND), []
-            hit = (F.col("prediction") == F.col(LABEL)).cast("int")
-            while not is_finished(accuracies):
-                fitted = estimator.fit(examples.vectors)
-                accuracy = fitted.transform(validation).agg(F.avg(hit)).first()[0]
-                if accuracy > max(accuracies, default=-1):
-                    best = fitted
-                accuracies.append(accuracy)
-                estimator.setInitialWeights(fitted.weights)
-        model = Model(NEURAL_NETWORK, trainer.preprocessor, PipelineModel([best]))
-        return cls(model, accuracies, trainer.n_rows, log.totals.n_rows - trainer.n_rows)
+            validation = trainer.encoded(log.train_features(set_aside), layout)
+            n_fit, n_validation, sizes = trainer.n_rows, log.totals.n_rows - trainer.n_rows, network_sizes(examples)
+            with (
+                in_blocks(examples.rows, n_fit, LABEL, examples.inputs, pack_inputs) as fit_blocks,
+                in_blocks(validation, n_validation, LABEL, examples.inputs, pack_inputs) as validation_blocks,
+            ):
+                weights, accuracies = initial_weights(sizes, seed), []
+                while not is_finished(accuracies):
+                    iterations = train(fit_blocks, n_fit, sizes, weights, _TOLERANCE)
+                    weights = advanced(iterations, weights, _ITERATIONS_PER_ROUND)
+                    accuracy = count_hits(validation_blocks, sizes, weights) / n_validation
+                    if accuracy > max(accuracies, default=-1):
+                        best = Network.of(examples.inputs, sizes=sizes, weights=weights)
+                    accuracies.append(accuracy)
+        return cls(Model(NEURAL_NETWORK, trainer.preprocessor, PipelineModel([best])), accuracies, n_fit, n_validation)
 
     def course(self, test_features: DataFrame) -> DataFrame:
         """One row for each possible round, with a null accuracy if it was not run, and the kept round's test AUC."""

@@ -58,6 +58,16 @@ def train(blocks: Blocks, n_rows: int, sizes: Sequence[int], start: np.ndarray,
     return descend(objective, start, least_gradient=tolerance)
 
 
+def count_hits(blocks: Blocks, sizes: Sequence[int], weights: np.ndarray) -> int:
+    """How many rows have the label that the network predicts."""
+    folded = _folded(_layers(weights, sizes))
+
+    def hits(block: Block) -> np.ndarray:
+        return ((_forward(folded, block["inputs"].astype(float))[-1] > 0) == block["labels"]).sum(axis=1)
+
+    return int(blocks.total(hits, 1)[0])
+
+
 def _layers(weights: np.ndarray, sizes: Sequence[int]) -> Layers:
     """Views of the weights: per layer a matrix with one row per input, and a column of biases."""
     parts = np.split(weights, np.cumsum([(n_in + 1) * n_out for n_in, n_out in pairwise(sizes)]))

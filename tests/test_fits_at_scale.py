@@ -8,9 +8,11 @@ from chalkline.ml import classifiers, network
 from chalkline.ml.blocks import BLOCK_ROWS, in_blocks
 from chalkline.ml.boosting import boost_trees
 from chalkline.ml.correctness import TrainLog, feature_importance
+from chalkline.ml.early_stopping import VALIDATION_SHARE, StoppedNetwork
 from chalkline.ml.model import training_on
 from chalkline.ml.preprocessing import FeatureSet
 from chalkline.ml.trees import DRAWS, draws, in_bins
+from chalkline.operators.sampling import stratified_split
 from tests.helpers import tuples
 
 STEP_FEATURES = FeatureSet("id", "result", ["x", "noise"], [])
@@ -104,3 +106,12 @@ def test_the_network_finds_the_shares_without_a_copy_of_the_rows_as_vectors(spar
         model = trainer.fit(classifiers.NEURAL_NETWORK)
     assert not vector_copies
     assert mean_scores(model, rows) == pytest.approx(STEP_SHARES, abs=0.01)
+
+
+def test_early_stopping_reports_the_kept_models_accuracy_without_a_copy_of_the_rows_as_vectors(log, vector_copies):
+    stopped = StoppedNetwork.fit(log)
+    assert not vector_copies
+    set_aside = stratified_split(log.answers, "answer_id", "is_correct", VALIDATION_SHARE).where("split = 'test'")
+    scored = stopped.model.predict(log.train_features(set_aside), ["is_correct"]).toPandas()
+    assert len(scored) == stopped.n_validation
+    assert (scored.prediction == scored.is_correct).mean() == pytest.approx(max(stopped.accuracies))
