@@ -1,6 +1,7 @@
 """Fits stay exact while their passes, shuffles and stored copies of the rows stay few."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from chalkline.ml.preprocessing import FeatureSet
 from chalkline.ml.trees import DRAWS, draws, in_bins
 from chalkline.operators.sampling import stratified_split
 from tests.helpers import tuples
+from tests.test_models import penalised_optimum, sigmoid
 
 STEP_FEATURES = FeatureSet("id", "result", ["x", "noise"], [])
 STEP_SHARES = [0.6, 0.7, 0.8, 0.9]
@@ -115,3 +117,19 @@ def test_early_stopping_reports_the_kept_models_accuracy_without_a_copy_of_the_r
     scored = stopped.model.predict(log.train_features(set_aside), ["is_correct"]).toPandas()
     assert len(scored) == stopped.n_validation
     assert (scored.prediction == scored.is_correct).mean() == pytest.approx(max(stopped.accuracies))
+
+
+def test_logistic_regression_on_nested_categories_reaches_the_optimum_in_few_jobs(spark):
+    groups = {name: F.expr(f"string(id % {n})") for name, n in (("leaf", 120), ("branch", 20), ("root", 2))}
+    result = F.expr("int(pmod(xxhash64(id), 100) < 20 + 10 * x + (id % 120) / 4)")
+    rows, context = steps(spark, 12_000).withColumns({**groups, "result": result}), spark.sparkContext
+    with training_on(rows, 12_000, FeatureSet("id", "result", ["x"], list(groups))) as trainer:
+        context.setLocalProperty("spark.jobGroup.id", "nested categories")
+        model = trainer.fit(classifiers.LOGISTIC)
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("nested categories")) < 60
+    found = model.predict(rows, ["result", "x", *groups]).toPandas()
+    scaled = (found.x - found.x.mean()) / found.x.std(ddof=0)
+    inputs = np.column_stack([np.ones(len(found)), scaled, pd.get_dummies(found[list(groups)])])
+    weights = penalised_optimum(inputs, found.result.to_numpy(), np.minimum(np.arange(inputs.shape[1]), 1.0))
+    assert found.probability.to_numpy() == pytest.approx(sigmoid(inputs @ weights), abs=5e-4)
