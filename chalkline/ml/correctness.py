@@ -131,7 +131,7 @@ def demographic_ablation(log: TrainLog, test_answers: DataFrame) -> DataFrame:
     with log.training() as trainer:
         fits = [
             lambda: predictions("all", trainer),
-            lambda: predictions("no_demographics", trainer.using(ANSWER_FEATURES.without(DEMOGRAPHIC_FEATURES))),
+            lambda: predictions("no_demographics", trainer.without(DEMOGRAPHIC_FEATURES)),
         ]
         scored = reduce(DataFrame.unionByName, run_concurrently(test.sparkSession, fits))
     n_train = F.lit(log.totals.n_rows).cast("bigint").alias("n_train")

@@ -117,9 +117,9 @@ class Trainer:
         inputs = [*self.preprocessor.inputs(layout).values(), *self.preprocessor.index_columns(layout)]
         return self.preprocessor.transform(rows, layout).select(row_id, label, FEATURES, *inputs)
 
-    def using(self, features: FeatureSet) -> Trainer:
-        """A trainer on the same rows that reads other features."""
-        return replace(self, preprocessor=Preprocessor.fit(self.rows, features))
+    def without(self, dropped: Sequence[str]) -> Trainer:
+        """A trainer on the same rows that leaves out the named features."""
+        return replace(self, preprocessor=self.preprocessor.without(dropped))
 
 
 @contextmanager

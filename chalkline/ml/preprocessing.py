@@ -209,6 +209,16 @@ class Preprocessor:
         fits = [lambda: Scaler.fit(train, features), lambda: Vocabulary.fit(train, features)]
         return cls(features, *run_concurrently(train.sparkSession, fits))
 
+    def without(self, dropped: Sequence[str]) -> Preprocessor:
+        """The same less the named features. Each feature was learned on its own, so no train row is read again."""
+
+        def kept(per_feature: dict) -> dict:
+            return {name: value for name, value in per_feature.items() if name not in dropped}
+
+        table = self.vocabulary.table.where(~F.col("feature").isin(*dropped))
+        scaler = Scaler(*map(kept, asdict(self.scaler).values()))
+        return Preprocessor(self.features.without(dropped), scaler, Vocabulary(table, kept(self.vocabulary.n_slots)))
+
     def inputs(self, layout: Layout) -> dict[str, str]:
         """For each feature that the layout uses, in vector order, the column that :meth:`transform` adds for it."""
         categorical = self.features.categorical if layout.categories else ()

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from chalkline.ml import classifiers, network
 from chalkline.ml.blocks import BLOCK_ROWS, in_blocks
 from chalkline.ml.boosting import boost_trees
-from chalkline.ml.correctness import TrainLog, feature_importance
+from chalkline.ml.correctness import ANSWER_FEATURES, TrainLog, demographic_ablation, feature_importance
 from chalkline.ml.early_stopping import VALIDATION_SHARE, StoppedNetwork
 from chalkline.ml.model import training_on
-from chalkline.ml.preprocessing import FeatureSet
+from chalkline.ml.preprocessing import FeatureSet, Preprocessor
 from chalkline.ml.trees import DRAWS, draws, in_bins
+from chalkline.operators.priors import DEMOGRAPHIC_FEATURES
 from chalkline.operators.sampling import stratified_split
 from tests.helpers import tuples
 from tests.test_models import penalised_optimum, sigmoid
@@ -133,3 +134,14 @@ def test_logistic_regression_on_nested_categories_reaches_the_optimum_in_few_job
     inputs = np.column_stack([np.ones(len(found)), scaled, pd.get_dummies(found[list(groups)])])
     weights = penalised_optimum(inputs, found.result.to_numpy(), np.minimum(np.arange(inputs.shape[1]), 1.0))
     assert found.probability.to_numpy() == pytest.approx(sigmoid(inputs @ weights), abs=5e-4)
+
+
+def test_the_ablation_learns_its_preprocessing_once_and_equals_a_separate_fit(log, awkward, monkeypatch):
+    with log.training(ANSWER_FEATURES.without(DEMOGRAPHIC_FEATURES)) as trainer:
+        model = trainer.fit(classifiers.LOGISTIC)
+    scored = model.predict(log.test_features(awkward["test_answers"]), ["is_correct"]).toPandas()
+    learned, fit = [], Preprocessor.fit
+    monkeypatch.setattr(Preprocessor, "fit", lambda *arguments: learned.append(arguments) or fit(*arguments))
+    found = demographic_ablation(log, awkward["test_answers"]).toPandas().set_index("feature_set")
+    assert len(learned) == 1
+    assert found.brier_score["no_demographics"] == pytest.approx(((scored.probability - scored.is_correct) ** 2).mean())
