@@ -1,11 +1,13 @@
 """Fits stay exact while their passes, shuffles and stored copies of the rows stay few."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from chalkline.ml import classifiers, network
+from chalkline.ml import ability, classifiers, network
 from chalkline.ml.blocks import BLOCK_ROWS, in_blocks
 from chalkline.ml.boosting import boost_trees
 from chalkline.ml.correctness import ANSWER_FEATURES, TrainLog, demographic_ablation, feature_importance
@@ -15,7 +17,7 @@ from chalkline.ml.preprocessing import FeatureSet, Preprocessor
 from chalkline.ml.trees import DRAWS, draws, in_bins
 from chalkline.operators.priors import DEMOGRAPHIC_FEATURES
 from chalkline.operators.sampling import stratified_split
-from tests.helpers import tuples
+from tests.helpers import plan_of, tuples
 from tests.test_models import penalised_optimum, sigmoid
 
 STEP_FEATURES = FeatureSet("id", "result", ["x", "noise"], [])
@@ -145,3 +147,12 @@ def test_the_ablation_learns_its_preprocessing_once_and_equals_a_separate_fit(lo
     found = demographic_ablation(log, awkward["test_answers"]).toPandas().set_index("feature_set")
     assert len(learned) == 1
     assert found.brier_score["no_demographics"] == pytest.approx(((scored.probability - scored.is_correct) ** 2).mean())
+
+
+def test_a_pass_of_the_ability_fit_shuffles_no_pairs(awkward, as_if_huge, monkeypatch):
+    plans, point_of = [], ability._Point.of
+    monkeypatch.setattr(ability._Point, "of", lambda table: plans.append(plan_of(table)) or point_of(table))
+    ability.ability_difficulty_fit(awkward["answers"], tolerance=1e9)
+    shuffles = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plans[-1])
+    with_estimates = [columns for columns in shuffles if re.search(r"\b(student|question)#", columns)]
+    assert with_estimates and not any("attempts#" in columns for columns in with_estimates)
