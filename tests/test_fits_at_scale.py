@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from chalkline.jobs import experiments
 from chalkline.ml import ability, classifiers, network
 from chalkline.ml.blocks import BLOCK_ROWS, in_blocks
 from chalkline.ml.boosting import boost_trees
@@ -156,3 +157,10 @@ def test_a_pass_of_the_ability_fit_shuffles_no_pairs(awkward, as_if_huge, monkey
     shuffles = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plans[-1])
     with_estimates = [columns for columns in shuffles if re.search(r"\b(student|question)#", columns)]
     assert with_estimates and not any("attempts#" in columns for columns in with_estimates)
+
+
+def test_the_random_split_stores_vectors_only_where_they_are_needed(spark, awkward_dir, tmp_path, vector_copies):
+    models = [classifiers.LOGISTIC, classifiers.DECISION_TREE, classifiers.RANDOM_FOREST]
+    board = experiments.random_split_experiment(spark, awkward_dir, str(tmp_path), classifiers=models)
+    assert len(vector_copies) == 1
+    assert tuples(board, ["model", "n_train", "n_test"]) == sorted((model.name, 1125, 376) for model in models)
