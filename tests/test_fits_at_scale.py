@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from chalkline.jobs import experiments
+from chalkline.jobs import experiments, scoring
 from chalkline.ml import ability, classifiers, network
 from chalkline.ml.blocks import BLOCK_ROWS, in_blocks
 from chalkline.ml.boosting import boost_trees
@@ -18,7 +18,7 @@ from chalkline.ml.preprocessing import FeatureSet, Preprocessor
 from chalkline.ml.trees import DRAWS, draws, in_bins
 from chalkline.operators.priors import DEMOGRAPHIC_FEATURES
 from chalkline.operators.sampling import stratified_split
-from tests.helpers import plan_of, tuples
+from tests.helpers import auc, plan_of, tuples
 from tests.test_models import penalised_optimum, sigmoid
 
 STEP_FEATURES = FeatureSet("id", "result", ["x", "noise"], [])
@@ -164,3 +164,10 @@ def test_the_random_split_stores_vectors_only_where_they_are_needed(spark, awkwa
     board = experiments.random_split_experiment(spark, awkward_dir, str(tmp_path), classifiers=models)
     assert len(vector_copies) == 1
     assert tuples(board, ["model", "n_train", "n_test"]) == sorted((model.name, 1125, 376) for model in models)
+
+
+def test_the_holdout_experiment_saves_a_forest_that_scores_as_before(spark, awkward_dir, tmp_path, vector_copies):
+    board = experiments.holdout_experiment(spark, awkward_dir, str(tmp_path), classifiers=[classifiers.RANDOM_FOREST])
+    assert not vector_copies
+    scored = scoring.score_answers(spark, awkward_dir, f"{tmp_path}/best_model", f"{tmp_path}/again").toPandas()
+    assert auc(scored.is_correct, scored.predicted_probability_correct) == pytest.approx(board.first().auc)
