@@ -1,10 +1,12 @@
 """Fits stay exact while their passes, shuffles and stored copies of the rows stay few."""
 
 import re
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from chalkline.jobs import experiments, scoring
@@ -88,10 +90,53 @@ def test_boosting_equals_the_direct_recursion_on_each_rounds_rows(spark):
 
 def test_importances_store_vectors_for_the_single_tree_alone(log, vector_copies):
     found = feature_importance(log, [classifiers.DECISION_TREE, classifiers.RANDOM_FOREST]).toPandas()
-    assert len(vector_copies) == 1
+    assert len(vector_copies) == 0
     assert found.groupby("model").importance.sum().tolist() == pytest.approx([1, 1]) and len(found) == 30
 
 
+def test_the_single_tree_equals_a_direct_search_for_gini_splits(spark, vector_copies):
+    names = ["a", "b", "c"]
+    rows = spark.range(6000).withColumns({name: F.expr(f"pmod(xxhash64(id, '{name}'), 9)") for name in names})
+    rows = rows.withColumn("result", F.expr("int(pmod(xxhash64(id), 100) < 10 + a * b + 2 * c)"))
+    with training_on(rows, 6000, FeatureSet("id", "result", names, [])) as trainer:
+        found = trainer.fit(classifiers.DECISION_TREE).predict(rows, ["result", *names]).toPandas()
+
+    def impurity(side):
+        return len(side) * side.result.mean() * (1 - side.result.mean())
+
+    def leaf_shares(node, depth):
+        splits = [(node[node[name] <= cut], node[node[name] > cut]) for name in names for cut in range(8)]
+        allowed = [sides for sides in splits if depth < 8 and min(map(len, sides)) >= 200]
+        if not allowed:
+            return pd.Series(node.result.mean(), node.index)
+        best = min(allowed, key=lambda sides: sum(map(impurity, sides)))
+        return pd.concat([leaf_shares(side, depth + 1) for side in best])
+
+    assert not vector_copies
+    assert found.probability.tolist() == pytest.approx(leaf_shares(found, 0).sort_index().tolist())
+
+
+def test_trees_share_their_blocks_and_need_no_shuffled_copy_of_the_rows(spark, monkeypatch):
+    rows, trees, packed = steps(spark, 4000), [classifiers.DECISION_TREE, classifiers.RANDOM_FOREST], []
+    with training_on(rows, 4000, STEP_FEATURES) as trainer:
+        expected = [trainer.fit(tree).importances() for tree in trees]
+    monkeypatch.setattr(classifiers, "in_bins", lambda *arguments: packed.append(arguments) or in_bins(*arguments))
+    with training_on(rows, 4000, STEP_FEATURES, trees) as trainer:
+        assert "Exchange" not in plan_of(trainer.rows) and not trainer.rows.is_cached
+        assert [model.importances() for model in trainer.fit_each(trees)] == expected
+    assert len(packed) == 1
+
+
+def test_passes_leave_no_shuffle_files_and_survive_the_loss_of_the_cache(spark):
+    local_dir = Path(SparkFiles.getRootDirectory()).parents[1]
+    earlier = set(local_dir.glob("blockmgr-*/*/shuffle_*.data"))
+    with in_blocks(steps(spark, 4000), 4000, "result", ["id"], lambda ids: {"ids": ids[0]}) as blocks:
+        assert blocks.total(lambda block: block["labels"].sum(keepdims=True), 1 << 30).tolist() == [3000]
+        assert set(local_dir.glob("blockmgr-*/*/shuffle_*.data")) <= earlier
+        blocks.table.unpersist(blocking=True)
+        assert blocks.total(lambda block: block["labels"].sum(keepdims=True), 1).tolist() == [3000]
+
+
 def test_the_networks_gradient_is_that_of_its_scores_log_loss():
     random, sizes = np.random.default_rng(0), [3, 5, 4, 2]
     inputs, labels = random.normal(size=(3, 2500)), random.integers(2, size=2500, dtype=np.uint8)
@@ -162,7 +207,7 @@ def test_a_pass_of_the_ability_fit_shuffles_no_pairs(awkward, as_if_huge, monkey
 def test_the_random_split_stores_vectors_only_where_they_are_needed(spark, awkward_dir, tmp_path, vector_copies):
     models = [classifiers.LOGISTIC, classifiers.DECISION_TREE, classifiers.RANDOM_FOREST]
     board = experiments.random_split_experiment(spark, awkward_dir, str(tmp_path), classifiers=models)
-    assert len(vector_copies) == 1
+    assert len(vector_copies) == 0
     assert tuples(board, ["model", "n_train", "n_test"]) == sorted((model.name, 1125, 376) for model in models)
 
 
