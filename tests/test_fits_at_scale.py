@@ -10,14 +10,14 @@ from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from chalkline.jobs import experiments, scoring
-from chalkline.ml import ability, classifiers, network
+from chalkline.ml import ability, classifiers, forest, network
 from chalkline.ml.blocks import BLOCK_ROWS, in_blocks
 from chalkline.ml.boosting import boost_trees
 from chalkline.ml.correctness import ANSWER_FEATURES, TrainLog, demographic_ablation, feature_importance
 from chalkline.ml.early_stopping import VALIDATION_SHARE, StoppedNetwork
 from chalkline.ml.model import training_on
 from chalkline.ml.preprocessing import FeatureSet, Preprocessor
-from chalkline.ml.trees import DRAWS, draws, in_bins
+from chalkline.ml.trees import DRAWS, NO_CUT, draws, in_bins
 from chalkline.operators.priors import DEMOGRAPHIC_FEATURES
 from chalkline.operators.sampling import stratified_split
 from tests.helpers import auc, plan_of, tuples
@@ -74,6 +74,22 @@ def test_a_forest_finds_the_leaf_shares_without_a_copy_of_the_rows_as_vectors(sp
     assert leaves.shape == (80, 1 << 14) and len({tree.tobytes() for tree in leaves}) == 80
 
 
+@pytest.mark.parametrize("depth", [0, 3, 7, 10])
+def test_bitmaps_lead_rows_to_the_nodes_that_a_walk_from_the_root_reaches(depth):
+    random, chosen = np.random.default_rng(depth), np.arange(0, 1003, 3)
+    bins = random.integers(32, size=(5, 1003), dtype=np.uint8)
+    features = random.integers(5, size=(3, 1 << depth), dtype=np.uint8)
+    cuts = random.choice(np.array([*range(31), NO_CUT], np.uint8), features.shape)
+    paths = forest._Paths(features, cuts, depth)
+    rows = paths.prepared(bins)
+    assert len(rows.go_right) <= 5 * 32
+    for tree in range(3):
+        nodes = np.ones(len(chosen), int)
+        for _ in range(depth):
+            nodes = 2 * nodes + (bins[features[tree, nodes], chosen] > cuts[tree, nodes])
+        assert paths.places(tree, rows, chosen, 5 * chosen).tolist() == (nodes - (1 << depth)).tolist()
+
+
 def test_boosting_equals_the_direct_recursion_on_each_rounds_rows(spark):
     rows = steps(spark, 80_000).withColumn("x", F.col("x") % 2)
     with in_bins(rows, 80_000, "id", "result", ["x"]) as binned:
