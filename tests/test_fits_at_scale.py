@@ -10,8 +10,8 @@ from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from chalkline.jobs import experiments, scoring
-from chalkline.ml import ability, classifiers, forest, network
-from chalkline.ml.blocks import BLOCK_ROWS, in_blocks
+from chalkline.ml import ability, boosting, classifiers, forest, network
+from chalkline.ml.blocks import BLOCK_ROWS, Blocks, in_blocks
 from chalkline.ml.boosting import boost_trees
 from chalkline.ml.correctness import ANSWER_FEATURES, TrainLog, demographic_ablation, feature_importance
 from chalkline.ml.early_stopping import VALIDATION_SHARE, StoppedNetwork
@@ -104,6 +104,21 @@ def test_boosting_equals_the_direct_recursion_on_each_rounds_rows(spark):
     assert found == pytest.approx(1 / (1 + np.exp(-log_odds)), abs=1e-5)
 
 
+def test_boosting_saves_a_pass_at_an_expected_root_and_grows_the_same_trees(spark, monkeypatch):
+    rows = steps(spark, 8000).withColumn("result", F.expr("int(pmod(xxhash64(id), 100) < 10 + 12 * x + 9 * noise)"))
+    passes, total = [], Blocks.total
+    monkeypatch.setattr(Blocks, "total", lambda *arguments: passes.append(arguments) or total(*arguments))
+    settings = {"n_rounds": 8, "learning_rate": 0.5, "max_depth": 3, "row_share": 0.8, "seed": 1}
+    with in_bins(rows, 8000, "id", "result", ["x", "noise"]) as binned:
+        found = boost_trees(*binned, ["x", "noise"], **settings).arrays()
+        n_passes = len(passes)
+        assert n_passes <= 2 * 8 + 1
+        monkeypatch.setattr(boosting, "_LIKELY_ROOTS", 1)
+        with_misses = boost_trees(*binned, ["x", "noise"], **settings).arrays()
+    assert len(passes) > 2 * n_passes
+    assert all(np.array_equal(found[name], with_misses[name]) for name in found)
+
+
 def test_importances_store_vectors_for_the_single_tree_alone(log, vector_copies):
     found = feature_importance(log, [classifiers.DECISION_TREE, classifiers.RANDOM_FOREST]).toPandas()
     assert len(vector_copies) == 0
