load_metadata: find a CSV file's line end without sorting its lines

Symptom: Loading large CSV files spilled to disk before a single record was parsed.
Evidence: The search for each header's line end aggregated a text by a struct, so Spark sorted every line of a task. On 0.05 GB that stage held 92 MB in a task for a 16 MB split.
Fix: Aggregate a flag by the row number in the file's first block, which takes one hash entry per file and no sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 894 -> 581 s, shuffle 0.40 -> 0.40 GB, spill 0.33 -> 0.00 GB, read 7.72 -> 7.72 GB, longest task 28 -> 7 s, peak JVM execution memory of a task 772 -> 268 MB; at 6 GB of input CPU 3653 -> 2361 s, shuffle 2.44 -> 2.53 GB, spill 3.78 -> 0.00 GB, read 48.92 -> 48.97 GB, longest task 52 -> 9 s, peak JVM execution memory of a task 1980 -> 268 MB; with hot keys, at 1 GB of input CPU 820 -> 526 s, shuffle 0.40 -> 0.40 GB, spill 0.34 -> 0.00 GB, read 7.54 -> 7.55 GB, longest task 28 -> 7 s, peak JVM execution memory of a task 772 -> 268 MB.

@@ -173,16 +173,22 @@ def _files_by_line_end(spark: SparkSession, path: str) -> dict[str | None, list[
 
     Only the former must be read whole, each by a single task.
     """
-    line, place = F.col("value"), _place_in_files()
-    lines = spark.read.text(path, lineSep="\n").withColumns(place)
-    header_end = F.min_by(F.when(line.endswith("\r"), "\r\n").otherwise("\n"), F.struct("_block", "_row"))
-    files = lines.groupBy("_file").agg(F.when(F.bool_or(has_open_quote(line)), header_end))
     groups: dict[str | None, list[str]] = {}
-    for uri, line_end in files.collect():
+    for uri, line_end in _line_ends(spark, path).collect():
         groups.setdefault(line_end, []).append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)))
     return groups
 
 
+def _line_ends(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file, with its header's line end if any of its lines ends inside quotes."""
+    line = F.col("value")
+    lines = spark.read.text(path, lineSep="\n").withColumns(_place_in_files())
+    # Only flags and numbers are aggregated: for a text or a struct, Spark would first sort all of a task's lines.
+    header_has_return = F.min_by(line.endswith("\r"), F.when(F.col("_block") == 0, F.col("_row")))
+    header_end = F.when(header_has_return, "\r\n").otherwise("\n")
+    return lines.groupBy("_file").agg(F.when(F.bool_or(has_open_quote(line)), header_end))
+
+
 def _place_in_files() -> dict[str, Column]:
     return {"_file": F.input_file_name(), "_block": F.input_file_block_start(), "_row": F.monotonically_increasing_id()}
 

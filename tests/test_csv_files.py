@@ -9,7 +9,7 @@ from chalkline.jobs.ingest import import_csv, load_metadata_files
 from chalkline.session import changed_settings
 from chalkline.sources import csv_files, schemas
 from chalkline.sources.results import ResultFolder
-from tests.helpers import frame, tuples
+from tests.helpers import frame, plan_of, tuples
 
 BANK_HEADER = ",".join(csv_files.BANK_COLUMNS)
 
@@ -107,3 +107,19 @@ def test_a_file_with_quoted_line_breaks_leaves_its_neighbours_splittable(spark,
         rows = csv_files.read_question_meta(spark, str(tmp_path))
         assert rows.rdd.getNumPartitions() >= 10
         assert tuples(rows) == [(0, "[1,\r\n2]"), *((n, f"[{n}]") for n in range(1, 1000))]
+
+
+def test_line_ends_are_found_without_sorting_the_lines(spark, csv_file):
+    assert "Sort" not in plan_of(csv_files._line_ends(spark, csv_file("QuestionId,SubjectId\n1,[1]\n")))
+
+
+@pytest.mark.parametrize("split_bytes", ["300", "1m"])
+def test_the_header_decides_the_line_end_however_the_files_are_split(spark, csv_file, tmp_path, split_bytes):
+    csv_file("QuestionId,SubjectId\r\n" + '1,"a\nb"\n' * 200, "return.csv")
+    csv_file("QuestionId,SubjectId\n" + "1,[1]\r\n" * 200 + '2,"a\r\nb"\r\n', "feed.csv")
+    csv_file("QuestionId,SubjectId\r\n", "header.csv")
+    csv_file("", "empty.csv")
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        groups = csv_files._files_by_line_end(spark, str(tmp_path))
+    names = {end: [file.rpartition("/")[2] for file in files] for end, files in groups.items()}
+    assert names == {"\r\n": ["return.csv"], "\n": ["feed.csv"], None: ["header.csv"]}
