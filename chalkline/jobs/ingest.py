load_metadata: hold fewer distinct values in each task

Symptom: The report on the loaded columns spilled on both sides of its shuffle once the tables were large.
Evidence: All columns were counted in one aggregate, in which each answer id took a slot and a counter for every other column, and a task held all ids that fit its compressed bytes. On 0.05 GB that was 168 MB in a task.
Fix: Count each column alone, in tasks of about 8 MB whose number follows the table's size. The job computes its few report rows before it returns, and puts the session's settings back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 894 -> 581 s, shuffle 0.40 -> 0.40 GB, spill 0.33 -> 0.00 GB, read 7.72 -> 7.72 GB, longest task 28 -> 7 s, peak JVM execution memory of a task 772 -> 268 MB; at 6 GB of input CPU 3653 -> 2361 s, shuffle 2.44 -> 2.53 GB, spill 3.78 -> 0.00 GB, read 48.92 -> 48.97 GB, longest task 52 -> 9 s, peak JVM execution memory of a task 1980 -> 268 MB; with hot keys, at 1 GB of input CPU 820 -> 526 s, shuffle 0.40 -> 0.40 GB, spill 0.34 -> 0.00 GB, read 7.54 -> 7.55 GB, longest task 28 -> 7 s, peak JVM execution memory of a task 772 -> 268 MB.

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.concurrency import run_concurrently
+from chalkline.operators.lookup import planned_bytes
 from chalkline.operators.metadata import column_contents
 from chalkline.scratch import materialize, scratch_scope
+from chalkline.session import small_tasks
 from chalkline.sources import csv_files, uploads
-from chalkline.sources.results import ResultFolder
+from chalkline.sources.results import ResultFolder, small_table
 from chalkline.sources.tables import TABLE_SCHEMAS, Tables
 
 CSV_READERS = {
@@ -25,6 +27,8 @@ CSV_READERS = {
     "question_bank": csv_files.read_question_bank,
     "interactions": csv_files.read_interactions,
 }
+# A task that counts distinct values holds all of those it reads, in many times their compressed size.
+_COUNTED_BYTES_PER_TASK = 8 * 1024**2
 
 
 @scratch_scope()
@@ -50,7 +54,9 @@ def load_metadata_files(spark: SparkSession, csv_paths: Mapping[str, str], outpu
         return results.parquet(table, CSV_READERS[table](spark, csv_paths[table]))
 
     loaded = run_concurrently(spark, [partial(load, table) for table in csv_paths])
-    return column_contents(dict(zip(csv_paths, loaded)))
+    with small_tasks(spark, _COUNTED_BYTES_PER_TASK, max(map(planned_bytes, loaded))):
+        contents = column_contents(dict(zip(csv_paths, loaded)))
+        return small_table(spark, [row.asDict() for row in contents.collect()], contents.schema.toDDL())
 
 
 @scratch_scope()

@@ -69,22 +69,23 @@ def missingness(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def column_contents(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The number of rows, non-null values and exactly distinct values in every column of the named tables."""
+    """The number of rows, non-null values and exactly distinct values in every column of the named tables.
 
-    def of_table(name: str, table: DataFrame) -> DataFrame:
-        figures = [
-            F.struct(
-                F.lit(field).alias("field"),
-                F.count("*").alias("n_rows"),
-                F.count(field).alias("n_filled"),
-                F.count_distinct(field).alias("n_distinct"),
-            )
-            for field in table.columns
-        ]
-        fields = table.agg(F.array(*figures).alias("fields"))
-        return fields.select(F.lit(name).alias("source_table"), F.inline("fields"))
-
-    return reduce(DataFrame.unionByName, (of_table(name, table) for name, table in tables.items()))
+    Each column is read and counted on its own, so the tables should be stored by column. Counted together,
+    every distinct value would be held with a slot and a counter for each of the other columns.
+    """
+
+    def of_column(name: str, field: str) -> DataFrame:
+        values = tables[name].groupBy(F.col(field).alias("value")).count()
+        return values.agg(
+            F.lit(name).alias("source_table"),
+            F.lit(field).alias("field"),
+            or_zero(F.sum("count")).alias("n_rows"),
+            or_zero(F.sum(F.when(F.isnotnull("value"), F.col("count")))).alias("n_filled"),
+            F.count("value").alias("n_distinct"),
+        )
+
+    return reduce(DataFrame.unionByName, (of_column(name, field) for name in tables for field in tables[name].columns))
 
 
 def answer_time_profile(answer_meta: DataFrame) -> DataFrame:

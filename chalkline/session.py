@@ -61,6 +61,16 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, task_bytes: int, input_bytes: int) -> Iterator[None]:
+    """Inside the block, cut scans and shuffles of ``input_bytes`` into tasks of about ``task_bytes`` or less."""
+    limits = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    settings = {key: str(min(task_bytes, _parse_bytes(spark.conf.get(key)))) for key in limits}
+    settings["spark.sql.shuffle.partitions"] = str(max(shuffle_partitions(spark), input_bytes // task_bytes))
+    with changed_settings(spark, settings):
+        yield
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that share the work after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,12 +1,14 @@
 """Delivered CSV files load by column name, verbatim, and never with a silent null. All files are made up."""
 
+import re
 from datetime import datetime, timezone
 
 import pytest
 
 from chalkline.functions.text import BYTE_ORDER_MARK
 from chalkline.jobs.ingest import import_csv, load_metadata_files
-from chalkline.session import changed_settings
+from chalkline.operators.metadata import column_contents
+from chalkline.session import changed_settings, shuffle_partitions, small_tasks
 from chalkline.sources import csv_files, schemas
 from chalkline.sources.results import ResultFolder
 from tests.helpers import frame, plan_of, tuples
@@ -123,3 +125,32 @@ def test_the_header_decides_the_line_end_however_the_files_are_split(spark, csv_
         groups = csv_files._files_by_line_end(spark, str(tmp_path))
     names = {end: [file.rpartition("/")[2] for file in files] for end, files in groups.items()}
     assert names == {"\r\n": ["return.csv"], "\n": ["feed.csv"], None: ["header.csv"]}
+
+
+def test_column_contents_of_nulls_repeats_and_empty_tables(spark):
+    nan, schema = float("nan"), "count bigint, value string, share double, blank int"
+    rows = [(1, "a", 0.0), (1, "a", -0.0), (None, "A", nan), (-(2**63), "", nan), (None, None, None)]
+    contents = column_contents({"odd": frame(spark, rows, schema), "empty": frame(spark, [], "id bigint")})
+    assert tuples(contents) == [
+        ("empty", "id", 0, 0, 0),
+        ("odd", "blank", 5, 0, 0),
+        ("odd", "count", 5, 3, 2),
+        ("odd", "share", 5, 4, 2),
+        ("odd", "value", 5, 4, 3),
+    ]
+
+
+def test_each_column_is_read_once_and_counted_alone(awkward):
+    table = awkward["answer_meta"]
+    plan = plan_of(column_contents({"answer_meta": table}))
+    assert "Expand" not in plan
+    assert re.findall(r"ReadSchema: struct<(.*)>", plan) == [":".join(column) for column in table.dtypes]
+
+
+def test_small_tasks_follow_the_input_and_leave_the_settings_as_they_were(spark):
+    before = spark.conf.getAll
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}), small_tasks(spark, 2000, 1_000_000):
+        assert shuffle_partitions(spark) == 500
+        assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "2000"
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1024"
+    assert spark.conf.getAll == before
