@@ -99,6 +99,19 @@ def rows_scanned(rows):
     return scanned(rows._jdf.queryExecution().executedPlan().executedPlan())
 
 
+def rows_shuffled(rows):
+    """How many rows all the shuffles of a query have written once it has run."""
+
+    def shuffled(node):
+        if node.nodeName().endswith("QueryStage"):
+            return shuffled(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(shuffled(node.children().apply(index)) for index in range(node.children().size()))
+
+    rows.collect()
+    return shuffled(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def auc(labels, scores):
     """The area under the ROC curve of two pandas series, by the rank-sum formula."""
     n_positive = int(labels.sum())

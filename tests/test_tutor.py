@@ -15,7 +15,7 @@ from chalkline.plans.sql import statement
 from chalkline.sources import schemas
 from chalkline.sources.tables import Tables
 from tests.awkward_tables import START
-from tests.helpers import assert_same_rows, frame, plan_of, run_sql, tuples, write_table
+from tests.helpers import assert_same_rows, frame, plan_of, rows_shuffled, run_sql, tuples, write_table
 
 GRADING_CASES = [
     ("12.5", "12.5", "numeric", "within_tolerance"),
@@ -88,6 +88,36 @@ def test_first_unseen_question_across_word_boundaries(spark):
     )
 
 
+def test_unseen_questions_are_not_followed_through_the_whole_bank(spark):
+    rows = [(n, f"q{n}", f"s{n % 62}", "", "", "", 1) for n in range(62 * 50)]
+    log = attempts(spark, [(f"student {n}", row[1], "s0", 1, 0) for n in range(20) for row in rows[::62]])
+    unseen = unseen_questions(log, RankedBank.of(frame(spark, rows, schemas.QUESTION_BANK)))
+    assert rows_shuffled(unseen) < 1.5 * log.count()
+    assert set(tuples(unseen, unseen.columns[1:])) == {("s0", 50, 0, None)}
+
+
+def odd_log_and_bank(spark, widespread):
+    """Made-up rows with null ids, repeated attempts, and a question that stands under two skills."""
+    questions = [("a", "s", 1), ("b", "s", 2), ("a", "t", None), ("c", "t", 3), ("d", None, 0), (None, "s", 4)]
+    bank = [(pos, question, skill, "", "", "", level) for pos, (question, skill, level) in enumerate(questions)]
+    rows = [("ann", "a", "t")] * 3 + [(None, "a", "s"), (None, "b", "s"), ("bo", None, "s"), ("cy", "d", None)]
+    log = attempts(spark, [(*row, 1, 0) for row in [*rows, ("di", "gone", "retired")]])
+    ranked = RankedBank.of(frame(spark, [*bank, bank[0 if widespread else 1]], schemas.QUESTION_BANK))
+    assert bool(ranked.widespread) == widespread
+    return log, ranked
+
+
+@pytest.mark.parametrize("widespread", [False, True])
+def test_unseen_questions_with_null_and_repeated_ids(spark, widespread):
+    assert tuples(unseen_questions(*odd_log_and_bank(spark, widespread))) == [
+        (None, "s", 3, 2, "a") if widespread else (None, "s", 3, 1, None),
+        ("ann", "t", 2, 1, "c"),
+        ("bo", "s", 3, 3, "a"),
+        ("cy", None, 0, -1, None),
+        ("di", "retired", 0, 0, None),
+    ]
+
+
 @pytest.mark.parametrize("name", ["recommend_next", "unseen_questions"])
 def test_a_question_that_fills_a_third_of_the_bank(spark, awkward, tmp_path, name):
     bank = tuples(awkward["question_bank"])
