@@ -4,6 +4,7 @@ import shutil
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from chalkline.operators.grading import explain_grades
 from chalkline.operators.mastery import skill_mastery
@@ -118,6 +119,40 @@ def test_unseen_questions_with_null_and_repeated_ids(spark, widespread):
     ]
 
 
+@pytest.mark.parametrize("widespread", [False, True])
+def test_recommendations_with_null_and_repeated_ids(spark, widespread):
+    log, bank = odd_log_and_bank(spark, widespread)
+    assert tuples(recommend_next(log.withColumn("mastery", F.lit(0.5)), log, bank, separate_random=False)) == [
+        (None, 1, "a", "s", 1) if widespread else (None, 1, None, "s", 4),
+        ("ann", 1, "c", "t", 3),
+        ("bo", 1, "a", "s", 1),
+        ("cy", 1, "a", "s", 1),
+        ("di", 2, "d", None, 0),
+    ]
+
+
+@pytest.fixture(scope="module")
+def long_queue(spark):
+    """A bank of one skill, with question ``q<n>`` at place ``n``."""
+    return RankedBank.of(frame(spark, [(n, f"q{n}", "s", "", "", "", 1) for n in range(3100)], schemas.QUESTION_BANK))
+
+
+def test_recommendations_drop_attempts_that_lie_too_far_back(spark, long_queue):
+    log = attempts(spark, [(f"student {n}", f"q{62 * step}", "s", 1, 0) for n in range(20) for step in range(50)])
+    chosen = recommend_next(skill_mastery(log), log, long_queue)
+    assert rows_shuffled(chosen) < 1.5 * log.count()
+    assert set(tuples(chosen, ["tier", "question_id"])) == {(1, "q1")}
+
+
+@pytest.mark.parametrize("n_busiest", [1, 3, 100])
+def test_recommendations_reach_as_far_as_each_students_attempts(spark, long_queue, monkeypatch, n_busiest):
+    monkeypatch.setattr("chalkline.operators.recommend._BUSIEST_STUDENTS", n_busiest)
+    done = {None: 200, "ann": 124, "bo": 62, "cy": 62, "di": 62, "ed": 61, "flo": 1}
+    log = attempts(spark, [(student, f"q{n}", "s", 1, 0) for student, count in done.items() for n in range(count)])
+    chosen = recommend_next(log.withColumn("mastery", F.lit(0.5)), log, long_queue)
+    assert tuples(chosen, ["student_id", "question_id"]) == [(student, f"q{count}") for student, count in done.items()]
+
+
 @pytest.mark.parametrize("name", ["recommend_next", "unseen_questions"])
 def test_a_question_that_fills_a_third_of_the_bank(spark, awkward, tmp_path, name):
     bank = tuples(awkward["question_bank"])
