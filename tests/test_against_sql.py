@@ -26,6 +26,7 @@ SCALE_SENSITIVE = [
     "roc_auc",
     "student_history",
     "subject_tree_rollup",
+    "unseen_questions",
 ]
 
 

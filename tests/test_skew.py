@@ -73,6 +73,12 @@ def test_a_heavy_key_is_joined_by_many_tasks(spark):
         assert largest_partition_share(lookup(facts, facts.groupBy("key").count(), "key", spread_by="id")) < 0.2
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_repeats_of_one_fact_are_not_left_to_one_task(spark):
+    facts, table = skewed_rows(spark, 2000).select("key", "time"), spark.sql("SELECT 'heavy' AS key")
+    assert_same_rows(lookup(facts, table, "key", spread_by="time", as_set=True), facts.distinct())
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_rows_without_a_key_are_spread_too(spark):
     facts = skewed_rows(spark, 50_000).withColumn("key", F.nullif("key", F.lit("heavy")))

@@ -137,6 +137,13 @@ def long_queue(spark):
     return RankedBank.of(frame(spark, [(n, f"q{n}", "s", "", "", "", 1) for n in range(3100)], schemas.QUESTION_BANK))
 
 
+def test_attempts_are_combined_before_any_shuffle(spark, long_queue):
+    log = attempts(spark, [(f"student {n}", f"q{place}", "s", 1, 0) for n in range(20) for place in range(50)])
+    unseen = unseen_questions(log.union(log), long_queue)
+    assert rows_shuffled(unseen) < log.count() / 4
+    assert set(tuples(unseen, unseen.columns[1:])) == {("s", 3100, 3050, "q50")}
+
+
 def test_recommendations_drop_attempts_that_lie_too_far_back(spark, long_queue):
     log = attempts(spark, [(f"student {n}", f"q{62 * step}", "s", 1, 0) for n in range(20) for step in range(50)])
     chosen = recommend_next(skill_mastery(log), log, long_queue)
