@@ -160,6 +160,21 @@ def test_recommendations_reach_as_far_as_each_students_attempts(spark, long_queu
     assert tuples(chosen, ["student_id", "question_id"]) == [(student, f"q{count}") for student, count in done.items()]
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_ranking_reads_and_groups_the_bank_once(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    bank = frame(spark, [(n, f"q{n}", "s", "", "", "", -n) for n in range(40)], schemas.QUESTION_BANK)
+    queues = RankedBank.of(bank.mapInArrow(counted, bank.schema)).queues
+    assert set(tuples(queues, ["question_id", "place"])) == {(f"q{n}", 39 - n) for n in range(40)}
+    assert rows_read.value == 40
+
+
 @pytest.mark.parametrize("name", ["recommend_next", "unseen_questions"])
 def test_a_question_that_fills_a_third_of_the_bank(spark, awkward, tmp_path, name):
     bank = tuples(awkward["question_bank"])
